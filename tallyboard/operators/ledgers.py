@@ -1,0 +1,125 @@
+"""What the ledgers say about the queue: which files are consumed, waiting or gone.
+
+A ledger is given as its lines, in ``line_text``. Several are given by the name of their consumer.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyboard.functions.file_names import is_event_file, name_in_archive
+from tallyboard.sources.queue import event_files, parse_events, valid_events
+
+# The white space that may surround a name on a ledger line.
+PADDING = " \t\r\n"
+
+
+def logged_names(*ledgers: DataFrame) -> DataFrame:
+    """The distinct ``file_path`` values that any of the ledgers names."""
+    return _names(reduce(DataFrame.unionByName, ledgers)).distinct()
+
+
+def consumed_events(queue: DataFrame, names: DataFrame) -> DataFrame:
+    """The valid events of the named files that are still in the queue."""
+    return valid_events(queue.join(names, "file_path", "left_semi"))
+
+
+def new_events(queue: DataFrame, names: DataFrame) -> DataFrame:
+    """The valid events of all other files. Named files are dropped before they are parsed."""
+    return valid_events(queue.join(names, "file_path", "left_anti"))
+
+
+def backlog(queue: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``consumer`` and event file that its ledger lacks. No text is read."""
+    flagged = event_files(queue).select("file_path").join(_logged_by(ledgers), "file_path", "left")
+    waiting = F.array(*[F.when(~_is_logged(consumer), consumer) for consumer in ledgers])
+    rows = flagged.select(F.explode(waiting).alias("consumer"), "file_path")
+    return rows.where(F.col("consumer").isNotNull())
+
+
+def finished_names(ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """The names of the event files that every consumer has logged."""
+    return event_files(_logged_by(ledgers)).where(_is_logged_by_all(ledgers)).select("file_path")
+
+
+def trace_names(queue: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """Every logged ``file_name``, with ``in_<consumer>`` flags and where it is ``found_in``.
+
+    Ledger lines, queue paths and archive paths meet in a single aggregation by name.
+    """
+    paths = queue.select("file_path")
+    archived = paths.select(name_in_archive(F.col("file_path")).alias("file_path")).dropna()
+    flags = {f"in_{consumer}": _names(ledger) for consumer, ledger in ledgers.items()}
+    seen = _memberships({**flags, "is_queued": paths, "is_archived": archived})
+    found_in = (
+        F.when(F.col("is_queued"), "queue").when(F.col("is_archived"), "archive").otherwise("gone")
+    )
+    return seen.where(F.array_contains(F.array(*flags), True)).select(
+        F.col("file_path").alias("file_name"), *flags, found_in.alias("found_in")
+    )
+
+
+def next_run_metrics(queue: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``consumer`` with what its next run would ignore, skip, count and reject.
+
+    The queue is read once for all consumers, and only texts that one of them needs are parsed.
+    """
+    is_event = is_event_file(F.col("file_path"))
+    needed_text = F.when(is_event & ~_is_logged_by_all(ledgers), F.col("file_text"))
+    flagged = queue.join(_logged_by(ledgers), "file_path", "left")
+    per_id = (
+        parse_events(flagged.withColumn("file_text", needed_text))
+        .groupBy("event_id")
+        .agg(
+            F.count_if(~is_event).alias("ignored"),
+            F.count_if(is_event).alias("files"),
+            *[
+                F.count_if(is_event & ~_is_logged(consumer)).alias(f"unlogged_{consumer}")
+                for consumer in ledgers
+            ],
+        )
+    )
+    metrics = F.array(*[_consumer_metrics(consumer) for consumer in ledgers])
+    rows = per_id.agg(metrics.alias("metrics")).select(F.inline("metrics"))
+    return rows.withColumn("has_work", F.col("new_events") > 0)
+
+
+def _consumer_metrics(consumer: str) -> Column:
+    def total(files: Column) -> Column:
+        return F.coalesce(F.sum(files), F.lit(0))
+
+    unlogged, has_id = F.col(f"unlogged_{consumer}"), F.col("event_id").isNotNull()
+    return F.struct(
+        F.lit(consumer).alias("consumer"),
+        total(F.col("ignored")).alias("ignored_files"),
+        total(F.col("files") - unlogged).alias("logged_files"),
+        total(F.when(has_id, unlogged)).alias("new_events"),
+        total(F.when(~has_id, unlogged)).alias("rejected_files"),
+        F.count_if(has_id & (unlogged > 0)).alias("distinct_ids"),
+    )
+
+
+def _names(ledger: DataFrame) -> DataFrame:
+    names = ledger.select(F.btrim("line_text", F.lit(PADDING)).alias("file_path"))
+    return names.where(F.col("file_path") != "")
+
+
+def _memberships(name_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``file_path`` of any set, with a flag for each set that says if it is there."""
+    tagged = [names.withColumn("origin", F.lit(i)) for i, names in enumerate(name_sets.values())]
+    flags = [F.bool_or(F.col("origin") == i).alias(flag) for i, flag in enumerate(name_sets)]
+    return reduce(DataFrame.unionByName, tagged).groupBy("file_path").agg(*flags)
+
+
+def _logged_by(ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    return _memberships({f"in_{consumer}": _names(ledger) for consumer, ledger in ledgers.items()})
+
+
+def _is_logged(consumer: str) -> Column:
+    return F.col(f"in_{consumer}").eqNullSafe(True)
+
+
+def _is_logged_by_all(ledgers: Mapping[str, DataFrame]) -> Column:
+    return reduce(Column.__and__, [_is_logged(consumer) for consumer in ledgers])
