@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.frames import materialize, union_all
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape, estimate_counts, locate
-from tallyboard.session import materialize
 
 COMPARED_K = 100
 WIDTHS_PER_PASS = 4
@@ -89,7 +88,7 @@ def search_width(
         if converged is not None:
             last_width = converged["width"]
             break
-    trials = reduce(DataFrame.unionByName, passes).where(F.col("width") <= last_width)
+    trials = union_all(*passes).where(F.col("width") <= last_width)
     return trials.select("width", "missed", (F.col("missed") == 0).alias("converged"))
 
 

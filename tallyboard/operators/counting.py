@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import Period
+from tallyboard.operators.frames import union_all
+
+COUNT_SCHEMA = "event_id string, cnt bigint"
 
 # What a sender means by giving no event type or no weight.
 DEFAULT_EVENT_TYPE = "view"
@@ -44,6 +47,21 @@ def add_counts(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*per, "event_id").agg(F.sum("cnt").alias("cnt"))
 
 
+def side_by_side(**counts: DataFrame) -> DataFrame:
+    """One row per id with its total in each set of counts, or 0, in a column of the set's name.
+
+    The sets meet in one aggregation, which is a shuffle fewer than summing and then joining them.
+    """
+    named = [rows.select("event_id", F.col("cnt").alias(name)) for name, rows in counts.items()]
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    return union_all(*named).groupBy("event_id").agg(*totals)
+
+
+def distinct_ids(rows: DataFrame) -> DataFrame:
+    """Each ``event_id`` once."""
+    return rows.where(F.col("event_id").isNotNull()).select("event_id").distinct()
+
+
 def sum_weights(updates: DataFrame) -> DataFrame:
     """Sum each id's weighted increments as ``cnt``; zero and negative weights count as they are."""
     weight = F.coalesce("weight", F.lit(DEFAULT_WEIGHT)).cast("bigint")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyboard.session import materialize
+from tallyboard.operators.frames import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallyboard.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -13,7 +13,7 @@ SALTS = 32
 
 
 class Lookup:
-    """A frame of flat columns, computed once and measured so that joins can rely on its size."""
+    """A frame that is computed once and measured, so that joins can rely on its size."""
 
     def __init__(self, frame: DataFrame) -> None:
         size = Observation()
@@ -26,19 +26,32 @@ class Lookup:
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
     def join_hot_keys(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Inner-join rows that have an ``event_id`` on keys that many of them may share.
+        """Inner-join rows that differ from each other, on keys that many of them may share.
 
         A side too large to broadcast is salted, so that no task receives a whole key.
         """
         if self.is_small:
             return items.join(self.hinted(), list(keys))
-        salted = items.withColumn("_salt", F.pmod(F.hash("event_id"), F.lit(SALTS)))
+        salted = items.withColumn("_salt", F.pmod(F.hash(*items.columns), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
+    def missing_from(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows whose key a large table lacks. If they are few, the table is only scanned."""
+        keys = table.select(key)
+        if self.is_small:
+            keys = keys.join(self.hinted(), key, "left_semi")
+        return self.rows.join(keys, key, "left_anti")
+
 
 def _row_bytes(frame: DataFrame) -> Column:
-    """A row's size in memory: a word for its nulls and for each column, plus its texts."""
-    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """A row's size in memory: a word for its nulls and for each value, plus its texts."""
+    size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind == "array<bigint>":
+            size += 8 * F.zeroifnull(F.array_size(name))
+        elif "<" in kind:
+            raise TypeError(f"Cannot measure the column {name} of type {kind}.")
+    return size

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyboard.operators.frames import materialize
 from tallyboard.operators.lookup import Lookup
-from tallyboard.session import materialize
 
 DEFAULT_K = 5
 # Up to this K, Spark cuts every partition down to its own top K before it shuffles.

@@ -11,15 +11,13 @@ never from single events.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.hashing import HASH_FAMILIES, MAX_WIDTH
+from tallyboard.operators.frames import empty_frame, materialize, spread, union_all
 from tallyboard.operators.lookup import Lookup
-from tallyboard.session import materialize, spread
-from tallyboard.sources.tables import empty_frame
 
 CELL_SCHEMA = "depth_row int, bucket bigint, cnt bigint"
 
@@ -110,7 +108,7 @@ class Sketch:
                 raise ValueError(
                     f"Cannot merge {other.shape} per {other.per} into {self.shape} per {self.per}."
                 )
-        cells = reduce(DataFrame.unionByName, [other.cells for other in others], self.cells)
+        cells = union_all(self.cells, *[other.cells for other in others])
         return Sketch.of_cells(cells, self.shape, self.per)
 
     def add(self, counts: DataFrame) -> "Sketch":

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import Period
 from tallyboard.operators.counting import add_counts, with_period
+from tallyboard.operators.frames import spread
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, sorted_slices, top_k
-from tallyboard.session import spread
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14

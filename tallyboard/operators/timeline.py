@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import Period
 from tallyboard.operators.counting import add_counts
+from tallyboard.operators.frames import materialize
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, top_k
 from tallyboard.operators.sketch import Sketch
-from tallyboard.session import materialize
 
 # No hour or day that 64-bit epoch seconds can name is further than 2**LEVELS from the epoch.
 LEVELS = 52

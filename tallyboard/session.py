@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Lets a task write accepted and rejected rows side by side without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -42,19 +44,3 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, label: str) -> str:
     """Return a path in the shared folder that no other job uses."""
     return f"{shared_folder(spark)}/tallyboard/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores ahead of a step that costs much time per row.
-
-    Spark sizes partitions by bytes, which would leave such a step to too few tasks.
-    """
-    spark = frame.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)

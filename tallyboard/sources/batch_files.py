@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.file_names import is_batch_file
+from tallyboard.functions.file_names import is_batch_file, run_time
 from tallyboard.functions.strict_json import as_id, as_integer, with_document
 from tallyboard.sources.screening import screen
 
@@ -12,14 +12,16 @@ BATCH_SCHEMA = "array<struct<event_id:variant, count:variant>>"
 
 
 def parse_entries(files: DataFrame) -> DataFrame:
-    """One row per entry of the ``batch_*.json`` files: file_name, event_id, cnt and reason.
+    """One row per entry of the ``batch_*.json`` files: file_name, run_ts, event_id, cnt, reason.
 
     A file without entries gives one row with the reason ``bad_json``, ``not_array`` or
     ``no_entries``. A refused entry has ``bad_event_id`` or ``bad_count``.
     """
-    entries = F.try_variant_get("document", "$", BATCH_SCHEMA)
     arrays = with_document(files.where(is_batch_file(F.col("file_name")))).select(
-        "file_name", F.col("document").isNull().alias("is_bad_json"), entries.alias("entries")
+        "file_name",
+        run_time(F.col("file_name")).alias("run_ts"),
+        F.col("document").isNull().alias("is_bad_json"),
+        F.try_variant_get("document", "$", BATCH_SCHEMA).alias("entries"),
     )
     file_reason = (
         F.when(F.col("is_bad_json"), "bad_json")
@@ -27,10 +29,11 @@ def parse_entries(files: DataFrame) -> DataFrame:
         .when(F.size("entries") == 0, "no_entries")
     )
     raw = arrays.withColumn("reason", file_reason).select(
-        "file_name", "reason", F.inline_outer("entries")
+        "file_name", "run_ts", "reason", F.inline_outer("entries")
     )
     typed = raw.select(
         "file_name",
+        "run_ts",
         as_id(F.col("event_id")).alias("event_id"),
         as_integer(F.col("count")).alias("cnt"),
         "reason",
@@ -43,12 +46,22 @@ def parse_entries(files: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def valid_entries(files: DataFrame) -> DataFrame:
+    """The entries that can be counted; the others are skipped without a report."""
+    return parse_entries(files).drop("reason").dropna(subset=["event_id", "cnt"])
+
+
+def timed_files(files: DataFrame) -> DataFrame:
+    """The files whose name tells when their run took place."""
+    return files.where(run_time(F.col("file_name")).isNotNull())
+
+
 def stored_totals(files: DataFrame) -> DataFrame:
     """Each id's total over all batch files, after reporting the skipped files and entries.
 
     Good entries are summed before anything is written; only rejects keep their file name.
     """
     skipped_in = F.when(F.col("reason").isNotNull(), F.col("file_name")).alias("file_name")
-    totals = parse_entries(files).groupBy("event_id", skipped_in, "reason")
-    intake = screen(totals.agg(F.sum("cnt").alias("cnt")), "batch files and entries")
-    return intake.accepted.select("event_id", "cnt")
+    groups = parse_entries(files).groupBy("event_id", skipped_in, "reason")
+    totals = screen(groups.agg(F.sum("cnt").alias("cnt")), "batch files and entries")
+    return totals.select("event_id", "cnt")

@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def staging_path(folder: str) -> str:
+    """A new path inside ``folder`` that Spark's readers of the folder do not see."""
+    return f"{folder}/_staging-{uuid.uuid4().hex}"
+
+
 class FileSystem:
     """The file system that holds ``root``, with the session's Hadoop settings."""
 
@@ -34,6 +41,10 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
+    def discard(self, staged: str) -> None:
+        """Remove a staging folder that the caller has just written and no longer needs."""
+        self._files.delete(self._path(staged), True)
+
     def replace_file(self, source: str, target: str) -> None:
         """Rename a file so that it takes the place of any file at ``target``."""
         if self._files.isDirectory(self._path(target)):

@@ -7,8 +7,9 @@ that begin with ``_`` or ``.``, so those give no row either.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.operators.frames import empty_frame
 from tallyboard.sources.filesystem import FileSystem
-from tallyboard.sources.tables import FILES_SCHEMA, LEDGER_SCHEMA, empty_frame
+from tallyboard.sources.tables import FILES_SCHEMA, LEDGER_SCHEMA
 
 # The names that Spark gives the JSON Lines files of a bulk publish.
 BULK_FILE_PATTERN = r"\Apart-[0-9]+-.*\.json\z"

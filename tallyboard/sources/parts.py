@@ -1,14 +1,14 @@
 """Parquet tables that grow by numbered parts, each of which appears whole or not at all."""
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyboard.sources.filesystem import FileSystem
-from tallyboard.sources.tables import empty_frame
+from tallyboard.operators.frames import empty_frame
+from tallyboard.operators.lookup import Lookup
+from tallyboard.sources.filesystem import FileSystem, staging_path
 
 PART = "part"
 
@@ -43,34 +43,31 @@ class PartTable:
         names = self._files.names(f"{self.path}/{PART}=*")
         return sorted(int(name.removeprefix(f"{PART}=")) for name in names)
 
-    def next_number(self) -> int:
-        """The number after the highest in use; 1 for a new table."""
-        return max(self.numbers(), default=0) + 1
+    def last_number(self) -> int:
+        """The highest number in use, or 0 in a new table."""
+        return max(self.numbers(), default=0)
 
     def commit(self, number: int, rows: DataFrame) -> None:
         """Write a part unless it exists, so that replaying a run changes nothing."""
-        if self.has(number):
-            return
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.partitionBy(*self._split_by).parquet(staged)
-        self._files.move(staged, self.part_path(number))
+        if not self.has(number):
+            self._files.move(self._stage(rows), self.part_path(number))
 
     def append(self, rows: DataFrame) -> int:
-        """Write the next part and return its number."""
-        number = self.next_number()
-        self.commit(number, rows)
+        """Write the next part and return its number. Without rows, the table stays as it is."""
+        number, written = self.last_number() + 1, Observation()
+        staged = self._stage(rows.observe(written, F.count("*").alias("rows")))
+        if written.get["rows"]:
+            self._files.move(staged, self.part_path(number))
+        else:
+            self._files.discard(staged)
         return number
 
-    def hand_over(self, number: int, other: "PartTable") -> None:
-        """Move a part to another table with the same schema, in one rename."""
-        self._files.move(self.part_path(number), other.part_path(number))
-
     def read(self, number: int) -> DataFrame:
         """The rows of one part; none if it does not exist."""
         if not self.has(number):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.part_path(number))
+        rows = self.spark.read.schema(self.schema).parquet(self.part_path(number))
+        return rows.select(*self.schema.names) if self._split_by else rows
 
     def read_numbered(self) -> DataFrame:
         """The rows of all parts written so far, each with its ``part``."""
@@ -85,12 +82,23 @@ class PartTable:
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest part; none if there is no part."""
-        return self.read(max(self.numbers(), default=0))
+        return self.read(self.last_number())
 
-    def read_current(self, *keys: str) -> DataFrame:
-        """For every value of ``keys``, the rows of the newest part that has it."""
+    def read_current(self, key: str) -> DataFrame:
+        """For every value of ``key``, the rows of the newest part that has it."""
         if len(self.numbers()) < 2:
             return self.read_all()
         rows = self.read_numbered()
-        newest = rows.groupBy(*keys).agg(F.max(PART).alias(PART))
-        return rows.join(newest, [*keys, PART], "left_semi").select(*self.schema.names)
+        return newest_rows(rows, rows, key)
+
+    def _stage(self, rows: DataFrame) -> str:
+        staged = staging_path(self.path)
+        typed = rows.select(*self.schema.names).to(self.schema)
+        typed.write.partitionBy(*self._split_by).parquet(staged)
+        return staged
+
+
+def newest_rows(rows: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """For every value of ``key``, the numbered rows of the newest part that ``index`` lists."""
+    newest = Lookup(index.groupBy(key).agg(F.max(PART).alias(PART)))
+    return newest.join_hot_keys(rows, [key, PART]).select(*rows.drop(PART).columns)

@@ -8,7 +8,6 @@ from tallyboard.functions.strict_json import as_id, as_integer, as_text, is_abse
 
 # The keys of an event. Each is read as a variant, so that a wrong type spoils only that key.
 EVENT_SCHEMA = "struct<message_id:variant, event_id:variant, event_type:variant, timestamp:variant>"
-EVENT_COLUMNS = ("file_path", "message_id", "event_id", "event_type", "event_ts")
 EVENT_TABLE_SCHEMA = (
     "file_path string, message_id string, event_id string, event_type string, event_ts bigint"
 )

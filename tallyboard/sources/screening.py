@@ -17,18 +17,19 @@ from tallyboard.sources.parts import PartTable
 
 log = logging.getLogger(__name__)
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
 
 @dataclass(frozen=True)
 class Intake:
-    """Screened input. Both sides are read back from storage, so nothing is parsed again."""
+    """The number of a screened part, and how many of its rows went either way."""
 
-    accepted: DataFrame
-    rejected: DataFrame
-    accepted_rows: int
-    rejected_rows: int
+    number: int
+    accepted: int
+    rejected: int
 
 
-class ScreenedTable:
+class ScreenedTable(PartTable):
     """A table whose parts hold their rejects beside their rows, in ``outcome=rejected``."""
 
     def __init__(
@@ -36,40 +37,52 @@ class ScreenedTable:
     ) -> None:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         verdict = [StructField("reason", StringType()), StructField("outcome", StringType())]
-        self._parts = PartTable(spark, path, StructType([*fields, *verdict]), ["outcome", *split_by])
-
-    def append(self, parsed: DataFrame, subject: str) -> Intake:
-        """Write ``parsed`` as the next part and warn about its rejects, called ``subject``."""
-        is_accepted = F.col("reason").isNull()
-        tally = Observation()
-        observed = parsed.observe(
-            tally, F.count_if(is_accepted).alias("accepted"), F.count("reason").alias("rejected")
-        )
-        outcome = F.when(is_accepted, "accepted").otherwise("rejected")
-        number = self._parts.append(observed.withColumn("outcome", outcome))
-        rows = tally.get
-        if rows["rejected"]:
-            report = f"{self._parts.part_path(number)}/outcome=rejected"
-            log.warning("Rejected %s: %d, listed in %s", subject, rows["rejected"], report)
-        stored = self._parts.read(number)
-        return Intake(
-            accepted=_with_outcome(stored, "accepted").drop("reason"),
-            rejected=_with_outcome(stored, "rejected"),
-            accepted_rows=rows["accepted"],
-            rejected_rows=rows["rejected"],
+        super().__init__(spark, path, StructType([*fields, *verdict]), ["outcome", *split_by])
+
+    def take_in(self, parsed: DataFrame, subject: str, number: int | None = None) -> Intake:
+        """Write ``parsed`` as a new part, and warn about its rejects, called ``subject``."""
+        is_accepted, tally = F.col("reason").isNull(), Observation()
+        rows = parsed.withColumn("outcome", F.when(is_accepted, ACCEPTED).otherwise(REJECTED))
+        observed = rows.observe(
+            tally, F.count_if(is_accepted).alias(ACCEPTED), F.count("reason").alias(REJECTED)
         )
+        if number is None:
+            number = self.append(observed)
+        else:
+            self._files.move(self._stage(observed), self.part_path(number))
+        intake = Intake(number, **tally.get)
+        if intake.rejected:
+            report = self._outcome_path(number, REJECTED)
+            log.warning("Rejected %s: %d, listed in %s", subject, intake.rejected, report)
+        return intake
 
-    def read_current(self, *keys: str) -> DataFrame:
-        """The accepted rows of the newest part that accepted or rejected each key."""
-        return _with_outcome(self._parts.read_current(*keys), "accepted").drop("reason")
+    def has_accepted(self, number: int) -> bool:
+        """Whether a part holds any accepted row."""
+        return self._files.exists(self._outcome_path(number, ACCEPTED))
 
+    def hand_over(self, number: int, other: PartTable) -> None:
+        """Make the accepted rows of a part the same part of another table, in one rename."""
+        self._files.move(self._outcome_path(number, ACCEPTED), other.part_path(number))
 
-def screen(parsed: DataFrame, subject: str) -> Intake:
-    """Screen rows that have no table of their own, by way of the shared folder."""
-    spark = parsed.sparkSession
-    table = ScreenedTable(spark, work_folder(spark, "intake"), parsed.drop("reason").schema)
-    return table.append(parsed, subject)
+    def _outcome_path(self, number: int, outcome: str) -> str:
+        return f"{self.part_path(number)}/outcome={outcome}"
+
+
+def accepted(stored: DataFrame) -> DataFrame:
+    """The usable rows among those read from a screened table; the rejects are not opened."""
+    return stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason")
 
 
-def _with_outcome(stored: DataFrame, outcome: str) -> DataFrame:
-    return stored.where(F.col("outcome") == outcome).drop("outcome")
+def rejected(stored: DataFrame) -> DataFrame:
+    """The rejects among the rows read from a screened table, each with its ``reason``."""
+    return stored.where(F.col("outcome") == REJECTED).drop("outcome")
+
+
+def screen(parsed: DataFrame, subject: str) -> DataFrame:
+    """Report the rejects of rows that have no table of their own, and return the rest.
+
+    Both sides go to the shared folder, so nothing is parsed again.
+    """
+    spark = parsed.sparkSession
+    table = ScreenedTable(spark, work_folder(spark, "intake"), parsed.drop("reason").schema)
+    return accepted(table.read(table.take_in(parsed, subject).number))

@@ -1,13 +1,13 @@
 """Sketches as JSON state files: a bare array of rows, each an array of integer cells."""
 
-import uuid
+import posixpath
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.strict_json import with_evaluated
 from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape
-from tallyboard.sources.filesystem import FileSystem
+from tallyboard.sources.filesystem import FileSystem, staging_path
 from tallyboard.sources.screening import screen
 
 # The outline of a matrix. It rules out other value types and trailing content, and leaves the
@@ -81,7 +81,7 @@ def merge_files(files: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> Sketch:
         .groupBy("depth_row", "bucket", "file_path", "reason")
         .agg(F.sum("cnt").alias("cnt"))
     )
-    merged = screen(sums, "sketch files").accepted
+    merged = screen(sums, "sketch files")
     return Sketch(merged.where(F.col("cnt") != 0).drop("file_path"), shape)
 
 
@@ -111,12 +111,12 @@ def export_state(sketch: Sketch, path: str) -> None:
     flat = dense.agg(F.sort_array(F.collect_list(F.struct("id", "cnt")))["cnt"].alias("cells"))
     matrix = F.array(*[F.slice("cells", row * width + 1, width) for row in range(depth)])
 
-    folder, separator, _ = path.rpartition("/")
-    staged = f"{folder}{separator}_staging/{uuid.uuid4().hex}"
+    staged = staging_path(posixpath.dirname(path) or ".")
     flat.select(F.to_json(matrix)).write.text(staged, compression="none")
     files = FileSystem(spark, path)
     (written,) = files.names(f"{staged}/part-*")
     files.replace_file(f"{staged}/{written}", path)
+    files.discard(staged)
 
 
 def _refusal(shape: SketchShape) -> Column:

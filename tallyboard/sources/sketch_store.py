@@ -48,12 +48,12 @@ class SketchStore:
 
     def read_latest(self) -> Sketch | None:
         """The newest version, or None before the first is saved."""
-        return self.read(max(self.versions.numbers(), default=0))
+        return self.read(self.versions.last_number())
 
 
 def save_sketch(sketch: Sketch, path: str) -> Sketch:
     """Save a sketch as the newest version at ``path``, and return it as read from there."""
     per = [sketch.cells.schema[name] for name in sketch.per]
     store = SketchStore(sketch.cells.sparkSession, path, sketch.shape, per)
-    store.commit(store.versions.next_number(), sketch)
+    store.commit(store.versions.last_number() + 1, sketch)
     return store.read_latest()

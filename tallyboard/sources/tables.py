@@ -1,18 +1,19 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyboard.operators.frames import empty_frame
+from tallyboard.sources.filesystem import FileSystem
+
+TOPIC_SCHEMA = (
+    "message_id string, event_id string, event_type string, event_ts bigint, received_at timestamp"
+)
 FILES_SCHEMA = "file_path string, modified_at timestamp, file_text string"
 NAMED_FILES_SCHEMA = "file_name string, file_text string"
 LEDGER_SCHEMA = "line_text string"
 
 SCHEMAS = {
-    "topic_events": (
-        "message_id string, event_id string, event_type string, event_ts bigint, "
-        "received_at timestamp"
-    ),
+    "topic_events": TOPIC_SCHEMA,
     "count_updates": "event_id string, weight int, received_at timestamp",
     "publish_requests": "request_id bigint, event_id string, event_type string",
     "board_requests": "request_id bigint, board_mode string, k int",
@@ -24,25 +25,25 @@ SCHEMAS = {
     "batch_ledger": LEDGER_SCHEMA,
     "sketch_ledger": LEDGER_SCHEMA,
 }
+# What the counters leave behind does not exist before their first run.
+OPTIONAL_TABLES = frozenset({"batch_files", "batch_ledger", "sketch_ledger", "sketch_state"})
+
+INCREMENT_BYTES = 256 << 30
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, or with the files' own if it has none."""
+    path = f"{folder}/{name}.parquet"
+    if name in OPTIONAL_TABLES and not FileSystem(spark, path).exists(path):
+        return empty_frame(spark, SCHEMAS[name])
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(path)
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, increment_bytes: int = 256 << 30
+    spark: SparkSession, folder: str, name: str, increment_bytes: int = INCREMENT_BYTES
 ) -> DataFrame:
     """Read a table's files as a stream, about ``increment_bytes`` of a backlog at a time."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", increment_bytes)
     # The stream source takes a plain path for a folder; a glob also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*columns).limit(0)
