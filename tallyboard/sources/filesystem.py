@@ -20,6 +20,10 @@ class FileSystem:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(root).getFileSystem(self._settings)
 
+    def is_mounted_disk(self) -> bool:
+        """Whether the files are reached through the operating system, and not a Hadoop client."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))

@@ -22,6 +22,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted disk, Spark's default way of writing a checkpoint starts several processes per file.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class Consumer(ABC):
@@ -45,7 +51,8 @@ class Consumer(ABC):
         writer = self._prepare(stream).writeStream.foreachBatch(self._absorb)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _unless_configured(stream.sparkSession, STATE_SETTINGS):
+        settings = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if files.is_mounted_disk() else {})
+        with _unless_configured(stream.sparkSession, settings):
             return writer.start(outputMode="update", checkpointLocation=checkpoint)
 
     @abstractmethod
