@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def once(value: Column) -> Column:
+    """A costly value for ``withColumn``, to be computed only once per row.
 
     Spark would copy a plain projection into every later filter on it; it cannot copy the output
     of a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return F.explode(F.array(value))
 
 
 def with_document(files: DataFrame) -> DataFrame:
-    """Add ``document``: ``file_text`` as a variant, or null unless it is exactly one JSON value.
+    """Parse ``file_text`` into ``document``, which is null unless it is exactly one JSON value.
 
     Spark stops reading after the first value. To notice trailing content, the text is parsed as
     the first element of an array whose second element must turn out to be the text's checksum.
@@ -29,12 +29,15 @@ def with_document(files: DataFrame) -> DataFrame:
     this function turns on.
     """
     files.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
-    checksum = F.xxhash64("file_text")
-    pair = F.concat(F.lit("["), "file_text", F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("_pair", "$[1]", "bigint") == checksum
-    document = F.when(is_whole, F.try_variant_get("_pair", "$[0]", "variant"))
-    parsed = files.withColumn("_pair", F.try_parse_json(pair))
-    return with_evaluated(parsed, "document", document).drop("_pair")
+    pair = F.expr("try_parse_json(concat('[', file_text, ',', xxhash64(file_text), ']'))")
+    is_whole = F.expr("try_variant_get(document, '$[1]', 'bigint') = xxhash64(file_text)")
+    parsed = files.withColumn("document", pair)
+    return parsed.withColumn("document", once(F.when(is_whole, F.col("document"))))
+
+
+def value_at(key: str | None = None, schema: str = "variant") -> Column:
+    """The parsed document or one of its top-level keys; null if it does not fit ``schema``."""
+    return F.try_variant_get("document", "$[0]" if key is None else f"$[0].{key}", schema)
 
 
 def is_absent(value: Column) -> Column:

@@ -12,6 +12,7 @@ a number, and an output is written only once per number, so every file counts ex
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +110,8 @@ class BatchCounter(QueueCounter):
 class SketchCounter(QueueCounter):
     """The sketching counter. Every run saves the next version of one sketch in ``store``.
 
-    ``earlier_state`` holds at most one JSON state file for the first run to continue from. A
-    state that is no matrix of ``shape`` raises ``InvalidSketchState``.
+    ``earlier_state`` holds at most one JSON state file for the first run to continue from. If it
+    is no matrix of ``shape``, using it raises ``InvalidSketchState`` and nothing is logged.
     """
 
     def __init__(
@@ -123,12 +124,18 @@ class SketchCounter(QueueCounter):
     ) -> None:
         super().__init__(spark, folder, earlier_ledger)
         self.store = SketchStore(spark, f"{folder}/sketch", shape)
-        self._earlier = None if earlier_state is None else load_state(earlier_state, shape)
+        self._earlier_state = earlier_state
 
     def sketch(self) -> Sketch | None:
         """The saved sketch, or None if there was no state and nothing has been added."""
         return self.store.read_latest() or self._earlier
 
+    @cached_property
+    def _earlier(self) -> Sketch | None:
+        if self._earlier_state is None:
+            return None
+        return load_state(self._earlier_state, self.store.shape)
+
     def _store(self, number: int, counts: DataFrame) -> None:
         before = self.sketch() or Sketch.empty(counts.sparkSession, self.store.shape)
         self.store.commit(number, before.add(counts))

@@ -49,9 +49,10 @@ def load_events(queue: DataFrame, path: str) -> DataFrame:
     """
     schema = f"{EVENT_TABLE_SCHEMA}, arrival_day date"
     table = ScreenedTable(queue.sparkSession, path, schema, split_by=["arrival_day"])
-    files = held_files(queue).withColumn("arrival_day", utc_date("modified_at"))
+    day = F.when(F.col("event_id").isNotNull(), utc_date("modified_at"))
+    events = parse_events(held_files(queue)).withColumn("arrival_day", day)
     # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-    table.take_in(parse_events(files.hint("rebalance", "arrival_day")), "queue files")
+    table.take_in(events.hint("rebalance", "arrival_day"), "queue files")
     return accepted(table.read_current("arrival_day"))
 
 

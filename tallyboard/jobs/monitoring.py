@@ -72,13 +72,13 @@ def missing_counts(logged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def missing_updates(logged: DataFrame, sketch: Sketch) -> DataFrame:
-    """The ids that a sketch estimates below their ``logged`` counts, and by how much.
+    """Every id's ``logged`` count beside its estimate, and how much of it is ``missing``.
 
-    A sketch never under-counts what it was given, so each row proves that updates were lost.
+    A sketch never under-counts what it was given, so any shortfall proves that updates were lost.
     """
     estimated = sketch.estimate(logged.withColumnRenamed("cnt", "logged_cnt"))
-    compared = estimated.withColumn("missing", F.col("logged_cnt") - F.col("estimate"))
-    return compared.where("missing > 0")
+    shortfall = F.col("logged_cnt") - F.col("estimate")
+    return estimated.withColumn("missing", F.greatest(shortfall, F.lit(0)))
 
 
 def _awaits(consumer: str) -> Column:

@@ -20,7 +20,8 @@ class RunningTotals:
 
     def load(self, counts: DataFrame) -> None:
         """Fill a new table from stored counts. Loading it again changes nothing."""
-        self._commit(0, add_counts(counts).withColumns({"old_cnt": F.col("cnt"), "added": F.lit(0)}))
+        untouched = {"old_cnt": F.col("cnt"), "added": F.lit(0)}
+        self._commit(0, add_counts(counts).withColumns(untouched))
 
     def upsert(self, run: int, counts: DataFrame) -> None:
         """Add the counts of a run, numbered from 1. Replaying a run changes nothing."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.frames import materialize, union_all
+from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape, estimate_counts, locate
 
@@ -62,7 +63,8 @@ def sweep_sizes(
         F.max(error).alias("max_error"),
         F.avg(error).alias("mean_error"),
     )
-    return errors.join(_board_overlap(estimates, located, k).drop("missed"), ["width", "depth"])
+    overlap = _board_overlap(estimates, _true_top(located, k), k)
+    return errors.join(overlap.drop("missed"), ["width", "depth"])
 
 
 def search_width(
@@ -79,11 +81,12 @@ def search_width(
     widths = [start.width << doublings for doublings in range(max_doublings + 1)]
     widest = SketchShape(widths[-1], start.depth, start.hashing)
     located = materialize(locate(counts, widest))
+    true_top = _true_top(located, k)
     passes, last_width = [], widest.width
     for first in range(0, len(widths), WIDTHS_PER_PASS):
         tried = widths[first : first + WIDTHS_PER_PASS]
         estimates = _estimates_per_size(located, widest, tried, [start.depth])
-        passes.append(materialize(_board_overlap(estimates, located, k)))
+        passes.append(materialize(_board_overlap(estimates, true_top, k)))
         converged = passes[-1].where(F.col("missed") == 0).orderBy("width").first()
         if converged is not None:
             last_width = converged["width"]
@@ -117,15 +120,20 @@ def _estimates_per_size(
     return per_size.withColumn("estimate", F.array_min(F.slice("cells", 1, "depth"))).drop("cells")
 
 
-def _board_overlap(estimates: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+def _true_top(counts: DataFrame, k: int) -> Lookup:
+    return Lookup(top_k(counts.select("event_id", "cnt"), k))
+
+
+def _board_overlap(estimates: DataFrame, true_top: Lookup, k: int) -> DataFrame:
     """Per size, how many of the true top ``k`` are ``top_hits`` and how many were ``missed``.
 
     Both boards are equally long, so each wrong id on the estimated one stands for a missed id.
+    No estimate is too low, so ids estimated below the last true count need not be sorted.
     """
-    true_top = top_k(counts.select("event_id", "cnt"), k).select("event_id", "rank")
-    boards = top_k(estimates, k, by="estimate", per=["width", "depth"]).drop("rank")
+    contenders = estimates.where(F.col("estimate") >= true_top.rows.agg(F.min("cnt")).scalar())
+    boards = top_k(contenders, k, by="estimate", per=["width", "depth"]).drop("rank")
     return (
-        boards.join(true_top, "event_id", "left")
+        boards.join(true_top.hinted(), "event_id", "left")
         .groupBy("width", "depth")
         .agg(
             F.count("rank").cast("int").alias("top_hits"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyboard.session import shared_folder
+from tallyboard.session import shared_folder, task_count
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -32,6 +32,4 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes partitions by bytes, which would leave such a step to too few tasks.
     """
-    spark = frame.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)

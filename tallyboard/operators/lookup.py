@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyboard.operators.frames import materialize
+from tallyboard.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.tallyboard.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
-SALTS = 32
 
 
 class Lookup:
@@ -28,13 +28,20 @@ class Lookup:
     def join_hot_keys(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Inner-join rows that differ from each other, on keys that many of them may share.
 
-        A side too large to broadcast is salted, so that no task receives a whole key.
+        If this side is too large to broadcast, each hot key is salted into as many pieces as it
+        has fair shares of the items. Only the rows of hot keys are copied.
         """
         if self.is_small:
             return items.join(self.hinted(), list(keys))
-        salted = items.withColumn("_salt", F.pmod(F.hash(*items.columns), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        hot = Lookup(_hot_keys(items, keys)).hinted()
+        pieces = F.coalesce("_pieces", F.lit(1))
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_pieces")
+
+        dealt = salted(items, F.pmod(F.hash(*items.columns), pieces))
+        copies = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
     def missing_from(self, table: DataFrame, key: str) -> DataFrame:
         """The rows whose key a large table lacks. If they are few, the table is only scanned."""
@@ -44,6 +51,13 @@ class Lookup:
         return self.rows.join(keys, key, "left_anti")
 
 
+def _hot_keys(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's share of the rows; there are fewer of them than tasks."""
+    sizes = items.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = sizes.agg(F.sum("_rows")).scalar() / task_count(items.sparkSession)
+    return sizes.select(*keys, F.ceil(F.col("_rows") / share).alias("_pieces")).where("_pieces > 1")
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     """A row's size in memory: a word for its nulls and for each value, plus its texts."""
     size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import Period
-from tallyboard.operators.counting import add_counts, with_period
-from tallyboard.operators.frames import spread
+from tallyboard.operators.counting import COUNT_SCHEMA, add_counts, count_items, with_period
+from tallyboard.operators.frames import materialize, spread
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, sorted_slices, top_k
 
@@ -20,32 +20,27 @@ RANKS_PER_CHUNK = 10_000
 
 
 def frequent_items(events: DataFrame, k: int = DEFAULT_K, error: float = 0.001) -> DataFrame:
-    """The top ``k`` in one pass, each ``estimate`` too low by at most ``error`` of all events.
+    """The top ``k`` in one pass, each ``estimate`` too low by at most ``error`` of all events."""
+    lower_bounds = _frequency_summary(events, k, error).where(F.col("event_id").isNotNull())
+    return top_k(lower_bounds, k).withColumnRenamed("cnt", "estimate")
 
-    Every partition keeps a Misra-Gries summary of a fixed number of counters, and only those are
-    shuffled and added up (Agarwal et al., "Mergeable Summaries", 2012). Counters that fall to
-    zero are kept, so the board is full even on flat counts, where ``approx_top_k`` returns none.
-    """
-    if not 0 < error < 1:
-        raise ValueError("The error must lie strictly between 0 and 1.")
-    capacity = max(k, math.ceil(1 / error))
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("event_id", pa.string()), ("cnt", pa.int64())])
-        summary = schema.empty_table()
-        for batch in batches:
-            counted = pa.table(batch.column(0).value_counts().flatten(), schema=schema)
-            groups = pa.concat_tables([summary, counted]).group_by("event_id", use_threads=False)
-            sums = groups.aggregate([("cnt", "sum")]).sort_by([("cnt_sum", "descending")])
-            ids, counters = sums["event_id"], sums["cnt_sum"]
-            if len(sums) > capacity:
-                ids, counters = ids[:capacity], pc.subtract(counters[:capacity], counters[capacity])
-            summary = pa.table([ids, counters], schema=schema)
-        yield from summary.to_batches()
+def recounted_top_k(events: DataFrame, k: int = DEFAULT_K, error: float = 0.001) -> DataFrame:
+    """The exact top ``k`` in two passes, without shuffling the long tail of rare ids.
 
-    ids = events.where(F.col("event_id").isNotNull()).select("event_id")
-    totals = add_counts(ids.mapInArrow(summarize, "event_id string, cnt bigint"))
-    return top_k(totals, k).withColumnRenamed("cnt", "estimate")
+    The first pass bounds every id's count from both sides, and the second counts only the ids
+    that may reach the board. Where counts are too flat to rule out the rest, all are counted.
+    """
+    summary = materialize(_frequency_summary(events, k, error))
+    is_slack = F.col("event_id").isNull()
+    slack = summary.where(is_slack).agg(F.sum("cnt")).first()[0] or 0
+    last_place = top_k(summary.where(~is_slack), k).where(F.col("rank") == k).first()
+    if last_place is not None and last_place["cnt"] > slack:
+        contenders = summary.where(~is_slack & (F.col("cnt") + slack >= last_place["cnt"]))
+        shortlist = Lookup(contenders.select("event_id"))
+        if shortlist.is_small:
+            events = events.join(shortlist.hinted(), "event_id", "left_semi")
+    return top_k(count_items(events), k)
 
 
 def distinct_ids_over_time(events: DataFrame, period: Period) -> DataFrame:
@@ -108,6 +103,34 @@ def fit_power_law(counts: DataFrame) -> DataFrame:
     )
 
 
+def _frequency_summary(events: DataFrame, k: int, error: float) -> DataFrame:
+    """Lower bounds on the counts of frequent ids, and under a null id how far off any may be.
+
+    Every partition keeps a Misra-Gries summary of a fixed number of counters, and only those are
+    shuffled and added up (Agarwal et al., "Mergeable Summaries", 2012). Counters that fall to
+    zero are kept, so there are ``k`` ids even on flat counts, where ``approx_top_k`` finds none.
+    """
+    if not 0 < error < 1:
+        raise ValueError("The error must lie strictly between 0 and 1.")
+    capacity = max(k, math.ceil(1 / error))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("event_id", pa.string()), ("cnt", pa.int64())])
+        summary, slack = schema.empty_table(), 0
+        for batch in batches:
+            counted = pa.table(batch.column(0).value_counts().flatten(), schema=schema)
+            groups = pa.concat_tables([summary, counted]).group_by("event_id", use_threads=False)
+            sums = groups.aggregate([("cnt", "sum")]).sort_by([("cnt_sum", "descending")])
+            cut = sums["cnt_sum"][capacity].as_py() if len(sums) > capacity else 0
+            kept, slack = sums[:capacity], slack + cut
+            summary = pa.table([kept["event_id"], pc.subtract(kept["cnt_sum"], cut)], schema=schema)
+        yield from summary.to_batches()
+        yield pa.record_batch([[None], [slack]], schema=schema)
+
+    ids = events.where(F.col("event_id").isNotNull()).select("event_id")
+    return add_counts(ids.mapInArrow(summarize, COUNT_SCHEMA))
+
+
 def _ranked_counts(counts: DataFrame) -> DataFrame:
     """The count at every rank, without sorting any id.
 

@@ -30,13 +30,17 @@ def trailing_sketch_top_k(
     sketches: Sketch, ids: DataFrame, period: Period, length: int, k: int = DEFAULT_K
 ) -> DataFrame:
     """Trailing boards by estimate, from one sketch per period and the ids seen in each period."""
-    active = Lookup(ids.select(period.column).distinct()).hinted()
-
-    def windows(rows: DataFrame) -> DataFrame:
-        return _into_windows(rows, period, length).join(active, period.column, "left_semi")
-
-    merged = Sketch.of_cells(windows(sketches.cells), sketches.shape, sketches.per)
-    candidates = windows(ids.repartition("event_id")).distinct()
+    start = F.col(period.column)
+    active = Lookup(ids.select(start).distinct())
+    cells = _into_windows(sketches.cells, period, length)
+    merged = Sketch.of_cells(
+        cells.join(active.hinted(), period.column, "left_semi"), sketches.shape, sketches.per
+    )
+    # An id enters each window once, from its last period there.
+    next_seen = F.lead(start).over(Window.partitionBy("event_id").orderBy(start))
+    windows = _into_windows(ids.withColumn("next_seen", next_seen), period, length)
+    entries = windows.where(F.col("next_seen").isNull() | (start < F.col("next_seen")))
+    candidates = active.join_hot_keys(entries.drop("next_seen"), [period.column])
     return top_k(merged.estimate(candidates), k, by="estimate", per=[period.column])
 
 

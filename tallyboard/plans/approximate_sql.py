@@ -19,7 +19,9 @@ SKETCH_BUILD = summed_cells(with_buckets(TOPIC_COUNTS))
 
 SKETCH_BUILD_WEIGHTED = summed_cells(with_buckets(WEIGHT_TOTALS))
 
-APPROX_TOP_K = f"SELECT rank, event_id, estimate FROM ({board(estimated(TOPIC_COUNTS), 'estimate')})"
+APPROX_TOP_K = f"""
+    SELECT rank, event_id, estimate FROM ({board(estimated(TOPIC_COUNTS), "estimate")})
+"""
 
 _PART_COUNTS = counted("SELECT l_partkey::VARCHAR AS event_id FROM lineitem")
 APPROX_TOP_K_ANY_KEY = f"""

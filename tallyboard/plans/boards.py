@@ -12,46 +12,20 @@ from tallyboard.jobs.service import (
     rank_with_recent,
     refresh_and_rank,
 )
-from tallyboard.operators.counting import add_counts, count_items
+from tallyboard.operators.counting import add_counts
 from tallyboard.operators.frames import union_all
 from tallyboard.operators.ranking import DEFAULT_K, top_k
 from tallyboard.operators.sketch import Sketch
 from tallyboard.operators.timeline import running_top_k
+from tallyboard.plans.inputs import batch_counter, sketch_counter, unbatched_counts
 from tallyboard.plans.queue import candidate_ids, publish_events
 from tallyboard.session import work_folder
 from tallyboard.sources.batch_files import stored_totals, timed_files, valid_entries
 from tallyboard.sources.folders import read_queue
-from tallyboard.sources.ledgers import logged_names, new_events
 from tallyboard.sources.sketch_files import load_state
 from tallyboard.sources.tables import read_table
 
 
-def batch_counter(spark: SparkSession, folder: str, output: str | None = None) -> BatchCounter:
-    """The exact counter, taking over the ledger and the batch files in ``folder``."""
-    return BatchCounter(
-        spark,
-        f"{output or work_folder(spark, 'counters')}/batch",
-        earlier_ledger=read_table(spark, folder, "batch_ledger"),
-        earlier_outputs=read_table(spark, folder, "batch_files"),
-    )
-
-
-def sketch_counter(spark: SparkSession, folder: str, output: str | None = None) -> SketchCounter:
-    """The sketching counter, taking over the ledger and the saved sketch in ``folder``."""
-    return SketchCounter(
-        spark,
-        f"{output or work_folder(spark, 'counters')}/sketch",
-        earlier_ledger=read_table(spark, folder, "sketch_ledger"),
-        earlier_state=read_table(spark, folder, "sketch_state"),
-    )
-
-
-def unbatched_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each id's number of valid queue files that the batch ledger does not name."""
-    logged = logged_names(read_table(spark, folder, "batch_ledger"))
-    return count_items(new_events(read_table(spark, folder, "queue_files"), logged))
-
-
 def batch_count_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count the queue files that are not yet consumed, and return this run's saved output."""
     counter = batch_counter(spark, folder, output)

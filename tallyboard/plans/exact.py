@@ -11,6 +11,7 @@ from tallyboard.operators.counting import (
     with_default_type,
 )
 from tallyboard.operators.ranking import DEFAULT_K, rank_all, top_k
+from tallyboard.operators.summaries import recounted_top_k
 from tallyboard.operators.timeline import trailing_top_k, with_previous_rank
 from tallyboard.sources.tables import read_table
 
@@ -30,6 +31,11 @@ def exact_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFra
     return top_k(exact_counts(spark, folder), k)
 
 
+def shortlisted_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """The same board as ``exact_top_k``, for when the rare ids are too many to shuffle."""
+    return recounted_top_k(read_table(spark, folder, "topic_events"), k)
+
+
 def full_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every item with its position on the exact board, however low."""
     return rank_all(exact_counts(spark, folder))

@@ -21,6 +21,8 @@ DEDUPLICATED_COUNTS = """
 
 EXACT_TOP_K = board(TOPIC_COUNTS)
 
+SHORTLISTED_TOP_K = EXACT_TOP_K
+
 FULL_RANKING = f"""
     SELECT row_number() OVER (ORDER BY cnt DESC, event_id) AS rank, * FROM ({TOPIC_COUNTS})
 """
@@ -52,7 +54,7 @@ RANK_MOVERS = f"""
     SELECT today.day_start, today.rank::INT AS rank, today.event_id, today.cnt,
         earlier.rank AS prev_rank, earlier.rank - today.rank AS climb
     FROM ranked AS today
-    LEFT JOIN ranked AS earlier
-        ON earlier.event_id = today.event_id AND earlier.day_start = today.day_start::HUGEINT - 86400
+    LEFT JOIN ranked AS earlier ON earlier.event_id = today.event_id
+        AND earlier.day_start = today.day_start::HUGEINT - 86400
     WHERE today.rank <= 5
 """

@@ -6,24 +6,11 @@ from tallyboard.jobs.loading import quarantine
 from tallyboard.jobs.monitoring import backlog, next_run_metrics, trace_names
 from tallyboard.jobs.publishing import publish
 from tallyboard.operators.counting import distinct_ids
+from tallyboard.plans.inputs import CONSUMERS, events_consumed_by, read_ledgers
 from tallyboard.session import work_folder
-from tallyboard.sources.ledgers import consumed_events, logged_names
 from tallyboard.sources.queue import valid_events
 from tallyboard.sources.tables import read_table
 
-CONSUMERS = ("batch", "sketch")
-
-
-def read_ledgers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The lines of each counter's ledger, by the counter's name."""
-    return {consumer: read_table(spark, folder, f"{consumer}_ledger") for consumer in CONSUMERS}
-
-
-def events_consumed_by(spark: SparkSession, folder: str, *consumers: str) -> DataFrame:
-    """The valid events in the queue that any of the named counters has logged."""
-    ledgers = [read_table(spark, folder, f"{consumer}_ledger") for consumer in consumers]
-    return consumed_events(read_table(spark, folder, "queue_files"), logged_names(*ledgers))
-
 
 def publish_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stamp the waiting requests, write them to a queue folder, and return what was published."""

@@ -110,7 +110,8 @@ def logged(consumer: str) -> str:
 TOPIC_COUNTS = counted("FROM topic_events")
 TYPE_COUNTS = counted("FROM topic_events", "coalesce(event_type, 'view') AS event_type")
 DAY_COUNTS = counted(
-    "FROM topic_events WHERE event_ts IS NOT NULL", f"{period_start('event_ts', 86400)} AS day_start"
+    "FROM topic_events WHERE event_ts IS NOT NULL",
+    f"{period_start('event_ts', 86400)} AS day_start",
 )
 WEEK_COUNTS = f"""
     WITH daily AS ({DAY_COUNTS})
@@ -146,7 +147,8 @@ BATCH_ENTRIES = rf"""
             {as_integer(member("entry", "count"))} AS cnt
         FROM (
             SELECT file_name, unnest(json_extract({strict_json("file_text")}, '$[*]')) AS entry
-            FROM batch_files WHERE starts_with(file_name, 'batch_') AND ends_with(file_name, '.json')
+            FROM batch_files
+            WHERE starts_with(file_name, 'batch_') AND ends_with(file_name, '.json')
         )
     )
     WHERE event_id IS NOT NULL AND cnt IS NOT NULL

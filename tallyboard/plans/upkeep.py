@@ -11,10 +11,11 @@ from tallyboard.jobs.monitoring import missing_counts, missing_updates
 from tallyboard.jobs.upserts import Registry, RunningTotals
 from tallyboard.operators.counting import count_items
 from tallyboard.operators.sketch import Sketch
-from tallyboard.plans.boards import unbatched_counts
-from tallyboard.plans.queue import CONSUMERS, events_consumed_by, read_ledgers
+from tallyboard.plans.exact import exact_counts
+from tallyboard.plans.inputs import CONSUMERS, events_consumed_by, read_ledgers, unbatched_counts
 from tallyboard.session import work_folder
-from tallyboard.sources.batch_files import valid_entries
+from tallyboard.sources.batch_files import export_counts, stored_totals, valid_entries
+from tallyboard.sources.folders import read_batch_files
 from tallyboard.sources.ledgers import finished_names
 from tallyboard.sources.sketch_files import load_state
 from tallyboard.sources.tables import read_table
@@ -26,6 +27,13 @@ def import_batch_counts(spark: SparkSession, folder: str, output: str | None = N
     return load_batch_counts(files, output or work_folder(spark, "run-counts"))
 
 
+def export_batch_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the topic's counts as JSON batch files, and return the totals of that folder."""
+    path = output or work_folder(spark, "batch-files")
+    export_counts(exact_counts(spark, folder), path, run="topic")
+    return stored_totals(read_batch_files(spark, path))
+
+
 def compact_batch_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fold the many small batch outputs into one per day, which leaves every total as it is."""
     daily = DailyOutputs(spark, output or work_folder(spark, "daily-outputs"))
@@ -85,6 +93,6 @@ def stored_counts_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_sketch_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The items that the saved sketch puts below the number of files that it is said to hold."""
+    """For every item in the sketch counter's ledger, whether the saved sketch still covers it."""
     sketch = load_state(read_table(spark, folder, "sketch_state")) or Sketch.empty(spark)
     return missing_updates(count_items(events_consumed_by(spark, folder, "sketch")), sketch)

@@ -9,6 +9,7 @@ from tallyboard.plans.shared_sql import (
     STATE_CELLS,
     STORED_DAY_COUNTS,
     STORED_TOTALS,
+    TOPIC_COUNTS,
     UNBATCHED_COUNTS,
     VALID_FILES,
     counted,
@@ -21,6 +22,8 @@ IMPORT_BATCH_COUNTS = f"""
     SELECT file_name, run_ts, event_id, sum(cnt)::BIGINT AS cnt FROM ({BATCH_ENTRIES}) GROUP BY ALL
 """
 
+EXPORT_BATCH_COUNTS = TOPIC_COUNTS
+
 COMPACT_BATCH_FILES = STORED_DAY_COUNTS
 
 _HELD_EVENTS = f"""
@@ -71,6 +74,6 @@ STORED_COUNTS_AUDIT = f"""
 
 _SKETCHED_COUNTS = counted(f"{VALID_FILES} AND file_path IN ({logged('sketch')})")
 STORED_SKETCH_AUDIT = f"""
-    SELECT event_id, cnt AS logged_cnt, estimate, cnt - estimate AS missing
-    FROM ({probed(_SKETCHED_COUNTS, STATE_CELLS)}) WHERE estimate < cnt
+    SELECT event_id, cnt AS logged_cnt, estimate, greatest(cnt - estimate, 0) AS missing
+    FROM ({probed(_SKETCHED_COUNTS, STATE_CELLS)})
 """

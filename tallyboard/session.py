@@ -9,7 +9,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Runs and increments repeat the same plans, which overflow the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets a task write accepted and rejected rows side by side without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +29,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy, also on a cluster that has yet to grow."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make it the checkpoint folder.
 

@@ -1,14 +1,20 @@
 """JSON batch outputs, given as one row per file: ``file_name`` and ``file_text``."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.file_names import is_batch_file, run_time
-from tallyboard.functions.strict_json import as_id, as_integer, with_document
+from tallyboard.functions.strict_json import as_id, as_integer, value_at, with_document
+from tallyboard.operators.frames import materialize
+from tallyboard.sources.filesystem import FileSystem, staging_path
 from tallyboard.sources.screening import screen
 
 # A batch file is an array of entries. Variants let a bad entry fail without its neighbours.
 BATCH_SCHEMA = "array<struct<event_id:variant, count:variant>>"
+# A batch file is one JSON value, which one task must hold to write or to read it.
+EXPORTED_FILE_BYTES = 8 << 20
 
 
 def parse_entries(files: DataFrame) -> DataFrame:
@@ -21,7 +27,7 @@ def parse_entries(files: DataFrame) -> DataFrame:
         "file_name",
         run_time(F.col("file_name")).alias("run_ts"),
         F.col("document").isNull().alias("is_bad_json"),
-        F.try_variant_get("document", "$", BATCH_SCHEMA).alias("entries"),
+        value_at(schema=BATCH_SCHEMA).alias("entries"),
     )
     file_reason = (
         F.when(F.col("is_bad_json"), "bad_json")
@@ -65,3 +71,29 @@ def stored_totals(files: DataFrame) -> DataFrame:
     groups = parse_entries(files).groupBy("event_id", skipped_in, "reason")
     totals = screen(groups.agg(F.sum("cnt").alias("cnt")), "batch files and entries")
     return totals.select("event_id", "cnt")
+
+
+def export_counts(
+    counts: DataFrame, folder: str, run: str, file_bytes: int = EXPORTED_FILE_BYTES
+) -> None:
+    """Write one count per id as files ``batch_<run>_<n>.json`` of about ``file_bytes`` each.
+
+    A folder takes each run only once, since a second copy would double the totals.
+    """
+    files = FileSystem(counts.sparkSession, folder)
+    if files.names(f"{folder}/batch_{run}_*.json"):
+        raise FileExistsError(f"{folder} already holds files of the run {run}.")
+    entry = F.to_json(F.struct("event_id", F.col("cnt").alias("count"))).alias("entry")
+    entries = materialize(counts.select(entry))
+    total_bytes = entries.agg(F.sum(F.octet_length("entry"))).first()[0]
+    if not total_bytes:
+        return
+    file_number = F.pmod(F.xxhash64("entry"), F.lit(math.ceil(total_bytes / file_bytes)))
+    text = F.concat(F.lit("["), F.listagg("entry", ",\n"), F.lit("]")).alias("text")
+    arrays = entries.groupBy(file_number).agg(text).select("text")
+    staged = staging_path(folder)
+    arrays.write.option("maxRecordsPerFile", 1).text(staged, compression="none")
+    for number, name in enumerate(files.names(f"{staged}/part-*")):
+        if files.usage(f"{staged}/{name}").bytes:
+            files.move(f"{staged}/{name}", f"{folder}/batch_{run}_{number}.json")
+    files.discard(staged)

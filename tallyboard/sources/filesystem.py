@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,13 @@ def staging_path(folder: str) -> str:
     return f"{folder}/_staging-{uuid.uuid4().hex}"
 
 
+class Usage(NamedTuple):
+    """The size of a file or folder."""
+
+    files: int
+    bytes: int
+
+
 class FileSystem:
     """The file system that holds ``root``, with the session's Hadoop settings."""
 
@@ -28,6 +36,11 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def usage(self, path: str) -> Usage:
+        """How many files and bytes lie at or below ``path``."""
+        summary = self._files.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def absolute(self, path: str) -> str:
         """``path`` from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()

@@ -4,12 +4,14 @@ A path that does not exist reads as no rows. Spark lists neither files of zero b
 that begin with ``_`` or ``.``, so those give no row either.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.operators.frames import empty_frame
 from tallyboard.sources.filesystem import FileSystem
-from tallyboard.sources.tables import FILES_SCHEMA, LEDGER_SCHEMA
+from tallyboard.sources.tables import FILES_SCHEMA, INCREMENT_BYTES, LEDGER_SCHEMA
 
 # The names that Spark gives the JSON Lines files of a bulk publish.
 BULK_FILE_PATTERN = r"\Apart-[0-9]+-.*\.json\z"
@@ -29,11 +31,23 @@ def read_queue(spark: SparkSession, folder: str) -> DataFrame:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         return empty_frame(spark, FILES_SCHEMA)
-    is_bulk = F.col("_metadata.file_name").rlike(BULK_FILE_PATTERN)
-    singles = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(~is_bulk)
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(is_bulk)
-    root = files.absolute(folder)
-    return _describe(singles, root).unionByName(_describe(lines, root))
+
+    def read(whole: bool) -> DataFrame:
+        return spark.read.text(folder, wholetext=whole, recursiveFileLookup=True)
+
+    return _messages(read, files.absolute(folder))
+
+
+def stream_queue(
+    spark: SparkSession, folder: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
+    """The messages of an existing queue folder as a stream, which opens each file only once."""
+
+    def read(whole: bool) -> DataFrame:
+        reader = spark.readStream.option("maxBytesPerTrigger", increment_bytes)
+        return reader.text(folder, wholetext=whole, recursiveFileLookup=True)
+
+    return _messages(read, FileSystem(spark, folder).absolute(folder))
 
 
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +72,13 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
+def _messages(read: Callable[[bool], DataFrame], root: str) -> DataFrame:
+    """Combine whole files and lines. The name decides, so each file is opened in only one way."""
+    is_bulk = F.col("_metadata.file_name").rlike(BULK_FILE_PATTERN)
+    singles, lines = read(True).where(~is_bulk), read(False).where(is_bulk)
+    return _describe(singles, root).unionByName(_describe(lines, root))
+
+
 def _describe(texts: DataFrame, root: str) -> DataFrame:
     """Label texts with their file, by its path below the absolute folder ``root``."""
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")

@@ -4,10 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.file_names import is_event_file, name_in_archive
-from tallyboard.functions.strict_json import as_id, as_integer, as_text, is_absent, with_document
+from tallyboard.functions.strict_json import (
+    as_id,
+    as_integer,
+    as_text,
+    is_absent,
+    once,
+    value_at,
+    with_document,
+)
 
-# The keys of an event. Each is read as a variant, so that a wrong type spoils only that key.
-EVENT_SCHEMA = "struct<message_id:variant, event_id:variant, event_type:variant, timestamp:variant>"
+# Each column of an event, with its JSON key and its type. A wrong type spoils only that column,
+# and a column that a job does not use is never extracted.
+EVENT_SCHEMA = {
+    "message_id": ("message_id", as_text),
+    "event_id": ("event_id", as_id),
+    "event_type": ("event_type", as_text),
+    "event_ts": ("timestamp", as_integer),
+}
 EVENT_TABLE_SCHEMA = (
     "file_path string, message_id string, event_id string, event_type string, event_ts bigint"
 )
@@ -34,23 +48,16 @@ def parse_events(files: DataFrame) -> DataFrame:
     The reasons, in the order they are tried: ``bad_json``, ``not_object``, ``no_event_id`` and
     ``bad_event_id`` (neither a string nor an integer). No other key is required.
     """
-    event = F.try_variant_get("document", "$", EVENT_SCHEMA)
-    event_id = as_id(event["event_id"])
+    columns = {name: typed(value_at(key)) for name, (key, typed) in EVENT_SCHEMA.items()}
+    events = with_document(files).withColumns(columns | {"event_id": once(columns["event_id"])})
     reason = (
-        F.when(event_id.isNotNull(), F.lit(None))
+        F.when(F.col("event_id").isNotNull(), F.lit(None))
         .when(F.col("document").isNull(), "bad_json")
-        .when(event.isNull(), "not_object")
-        .when(is_absent(event["event_id"]), "no_event_id")
+        .when(value_at(schema="struct<>").isNull(), "not_object")
+        .when(is_absent(value_at("event_id")), "no_event_id")
         .otherwise("bad_event_id")
     )
-    typed = {
-        "message_id": as_text(event["message_id"]),
-        "event_id": event_id,
-        "event_type": as_text(event["event_type"]),
-        "event_ts": as_integer(event["timestamp"]),
-        "reason": reason,
-    }
-    return with_document(files).withColumns(typed).drop("document")
+    return events.withColumn("reason", reason).drop("document")
 
 
 def valid_events(queue: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.strict_json import with_evaluated
+from tallyboard.functions.strict_json import once
 from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape
 from tallyboard.sources.filesystem import FileSystem, staging_path
 from tallyboard.sources.screening import screen
@@ -38,7 +38,7 @@ def parse_matrices(files: DataFrame) -> DataFrame:
         "depth": F.when(is_matrix, F.size(rows)),
         "width": F.when(is_matrix, width),
     }
-    return with_evaluated(files, "rows", parsed).withColumns(described).drop("file_text", "rows")
+    return files.withColumn("rows", once(parsed)).withColumns(described).drop("file_text", "rows")
 
 
 def matrix_cells(matrices: DataFrame) -> DataFrame:
@@ -57,32 +57,36 @@ def validate_files(files: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> Data
     distinct_sums = F.array_distinct(F.transform("matrix", _exact_sum))
     is_even = F.size("sums") == 1
     status = F.coalesce(_refusal(shape), F.when(is_even, "ok").otherwise("uneven_rows"))
-    total = F.when(is_even, F.get("sums", 0).try_cast("bigint"))
-    summed = with_evaluated(parse_matrices(files), "sums", distinct_sums)
-    return summed.select("file_path", status.alias("status"), "depth", "width", total.alias("total"))
+    total = F.when(is_even, F.get("sums", 0).try_cast("bigint")).alias("total")
+    summed = parse_matrices(files).withColumn("sums", once(distinct_sums))
+    return summed.select("file_path", status.alias("status"), "depth", "width", total)
 
 
-def merge_files(files: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> Sketch:
-    """Add up the files that hold a matrix of ``shape``, and report the others.
+def sum_files(files: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> DataFrame:
+    """The non-zero cell sums of the matrices of ``shape``, and a ``reason`` for each other file.
 
     Cells and refusals go through one aggregation, so each file is parsed once and every task
     shuffles at most one sketch.
     """
-    is_usable = F.col("reason").isNull()
+    is_usable, is_zero = F.col("reason").isNull(), F.col("cnt").eqNullSafe(0)
     checked = parse_matrices(files).withColumn("reason", _refusal(shape))
     either = checked.select(
         F.when(is_usable, F.col("matrix")).alias("matrix"),
         F.when(~is_usable, F.col("file_path")).alias("file_path"),
         "reason",
     )
-    sums = (
+    return (
         matrix_cells(either)
-        .where(~F.col("cnt").eqNullSafe(0))
+        .where(~is_zero)
         .groupBy("depth_row", "bucket", "file_path", "reason")
         .agg(F.sum("cnt").alias("cnt"))
+        .where(~is_zero)
     )
-    merged = screen(sums, "sketch files")
-    return Sketch(merged.where(F.col("cnt") != 0).drop("file_path"), shape)
+
+
+def merge_files(files: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> Sketch:
+    """Add up the files that hold a matrix of ``shape``, and report the others."""
+    return Sketch(screen(sum_files(files, shape), "sketch files").drop("file_path"), shape)
 
 
 def load_state(state: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> Sketch | None:

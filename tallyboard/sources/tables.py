@@ -27,7 +27,11 @@ SCHEMAS = {
 }
 # What the counters leave behind does not exist before their first run.
 OPTIONAL_TABLES = frozenset({"batch_files", "batch_ledger", "sketch_ledger", "sketch_state"})
+# These take far longer to parse than to read, so that a small part is worth a task.
+JSON_TABLES = frozenset({"batch_files", "queue_files", "shard_sketches"})
+PARSE_TASK_BYTES = 1_500_000
 
+ROW_GROUP_BYTES = 128 << 20
 INCREMENT_BYTES = 256 << 30
 
 
@@ -37,7 +41,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in OPTIONAL_TABLES and not FileSystem(spark, path).exists(path):
         return empty_frame(spark, SCHEMAS[name])
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return _on_all_cores(rows, path) if name in JSON_TABLES else rows
 
 
 def stream_table(
@@ -47,3 +52,11 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", increment_bytes)
     # The stream source takes a plain path for a folder; a glob also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal a table out if its few files would leave cores idle. A large one is never shuffled."""
+    stored = FileSystem(rows.sparkSession, path).usage(path)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored.bytes // PARSE_TASK_BYTES)
+    row_groups = max(stored.files, stored.bytes // ROW_GROUP_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if row_groups < tasks else rows

@@ -14,18 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.parts import PartTable
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 # State grows with the ids or messages, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted disk, Spark's default way of writing a checkpoint starts several processes per file.
 MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 

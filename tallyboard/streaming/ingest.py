@@ -8,6 +8,9 @@ from tallyboard.sources.queue import EVENT_TABLE_SCHEMA, event_files, parse_even
 from tallyboard.sources.screening import ACCEPTED, REJECTED, ScreenedTable, accepted, rejected
 from tallyboard.streaming.consumer import Consumer
 
+INGESTED_SCHEMA = f"{EVENT_TABLE_SCHEMA}, file_text string"
+TALLY_SCHEMA = f"{ACCEPTED} bigint, {REJECTED} bigint"
+
 
 class QueueIngest(Consumer):
     """Parses every event file once, and appends it to the events or to the quarantine.
@@ -17,9 +20,8 @@ class QueueIngest(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{EVENT_TABLE_SCHEMA}, file_text string"
-        self.files = ScreenedTable(spark, f"{folder}/files", schema)
-        self.tallies = PartTable(spark, f"{folder}/tallies", f"{ACCEPTED} bigint, {REJECTED} bigint")
+        self.files = ScreenedTable(spark, f"{folder}/files", INGESTED_SCHEMA)
+        self.tallies = PartTable(spark, f"{folder}/tallies", TALLY_SCHEMA)
 
     def events(self) -> DataFrame:
         """The accepted events, each with the name of its file."""
@@ -35,7 +37,8 @@ class QueueIngest(Consumer):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         parsed = parse_events(event_files(stream).select("file_path", "file_text"))
-        return parsed.withColumn("file_text", F.when(F.col("event_id").isNull(), F.col("file_text")))
+        text_if_bad = F.when(F.col("event_id").isNull(), F.col("file_text"))
+        return parsed.withColumn("file_text", text_if_bad)
 
     def _absorb(self, increment: DataFrame, number: int) -> None:
         if not self.files.has(number):

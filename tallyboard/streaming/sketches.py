@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyboard.operators.counting import DEFAULT_WEIGHT, sum_weights
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, top_k
-from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape, locate
+from tallyboard.operators.sketch import CELL_SCHEMA, DEFAULT_SHAPE, Sketch, SketchShape, locate
 from tallyboard.sources.parts import PartTable
-from tallyboard.sources.sketch_files import load_state, merge_files
+from tallyboard.sources.screening import ScreenedTable, accepted, rejected
+from tallyboard.sources.sketch_files import load_state, sum_files
 from tallyboard.sources.sketch_store import SketchStore
 from tallyboard.streaming.consumer import Consumer
 
@@ -50,7 +51,9 @@ class StreamSketcher(Consumer):
 class StreamEstimator(StreamSketcher):
     """Also keeps the ids seen so far, each once and with its buckets, to estimate them all."""
 
-    def __init__(self, spark: SparkSession, folder: str, shape: SketchShape = DEFAULT_SHAPE) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, shape: SketchShape = DEFAULT_SHAPE
+    ) -> None:
         super().__init__(spark, folder, shape)
         schema = f"event_id string, {shape.buckets_column} array<bigint>"
         self.candidates = PartTable(spark, f"{folder}/candidates", schema)
@@ -96,9 +99,23 @@ class LiveApproximateBoard(StreamEstimator):
 class StreamMerger(StreamSketcher):
     """Adds up a stream of JSON state files, and reports those of another form or size."""
 
+    def __init__(
+        self, spark: SparkSession, folder: str, shape: SketchShape = DEFAULT_SHAPE
+    ) -> None:
+        super().__init__(spark, folder, shape)
+        schema = f"{CELL_SCHEMA}, file_path string"
+        self.deliveries = ScreenedTable(spark, f"{folder}/deliveries", schema)
+
+    def refused(self) -> DataFrame:
+        """The files that were not merged, with the reason."""
+        return rejected(self.deliveries.read_all()).select("file_path", "reason")
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_path", "file_text")
 
     def _absorb(self, increment: DataFrame, number: int) -> None:
-        delivered = merge_files(increment, self.store.shape)
+        shape = self.store.shape
+        if not self.deliveries.has(number):
+            self.deliveries.take_in(sum_files(increment, shape), "sketch files", number)
+        delivered = Sketch(accepted(self.deliveries.read(number)).drop("file_path"), shape)
         self.store.commit(number, self._before(number).merge(delivered))
