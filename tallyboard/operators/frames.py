@@ -27,9 +27,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores ahead of a step that costs much time per row.
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal distinct rows out to all cores ahead of a step that costs much time per row.
 
-    Spark sizes partitions by bytes, which would leave such a step to too few tasks.
+    Spark sizes partitions by bytes, which would leave such a step to too few tasks. The rows are
+    dealt by their hash, so a retried task gets the same ones.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*frame.columns))

@@ -63,7 +63,7 @@ def locate(ids: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> DataFrame:
         return ids
     bucket = HASH_FAMILIES[shape.hashing]
     buckets = F.array(*[bucket("event_id", row, shape.width) for row in range(shape.depth)])
-    dealt = spread(ids, *ids.columns) if shape.hashing == "sha256" else ids
+    dealt = spread(ids) if shape.hashing == "sha256" else ids
     return dealt.withColumn(shape.buckets_column, buckets)
 
 
@@ -123,17 +123,17 @@ class Sketch:
         Cells too many to broadcast are shuffled, and then even a hot group spreads over ``width``
         keys.
         """
-        width, buckets = self.shape.width, F.col(self.shape.buckets_column)
-        address = F.col("depth_row").cast("bigint") * width + F.col("bucket")
-        cells = Lookup(self.cells.select(*self.per, address, "cnt")).hinted()
-        keys = [*self.per, "_address"]
-        values = [f"_cell_{row}" for row in range(self.shape.depth)]
-        probed = locate(ids, self.shape)
-        for row, value in enumerate(values):
-            addressed = probed.withColumn("_address", buckets[row] + row * width)
-            probed = addressed.join(cells.toDF(*keys, value), keys, "left")
-        found = F.array(*[F.coalesce(value, F.lit(0)) for value in values])
-        return probed.select(*ids.drop(self.shape.buckets_column).columns, found.alias("cells"))
+        width, buckets = self.shape.width, self.shape.buckets_column
+        addressed = self.cells.select(*self.per, F.expr(f"depth_row * {width}L + bucket"), "cnt")
+        cells = Lookup(addressed).hinted()
+        rows = range(self.shape.depth)
+        addresses = [f"{buckets}[{row}] + {row * width} as _address_{row}" for row in rows]
+        probed = locate(ids, self.shape).selectExpr("*", *addresses)
+        for row in rows:
+            keys = [*self.per, f"_address_{row}"]
+            probed = probed.join(cells.toDF(*keys, f"_cell_{row}"), keys, "left")
+        found = F.array(*[F.zeroifnull(f"_cell_{row}") for row in rows]).alias("cells")
+        return probed.select(*[name for name in ids.columns if name != buckets], found)
 
     def estimate(self, ids: DataFrame) -> DataFrame:
         """Add each id's ``estimate``; an id that was never added keeps its row."""

@@ -140,6 +140,6 @@ def _ranked_counts(counts: DataFrame) -> DataFrame:
     histogram = counts.groupBy("cnt").agg(F.count("*").alias("ids"))
     runs = histogram.withColumn("last", F.sum("ids").over(Window.orderBy(F.desc("cnt"))))
     starts = F.sequence(F.col("last") - F.col("ids") + 1, "last", F.lit(RANKS_PER_CHUNK))
-    chunks = spread(runs.withColumn("first", F.explode(starts)), "first")
+    chunks = spread(runs.withColumn("first", F.explode(starts)))
     ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_CHUNK - 1, "last"))
     return chunks.select("cnt", F.explode(ranks).alias("rank"))

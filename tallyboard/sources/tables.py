@@ -55,8 +55,8 @@ def stream_table(
 
 
 def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal a table out if its few files would leave cores idle. A large one is never shuffled."""
+    """Deal a table out if it has too few files for the cores. A large one is never shuffled."""
     stored = FileSystem(rows.sparkSession, path).usage(path)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored.bytes // PARSE_TASK_BYTES)
     row_groups = max(stored.files, stored.bytes // ROW_GROUP_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if row_groups < tasks else rows
+    return rows.repartition(tasks, rows.columns[0]) if 2 * row_groups <= tasks else rows
