@@ -30,17 +30,18 @@ class DailyOutputs:
         Only the days of those files are written anew. Files without a valid entry are reported
         and stay as they are.
         """
-        parsed = parse_entries(self._remaining(timed_files(batch_files)))
-        dated = parsed.withColumn(DAY.column, DAY.start_of(F.col("run_ts")))
-        entries = counts = screen(dated, "batch files and entries")
-        if entries.isEmpty():
+        entries = parse_entries(self._remaining(timed_files(batch_files)))
+        sums = screen(_sum_per_id_and_per_file(entries), "batch files and entries")
+        if sums.isEmpty():
             return
+        files = sums.where(F.col("file_name").isNotNull())
+        counts = sums.where(F.col("event_id").isNotNull())
         if self.replaced.numbers():
-            days = Lookup(entries.select(DAY.column).distinct())
-            counts = union_all(entries, days.join_hot_keys(self.daily_counts(), [DAY.column]))
-        daily = add_counts(counts, per=[DAY.column]).hint("rebalance", DAY.column)
-        number = self.outputs.append(daily)
-        self.replaced.commit(number, entries.select(DAY.column, "file_name").distinct())
+            days = Lookup(files.select(DAY.column).distinct())
+            earlier = days.join_hot_keys(self.daily_counts(), [DAY.column])
+            counts = add_counts(union_all(counts, earlier), per=[DAY.column])
+        number = self.outputs.append(counts.hint("rebalance", DAY.column))
+        self.replaced.commit(number, files)
 
     def daily_counts(self) -> DataFrame:
         """The compacted outputs: one ``cnt`` per day and id."""
@@ -55,3 +56,15 @@ class DailyOutputs:
 
     def _remaining(self, batch_files: DataFrame) -> DataFrame:
         return batch_files.join(self.replaced.read_all(), "file_name", "left_anti")
+
+
+def _sum_per_id_and_per_file(entries: DataFrame) -> DataFrame:
+    """Each day's count of every id, and a row per file and ``reason``, from one parse."""
+    keys = [DAY.column, "reason"]
+    sets = [[*keys, "event_id"], [*keys, "file_name"]]
+    return (
+        entries.withColumn(DAY.column, DAY.start_of(F.col("run_ts")))
+        .groupingSets(sets, *keys, "event_id", "file_name")
+        .agg(F.sum("cnt").alias("cnt"))
+        .where(F.col("reason").isNull() | F.col("file_name").isNotNull())
+    )

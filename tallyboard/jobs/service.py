@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
+from tallyboard.jobs.upserts import Registry
 from tallyboard.operators.counting import distinct_ids, side_by_side
 from tallyboard.operators.frames import empty_frame, union_all
 from tallyboard.operators.lookup import Lookup
@@ -33,11 +34,18 @@ def rank_candidates(
 
 
 def refresh_and_rank(
-    counter: SketchCounter, queue: DataFrame, k: int | None = DEFAULT_K
+    counter: SketchCounter,
+    queue: DataFrame,
+    k: int | None = DEFAULT_K,
+    registry: Registry | None = None,
 ) -> DataFrame:
-    """Run the sketch counter, then rank the ids of all valid files that are still queued."""
+    """Run the sketch counter, then rank the ids of all valid files that are still queued.
+
+    With a ``registry``, its ids rank as well, so an id outlasts the archiving of its files.
+    """
     counter.run(queue)
-    return rank_candidates(counter.sketch(), valid_events(queue), k)
+    registered = [registry.read()] if registry else []
+    return rank_candidates(counter.sketch(), union_all(valid_events(queue), *registered), k)
 
 
 def rank_with_recent(stored: DataFrame, recent: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -57,6 +65,7 @@ class Leaderboard:
     read_queue: Callable[[], DataFrame]
     batch_counter: BatchCounter
     sketch_counter: SketchCounter
+    registry: Registry | None = None
 
     def top(self, mode: str = DEFAULT_MODE, k: int | None = DEFAULT_K) -> DataFrame:
         """The board of one mode: board_mode, rank, event_id and cnt.
@@ -67,7 +76,7 @@ class Leaderboard:
         if mode == EXACT:
             board = top_k(self.batch_counter.totals(), k)
         elif mode == APPROXIMATE:
-            estimated = refresh_and_rank(self.sketch_counter, self.read_queue(), k)
+            estimated = refresh_and_rank(self.sketch_counter, self.read_queue(), k, self.registry)
             board = estimated.withColumnRenamed("estimate", "cnt")
         else:
             raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.periods import epoch_seconds
 from tallyboard.operators.counting import add_counts
 from tallyboard.operators.frames import union_all
+from tallyboard.operators.lookup import Lookup
 from tallyboard.sources.parts import PART, PartTable
 
 TOTALS_SCHEMA = "event_id string, old_cnt bigint, added bigint, cnt bigint"
@@ -27,9 +28,9 @@ class RunningTotals:
         """Add the counts of a run, numbered from 1. Replaying a run changes nothing."""
         if run < 1:
             raise ValueError(f"Runs are numbered from 1, not {run}.")
-        additions = counts.select("event_id", F.col("cnt").alias("new_cnt"))
+        additions = Lookup(counts.select("event_id", F.col("cnt").alias("new_cnt")))
         touched = (
-            union_all(self.parts.read_numbered(), additions)
+            union_all(additions.narrow(self.parts.read_numbered(), "event_id"), additions.rows)
             .groupBy("event_id")
             .agg(F.max_by("cnt", PART).alias("old_cnt"), F.sum("new_cnt").alias("added"))
             .where(F.col("added").isNotNull())
@@ -77,5 +78,6 @@ class Registry:
     def _add_missing(self, rows: DataFrame, moment: str, inserted: bool) -> None:
         known_since = F.min(epoch_seconds(moment)).alias("known_since")
         ids = rows.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(known_since)
-        missing = ids.join(self.read(), "event_id", "left_anti")
-        self.parts.append(missing.withColumn("inserted", F.lit(inserted)))
+        if self.parts.numbers():
+            ids = Lookup(ids).missing_from(self.read(), "event_id")
+        self.parts.append(ids.withColumn("inserted", F.lit(inserted)))

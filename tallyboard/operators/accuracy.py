@@ -86,7 +86,10 @@ def search_width(
     for first in range(0, len(widths), WIDTHS_PER_PASS):
         tried = widths[first : first + WIDTHS_PER_PASS]
         estimates = _estimates_per_size(located, widest, tried, [start.depth])
-        passes.append(materialize(_board_overlap(estimates, true_top, k)))
+        # Without any id there is no board to compare, and nothing is missed.
+        every_width = counts.sparkSession.tvf.explode(F.lit(tried)).toDF("width")
+        overlap = every_width.join(_board_overlap(estimates, true_top, k), "width", "left")
+        passes.append(materialize(overlap.fillna({"missed": 0})))
         converged = passes[-1].where(F.col("missed") == 0).orderBy("width").first()
         if converged is not None:
             last_width = converged["width"]

@@ -43,12 +43,13 @@ class Lookup:
         copies = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """Cut a large table down to these keys if that needs no shuffle; else leave it whole."""
+        return table.join(self.hinted(), key, "left_semi") if self.is_small else table
+
     def missing_from(self, table: DataFrame, key: str) -> DataFrame:
         """The rows whose key a large table lacks. If they are few, the table is only scanned."""
-        keys = table.select(key)
-        if self.is_small:
-            keys = keys.join(self.hinted(), key, "left_semi")
-        return self.rows.join(keys, key, "left_anti")
+        return self.rows.join(self.narrow(table.select(key), key), key, "left_anti")
 
 
 def _hot_keys(items: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,9 +37,7 @@ def recounted_top_k(events: DataFrame, k: int = DEFAULT_K, error: float = 0.001)
     last_place = top_k(summary.where(~is_slack), k).where(F.col("rank") == k).first()
     if last_place is not None and last_place["cnt"] > slack:
         contenders = summary.where(~is_slack & (F.col("cnt") + slack >= last_place["cnt"]))
-        shortlist = Lookup(contenders.select("event_id"))
-        if shortlist.is_small:
-            events = events.join(shortlist.hinted(), "event_id", "left_semi")
+        events = Lookup(contenders.select("event_id")).narrow(events, "event_id")
     return top_k(count_items(events), k)
 
 

@@ -46,10 +46,12 @@ SKETCH_SIZE_SWEEP = f"""
     GROUP BY width, depth
 """
 
+_DOUBLING_WIDTHS = "list_transform(range(11), lambda n: 1000 << n)"
 SKETCH_WIDTH_SEARCH = f"""
     WITH trials AS (
         SELECT width, (count(*) FILTER (rank <= 100 AND approx_rank > 100))::INT AS missed
-        FROM ({_ranked_per_size("list_transform(range(11), lambda n: 1000 << n)", "[5]")})
+        FROM (SELECT unnest({_DOUBLING_WIDTHS})::INT AS width)
+        LEFT JOIN ({_ranked_per_size(_DOUBLING_WIDTHS, "[5]")}) USING (width)
         GROUP BY width
     )
     SELECT width, missed, missed = 0 AS converged FROM trials

@@ -76,24 +76,29 @@ def stored_totals(files: DataFrame) -> DataFrame:
 def export_counts(
     counts: DataFrame, folder: str, run: str, file_bytes: int = EXPORTED_FILE_BYTES
 ) -> None:
-    """Write one count per id as files ``batch_<run>_<n>.json`` of about ``file_bytes`` each.
+    """Write one count per id into files ``batch_<run>.<checksum>.<n>.json`` of about that size.
 
-    A folder takes each run only once, since a second copy would double the totals.
+    Exporting the same counts again writes only the files that a stop left out. Other counts under
+    the same ``run`` are refused, since they would be added to the first.
     """
-    files = FileSystem(counts.sparkSession, folder)
-    if files.names(f"{folder}/batch_{run}_*.json"):
-        raise FileExistsError(f"{folder} already holds files of the run {run}.")
     entry = F.to_json(F.struct("event_id", F.col("cnt").alias("count"))).alias("entry")
     entries = materialize(counts.select(entry))
-    total_bytes = entries.agg(F.sum(F.octet_length("entry"))).first()[0]
+    digest = F.hex(F.bit_xor(F.xxhash64("entry", F.lit(file_bytes))))
+    total_bytes, checksum = entries.agg(F.sum(F.octet_length("entry")), digest).first()
+    files, prefix = FileSystem(counts.sparkSession, folder), f"batch_{run}.{checksum}."
+    present = set(files.names(f"{folder}/batch_{run}.*.json"))
+    if not all(name.startswith(prefix) for name in present):
+        raise FileExistsError(f"{folder} already holds other counts of the run {run}.")
     if not total_bytes:
         return
-    file_number = F.pmod(F.xxhash64("entry"), F.lit(math.ceil(total_bytes / file_bytes)))
+
+    number = F.pmod(F.xxhash64("entry"), F.lit(math.ceil(total_bytes / file_bytes)))
     text = F.concat(F.lit("["), F.listagg("entry", ",\n"), F.lit("]")).alias("text")
-    arrays = entries.groupBy(file_number).agg(text).select("text")
     staged = staging_path(folder)
-    arrays.write.option("maxRecordsPerFile", 1).text(staged, compression="none")
-    for number, name in enumerate(files.names(f"{staged}/part-*")):
-        if files.usage(f"{staged}/{name}").bytes:
-            files.move(f"{staged}/{name}", f"{folder}/batch_{run}_{number}.json")
+    arrays = entries.groupBy(number.alias("n")).agg(text)
+    arrays.write.partitionBy("n").text(staged, compression="none")
+    for part in files.names(f"{staged}/n=*"):
+        name = f"{prefix}{part.removeprefix('n=')}.json"
+        if name not in present:
+            files.move(files.only_output(f"{staged}/{part}"), f"{folder}/{name}")
     files.discard(staged)

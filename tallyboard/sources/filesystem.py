@@ -50,6 +50,11 @@ class FileSystem:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().getName() for status in matches]
 
+    def only_output(self, folder: str) -> str:
+        """The path of the single data file that Spark wrote into a folder."""
+        (name,) = self.names(f"{folder}/part-*")
+        return f"{folder}/{name}"
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must still be free."""
         if self.exists(target):

@@ -118,8 +118,7 @@ def export_state(sketch: Sketch, path: str) -> None:
     staged = staging_path(posixpath.dirname(path) or ".")
     flat.select(F.to_json(matrix)).write.text(staged, compression="none")
     files = FileSystem(spark, path)
-    (written,) = files.names(f"{staged}/part-*")
-    files.replace_file(f"{staged}/{written}", path)
+    files.replace_file(files.only_output(staged), path)
     files.discard(staged)
 
 

@@ -3,6 +3,7 @@
 import json
 import time
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tallyboard.cli import main
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
 from tallyboard.jobs.publishing import publish
 from tallyboard.jobs.service import MODES, Leaderboard
+from tallyboard.jobs.upserts import Registry
 from tallyboard.plans.boards import approximate_board, queue_to_exact_board
 from tallyboard.plans.queue import publish_events
 from tallyboard.sources.folders import read_folder, read_queue, read_state_file
@@ -23,6 +25,7 @@ from tests.helpers import (
     batch_text,
     event_text,
     frame,
+    queue_frame,
     rows,
     run_sql,
     snapshot,
@@ -94,6 +97,15 @@ def test_only_the_approximate_mode_runs_its_counter(spark, service, folder):
     assert rows(service.top(k=None)) == [("approximate", 1, "b", 3), ("approximate", 2, "a", 2)]
 
 
+def test_registered_ids_stay_on_the_board_once_their_files_are_gone(spark, service, folder):
+    gone = queue_frame(spark, {"1.json": event_text("a")})
+    service.sketch_counter.run(gone)
+    registry = Registry(spark, f"{folder}/registry")
+    registry.discover(valid_events(gone))
+    assert rows(service.top()) == []
+    assert rows(replace(service, registry=registry).top()) == [("approximate", 1, "a", 1)]
+
+
 def test_unknown_modes_are_refused(spark, service, caplog):
     with pytest.raises(ValueError, match="mode"):
         service.top("Exact")

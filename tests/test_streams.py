@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyboard.jobs.publishing import publish
+from tallyboard.operators.sketch import SketchShape
 from tallyboard.plans import streams, streams_sql
 from tallyboard.sources.folders import stream_queue
 from tallyboard.sources.parts import PartTable
@@ -16,6 +17,8 @@ from tallyboard.streaming.boards import HourlyBoards
 from tallyboard.streaming.consumer import STATE_SETTINGS
 from tallyboard.streaming.counts import StreamCounter
 from tallyboard.streaming.ingest import QueueIngest
+from tallyboard.streaming.sketches import StreamMerger, StreamSketcher
+from tests import brute_force
 from tests.helpers import (
     Stop,
     arrow_table,
@@ -108,6 +111,29 @@ def test_board_changes_in_order_of_arrival_with_cuts_inside_hours(spark, sample_
     assert_matches_sql(feed, sample_tables, streams_sql.STREAM_BOARD_CHANGES)
 
 
+def test_one_consumer_goes_on_while_the_other_is_stopped(spark, tmp_path, folder):
+    counter = StreamCounter(spark, f"{folder}/exact")
+    sketcher = StreamSketcher(spark, f"{folder}/sketch")
+    for ids, running in [("ab", [counter, sketcher]), ("a", [counter]), ("ac", [counter])]:
+        deliver(tmp_path, "topic_events", map(event, ids))
+        for consumer in running:
+            consumer.catch_up(stream_table(spark, str(tmp_path), "topic_events"))
+    assert as_dict(counter.totals()) == {"a": 3, "b": 1, "c": 1}
+    assert as_dict(sketcher.sketch().cells) == brute_force.cells({"a": 1, "b": 1})
+
+    sketcher.catch_up(stream_table(spark, str(tmp_path), "topic_events"))
+    assert as_dict(sketcher.sketch().cells) == brute_force.cells({"a": 3, "b": 1, "c": 1})
+
+
+def test_refused_sketch_files_are_listed(spark, tmp_path, folder):
+    files = [("good", moment(0), "[[1]]"), ("wide", moment(0), "[[1, 2]]"), ("bad", moment(0), "[")]
+    deliver(tmp_path, "shard_sketches", files)
+    merger = StreamMerger(spark, folder, SketchShape(1, 1))
+    merger.catch_up(stream_table(spark, str(tmp_path), "shard_sketches"))
+    assert rows(merger.sketch().cells) == [(0, 0, 1)]
+    assert as_dict(merger.refused()) == {"wide": "wrong_size", "bad": "malformed"}
+
+
 def test_an_id_returns_to_the_board_with_its_earlier_events(spark, tmp_path, folder):
     boards = []
     for ids in ("aaabb", "c", "bb"):

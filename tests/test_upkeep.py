@@ -10,9 +10,12 @@ from tallyboard.jobs.archiving import QueueArchive
 from tallyboard.jobs.compaction import DailyOutputs
 from tallyboard.jobs.loading import load_batch_counts, load_events, load_sketch_cells, quarantine
 from tallyboard.jobs.upserts import Registry, RunningTotals
-from tallyboard.sources.batch_files import export_counts
+from tallyboard.sources.batch_files import export_counts, stored_totals
+from tallyboard.sources.filesystem import FileSystem
+from tallyboard.sources.folders import read_batch_files
 from tallyboard.sources.tables import SCHEMAS
 from tests.helpers import (
+    Stop,
     as_dict,
     batch_text,
     counts_frame,
@@ -100,12 +103,26 @@ def test_exported_counts_are_plain_batch_files_of_bounded_size(spark, folder):
     export_counts(counts_frame(spark, counts), folder, "7", file_bytes=4000)
     files = list(Path(folder).glob("[!.]*"))
     assert len(files) > 2
-    assert all(path.match("batch_7_*.json") and path.stat().st_size < 8000 for path in files)
+    assert all(path.match("batch_7.*.json") and path.stat().st_size < 8000 for path in files)
     entries = [entry for path in files for entry in json.loads(path.read_text())]
     assert {entry["event_id"]: entry["count"] for entry in entries} == counts
     assert len(entries) == len(counts)
+
+
+def test_a_stopped_export_is_completed_but_not_mixed_with_other_counts(spark, folder):
+    counts, move = {f"id-{i}": i for i in range(50)}, FileSystem.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(FileSystem, "move", move_and_stop)
+        export_counts(counts_frame(spark, counts), folder, "7", file_bytes=500)
     with pytest.raises(FileExistsError):
-        export_counts(counts_frame(spark, counts), folder, "7")
+        export_counts(counts_frame(spark, counts | {"id-0": 1}), folder, "7", file_bytes=500)
+    export_counts(counts_frame(spark, counts), folder, "7", file_bytes=500)
+    assert as_dict(stored_totals(read_batch_files(spark, folder))) == counts
 
 
 def test_totals_take_each_run_once(spark, folder):
