@@ -1,5 +1,6 @@
 """General helpers for building, combining and keeping frames."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallyboard.session import shared_folder, task_count
 
+BYTES_TO_FILL_A_CORE = 32 << 20
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -21,16 +24,36 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on keys in which null is a group like any other."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a frame's size, which costs no job. For tuning, not for bounds."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal distinct rows out to all cores ahead of a step that costs much time per row.
+    """Deal distinct rows out to all cores by their hash, so a retried task gets the same ones."""
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*frame.columns))
+
 
-    Spark sizes partitions by bytes, which would leave such a step to too few tasks. The rows are
-    dealt by their hash, so a retried task gets the same ones.
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Spread rows ahead of a step that costs much time per row, unless they fill the cores anyway.
+
+    Spark sizes partitions by bytes, which would leave such a step on a small input to one task. A
+    large input is not shuffled again.
     """
-    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*frame.columns))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return spread(frame) if estimated_bytes(frame) < cores * BYTES_TO_FILL_A_CORE else frame

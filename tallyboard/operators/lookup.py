@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyboard.operators.frames import materialize
+from tallyboard.operators.frames import join_groups, materialize
 from tallyboard.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.tallyboard.broadcastLimitBytes"
@@ -32,16 +32,16 @@ class Lookup:
         has fair shares of the items. Only the rows of hot keys are copied.
         """
         if self.is_small:
-            return items.join(self.hinted(), list(keys))
+            return join_groups(items, self.hinted(), keys)
         hot = Lookup(_hot_keys(items, keys)).hinted()
         pieces = F.coalesce("_pieces", F.lit(1))
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_pieces")
+            return join_groups(rows, hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
 
         dealt = salted(items, F.pmod(F.hash(*items.columns), pieces))
         copies = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        return join_groups(dealt, copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
     def narrow(self, table: DataFrame, key: str) -> DataFrame:
         """Cut a large table down to these keys if that needs no shuffle; else leave it whole."""

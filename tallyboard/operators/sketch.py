@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.hashing import HASH_FAMILIES, MAX_WIDTH
-from tallyboard.operators.frames import empty_frame, materialize, spread, union_all
+from tallyboard.operators.frames import empty_frame, materialize, spread_if_small, union_all
 from tallyboard.operators.lookup import Lookup
 
 CELL_SCHEMA = "depth_row int, bucket bigint, cnt bigint"
@@ -63,7 +63,7 @@ def locate(ids: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> DataFrame:
         return ids
     bucket = HASH_FAMILIES[shape.hashing]
     buckets = F.array(*[bucket("event_id", row, shape.width) for row in range(shape.depth)])
-    dealt = spread(ids) if shape.hashing == "sha256" else ids
+    dealt = spread_if_small(ids) if shape.hashing == "sha256" else ids
     return dealt.withColumn(shape.buckets_column, buckets)
 
 
@@ -126,12 +126,13 @@ class Sketch:
         width, buckets = self.shape.width, self.shape.buckets_column
         addressed = self.cells.select(*self.per, F.expr(f"depth_row * {width}L + bucket"), "cnt")
         cells = Lookup(addressed).hinted()
-        rows = range(self.shape.depth)
-        addresses = [f"{buckets}[{row}] + {row * width} as _address_{row}" for row in rows]
-        probed = locate(ids, self.shape).selectExpr("*", *addresses)
+        probed, rows = locate(ids, self.shape), range(self.shape.depth)
         for row in rows:
-            keys = [*self.per, f"_address_{row}"]
-            probed = probed.join(cells.toDF(*keys, f"_cell_{row}"), keys, "left")
+            groups = {name: f"_{name}_{row}" for name in self.per}
+            same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in groups.items()]
+            same_cell = F.expr(f"{buckets}[{row}] + {row * width} = _address_{row}")
+            named = cells.toDF(*groups.values(), f"_address_{row}", f"_cell_{row}")
+            probed = probed.join(named, [same_cell, *same_group], "left")
         found = F.array(*[F.zeroifnull(f"_cell_{row}") for row in rows]).alias("cells")
         return probed.select(*[name for name in ids.columns if name != buckets], found)
 

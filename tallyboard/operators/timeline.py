@@ -17,13 +17,18 @@ LEVELS = 52
 def trailing_top_k(
     counts: DataFrame, period: Period, length: int, k: int = DEFAULT_K
 ) -> DataFrame:
-    """For each period with counts, the board of the ``length`` periods that end with it."""
-    counts = materialize(counts)
-    # Once an id's rows lie together, its windows are summed without shuffling the copies.
-    windows = _into_windows(counts.repartition("event_id"), period, length)
-    active = Lookup(counts.select(period.column).distinct()).hinted()
-    boards = top_k(add_counts(windows, [period.column]), k, per=[period.column])
-    return boards.join(active, period.column, "left_semi")
+    """For each period with counts, the board of the ``length`` periods that end with it.
+
+    Counts must not be negative. Then a window's last place holds at least the ``k``-th count of
+    its last period, and ids with less than that in all periods together are not summed for it.
+    """
+    counts, per = materialize(counts), [period.column]
+    floor = F.max(F.when(F.col("rank") == k, F.col("cnt")).otherwise(0)).alias("floor")
+    floors = Lookup(top_k(counts, k, per=per).groupBy(*per).agg(floor))
+    # This brings an id's rows together, so its windows are summed without shuffling the copies.
+    totalled = counts.withColumn("total", F.sum("cnt").over(Window.partitionBy("event_id")))
+    windows = floors.join_hot_keys(_into_windows(totalled, period, length), per)
+    return top_k(add_counts(windows.where("total >= floor"), per), k, per=per)
 
 
 def trailing_sketch_top_k(

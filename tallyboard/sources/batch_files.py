@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.file_names import is_batch_file, run_time
 from tallyboard.functions.strict_json import as_id, as_integer, value_at, with_document
 from tallyboard.operators.frames import materialize
-from tallyboard.sources.filesystem import FileSystem, staging_path
+from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.screening import screen
 
 # A batch file is an array of entries. Variants let a bad entry fail without its neighbours.
@@ -76,7 +76,7 @@ def stored_totals(files: DataFrame) -> DataFrame:
 def export_counts(
     counts: DataFrame, folder: str, run: str, file_bytes: int = EXPORTED_FILE_BYTES
 ) -> None:
-    """Write one count per id into files ``batch_<run>.<checksum>.<n>.json`` of about that size.
+    """Write one count per id as ``batch_<run>.<checksum>.<n>.json``, about ``file_bytes`` each.
 
     Exporting the same counts again writes only the files that a stop left out. Other counts under
     the same ``run`` are refused, since they would be added to the first.
@@ -94,11 +94,10 @@ def export_counts(
 
     number = F.pmod(F.xxhash64("entry"), F.lit(math.ceil(total_bytes / file_bytes)))
     text = F.concat(F.lit("["), F.listagg("entry", ",\n"), F.lit("]")).alias("text")
-    staged = staging_path(folder)
     arrays = entries.groupBy(number.alias("n")).agg(text)
-    arrays.write.partitionBy("n").text(staged, compression="none")
-    for part in files.names(f"{staged}/n=*"):
-        name = f"{prefix}{part.removeprefix('n=')}.json"
-        if name not in present:
-            files.move(files.only_output(f"{staged}/{part}"), f"{folder}/{name}")
-    files.discard(staged)
+    with files.staging(folder) as staged:
+        arrays.write.partitionBy("n").text(staged, compression="none")
+        for part in files.names(f"{staged}/n=*"):
+            name = f"{prefix}{part.removeprefix('n=')}.json"
+            if name not in present:
+                files.move(files.only_output(f"{staged}/{part}"), f"{folder}/{name}")

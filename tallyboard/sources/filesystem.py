@@ -1,23 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def staging_path(folder: str) -> str:
-    """A new path inside ``folder`` that Spark's readers of the folder do not see."""
-    return f"{folder}/_staging-{uuid.uuid4().hex}"
-
-
-class Usage(NamedTuple):
-    """The size of a file or folder."""
-
-    files: int
-    bytes: int
-
-
 class FileSystem:
     """The file system that holds ``root``, with the session's Hadoop settings."""
 
@@ -36,11 +25,6 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
-    def usage(self, path: str) -> Usage:
-        """How many files and bytes lie at or below ``path``."""
-        summary = self._files.getContentSummary(self._path(path))
-        return Usage(summary.getFileCount(), summary.getLength())
-
     def absolute(self, path: str) -> str:
         """``path`` from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
@@ -55,6 +39,18 @@ class FileSystem:
         (name,) = self.names(f"{folder}/part-*")
         return f"{folder}/{name}"
 
+    @contextmanager
+    def staging(self, folder: str) -> Iterator[str]:
+        """A new path inside ``folder`` that its readers do not see, to write to and move from.
+
+        Whatever the block leaves at that path, such as a failed write, is removed afterwards.
+        """
+        staged = f"{folder}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            self._files.delete(self._path(staged), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must still be free."""
         if self.exists(target):
@@ -63,10 +59,6 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
-    def discard(self, staged: str) -> None:
-        """Remove a staging folder that the caller has just written and no longer needs."""
-        self._files.delete(self._path(staged), True)
-
     def replace_file(self, source: str, target: str) -> None:
         """Rename a file so that it takes the place of any file at ``target``."""
         if self._files.isDirectory(self._path(target)):

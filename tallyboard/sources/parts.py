@@ -1,6 +1,6 @@
 """Parquet tables that grow by numbered parts, each of which appears whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyboard.operators.frames import empty_frame
 from tallyboard.operators.lookup import Lookup
-from tallyboard.sources.filesystem import FileSystem, staging_path
+from tallyboard.sources.filesystem import FileSystem
 
 PART = "part"
 
@@ -50,16 +50,13 @@ class PartTable:
     def commit(self, number: int, rows: DataFrame) -> None:
         """Write a part unless it exists, so that replaying a run changes nothing."""
         if not self.has(number):
-            self._files.move(self._stage(rows), self.part_path(number))
+            self._write(number, rows)
 
     def append(self, rows: DataFrame) -> int:
         """Write the next part and return its number. Without rows, the table stays as it is."""
         number, written = self.last_number() + 1, Observation()
-        staged = self._stage(rows.observe(written, F.count("*").alias("rows")))
-        if written.get["rows"]:
-            self._files.move(staged, self.part_path(number))
-        else:
-            self._files.discard(staged)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        self._write(number, counted, is_wanted=lambda: written.get["rows"] > 0)
         return number
 
     def read(self, number: int) -> DataFrame:
@@ -91,11 +88,15 @@ class PartTable:
         rows = self.read_numbered()
         return newest_rows(rows, rows, key)
 
-    def _stage(self, rows: DataFrame) -> str:
-        staged = staging_path(self.path)
+    def _write(
+        self, number: int, rows: DataFrame, is_wanted: Callable[[], bool] = lambda: True
+    ) -> None:
+        """Write rows aside, and make them a part if ``is_wanted`` says so once they are written."""
         typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.partitionBy(*self._split_by).parquet(staged)
-        return staged
+        with self._files.staging(self.path) as staged:
+            typed.write.partitionBy(*self._split_by).parquet(staged)
+            if is_wanted():
+                self._files.move(staged, self.part_path(number))
 
 
 def newest_rows(rows: DataFrame, index: DataFrame, key: str) -> DataFrame:

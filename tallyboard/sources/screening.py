@@ -40,16 +40,17 @@ class ScreenedTable(PartTable):
         super().__init__(spark, path, StructType([*fields, *verdict]), ["outcome", *split_by])
 
     def take_in(self, parsed: DataFrame, subject: str, number: int | None = None) -> Intake:
-        """Write ``parsed`` as a new part, and warn about its rejects, called ``subject``."""
+        """Write ``parsed`` as a new part, and warn about its rejects, called ``subject``.
+
+        The part gets the next number unless one is given. Without rows, none is written.
+        """
+        number = self.last_number() + 1 if number is None else number
         is_accepted, tally = F.col("reason").isNull(), Observation()
         rows = parsed.withColumn("outcome", F.when(is_accepted, ACCEPTED).otherwise(REJECTED))
         observed = rows.observe(
             tally, F.count_if(is_accepted).alias(ACCEPTED), F.count("reason").alias(REJECTED)
         )
-        if number is None:
-            number = self.append(observed)
-        else:
-            self._files.move(self._stage(observed), self.part_path(number))
+        self._write(number, observed, is_wanted=lambda: any(tally.get.values()))
         intake = Intake(number, **tally.get)
         if intake.rejected:
             report = self._outcome_path(number, REJECTED)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.strict_json import once
 from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape
-from tallyboard.sources.filesystem import FileSystem, staging_path
+from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.screening import screen
 
 # The outline of a matrix. It rules out other value types and trailing content, and leaves the
@@ -115,11 +115,10 @@ def export_state(sketch: Sketch, path: str) -> None:
     flat = dense.agg(F.sort_array(F.collect_list(F.struct("id", "cnt")))["cnt"].alias("cells"))
     matrix = F.array(*[F.slice("cells", row * width + 1, width) for row in range(depth)])
 
-    staged = staging_path(posixpath.dirname(path) or ".")
-    flat.select(F.to_json(matrix)).write.text(staged, compression="none")
     files = FileSystem(spark, path)
-    files.replace_file(files.only_output(staged), path)
-    files.discard(staged)
+    with files.staging(posixpath.dirname(path) or ".") as staged:
+        flat.select(F.to_json(matrix)).write.text(staged, compression="none")
+        files.replace_file(files.only_output(staged), path)
 
 
 def _refusal(shape: SketchShape) -> Column:

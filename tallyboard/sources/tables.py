@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.operators.frames import empty_frame
+from tallyboard.operators.frames import empty_frame, estimated_bytes
 from tallyboard.sources.filesystem import FileSystem
 
 TOPIC_SCHEMA = (
@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return empty_frame(spark, SCHEMAS[name])
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     rows = reader.parquet(path)
-    return _on_all_cores(rows, path) if name in JSON_TABLES else rows
+    return _on_all_cores(rows) if name in JSON_TABLES else rows
 
 
 def stream_table(
@@ -54,9 +54,10 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def _on_all_cores(table: DataFrame) -> DataFrame:
     """Deal a table out if it has too few files for the cores. A large one is never shuffled."""
-    stored = FileSystem(rows.sparkSession, path).usage(path)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored.bytes // PARSE_TASK_BYTES)
-    row_groups = max(stored.files, stored.bytes // ROW_GROUP_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if 2 * row_groups <= tasks else rows
+    stored = estimated_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, stored // PARSE_TASK_BYTES)
+    if stored // ROW_GROUP_BYTES >= tasks // 2 or len(table.inputFiles()) > tasks // 2:
+        return table
+    return table.repartition(tasks, table.columns[0])

@@ -61,7 +61,7 @@ class LiveExactBoard(BoardConsumer):
 
 
 class HourlyBoards(BoardConsumer):
-    """A board for every hour of event time, with the late events set aside in ``late_events``.
+    """Upserts a board for every hour of event time, and sets ``late_events`` aside.
 
     An event is late if it was received ``grace_seconds`` or more after the end of its hour. That
     depends on the row alone, unlike a watermark, which one event dated ahead would push past all

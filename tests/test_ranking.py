@@ -54,6 +54,13 @@ def test_ranks_run_on_across_partitions_within_each_group(spark, as_if_large, k)
     assert rows(top_k(frame(spark, DAY_COUNTS, entries), k, per=[DAY.column])) == expected
 
 
+@pytest.mark.parametrize("k", [5, None])
+def test_null_is_a_group_like_any_other(spark, k):
+    scores = frame(spark, DAY_COUNTS, [(None, "a", 1), (None, "b", 2), (0, "a", 3)])
+    expected = [(0, 1, "a", 3), (None, 1, "b", 2), (None, 2, "a", 1)]
+    assert rows(top_k(scores, k, per=[DAY.column])) == expected
+
+
 @pytest.mark.parametrize(("seed", "lowest", "k"), [(1, 1, 5), (2, -6, 3), (3, -9, 1), (4, -1, 30)])
 def test_running_boards_hold_even_when_counts_fall(spark, seed, lowest, k):
     entries = daily_entries(seed, lowest)
@@ -76,6 +83,13 @@ def test_trailing_windows_follow_the_calendar(spark, length):
     assert rows(trailing_top_k(frame(spark, DAY_COUNTS, entries), DAY, length)) == expected
 
 
+def test_a_steady_id_wins_the_week_without_winning_a_day(spark):
+    days = [day * DAY.seconds for day in range(7)]
+    entries = [(day, key, n) for day in days for key, n in [("steady", 1), (f"burst-{day}", 6)]]
+    boards = trailing_top_k(frame(spark, DAY_COUNTS, entries), DAY, 7, k=1)
+    assert rows(boards)[-2:] == [(days[5], 1, "burst-0", 6), (days[6], 1, "steady", 7)]
+
+
 def test_previous_ranks_reach_below_the_board(spark):
     entries, expected = daily_entries(6), []
     for day in days_of(entries):

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.operators.counting import count_items
 from tallyboard.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from tallyboard.operators.sketch import Sketch
 from tallyboard.plans import approximate, exact, queue
 from tallyboard.session import CHECKPOINT_SETTING, shared_folder, work_folder
 from tallyboard.sources import tables
@@ -46,6 +48,12 @@ def test_ids_are_hashed_after_counting_and_on_the_jvm(spark, odd_tables, plan_of
     assert "Python" not in plan
 
 
+def test_a_large_input_is_not_shuffled_again_for_hashing(spark, plan_of):
+    events = spark.range(10**12).select(F.hex("id").alias("event_id"))
+    cells = Sketch.of_counts(count_items(events)).cells
+    assert plan_of(cells).count("Exchange") == 2
+
+
 def test_estimating_does_not_shuffle_the_ids(spark, odd_tables, plan_of):
     assert "Exchange hashpartitioning" not in plan_of(approximate.approx_top_k(spark, odd_tables))
 

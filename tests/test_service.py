@@ -13,7 +13,12 @@ from tallyboard.jobs.counters import BatchCounter, SketchCounter
 from tallyboard.jobs.publishing import publish
 from tallyboard.jobs.service import MODES, Leaderboard
 from tallyboard.jobs.upserts import Registry
-from tallyboard.plans.boards import approximate_board, queue_to_exact_board
+from tallyboard.plans.boards import (
+    approximate_board,
+    exact_board,
+    queue_to_exact_board,
+    stored_sketch_board,
+)
 from tallyboard.plans.queue import publish_events
 from tallyboard.sources.folders import read_folder, read_queue, read_state_file
 from tallyboard.sources.queue import valid_events
@@ -25,6 +30,7 @@ from tests.helpers import (
     batch_text,
     event_text,
     frame,
+    moment,
     queue_frame,
     rows,
     run_sql,
@@ -122,6 +128,22 @@ def test_asking_again_gives_the_same_board_and_needs_no_earlier_tables(spark, tm
     assert first[0] == (1, "a", 8)
 
 
+def test_three_songs_whose_counters_saw_different_histories(spark, tmp_path):
+    queued = {"1.json": "song_B", "2.json": "song_A", "3.json": "song_C"}
+    archived = {f"processed/{i}.json": f"song_{song}" for i, song in enumerate("AAB", start=4)}
+    files = [(path, moment(0), event_text(song)) for path, song in (queued | archived).items()]
+    tables = write_tables(
+        tmp_path,
+        queue_files=files,
+        batch_ledger=[(path,) for path in queued],
+        batch_files=[("batch_first.json", batch_text(song_B=1, song_A=1, song_C=1))],
+        sketch_state=[("state.json", json.dumps(brute_force.matrix({"song_A": 2, "song_B": 1})))],
+    )
+    counts = {exact_board: (1, 1, 1), stored_sketch_board: (2, 1, 0), approximate_board: (3, 2, 1)}
+    for query, (a, b, c) in counts.items():
+        assert rows(query(spark, tables)) == [(1, "song_A", a), (2, "song_B", b), (3, "song_C", c)]
+
+
 def test_folders_are_read_whatever_their_files_are_called(spark, tmp_path):
     texts = {name: f"{name}\nmore" for name in ["a b+c%20.json", "batch_{x}.json", "k=1/a.json"]}
     write_files(tmp_path / "my queue", texts)

@@ -19,7 +19,7 @@ from tallyboard.sources.sketch_files import (
 )
 from tallyboard.sources.sketch_store import SketchStore, save_sketch
 from tests import brute_force
-from tests.helpers import as_dict, counts_frame, ids_frame, named_files, queue_frame, rows
+from tests.helpers import as_dict, counts_frame, frame, ids_frame, named_files, queue_frame, rows
 from tests.odd_rows import ODD_IDS
 
 NARROW = SketchShape(width=7, depth=3)
@@ -68,6 +68,13 @@ def test_an_unseen_id_keeps_its_row(spark):
     assert as_dict(Sketch.empty(spark).estimate(ids_frame(spark, "a"))) == {"a": 0}
 
 
+def test_each_group_has_a_sketch_of_its_own(spark):
+    counts = [("x", "a", 1), (None, "a", 2), (None, "b", 4)]
+    grouped = frame(spark, "kind string, event_id string, cnt bigint", counts)
+    found = estimate_counts(grouped, SketchShape(1, 2), per=["kind"]).drop("cnt")
+    assert as_dict(found) == {("x", "a"): 1, (None, "a"): 6, (None, "b"): 6}
+
+
 def test_merging_the_sketches_of_a_split_gives_the_sketch_of_the_whole(spark):
     events = random.Random(1).choices(ODD_IDS, k=300)
     first, *others = [
