@@ -1,40 +1,79 @@
-"""Publish events, run the counters and ask for boards, over a queue folder and a state folder."""
+"""Publish events, run the counters, ask for boards, or run a ready-made query as a job."""
 
 import argparse
+import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.jobs.counters import BatchCounter, QueueCounter, SketchCounter
+from tallyboard.jobs.counters import BatchCounter, SketchCounter
 from tallyboard.jobs.publishing import publish
 from tallyboard.jobs.service import DEFAULT_MODE, MODES, Leaderboard
 from tallyboard.operators.counting import DEFAULT_EVENT_TYPE
 from tallyboard.operators.ranking import DEFAULT_K
+from tallyboard.plans import (
+    accuracy,
+    approximate,
+    boards,
+    exact,
+    queue,
+    saved_sketches,
+    streams,
+    upkeep,
+)
 from tallyboard.session import build_session
 from tallyboard.sources.folders import read_batch_files, read_ledger, read_queue, read_state_file
 
+QUERY_MODULES = (boards, queue, exact, approximate, accuracy, saved_sketches, upkeep, streams)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and print its result as lines of JSON."""
+    """Run one command. Whatever it prints is lines of JSON."""
     options = _parser().parse_args(arguments)
-    spark = build_session()
-    if options.command == "publish":
-        ids = spark.range(1).select(F.explode(F.lit(options.event_ids)).alias("event_id"))
-        _print(publish(ids.withColumn("event_type", F.lit(options.event_type)), options.queue))
-        return
-    service = _service(spark, options)
-    if options.command == "count":
-        _run(service.batch_counter, service.read_queue())
-    elif options.command == "sketch":
-        _run(service.sketch_counter, service.read_queue())
-    else:
-        _print(service.top(options.mode, options.k).orderBy("rank"))
+    options.command(build_session(), options)
+
+
+def ready_made_queries() -> Iterator[Callable[..., DataFrame]]:
+    """The functions that the ``query`` command offers."""
+    for module in QUERY_MODULES:
+        for _, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__:
+                yield function
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyboard", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    publishing = commands.add_parser("publish", help="add one event per given id to the queue")
+    publishing.add_argument("event_ids", nargs="+", metavar="ID")
+    publishing.add_argument("--queue", required=True, help="the folder of JSON events")
+    publishing.add_argument("--event-type", default=DEFAULT_EVENT_TYPE)
+    publishing.set_defaults(command=_publish)
+
+    folders = [_folder_options()]
+    count = commands.add_parser("count", parents=folders, help="count the new events exactly")
+    count.set_defaults(command=_run_counter, exactly=True)
+    sketch = commands.add_parser("sketch", parents=folders, help="add the new events to the sketch")
+    sketch.set_defaults(command=_run_counter, exactly=False)
+
+    board = commands.add_parser("board", parents=folders, help="print the top K")
+    board.add_argument("--mode", choices=MODES, default=DEFAULT_MODE)
+    board.add_argument("-k", type=int, default=DEFAULT_K)
+    board.set_defaults(command=_board)
+
+    querying = commands.add_parser("query", help="run a ready-made query over a folder of tables")
+    names = querying.add_subparsers(required=True, metavar="NAME")
+    for query in ready_made_queries():
+        purpose = query.__doc__.splitlines()[0]
+        _add_query_options(names.add_parser(query.__name__, help=purpose), query)
+    return parser
+
+
+def _folder_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--queue", required=True, help="the folder of JSON events")
     parser.add_argument("--state", required=True, help="the folder where the counters save")
     earlier = parser.add_argument_group("files of an earlier installation, which are only read")
@@ -42,19 +81,42 @@ def _parser() -> argparse.ArgumentParser:
     earlier.add_argument("--batch-ledger", help="a text file naming the events in those outputs")
     earlier.add_argument("--sketch-state", help="a JSON state file to continue from")
     earlier.add_argument("--sketch-ledger", help="a text file naming the events in that state")
-
-    commands = parser.add_subparsers(dest="command", required=True)
-    publishing = commands.add_parser("publish", help="add one event per given id to the queue")
-    publishing.add_argument("event_ids", nargs="+", metavar="ID")
-    publishing.add_argument("--event-type", default=DEFAULT_EVENT_TYPE)
-    commands.add_parser("count", help="count the new events exactly, as a new batch output")
-    commands.add_parser("sketch", help="add the new events to the saved sketch")
-    board = commands.add_parser("board", help="print the top K")
-    board.add_argument("--mode", choices=MODES, default=DEFAULT_MODE)
-    board.add_argument("-k", type=int, default=DEFAULT_K)
     return parser
 
 
+def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    parameters = inspect.signature(query).parameters
+    parser.description = query.__doc__
+    parser.add_argument("--tables", required=True, help="the folder of input tables")
+    parser.add_argument("--result", required=True, help="a new folder for the result, as Parquet")
+    if "k" in parameters:
+        parser.add_argument("-k", type=int, default=parameters["k"].default)
+    if "output" in parameters:
+        parser.add_argument("--output", help="where the query saves, and continues from next time")
+    parser.set_defaults(command=_query, query=query)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    ids = spark.tvf.explode(F.lit(options.event_ids)).toDF("event_id")
+    _print(publish(ids.withColumn("event_type", F.lit(options.event_type)), options.queue))
+
+
+def _run_counter(spark: SparkSession, options: argparse.Namespace) -> None:
+    service = _service(spark, options)
+    counter = service.batch_counter if options.exactly else service.sketch_counter
+    intake = counter.run(service.read_queue())
+    print(json.dumps({"counted": intake.accepted, "rejected": intake.rejected}))
+
+
+def _board(spark: SparkSession, options: argparse.Namespace) -> None:
+    _print(_service(spark, options).top(options.mode, options.k).orderBy("rank"))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    chosen = {name: value for name, value in vars(options).items() if name in ("k", "output")}
+    options.query(spark, options.tables, **chosen).write.parquet(options.result)
+
+
 def _service(spark: SparkSession, options: argparse.Namespace) -> Leaderboard:
     def earlier(read: Callable[..., DataFrame], path: str | None) -> DataFrame | None:
         return read(spark, path) if path else None
@@ -76,11 +138,6 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> Leaderboard:
     )
 
 
-def _run(counter: QueueCounter, queue: DataFrame) -> None:
-    intake = counter.run(queue)
-    print(json.dumps({"counted": intake.accepted, "rejected": intake.rejected}))
-
-
 def _print(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(), ensure_ascii=False))

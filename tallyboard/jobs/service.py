@@ -91,10 +91,11 @@ class Leaderboard:
         complete = requests.fillna({"board_mode": DEFAULT_MODE, "k": DEFAULT_K})
         reason = F.when(~F.col("board_mode").isin(*MODES), "unknown_mode")
         wanted = screen(complete.withColumn("reason", reason), "board requests").where("k >= 1")
-        longest = wanted.groupBy().pivot("board_mode", list(MODES)).max("k").first()
+        lengths = [F.when(F.col("board_mode") == mode, F.col("k")) for mode in MODES]
+        longest = wanted.agg(*map(F.max, lengths)).first()
         boards = union_all(
             empty_frame(requests.sparkSession, BOARDS_SCHEMA),
-            *[self.top(mode, longest[mode]) for mode in MODES if longest[mode]],
+            *[self.top(mode, k) for mode, k in zip(MODES, longest, strict=True) if k],
         )
         return _first_rows(boards, wanted).select("request_id", *boards.columns)
 

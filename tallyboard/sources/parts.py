@@ -16,7 +16,7 @@ PART = "part"
 class PartTable:
     """An ordinary Parquet table partitioned by ``part``, the run or increment that wrote it.
 
-    A part is written to a hidden folder and renamed into place, and never changes afterwards.
+    A part is written to a hidden folder and renamed into place, and is never written again.
     Readers choose what the parts mean: additions (``read_all``), successive versions
     (``read_latest``) or upserts (``read_current``). A table has one writer at a time.
     """

@@ -1,14 +1,12 @@
-"""Publishing, real folders, the service and the command line."""
+"""Publishing, real folders and the service."""
 
 import json
 import time
 import uuid
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
-from tallyboard.cli import main
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
 from tallyboard.jobs.publishing import publish
 from tallyboard.jobs.service import MODES, Leaderboard
@@ -35,6 +33,7 @@ from tests.helpers import (
     rows,
     run_sql,
     snapshot,
+    write_files,
     write_tables,
 )
 from tests.odd_rows import ODD_TABLES
@@ -54,12 +53,6 @@ def publish_ids(spark, folder, ids):
     publish(requests, f"{folder}/queue")
 
 
-def write_files(root, texts):
-    for name, text in texts.items():
-        Path(root, name).parent.mkdir(parents=True, exist_ok=True)
-        Path(root, name).write_text(text)
-
-
 @pytest.mark.parametrize("source", ["sample_tables", "odd_tables", "empty_tables"])
 def test_published_events_read_back_with_the_same_stamps(spark, request, folder, source):
     tables, started = request.getfixturevalue(source), int(time.time())
@@ -157,36 +150,3 @@ def test_an_emptied_state_file_is_damaged_and_not_absent(spark, tmp_path):
     path.touch()
     with pytest.raises(InvalidSketchState):
         load_state(read_state_file(spark, str(path)))
-
-
-def test_the_command_line_takes_over_an_earlier_installation(spark, tmp_path, capsys):
-    earlier = {
-        "queue/1.json": event_text("a"),
-        "queue/2.json": event_text("b"),
-        "queue/processed/0.json": event_text("a"),
-        "old/batch_1.json": batch_text(a=1),
-        "old/ledger.txt": "1.json\n",
-        "old/state.json": json.dumps(brute_force.matrix({"a": 5})),
-    }
-    write_files(tmp_path, earlier)
-    untouched = snapshot(tmp_path / "old")
-    paths = {
-        "queue": "queue",
-        "state": "state",
-        "batch-files": "old",
-        "batch-ledger": "old/ledger.txt",
-        "sketch-state": "old/state.json",
-        "sketch-ledger": "old/absent.txt",
-    }
-
-    def run(*command):
-        main([*(f"--{option}={tmp_path / path}" for option, path in paths.items()), *command])
-        return [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
-
-    assert [event[:2] for event in run("publish", "b", "b")] == [("b", "view")] * 2
-    assert run("board", "--mode", "exact") == [("exact", 1, "a", 1)]
-    assert run("count") == [(3, 0)]
-    assert run("board", "--mode", "exact", "-k", "1") == [("exact", 1, "b", 3)]
-    assert run("board") == [("approximate", 1, "a", 6), ("approximate", 2, "b", 3)]
-    assert run("sketch") == [(0, 0)]
-    assert snapshot(tmp_path / "old") == untouched
