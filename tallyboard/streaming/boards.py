@@ -126,13 +126,20 @@ class BoardChangeFeed(BoardConsumer):
         if last_hour is None or not counts.where(hour < last_hour).isEmpty():
             history = add_counts(self.counts.read_all().where(hour.isNotNull()), [HOUR.column])
             return running_top_k(history, HOUR, self.k)
+        revised = self._continued(boards.where(hour == last_hour), last_hour, counts)
+        return union_all(boards.where(hour < last_hour), revised)
+
+    def _continued(self, last_board: DataFrame, last_hour: int, counts: DataFrame) -> DataFrame:
+        """The boards from ``last_hour`` on, among the ids of its board and of the increment.
 
+        The latter open with what they had before: their new total less their new counts.
+        """
+        hour = F.col(HOUR.column)
         signed = F.when(hour.isNull(), F.col("cnt")).otherwise(-F.col("cnt"))
         totals_before = add_counts(counts.withColumn("cnt", signed)).where("cnt > 0")
-        opening = _newest_totals(union_all(totals_before, boards.where(hour == last_hour)))
+        opening = _newest_totals(union_all(totals_before, last_board))
         since = union_all(opening.withColumn(HOUR.column, F.lit(last_hour)), counts.dropna())
-        revised = running_top_k(add_counts(since, [HOUR.column]), HOUR, self.k)
-        return union_all(boards.where(hour < last_hour), revised)
+        return running_top_k(add_counts(since, [HOUR.column]), HOUR, self.k)
 
 
 def _newest_totals(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
