@@ -24,6 +24,13 @@ class RunningTotals:
         untouched = {"old_cnt": F.col("cnt"), "added": F.lit(0)}
         self._commit(0, add_counts(counts).withColumns(untouched))
 
+    def catch_up(self, outputs: PartTable) -> None:
+        """Upsert, in order, the outputs of a batch counter that came after the last one taken."""
+        taken = self.parts.last_number()
+        for run in outputs.numbers():
+            if run > taken:
+                self.upsert(run, outputs.read(run))
+
     def upsert(self, run: int, counts: DataFrame) -> None:
         """Add the counts of a run, numbered from 1. Replaying a run changes nothing."""
         if run < 1:

@@ -12,16 +12,17 @@ from tallyboard.jobs.service import (
     rank_with_recent,
     refresh_and_rank,
 )
-from tallyboard.operators.counting import add_counts
+from tallyboard.operators.counting import add_counts, count_items
 from tallyboard.operators.frames import union_all
 from tallyboard.operators.ranking import DEFAULT_K, top_k
 from tallyboard.operators.sketch import Sketch
 from tallyboard.operators.timeline import running_top_k
-from tallyboard.plans.inputs import batch_counter, sketch_counter, unbatched_counts
+from tallyboard.plans.inputs import batch_counter, sketch_counter
 from tallyboard.plans.queue import candidate_ids, publish_events
 from tallyboard.session import work_folder
 from tallyboard.sources.batch_files import stored_totals, timed_files, valid_entries
 from tallyboard.sources.folders import read_queue
+from tallyboard.sources.ledgers import logged_names, new_events
 from tallyboard.sources.sketch_files import load_state
 from tallyboard.sources.tables import read_table
 
@@ -71,7 +72,9 @@ def stored_sketch_board(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
 def combined_board(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """The top K between batch runs: stored totals plus estimates for the files not yet batched."""
     stored = valid_entries(read_table(spark, folder, "batch_files"))
-    return rank_with_recent(stored, unbatched_counts(spark, folder), k)
+    logged = logged_names(read_table(spark, folder, "batch_ledger"))
+    recent = new_events(read_table(spark, folder, "queue_files"), logged)
+    return rank_with_recent(stored, count_items(recent), k)
 
 
 def board_history(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:

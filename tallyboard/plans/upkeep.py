@@ -12,7 +12,7 @@ from tallyboard.jobs.upserts import Registry, RunningTotals
 from tallyboard.operators.counting import count_items
 from tallyboard.operators.sketch import Sketch
 from tallyboard.plans.exact import exact_counts
-from tallyboard.plans.inputs import CONSUMERS, events_consumed_by, read_ledgers, unbatched_counts
+from tallyboard.plans.inputs import CONSUMERS, batch_counter, events_consumed_by, read_ledgers
 from tallyboard.session import work_folder
 from tallyboard.sources.batch_files import export_counts, stored_totals, valid_entries
 from tallyboard.sources.folders import read_batch_files
@@ -50,13 +50,13 @@ def compact_queue_files(spark: SparkSession, folder: str, output: str | None = N
     )
 
 
-def totals_upsert(
-    spark: SparkSession, folder: str, run: int = 1, output: str | None = None
-) -> DataFrame:
-    """Load running totals from the batch files, then upsert the new queue files as run ``run``."""
-    totals = RunningTotals(spark, output or work_folder(spark, "totals"))
+def totals_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load running totals from the batch files, then run the exact counter and upsert its run."""
+    home = output or work_folder(spark, "totals")
+    totals, counter = RunningTotals(spark, f"{home}/totals"), batch_counter(spark, folder, home)
     totals.load(valid_entries(read_table(spark, folder, "batch_files")))
-    totals.upsert(run, unbatched_counts(spark, folder))
+    counter.run(read_table(spark, folder, "queue_files"))
+    totals.catch_up(counter.outputs)
     return totals.read()
 
 
@@ -79,7 +79,10 @@ def archive_consumed_files(
 
 
 def rebuild_from_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Recover both counters from all files still held, and show what each now says of every id."""
+    """Recover both counters from all files still held, and show what each now says of every id.
+
+    Unlike other queries it never continues: ``output`` must be unused.
+    """
     home = output or work_folder(spark, "counters")
     queue = read_table(spark, folder, "queue_files")
     exact, sketching = rebuild(queue, f"{home}/batch", f"{home}/sketch")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.file_names import is_batch_file, run_time
-from tallyboard.functions.strict_json import as_id, as_integer, value_at, with_document
+from tallyboard.functions.strict_json import as_id, as_integer, once, value_at, with_document
 from tallyboard.operators.frames import materialize
 from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.screening import screen
@@ -37,13 +37,10 @@ def parse_entries(files: DataFrame) -> DataFrame:
     raw = arrays.withColumn("reason", file_reason).select(
         "file_name", "run_ts", "reason", F.inline_outer("entries")
     )
-    typed = raw.select(
-        "file_name",
-        "run_ts",
-        as_id(F.col("event_id")).alias("event_id"),
-        as_integer(F.col("count")).alias("cnt"),
-        "reason",
+    entry = F.struct(
+        as_id(F.col("event_id")).alias("event_id"), as_integer(F.col("count")).alias("cnt")
     )
+    typed = raw.withColumn("entry", once(entry)).select("file_name", "run_ts", "entry.*", "reason")
     reason = F.coalesce(
         "reason",
         F.when(F.col("event_id").isNull(), "bad_event_id"),

@@ -10,6 +10,7 @@ from tallyboard.jobs.archiving import QueueArchive
 from tallyboard.jobs.compaction import DailyOutputs
 from tallyboard.jobs.loading import load_batch_counts, load_events, load_sketch_cells, quarantine
 from tallyboard.jobs.upserts import Registry, RunningTotals
+from tallyboard.plans.upkeep import totals_upsert
 from tallyboard.sources.batch_files import export_counts, stored_totals
 from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.folders import read_batch_files
@@ -27,6 +28,7 @@ from tests.helpers import (
     rows,
     snapshot,
     stopped_at,
+    write_tables,
 )
 from tests.odd_rows import DAY, ODD_IDS
 
@@ -143,6 +145,16 @@ def test_totals_take_each_run_once(spark, folder):
             totals.upsert(run, counts_frame(spark, {"a": 1}))
 
 
+def test_totals_follow_a_growing_queue(spark, tmp_path, folder):
+    found = []
+    for size in (1, 1, 3):
+        files = [(f"{i}.json", moment(i), event_text("a")) for i in range(size)]
+        stored = [("batch_1.json", batch_text(a=10))]
+        tables = write_tables(tmp_path, queue_files=files, batch_files=stored)
+        found += rows(totals_upsert(spark, tables, output=folder))
+    assert found == [("a", 10, 1, 11), ("a", 10, 1, 11), ("a", 11, 2, 13)]
+
+
 def test_the_registry_inserts_only_missing_ids(spark, folder):
     listed = [("a", moment(9.9)), ("a", moment(20)), (None, moment(0))]
     seen = [("a", moment(1)), ("b", moment(-0.5)), ("b", moment(3))]
