@@ -29,9 +29,9 @@ def with_document(files: DataFrame) -> DataFrame:
     this function turns on.
     """
     files.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
-    pair = F.expr("try_parse_json(concat('[', file_text, ',', xxhash64(file_text), ']'))")
+    pair = F.expr("concat('[', try_validate_utf8(file_text), ',', xxhash64(file_text), ']')")
     is_whole = F.expr("try_variant_get(document, '$[1]', 'bigint') = xxhash64(file_text)")
-    parsed = files.withColumn("document", pair)
+    parsed = files.withColumn("document", F.try_parse_json(pair))
     return parsed.withColumn("document", once(F.when(is_whole, F.col("document"))))
 
 

@@ -6,48 +6,41 @@ that begin with ``_`` or ``.``, so those give no row either.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyboard.operators.frames import empty_frame
+from tallyboard.session import task_count
 from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.tables import FILES_SCHEMA, INCREMENT_BYTES, LEDGER_SCHEMA
 
 # The names that Spark gives the JSON Lines files of a bulk publish.
 BULK_FILE_PATTERN = r"\Apart-[0-9]+-.*\.json\z"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+Reader = DataFrameReader | DataStreamReader
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at any depth: its relative path, time of writing and whole text."""
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
+    if not FileSystem(spark, folder).exists(folder):
         return empty_frame(spark, FILES_SCHEMA)
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _describe(texts, files.absolute(folder))
+    return _describe(_whole_files(spark.read, folder), folder)
 
 
 def read_queue(spark: SparkSession, folder: str) -> DataFrame:
     """One row per message: the whole of a one-event file, or a line of a bulk file."""
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
+    if not FileSystem(spark, folder).exists(folder):
         return empty_frame(spark, FILES_SCHEMA)
-
-    def read(whole: bool) -> DataFrame:
-        return spark.read.text(folder, wholetext=whole, recursiveFileLookup=True)
-
-    return _messages(read, files.absolute(folder))
+    return _messages(lambda: spark.read, folder)
 
 
 def stream_queue(
     spark: SparkSession, folder: str, increment_bytes: int = INCREMENT_BYTES
 ) -> DataFrame:
     """The messages of an existing queue folder as a stream, which opens each file only once."""
-
-    def read(whole: bool) -> DataFrame:
-        reader = spark.readStream.option("maxBytesPerTrigger", increment_bytes)
-        return reader.text(folder, wholetext=whole, recursiveFileLookup=True)
-
-    return _messages(read, FileSystem(spark, folder).absolute(folder))
+    return _messages(lambda: spark.readStream.option("maxBytesPerTrigger", increment_bytes), folder)
 
 
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,15 +65,24 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def _messages(read: Callable[[bool], DataFrame], root: str) -> DataFrame:
+def _messages(new_reader: Callable[[], Reader], folder: str) -> DataFrame:
     """Combine whole files and lines. The name decides, so each file is opened in only one way."""
     is_bulk = F.col("_metadata.file_name").rlike(BULK_FILE_PATTERN)
-    singles, lines = read(True).where(~is_bulk), read(False).where(is_bulk)
-    return _describe(singles, root).unionByName(_describe(lines, root))
+    singles = _whole_files(new_reader(), folder).where(~is_bulk)
+    lines = new_reader().text(folder, recursiveFileLookup=True).where(is_bulk)
+    return _describe(singles, folder).unionByName(_describe(lines, folder))
+
+
+def _whole_files(reader: Reader, folder: str) -> DataFrame:
+    """Each file as one ``value``. Left alone, Spark would give every 32 tiny files a task."""
+    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    texts = files.select(F.col("content").cast("string").alias("value"), "_metadata")
+    return texts.coalesce(task_count(files.sparkSession))
 
 
-def _describe(texts: DataFrame, root: str) -> DataFrame:
-    """Label texts with their file, by its path below the absolute folder ``root``."""
+def _describe(texts: DataFrame, folder: str) -> DataFrame:
+    """Label texts with their file, by its path below ``folder``."""
+    root = FileSystem(texts.sparkSession, folder).absolute(folder)
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return texts.select(

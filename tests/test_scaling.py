@@ -9,9 +9,10 @@ from tallyboard.operators.counting import count_items
 from tallyboard.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from tallyboard.operators.sketch import Sketch
 from tallyboard.plans import approximate, exact, queue
-from tallyboard.session import CHECKPOINT_SETTING, shared_folder, work_folder
+from tallyboard.session import CHECKPOINT_SETTING, shared_folder, task_count, work_folder
 from tallyboard.sources import tables
-from tests.helpers import ids_frame, rows, settings
+from tallyboard.sources.folders import read_queue
+from tests.helpers import ids_frame, rows, settings, write_files
 
 
 @pytest.fixture
@@ -87,6 +88,11 @@ def test_a_table_in_one_file_is_parsed_on_all_cores(spark, odd_tables, monkeypat
     assert files.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_tiny_files_do_not_multiply_the_tasks(spark, folder):
+    write_files(folder, {f"{i}.json": "{}" for i in range(100 * task_count(spark))})
+    assert read_queue(spark, folder).rdd.getNumPartitions() <= task_count(spark)
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark, folder):
     shared_folder(spark)
     changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}

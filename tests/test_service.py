@@ -19,7 +19,7 @@ from tallyboard.plans.boards import (
 )
 from tallyboard.plans.queue import publish_events
 from tallyboard.sources.folders import read_folder, read_queue, read_state_file
-from tallyboard.sources.queue import valid_events
+from tallyboard.sources.queue import parse_events, valid_events
 from tallyboard.sources.sketch_files import InvalidSketchState, load_state
 from tallyboard.sources.tables import SCHEMAS
 from tests import brute_force
@@ -144,6 +144,13 @@ def test_folders_are_read_whatever_their_files_are_called(spark, tmp_path):
     assert as_dict(files.select("file_path", "file_text")) == texts
 
 
+def test_a_file_that_is_not_utf8_is_bad_json(spark, tmp_path):
+    # The damaged byte is made up for the test.
+    (tmp_path / "1.json").write_bytes(b'{"event_id": "\xff"}')
+    events = parse_events(read_queue(spark, str(tmp_path)))
+    assert rows(events.select("event_id", "reason")) == [(None, "bad_json")]
+
+
 def test_an_emptied_state_file_is_damaged_and_not_absent(spark, tmp_path):
     path = tmp_path / "state.json"
     assert load_state(read_state_file(spark, str(path))) is None
