@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
 from tallyboard.jobs.upserts import Registry
 from tallyboard.operators.counting import distinct_ids, side_by_side
-from tallyboard.operators.frames import empty_frame, union_all
+from tallyboard.operators.frames import empty_frame, materialize, union_all
 from tallyboard.operators.lookup import Lookup
-from tallyboard.operators.ranking import DEFAULT_K, top_k
+from tallyboard.operators.ranking import DEFAULT_K, MAX_PRESELECTED_K, top_k
 from tallyboard.operators.sketch import Sketch, estimate_counts
 from tallyboard.sources.queue import valid_events
 from tallyboard.sources.screening import screen
@@ -30,7 +30,11 @@ def rank_candidates(
     ids = distinct_ids(candidates)
     if sketch is None:
         sketch, ids = Sketch.empty(ids.sparkSession), ids.limit(0)
-    return top_k(sketch.estimate(ids), k, by="estimate")
+    estimates = sketch.estimate(ids)
+    if k is None or k > MAX_PRESELECTED_K:
+        # Sorting a long board reads its input twice, which would hash every id twice.
+        estimates = materialize(estimates)
+    return top_k(estimates, k, by="estimate")
 
 
 def refresh_and_rank(
