@@ -25,14 +25,14 @@ class Lookup:
         """The rows, for a join on evenly spread keys: broadcast if small, else shuffled."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
-    def join_hot_keys(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Inner-join rows that differ from each other, on keys that many of them may share.
+    def join_hot_keys(self, items: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left or anti join of rows that differ, on keys that many of them may share.
 
         If this side is too large to broadcast, each hot key is salted into as many pieces as it
         has fair shares of the items. Only the rows of hot keys are copied.
         """
         if self.is_small:
-            return join_groups(items, self.hinted(), keys)
+            return join_groups(items, self.hinted(), keys, how)
         hot = Lookup(_hot_keys(items, keys)).hinted()
         pieces = F.coalesce("_pieces", F.lit(1))
 
@@ -41,7 +41,7 @@ class Lookup:
 
         dealt = salted(items, F.pmod(F.hash(*items.columns), pieces))
         copies = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return join_groups(dealt, copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        return join_groups(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     def narrow(self, table: DataFrame, key: str) -> DataFrame:
         """Cut a large table down to these keys if that needs no shuffle; else leave it whole."""

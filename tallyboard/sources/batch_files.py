@@ -83,7 +83,7 @@ def export_counts(
     digest = F.hex(F.bit_xor(F.xxhash64("entry", F.lit(file_bytes))))
     total_bytes, checksum = entries.agg(F.sum(F.octet_length("entry")), digest).first()
     files, prefix = FileSystem(counts.sparkSession, folder), f"batch_{run}.{checksum}."
-    present = set(files.names(f"{folder}/batch_{run}.*.json"))
+    present = set(files.names(folder, f"batch_{run}."))
     if not all(name.startswith(prefix) for name in present):
         raise FileExistsError(f"{folder} already holds other counts of the run {run}.")
     if not total_bytes:
@@ -94,7 +94,7 @@ def export_counts(
     arrays = entries.groupBy(number.alias("n")).agg(text)
     with files.staging(folder) as staged:
         arrays.write.partitionBy("n").text(staged, compression="none")
-        for part in files.names(f"{staged}/n=*"):
+        for part in files.names(staged, "n="):
             name = f"{prefix}{part.removeprefix('n=')}.json"
             if name not in present:
                 files.move(files.only_output(f"{staged}/{part}"), f"{folder}/{name}")

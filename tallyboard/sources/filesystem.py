@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tallyboard.session import shared_folder
+
 
 class FileSystem:
     """The file system that holds ``root``, with the session's Hadoop settings."""
@@ -29,14 +31,19 @@ class FileSystem:
         """``path`` from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
-    def names(self, pattern: str) -> list[str]:
-        """The last component of every path that matches a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return [status.getPath().getName() for status in matches]
+    def parent(self, path: str) -> str:
+        """The folder that holds ``path``."""
+        return self._files.makeQualified(self._path(path)).getParent().toString()
+
+    def names(self, folder: str, prefix: str = "") -> list[str]:
+        """The names in a folder that begin with ``prefix``; none if there is no such folder."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (status.getPath().getName() for status in entries)
+        return [name for name in names if name.startswith(prefix)]
 
     def only_output(self, folder: str) -> str:
         """The path of the single data file that Spark wrote into a folder."""
-        (name,) = self.names(f"{folder}/part-*")
+        (name,) = self.names(folder, "part-")
         return f"{folder}/{name}"
 
     @contextmanager
@@ -68,3 +75,11 @@ class FileSystem:
         options[0] = rename.OVERWRITE
         files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
         files.rename(self._path(source), self._path(target), options)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, removed with all that it holds when the block ends."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).staging(shared) as folder:
+        yield folder

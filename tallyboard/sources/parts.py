@@ -40,7 +40,7 @@ class PartTable:
 
     def numbers(self) -> list[int]:
         """The numbers of all parts, ascending."""
-        names = self._files.names(f"{self.path}/{PART}=*")
+        names = self._files.names(self.path, f"{PART}=")
         return sorted(int(name.removeprefix(f"{PART}=")) for name in names)
 
     def last_number(self) -> int:

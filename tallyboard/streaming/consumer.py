@@ -44,7 +44,7 @@ class Consumer(ABC):
         """Start or resume consuming, with a trigger such as ``processingTime="1 minute"``."""
         checkpoint = f"{self.folder}/checkpoint"
         files = FileSystem(self.spark, self.folder)
-        if files.names(f"{self.folder}/*") and not files.exists(checkpoint):
+        if files.names(self.folder) and not files.exists(checkpoint):
             # Increments would be numbered from 0 again, and be skipped as already written.
             raise FileExistsError(f"{self.folder} holds outputs but not their checkpoint.")
         writer = self._prepare(stream).writeStream.foreachBatch(self._absorb)
