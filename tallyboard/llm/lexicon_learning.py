@@ -23,10 +23,10 @@ from tallyboard.llm.words import AS_WRITTEN, Words, as_strings
 from tallyboard.operators.lookup import Lookup
 from tallyboard.sources.filesystem import scratch_folder
 
-STEM_LENGTHS = (4, 5, 6, 7, 8)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 LONGEST_TERM = 64
 # How many times as frequent in toxic as in clean text a candidate must be, and a term.
-CANDIDATE_LIFT, TERM_LIFT = 3, 20
+CANDIDATE_LIFT, TERM_LIFT = 3, 8
 # The log-likelihood ratio that a candidate must reach, and a term.
 CANDIDATE_EVIDENCE, TERM_EVIDENCE = 5, 10
 # The clean contexts that make a pair of words an exception.

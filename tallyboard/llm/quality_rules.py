@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import extend_hash, owners, ranges, sums, window_hashes
 from tallyboard.llm.documents import Columns, doc_id, text_function, whole_text
-from tallyboard.llm.words import AS_WRITTEN, WHITE_SPACE, Words, as_bytes
+from tallyboard.llm.words import AS_WRITTEN, Words, as_bytes
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -61,6 +61,7 @@ BOILERPLATE_PHRASES = (
     "use cookies",
     "uses cookies",
 )
+LONGEST_MENU_ENTRY = 30
 LONGEST_NOTICE = 300
 
 STATISTICS_SCHEMA = (
@@ -73,8 +74,8 @@ LineRule = Callable[[Column], Column]
 def is_navigation(line: Column) -> Column:
     """A menu label, or three or more short entries between separators."""
     entries = F.regexp_count(line, F.lit(MENU_SEPARATOR)) + 1
-    is_label = F.btrim(F.lower(line), F.lit(" .!:»>")).isin(*MENU_LABELS)
-    return ((entries >= 3) & (F.length(line) <= 30 * entries)) | ((F.length(line) <= 30) & is_label)
+    is_label = F.btrim(F.lower(line), F.lit(" \t\r.!:»>")).isin(*MENU_LABELS)
+    return (F.length(line) <= LONGEST_MENU_ENTRY * entries) & ((entries >= 3) | is_label)
 
 
 def is_boilerplate(line: Column) -> Column:
@@ -129,11 +130,10 @@ def clean_lines(
 
 
 def _judged(line: Column, rules: Mapping[str, LineRule]) -> Column:
-    content = F.btrim(line, F.lit(WHITE_SPACE.decode()))
-    broken = F.when(content == "", F.lit(None).cast("string"))
+    broken = F.when(~line.rlike(r"\S"), F.lit(None).cast("string"))
     for name, rule in rules.items():
-        broken = broken.when(rule(content), name)
-    return F.struct(line.alias("text"), F.length(content).alias("length"), broken.alias("rule"))
+        broken = broken.when(rule(line), name)
+    return F.struct(line.alias("text"), F.length(line).alias("length"), broken.alias("rule"))
 
 
 def _length(lines: Column) -> Column:
