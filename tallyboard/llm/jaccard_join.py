@@ -79,10 +79,17 @@ def near_duplicate_groups(
         return finish(grouped.select("doc_id", "n_shingles", component_id.alias("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each group of near duplicates, only the rows with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Of each group of near duplicates, only the smallest doc_id; once, even if its row repeats."""
+    groups = near_duplicate_groups(docs, shingle_words, threshold).dropna()
+    is_first = F.col("doc_id") == F.col("component_id")
+    copies = groups.where(is_first).groupBy("doc_id").count()
+    repeated = Lookup(copies.where(F.col("count") > 1).select(doc_id()))
+    single = without(docs, groups.where(~is_first).select("doc_id").union(repeated.rows))
+    several = docs.join(repeated.hinted(), "doc_id", "left_semi")
+    return single.unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def _signed_sets(docs: DataFrame, width: int, scheme: PrefixScheme, path: str) -> DataFrame:
