@@ -70,7 +70,8 @@ def jaccard_groups(texts, width, threshold):
     least = Fraction(str(threshold))
 
     def is_similar(one, other):
-        common = len(one & other)
+        sizes = sorted([len(one), len(other)])
+        common = len(one & other) if sizes[0] >= least * sizes[1] else 0
         return common and Fraction(common, len(one) + len(other) - common) >= least
 
     links = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])]
@@ -174,10 +175,16 @@ class KneserNey(NgramModel):
                 return [0, *found]
         return [0, 0.5, 1, 1.5]
 
+    @cache
+    def shares(self, context):
+        counts, taken = self.after.get(context, Counter()), self.discounts(len(context))
+        total = counts.total()
+        return {token: (count - taken[min(count, 3)]) / total for token, count in counts.items()}
+
+    @cache
+    def freed(self, context):
+        return 1 - sum(self.shares(context).values())
+
     def probability(self, context, token):
         shorter = self.probability(context[1:], token) if context else 1 / (len(self.after[()]) + 1)
-        if not (counts := self.after.get(context)):
-            return shorter
-        taken = self.discounts(len(context))
-        freed = sum(taken[min(count, 3)] for count in counts.values())
-        return (counts[token] - taken[min(counts[token], 3)] + freed * shorter) / counts.total()
+        return self.shares(context).get(token, 0) + self.freed(context) * shorter
