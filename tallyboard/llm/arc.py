@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyboard.llm.archive_files import parse_archives, read_declared, split_http
 
 # The header line of each version. Old crawlers left spaces in URLs and content types.
-_COMMON_FIELDS = r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) (?P<content_type>.*?)"
+_COMMON_FIELDS = (
+    r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) (?P<content_type>.*?)"
+)
 HEADER_LINES = {
     1: re.compile(rf"{_COMMON_FIELDS} (?P<length>\d{{1,18}})", re.ASCII),
     2: re.compile(
@@ -77,7 +79,8 @@ def to_warc(captures: DataFrame) -> DataFrame:
 def digest(content: Column) -> Column:
     """``sha1:`` and the SHA-1 in base 32. Ten hexadecimal digits make eight of base 32."""
     groups = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda each: F.lpad(F.conv(each, 16, 32), 8, "0")), "")
+    converted = F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0"))
+    digits = F.array_join(converted, "")
     return F.concat(F.lit("sha1:"), F.translate(digits, SPARK_BASE32_DIGITS, BASE32_DIGITS))
 
 

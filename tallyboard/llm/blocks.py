@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession

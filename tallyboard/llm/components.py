@@ -15,12 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component")]
     edges = links.select(*ends).where(F.col("node") != F.col("component"))
+    tallies = F.count("lowest").alias("edges"), F.count("*").alias("all")
     while True:
         # Every edge leads from a node to a smaller one. First its lower end moves further down.
         below = _lowest(edges, name="component").join_hot_keys(edges, ["component"], "left")
-        lifted, moved = below.select("node", F.coalesce("lowest", "component"), "lowest"), Observation()
-        lifted = lifted.observe(moved, F.count("lowest").alias("edges"), F.count("*").alias("all"))
-        edges = materialize(lifted.drop("lowest").toDF("node", "component"))
+        moved, lower_end = Observation(), F.coalesce("lowest", "component").alias("component")
+        edges = materialize(below.observe(moved, *tallies).select("node", lower_end))
         lowest = _lowest(edges, name="node")
         if not moved.get["edges"] and lowest.rows.count() == moved.get["all"]:
             return edges

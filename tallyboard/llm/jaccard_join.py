@@ -143,7 +143,8 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 def _visits(nodes: DataFrame, tile_shingles: int) -> DataFrame:
     """Each node at each of its hosts, with the signatures that meet there and the host's tiles."""
     postings = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
-    buckets = postings.groupBy("signature").agg(F.min("node").alias("host"), F.count("*").alias("n"))
+    host = F.min("node").alias("host")
+    buckets = postings.groupBy("signature").agg(host, F.count("*").alias("n"))
     hosted = Lookup(buckets.where(F.col("n") > 1).drop("n")).join_hot_keys(postings, ["signature"])
     weight = F.greatest(F.max("n_shingles"), F.lit(LEAST_SET_WEIGHT)).alias("weight")
     visits = finish(

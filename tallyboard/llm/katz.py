@@ -106,7 +106,9 @@ def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * factors.take(counts.astype(np.int64), mode="clip")
 
 
-def _order_terms(counts: DataFrame, n: int, discounts: np.ndarray, lower: ShardedTable) -> DataFrame:
+def _order_terms(
+    counts: DataFrame, n: int, discounts: np.ndarray, lower: ShardedTable
+) -> DataFrame:
     """The counts of one order, and their part in the sums that ``_normalise`` needs."""
     shards = lower.shards
 

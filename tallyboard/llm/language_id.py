@@ -7,6 +7,7 @@ paying a penalty for each change of language, so that a lone foreign word opens
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import Self
 
 import numpy as np
@@ -82,7 +83,8 @@ class LanguageIdentifier:
         features, columns, totals = (column.to_numpy() for column in cells.columns)
         counts = np.zeros((buckets + SCRIPT_COUNT, len(languages)))
         counts[features, columns] = totals
-        ngrams, scripts = (part / part.sum(axis=0).clip(min=1) for part in np.split(counts, [buckets]))
+        parts = np.split(counts, [buckets])
+        ngrams, scripts = (part / part.sum(axis=0).clip(min=1) for part in parts)
         background = ngrams.sum(axis=1, keepdims=True) / max(len(languages), 1) + 1 / buckets
         weights = np.log(ngrams + SMOOTHING * background).astype(np.float32)
         return cls(languages, weights, scripts >= MIN_SCRIPT_SHARE)
@@ -131,7 +133,8 @@ class LanguageIdentifier:
 
         first = np.flatnonzero(run_starts(states) | run_starts(text))
         start, end = words.characters(first, np.append(first, len(states))[1:] - 1)
-        spans = lists_by_owner(text[first], len(texts), start=start, end=end, lang=names[states[first]])
+        lang = names[states[first]]
+        spans = lists_by_owner(text[first], len(texts), start=start, end=end, lang=lang)
         return {"lang_pred": names[best], "score": support / totals.clip(min=1), "spans": spans}
 
     def _word_scores(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +172,9 @@ class Spelling:
             hashes[self.offsets[:-1]] = 1
 
 
-def best_paths(scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+def best_paths(
+    scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, penalty: float
+) -> np.ndarray:
     """The state of each word on the path that maximizes its text's scores less the penalties.
 
     Word ``i`` scores ``scores[ids[i], state]``. All texts advance together, longest first, so that
@@ -180,7 +185,7 @@ def best_paths(scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, penalty
     steps = offsets_of(running)
     longest_first = offsets[np.argsort(-lengths, kind="stable")]
     positions = longest_first[ranges(np.zeros_like(running), running)] + owners(steps)
-    windows = [slice(start, start + count) for start, count in zip(steps.tolist(), running.tolist())]
+    windows = list(starmap(slice, pairwise(steps.tolist())))
 
     # How far the best path into each state lies behind the best path of all.
     behind = scores[ids[positions]]

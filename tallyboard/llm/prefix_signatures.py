@@ -22,7 +22,7 @@ from tallyboard.llm.arrays import distinct
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """A token in more sets than the first k - 1 ``class_bounds`` is indexed in combinations of k."""
+    """A token in more sets than k - 1 of the ``class_bounds`` is indexed in k-combinations."""
 
     threshold: Fraction
     class_bounds: tuple[int, ...]

@@ -80,9 +80,11 @@ def is_navigation(line: Column) -> Column:
 
 def is_boilerplate(line: Column) -> Column:
     """A short line with a stock phrase. A long one more likely discusses the phrase."""
-    lowered = F.array(F.lower(line))
-    has_phrase = F.exists(lowered, lambda text: reduce(or_, map(text.contains, BOILERPLATE_PHRASES)))
-    return (F.length(line) <= LONGEST_NOTICE) & has_phrase
+
+    def has_phrase(lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, BOILERPLATE_PHRASES))
+
+    return (F.length(line) <= LONGEST_NOTICE) & F.exists(F.array(F.lower(line)), has_phrase)
 
 
 def is_badly_punctuated(line: Column) -> Column:

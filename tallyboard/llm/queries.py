@@ -33,7 +33,8 @@ def token_digests(spark: SparkSession, folder: str, model_path: str | None = Non
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics, how much line-first cleaning removes, and whether the document is kept."""
     cleaned = clean_lines(read_table(spark, folder, "documents"))
-    return cleaned.withColumn("n_removed_lines", F.size("removed_by")).drop("removed_by", "clean_text")
+    counted = cleaned.withColumn("n_removed_lines", F.size("removed_by"))
+    return counted.drop("removed_by", "clean_text")
 
 
 def katz_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:

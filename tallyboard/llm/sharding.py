@@ -80,7 +80,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write assigned records to a new folder as ``shard=<n>/chunk=<m>``, in order of their slots."""
+    """Write assigned records to a new folder as ``shard=<n>/chunk=<m>``, ordered by slot."""
     chunked = assigned.withColumn("chunk", F.floor(F.col("slot") / rows_per_file))
     files = chunked.repartition("shard", "chunk").sortWithinPartitions("shard", "chunk", "slot")
     files.write.partitionBy("shard", "chunk").parquet(path)

@@ -139,7 +139,9 @@ class PieceCodec:
             if piece.kind == NORMAL and " " not in piece.text
         }
         self._byte_ids = {
-            _byte_of(piece): number for number, piece in enumerate(model.pieces) if piece.kind == BYTE
+            _byte_of(piece): number
+            for number, piece in enumerate(model.pieces)
+            if piece.kind == BYTE
         }
         scores = {text: model.pieces[number].score for text, number in self._ids.items()}
         self._splitter = BacktrackingSplitter(scores)
@@ -159,7 +161,7 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         segments, numbers = number_strings(joined, cuts)
         encoded = [
-            self._cached_ids(each) if len(each) <= CACHED_SEGMENT_LENGTH else self._segment_ids(each)
+            (self._cached_ids if len(each) <= CACHED_SEGMENT_LENGTH else self._segment_ids)(each)
             for each in as_strings(segments)
         ]
         in_order = pa.array(encoded, pa.list_(pa.int32())).take(numbers)

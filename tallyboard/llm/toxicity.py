@@ -65,7 +65,8 @@ class Lexicon:
         hits = text_function(lambda texts: _summarize(texts, matcher()), HITS_SCHEMA)
         found = docs.select(doc_id(), hits.alias("hits")).select("doc_id", "hits.*")
         density = F.col("weight") / (F.col("n_words") + EXTRA_WORDS)
-        return found.withColumns({"density": density, "score": density / (density + self.toxic_density)})
+        score = density / (density + self.toxic_density)
+        return found.withColumns({"density": density, "score": score})
 
     def matcher(self, spark: SparkSession) -> Callable[[], "Matcher"]:
         """A function that gives a task the automaton of this lexicon."""

@@ -142,7 +142,8 @@ def with_originals(records: DataFrame, columns: list[str]) -> DataFrame:
     """
     records = materialize(records)
     wanted = Lookup(records.select(F.col("refers_to").alias("record_id")).distinct())
-    originals = records.join(wanted.hinted(), "record_id", "left_semi").dropDuplicates(["record_id"])
+    referred = records.join(wanted.hinted(), "record_id", "left_semi")
+    originals = referred.dropDuplicates(["record_id"])
     renamed = [F.col(name).alias(f"original_{name}") for name in columns]
     targets = Lookup(originals.select(F.col("record_id").alias("refers_to"), *renamed))
     return targets.join_hot_keys(records, ["refers_to"], "left")

@@ -89,8 +89,8 @@ def test_damage_is_listed_and_spoils_no_other_record(spark, folder):
     }
     convert_arc(files(spark, damaged), folder)
     assert rows(read_warc(spark, folder).select("target_uri")) == [("http://good.example/",)] * 5
-    reasons = [row.reason for row in spark.read.parquet(f"{folder}/_rejected").collect()]
-    assert sorted(reasons) == ["bad_compression", "bad_date", "bad_header", "bad_length", "truncated"]
+    reasons = sorted(row.reason for row in spark.read.parquet(f"{folder}/_rejected").collect())
+    assert reasons == ["bad_compression", "bad_date", "bad_header", "bad_length", "truncated"]
 
 
 def test_repeated_payloads_become_revisits_of_the_earliest(spark, folder, as_if_large):
@@ -121,7 +121,8 @@ def test_a_tie_leaves_one_response(spark):
 def test_a_very_long_record_and_several_files_read_back_whole(spark, folder):
     bodies = [b"x" * (17 << 20), b"y", b"z"]
     archive = b"".join(capture("http://a.example/", HEAD + body) for body in bodies)
-    write_warc(to_warc(parse_arc(files(spark, {"a": gzip.compress(archive)}))), folder, file_bytes=1)
+    records = to_warc(parse_arc(files(spark, {"a": gzip.compress(archive)})))
+    write_warc(records, folder, file_bytes=1)
     assert len(list(Path(folder).glob("*.warc.gz"))) == 3
     found = read_warc(spark, folder).select("payload_digest", F.length("payload"), "reason")
     assert rows(found) == sorted((sha1(body), len(body), None) for body in bodies)
@@ -131,7 +132,8 @@ def test_damaged_warc_records_are_marked(spark):
     record = b"WARC/1.0\r\nwarc-block-digest: %b\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     good, altered = record % sha1(b"ab").encode(), record % sha1(b"other").encode()
     parsed = parse_warc(files(spark, {"a.warc": b"stray\ntext\n" + good + altered + good[:-5]}))
-    assert [row.reason for row in parsed.collect()] == ["bad_header", None, "bad_digest", "truncated"]
+    reasons = [row.reason for row in parsed.collect()]
+    assert reasons == ["bad_header", None, "bad_digest", "truncated"]
 
 
 def test_no_files(spark, folder):

@@ -14,7 +14,8 @@ def cleaned(spark, texts, **options):
 
 
 def test_statistics_of_odd_rows_and_junk(spark):
-    texts = [*junk(1).values(), "a b\n\n \n\na b\na b\r", "a b c d e f g h x " * 2, "e f g h x a b c"]
+    repeats = ["a b\n\n \n\na b\na b\r", "a b c d e f g h x " * 2, "e f g h x a b c"]
+    texts = [*junk(1).values(), *repeats]
     values = [*ODD_ROWS, *((number, text, None) for number, text in enumerate(texts))]
     found = by_id(clean_lines(documents(spark, values)), values)
     for number, text, _ in values:

@@ -34,7 +34,8 @@ def by_id(result, *columns):
 
 
 def assert_fold(result, remainder, folds):
-    assert list(result.held_out) == [zlib.crc32(b"%d" % n) % folds == remainder for n in result.index]
+    expected = [zlib.crc32(b"%d" % number) % folds == remainder for number in result.index]
+    assert list(result.held_out) == expected
 
 
 def test_token_digests(report):

@@ -42,7 +42,7 @@ def test_odd_rows_keep_their_columns_and_are_written_in_slot_order(spark, folder
 
     write_shards(assigned, folder, rows_per_file=2)
     files = spark.read.parquet(folder).groupBy("shard", "chunk").agg(F.collect_list("slot"))
-    assert all(slots in ([2 * chunk], [2 * chunk, 2 * chunk + 1]) for _, chunk, slots in rows(files))
+    assert all(slots in ([2 * n], [2 * n, 2 * n + 1]) for _, n, slots in rows(files))
 
 
 def test_no_rows_and_one_row(spark):

@@ -16,6 +16,7 @@ from tests.llm.texts import ODD_ROWS, by_id, documents
 
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 FRAGMENTS = [" ", " " * 7, "▁", "\n", "\r", "the", "in", "a", "=", "==", "-", "0", "é", "漢", "</s>"]
+any_text = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_no_rows_and_no_ids(spark):
 
 
 @many_examples
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(any_text, min_size=1))
 def test_any_texts_encode_as_in_the_library(codec, library, texts):
     expected = [library.encode(text, add_eos=True) for text in texts]
     assert codec.encode(pa.array(texts)).to_pylist() == expected
