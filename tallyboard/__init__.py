@@ -1 +1,8 @@
-"""Exact and approximate top-K leaderboards over event data, built on Spark."""
+"""Exact and approximate top-K boards over event data, built on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the helpers that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

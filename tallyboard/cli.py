@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
+from tallyboard.jobs.exporting import JsonMirror
 from tallyboard.jobs.publishing import publish
-from tallyboard.jobs.service import DEFAULT_MODE, MODES, Leaderboard
+from tallyboard.jobs.service import DEFAULT_MODE, MODES, BoardService
 from tallyboard.operators.counting import DEFAULT_EVENT_TYPE
 from tallyboard.operators.ranking import DEFAULT_K
 from tallyboard.plans import (
@@ -24,6 +25,7 @@ from tallyboard.plans import (
     upkeep,
 )
 from tallyboard.session import build_session
+from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.folders import read_batch_files, read_ledger, read_queue, read_state_file
 
 QUERY_MODULES = (boards, queue, exact, approximate, accuracy, saved_sketches, upkeep, streams)
@@ -64,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     board.add_argument("-k", type=int, default=DEFAULT_K)
     board.set_defaults(command=_board)
 
+    export = commands.add_parser("export", parents=folders, help="write the state as JSON and text")
+    export.add_argument("--to", required=True, help="a folder apart from the earlier files")
+    export.set_defaults(command=_export)
+
     querying = commands.add_parser("query", help="run a ready-made query over a folder of tables")
     names = querying.add_subparsers(required=True, metavar="NAME")
     for query in ready_made_queries():
@@ -102,6 +108,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_counter(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not FileSystem(spark, options.queue).exists(options.queue):
+        raise FileNotFoundError(f"There is no queue folder at {options.queue}.")
     service = _service(spark, options)
     counter = service.batch_counter if options.exactly else service.sketch_counter
     intake = counter.run(service.read_queue())
@@ -112,17 +120,22 @@ def _board(spark: SparkSession, options: argparse.Namespace) -> None:
     _print(_service(spark, options).top(options.mode, options.k).orderBy("rank"))
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    service = _service(spark, options)
+    JsonMirror(spark, options.to).update(service.batch_counter, service.sketch_counter)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     chosen = {name: value for name, value in vars(options).items() if name in ("k", "output")}
     options.query(spark, options.tables, **chosen).write.parquet(options.result)
 
 
-def _service(spark: SparkSession, options: argparse.Namespace) -> Leaderboard:
+def _service(spark: SparkSession, options: argparse.Namespace) -> BoardService:
     def earlier(read: Callable[..., DataFrame], path: str | None) -> DataFrame | None:
         return read(spark, path) if path else None
 
-    return Leaderboard(
-        lambda: read_queue(spark, options.queue),
+    return BoardService(
+        lambda: read_queue(spark, options.queue, bulk=True),
         BatchCounter(
             spark,
             f"{options.state}/batch",

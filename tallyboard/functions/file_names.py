@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # The subfolder of the queue that holds archived events.
 ARCHIVE_PREFIX = "processed/"
+# The ending of a bulk file, which holds one event per line.
+BULK_SUFFIX = ".jsonl"
 
 
 def is_event_file(path: Column) -> Column:

@@ -4,10 +4,16 @@
 id ``"5.0"`` from the number ``5.0``. Variants keep the difference.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.functions.oversized_json import reduced_parts
+
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# No text of at most this many bytes reaches a limit of Spark's parser.
+WITHIN_ALL_LIMITS = 1000
 
 
 def once(value: Column) -> Column:
@@ -19,12 +25,17 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_document(files: DataFrame) -> DataFrame:
+def with_document(files: DataFrame, keys: Sequence[str], with_elements: bool = False) -> DataFrame:
     """Parse ``file_text`` into ``document``, which is null unless it is exactly one JSON value.
 
     Spark stops reading after the first value. To notice trailing content, the text is parsed as
     the first element of an array whose second element must turn out to be the text's checksum.
 
+    A valid text beyond the parser's limits is first reduced to ``keys``: those of the document, or
+    ``with_elements`` those of an array's elements. A long array then gives several rows, each with
+    the position of its ``first_element``. If a value of those keys is itself too long to read,
+    the job fails.
+
     Of a repeated key the last value counts. Spark offers that only as a session setting, which
     this function turns on.
     """
@@ -32,7 +43,15 @@ def with_document(files: DataFrame) -> DataFrame:
     pair = F.expr("concat('[', try_validate_utf8(file_text), ',', xxhash64(file_text), ']')")
     is_whole = F.expr("try_variant_get(document, '$[1]', 'bigint') = xxhash64(file_text)")
     parsed = files.withColumn("document", F.try_parse_json(pair))
-    return parsed.withColumn("document", once(F.when(is_whole, F.col("document"))))
+    whole = parsed.withColumn("document", once(F.when(is_whole, F.col("document"))))
+
+    may_be_valid = F.col("document").isNull() & (F.octet_length("file_text") > WITHIN_ALL_LIMITS)
+    refused = F.when(may_be_valid, F.try_validate_utf8("file_text"))
+    parts = whole.select("*", F.inline_outer(reduced_parts(refused, keys, with_elements)))
+    too_long = F.raise_error("A valid JSON text holds an id or another field too long to read.")
+    second = F.coalesce(F.expr("try_parse_json(concat('[', reduced_text, ']'))"), too_long)
+    document = F.when(F.col("reduced_text").isNull(), F.col("document")).otherwise(second)
+    return parts.withColumn("document", once(document)).drop("reduced_text")
 
 
 def value_at(key: str | None = None, schema: str = "variant") -> Column:

@@ -7,7 +7,7 @@ from tallyboard.functions.periods import DAY
 from tallyboard.operators.counting import COUNT_SCHEMA, add_counts
 from tallyboard.operators.frames import union_all
 from tallyboard.operators.lookup import Lookup
-from tallyboard.sources.batch_files import parse_entries, timed_files, valid_entries
+from tallyboard.sources.batch_files import parse_entries, stored_totals, timed_files
 from tallyboard.sources.parts import PartTable, newest_rows
 from tallyboard.sources.screening import screen
 
@@ -51,7 +51,7 @@ class DailyOutputs:
 
     def totals(self, batch_files: DataFrame) -> DataFrame:
         """Each id's total over the compacted outputs and the files that they do not replace."""
-        entries = valid_entries(self._remaining(batch_files))
+        entries = stored_totals(self._remaining(batch_files))
         return add_counts(union_all(self.daily_counts(), entries))
 
     def _remaining(self, batch_files: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ takes effect in one rename:
 
 A run first finishes a claim that a stopped run left open. The claim fixes which files belong to
 a number, and an output is written only once per number, so every file counts exactly once.
+
+A bulk file is logged with the ``position`` up to which its lines are consumed. The next run reads
+on from there, so an unfinished last line waits and a bad line is reported only once.
 """
 
 from abc import ABC, abstractmethod
@@ -17,17 +20,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.jobs.candidates import Candidates
+from tallyboard.jobs.monitoring import missing_updates
 from tallyboard.operators.counting import COUNT_SCHEMA, add_counts, count_items
+from tallyboard.operators.frames import union_all
+from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.sketch import DEFAULT_SHAPE, Sketch, SketchShape
 from tallyboard.sources.batch_files import stored_totals
+from tallyboard.sources.folders import Queue
 from tallyboard.sources.ledgers import line_names
 from tallyboard.sources.parts import PartTable
 from tallyboard.sources.queue import event_files, held_files, parse_events
-from tallyboard.sources.screening import Intake, ScreenedTable, accepted
+from tallyboard.sources.screening import Intake, ScreenedTable, accepted, screen
 from tallyboard.sources.sketch_files import load_state
 from tallyboard.sources.sketch_store import SketchStore
 
-CLAIM_SCHEMA = "file_path string, event_id string"
+CLAIM_SCHEMA = f"file_path string, modified_at timestamp, position bigint, {COUNT_SCHEMA}"
 
 
 class QueueCounter(ABC):
@@ -44,21 +52,24 @@ class QueueCounter(ABC):
         self.ledger = PartTable(spark, f"{folder}/ledger", CLAIM_SCHEMA)
         self._earlier_ledger = earlier_ledger
 
-    def run(self, queue: DataFrame) -> Intake:
-        """Consume the new files. With no new valid file, neither output nor ledger changes."""
+    def run(self, queue: Queue | DataFrame) -> Intake:
+        """Consume what is new. With no new valid file, neither output nor ledger changes."""
         intake = self.claim(queue)
         self.finish()
         return intake
 
-    def claim(self, queue: DataFrame) -> Intake:
-        """Open a run over the event files that are not logged, and report the bad ones."""
+    def claim(self, queue: Queue | DataFrame) -> Intake:
+        """Open a run over the files and lines that are not logged, and report the bad ones."""
         self.finish()
-        waiting = event_files(queue).join(self.consumed_names(), "file_path", "left_anti")
-        return self.claims.take_in(parse_events(waiting), "queue files")
+        queue = queue if isinstance(queue, Queue) else Queue(queue)
+        new = self._new_files(queue)
+        if queue.bulk is not None:
+            new = union_all(new, self._new_lines(queue))
+        return self.claims.take_in(new, "queue files", self._next_number(), weight=F.col("cnt"))
 
     def save(self, number: int) -> None:
         """Write the output of an open run, unless it exists."""
-        self._store(number, count_items(accepted(self.claims.read(number))))
+        self._store(number, add_counts(accepted(self.claims.read(number)).where("cnt > 0")))
 
     def finish(self) -> None:
         """Save and then log the open run, if there is one."""
@@ -74,6 +85,28 @@ class QueueCounter(ABC):
             names = names.unionByName(line_names(self._earlier_ledger))
         return names.distinct()
 
+    def _next_number(self) -> int:
+        return self.claims.last_number() + 1
+
+    def _new_files(self, queue: Queue) -> DataFrame:
+        """Only names meet the ledger, so the texts of consumed files are not moved or opened."""
+        names = event_files(queue.files).select("file_path")
+        waiting = Lookup(names.join(self.consumed_names(), "file_path", "left_anti"))
+        events = parse_events(queue.named(waiting))
+        return events.withColumns({"position": F.lit(None).cast("bigint"), "cnt": F.lit(1)})
+
+    def _new_lines(self, queue: Queue) -> DataFrame:
+        """Counts per file and id. A bad line is a reject, and also moves the position on."""
+        logged = self.ledger.read_all().where(F.col("position").isNotNull())
+        reached = logged.groupBy("file_path").agg(F.max("position").alias("position"))
+        lines = parse_events(queue.folder.lines(queue.bulk.join(reached, "file_path", "left")))
+        reasons = F.explode(F.array_distinct(F.array(F.lit(None), "reason")))
+        bad_at = F.when(F.col("reason").isNotNull(), F.col("position")).alias("bad_at")
+        doubled = lines.withColumn("reason", reasons)
+        groups = doubled.groupBy("file_path", "event_id", "reason", bad_at)
+        counts = groups.agg(F.count("event_id").alias("cnt"), F.max("next_position").alias("end"))
+        return counts.withColumn("position", F.coalesce("bad_at", "end"))
+
     @abstractmethod
     def _store(self, number: int, counts: DataFrame) -> None:
         """Keep the counts of one run; a second call with the same number must change nothing."""
@@ -94,13 +127,13 @@ class BatchCounter(QueueCounter):
     ) -> None:
         super().__init__(spark, folder, earlier_ledger)
         self.outputs = PartTable(spark, f"{folder}/outputs", COUNT_SCHEMA)
-        self._earlier_outputs = earlier_outputs
+        self.earlier_outputs = earlier_outputs
 
     def totals(self) -> DataFrame:
         """Each id's ``cnt`` over all saved outputs."""
         counts = self.outputs.read_all()
-        if self._earlier_outputs is not None:
-            counts = counts.unionByName(stored_totals(self._earlier_outputs))
+        if self.earlier_outputs is not None:
+            counts = counts.unionByName(stored_totals(self.earlier_outputs))
         return add_counts(counts)
 
     def _store(self, number: int, counts: DataFrame) -> None:
@@ -124,12 +157,41 @@ class SketchCounter(QueueCounter):
     ) -> None:
         super().__init__(spark, folder, earlier_ledger)
         self.store = SketchStore(spark, f"{folder}/sketch", shape)
+        self.candidates = Candidates(spark, f"{folder}/candidates", shape)
+        self.repairs = PartTable(spark, f"{folder}/repairs", COUNT_SCHEMA)
         self._earlier_state = earlier_state
 
     def sketch(self) -> Sketch | None:
         """The saved sketch, or None if there was no state and nothing has been added."""
         return self.store.read_latest() or self._earlier
 
+    def repair(self, queue: DataFrame) -> DataFrame:
+        """Raise every id's estimate to its number of logged files in the queue and its archive.
+
+        Unlike a rebuild, this keeps the counts of deleted events. It returns the ``cnt`` added for
+        each id, which stays on record in ``repairs``. Damaged files are reported.
+        """
+        self.finish()
+        logged = held_files(queue).join(self.consumed_names(), "file_path", "left_semi")
+        parsed = parse_events(logged).select("file_path", "event_id", "reason")
+        events = screen(parsed, "logged files")
+        sketch = self.sketch() or Sketch.empty(queue.sparkSession, self.store.shape)
+        short = missing_updates(count_items(events), sketch).where("missing > 0")
+        additions = Lookup(short.select("event_id", F.col("missing").alias("cnt")))
+        if additions.count:
+            self.repairs.commit(self._next_number(), additions.rows)
+            self.finish()
+        return additions.rows
+
+    def finish(self) -> None:
+        """Also apply a repair that was recorded but not saved."""
+        super().finish()
+        if (number := self.repairs.last_number()) > self.store.versions.last_number():
+            self._store(number, self.repairs.read(number))
+
+    def _next_number(self) -> int:
+        return max(super()._next_number(), self.repairs.last_number() + 1)
+
     @cached_property
     def _earlier(self) -> Sketch | None:
         if self._earlier_state is None:

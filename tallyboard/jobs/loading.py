@@ -9,7 +9,7 @@ from tallyboard.operators.sketch import CELL_SCHEMA
 from tallyboard.sources.batch_files import parse_entries
 from tallyboard.sources.parts import PartTable
 from tallyboard.sources.queue import EVENT_TABLE_SCHEMA, event_files, held_files, parse_events
-from tallyboard.sources.screening import ScreenedTable, accepted
+from tallyboard.sources.screening import ScreenedTable
 from tallyboard.sources.sketch_files import matrix_cells, parse_matrices
 
 RUN_COUNTS_SCHEMA = f"file_name string, run_ts bigint, {COUNT_SCHEMA}"
@@ -24,8 +24,7 @@ def load_batch_counts(batch_files: DataFrame, path: str) -> DataFrame:
     """
     table = ScreenedTable(batch_files.sparkSession, path, RUN_COUNTS_SCHEMA)
     counts = add_counts(parse_entries(batch_files), per=["file_name", "run_ts", "reason"])
-    table.take_in(counts, "batch files and entries")
-    return accepted(table.read_current("file_name"))
+    return table.upsert(counts, "file_name", "batch files and entries")
 
 
 def load_sketch_cells(sketch_files: DataFrame, path: str) -> DataFrame:
@@ -38,8 +37,8 @@ def load_sketch_cells(sketch_files: DataFrame, path: str) -> DataFrame:
     checked = matrices.withColumn("reason", F.when(F.col("depth").isNull(), "malformed"))
     # Every file leaves a row, so that an all-zero sketch replaces an earlier load as well.
     is_kept = "cnt != 0 or (depth_row = 0 and bucket = 0) or reason is not null"
-    table.take_in(matrix_cells(checked).where(is_kept), "sketch files")
-    return accepted(table.read_current("file_path")).where("cnt != 0")
+    cells = table.upsert(matrix_cells(checked).where(is_kept), "file_path", "sketch files")
+    return cells.where("cnt != 0")
 
 
 def load_events(queue: DataFrame, path: str) -> DataFrame:
@@ -51,9 +50,7 @@ def load_events(queue: DataFrame, path: str) -> DataFrame:
     table = ScreenedTable(queue.sparkSession, path, schema, split_by=["arrival_day"])
     day = F.when(F.col("event_id").isNotNull(), utc_date("modified_at"))
     events = parse_events(held_files(queue)).withColumn("arrival_day", day)
-    # Rebalancing gathers a small day into one file and splits a hot day over many tasks.
-    table.take_in(events.hint("rebalance", "arrival_day"), "queue files")
-    return accepted(table.read_current("arrival_day"))
+    return table.upsert(events, "arrival_day", "queue files")
 
 
 def quarantine(queue: DataFrame, path: str) -> DataFrame:

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.functions.file_names import BULK_SUFFIX
 from tallyboard.operators.counting import with_default_type
+from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.screening import screen
 
-# Counters join the queue with their ledgers by file name, so no file may grow into a hot key.
-EVENTS_PER_FILE = 1_000_000
-
 
 def publish(requests: DataFrame, queue_folder: str) -> DataFrame:
     """Add an event to the queue for each request with an ``event_id``, and report the others.
 
     Returns the published requests with their ``message_id`` and ``event_ts``. The stamps are
     fixed on storage first, so a retried task cannot write other stamps than those returned.
-    Events go into JSON Lines files beside the earlier ones, as a file per event would swamp the
-    file system. A queue folder takes one publisher at a time.
+    Events go into new bulk files (``*.jsonl``), as a file per event would swamp the file system.
+    Counters see them through ``read_queue(..., bulk=True)``.
     """
     stamps = {
         "message_id": F.uuid(),
@@ -26,6 +25,10 @@ def publish(requests: DataFrame, queue_folder: str) -> DataFrame:
     events = screen(with_default_type(requests).withColumns(stamps), "publish requests")
     timestamp = F.col("event_ts").alias("timestamp")
     messages = events.select("message_id", "event_id", "event_type", timestamp)
-    writer = messages.write.option("maxRecordsPerFile", EVENTS_PER_FILE)
-    writer.json(queue_folder, mode="append", compression="none")
+    files = FileSystem(requests.sparkSession, queue_folder)
+    with files.staging(queue_folder) as staged:
+        messages.write.json(staged, compression="none")
+        for name in files.names(staged, "part-"):
+            bulk_name = name.removesuffix(".json") + BULK_SUFFIX
+            files.move(f"{staged}/{name}", f"{queue_folder}/{bulk_name}")
     return events

@@ -13,7 +13,7 @@ from tallyboard.operators.frames import empty_frame, materialize, union_all
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, MAX_PRESELECTED_K, top_k
 from tallyboard.operators.sketch import Sketch, estimate_counts
-from tallyboard.sources.queue import valid_events
+from tallyboard.sources.folders import Queue
 from tallyboard.sources.screening import screen
 
 EXACT, APPROXIMATE = "exact", "approximate"
@@ -27,29 +27,24 @@ def rank_candidates(
     sketch: Sketch | None, candidates: DataFrame, k: int | None = DEFAULT_K
 ) -> DataFrame:
     """The ``event_id`` values with the highest estimates; none if no sketch is saved."""
-    ids = distinct_ids(candidates)
-    if sketch is None:
-        sketch, ids = Sketch.empty(ids.sparkSession), ids.limit(0)
-    estimates = sketch.estimate(ids)
-    if k is None or k > MAX_PRESELECTED_K:
-        # Sorting a long board reads its input twice, which would hash every id twice.
-        estimates = materialize(estimates)
-    return top_k(estimates, k, by="estimate")
+    return _rank_ids(sketch, distinct_ids(candidates), k)
 
 
 def refresh_and_rank(
     counter: SketchCounter,
-    queue: DataFrame,
+    queue: Queue,
     k: int | None = DEFAULT_K,
     registry: Registry | None = None,
 ) -> DataFrame:
     """Run the sketch counter, then rank the ids of all valid files that are still queued.
 
-    With a ``registry``, its ids rank as well, so an id outlasts the archiving of its files.
+    With a ``registry``, its ids rank as well, so an id outlasts the archiving of its files. A
+    repeated call parses no file that it has seen, and hashes no id that it knows.
     """
     counter.run(queue)
     registered = [registry.read()] if registry else []
-    return rank_candidates(counter.sketch(), union_all(valid_events(queue), *registered), k)
+    ids = counter.candidates.current(queue, counter.ledger.read_all(), *registered)
+    return _rank_ids(counter.sketch(), ids, k)
 
 
 def rank_with_recent(stored: DataFrame, recent: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -63,10 +58,10 @@ def rank_with_recent(stored: DataFrame, recent: DataFrame, k: int = DEFAULT_K) -
 
 
 @dataclass(frozen=True)
-class Leaderboard:
+class BoardService:
     """One entry point for both kinds of board. ``read_queue`` lists the queue as it is now."""
 
-    read_queue: Callable[[], DataFrame]
+    read_queue: Callable[[], Queue]
     batch_counter: BatchCounter
     sketch_counter: SketchCounter
     registry: Registry | None = None
@@ -104,6 +99,16 @@ class Leaderboard:
         return _first_rows(boards, wanted).select("request_id", *boards.columns)
 
 
+def _rank_ids(sketch: Sketch | None, ids: DataFrame, k: int | None) -> DataFrame:
+    if sketch is None:
+        sketch, ids = Sketch.empty(ids.sparkSession), ids.select("event_id").limit(0)
+    estimates = sketch.estimate(ids)
+    if k is None or k > MAX_PRESELECTED_K:
+        # Sorting a long board reads its input twice, which would hash every id twice.
+        estimates = materialize(estimates)
+    return top_k(estimates, k, by="estimate")
+
+
 def _first_rows(boards: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each request the first ``k`` rows of its board.
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.functions.hashing import MAX_WIDTH
 from tallyboard.operators.frames import materialize, union_all
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import top_k
@@ -51,9 +52,12 @@ def sweep_sizes(
 ) -> DataFrame:
     """The errors of every width and depth, and how many of the true top ``k`` each one finds.
 
-    The ids are hashed once for the whole grid, so the least common multiple of the widths must
-    itself be a valid width.
+    The ids are hashed once for all widths whose least common multiple is itself a valid width.
     """
+    widths = sorted(set(widths))
+    if len(widths) > 1 and math.lcm(*widths) > MAX_WIDTH:
+        halves = widths[: len(widths) // 2], widths[len(widths) // 2 :]
+        return union_all(*[sweep_sizes(counts, half, depths, k) for half in halves])
     common = SketchShape(math.lcm(*widths), max(depths))
     located = materialize(locate(counts, common))
     estimates = _estimates_per_size(located, common, widths, depths)

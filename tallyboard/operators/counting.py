@@ -47,6 +47,11 @@ def add_counts(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*per, "event_id").agg(F.sum("cnt").alias("cnt"))
 
 
+def newest_totals(totals: DataFrame) -> DataFrame:
+    """Each id's latest ``cnt`` among totals that never fall."""
+    return totals.groupBy("event_id").agg(F.max("cnt").alias("cnt"))
+
+
 def side_by_side(**counts: DataFrame) -> DataFrame:
     """One row per id with its total in each set of counts, or 0, in a column of the set's name.
 

@@ -16,8 +16,9 @@ class Lookup:
     """A frame that is computed once and measured, so that joins can rely on its size."""
 
     def __init__(self, frame: DataFrame) -> None:
-        size = Observation()
-        self.rows = materialize(frame.observe(size, F.sum(_row_bytes(frame)).alias("bytes")))
+        size, total = Observation(), F.sum(_row_bytes(frame)).alias("bytes")
+        self.rows = materialize(frame.observe(size, total, F.count("*").alias("rows")))
+        self.count = size.get["rows"]
         limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = (size.get["bytes"] or 0) <= int(limit)
 

@@ -20,6 +20,8 @@ from tallyboard.operators.frames import empty_frame, materialize, spread_if_smal
 from tallyboard.operators.lookup import Lookup
 
 CELL_SCHEMA = "depth_row int, bucket bigint, cnt bigint"
+# Up to this size, a sketch can be held as one array in a row.
+MAX_DENSE_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -140,6 +142,25 @@ class Sketch:
         """Add each id's ``estimate``; an id that was never added keeps its row."""
         return self.probe(ids).withColumn("estimate", F.array_min("cells")).drop("cells")
 
+    def estimate_in_groups(self, ids: DataFrame) -> DataFrame:
+        """The same as ``estimate`` for many small sketches, each held as one array.
+
+        However many they are, the ids meet them in a single join, in which a hot group is salted.
+        """
+        width, depth, buckets = self.shape.width, self.shape.depth, self.shape.buckets_column
+        if not self.per or width * depth > MAX_DENSE_CELLS:
+            return self.estimate(ids)
+        cell = F.expr(f"struct(int(depth_row * {width} + bucket) as address, cnt)")
+        in_order = F.sort_array(F.collect_list(cell)).alias("cells")
+        listed = self.cells.groupBy(*self.per).agg(in_order)
+        gap = "cell.address - coalesce(get(cells, i - 1).address, -1) - 1"
+        filled = f"transform(cells, (cell, i) -> array_append(array_repeat(0L, {gap}), cell.cnt))"
+        arrays = Lookup(listed.select(*self.per, F.flatten(F.expr(filled)).alias("_cells")))
+        probed = arrays.join_hot_keys(locate(ids, self.shape), self.per, "left")
+        found = [F.expr(f"get(_cells, int({buckets}[{r}]) + {r * width})") for r in range(depth)]
+        estimate = F.array_min(F.array(*map(F.zeroifnull, found)))
+        return probed.withColumn("estimate", estimate).drop("_cells", buckets)
+
 
 def estimate_counts(
     counts: DataFrame, shape: SketchShape = DEFAULT_SHAPE, per: Sequence[str] = ()

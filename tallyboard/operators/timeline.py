@@ -45,8 +45,9 @@ def trailing_sketch_top_k(
     next_seen = F.lead(start).over(Window.partitionBy("event_id").orderBy(start))
     windows = _into_windows(ids.withColumn("next_seen", next_seen), period, length)
     entries = windows.where(F.col("next_seen").isNull() | (start < F.col("next_seen")))
-    candidates = active.join_hot_keys(entries.drop("next_seen"), [period.column])
-    return top_k(merged.estimate(candidates), k, by="estimate", per=[period.column])
+    candidates = active.narrow(entries.drop("next_seen"), period.column)
+    boards = top_k(merged.estimate_in_groups(candidates), k, by="estimate", per=[period.column])
+    return boards.join(active.hinted(), period.column, "left_semi")
 
 
 def running_top_k(counts: DataFrame, period: Period, k: int = DEFAULT_K) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyboard.operators.counting import (
     with_default_type,
 )
 from tallyboard.operators.frames import materialize
+from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, top_k
 from tallyboard.operators.sketch import (
     DEFAULT_SHAPE,
@@ -86,8 +87,8 @@ def approx_top_k_trailing_week(
     output: str | None = None,
 ) -> DataFrame:
     """Save one sketch per day, and merge them into a board of each day's trailing week."""
-    counts = count_per_period(read_table(spark, folder, "topic_events"), DAY)
-    located = materialize(locate(counts, shape))
+    counts = materialize(count_per_period(read_table(spark, folder, "topic_events"), DAY))
+    located = counts.join(Lookup(locate(distinct_ids(counts), shape)).hinted(), "event_id")
     daily = Sketch.of_counts(located, shape, per=[DAY.column])
     saved = save_sketch(daily, output or work_folder(spark, "daily-sketches"))
     return trailing_sketch_top_k(saved, located.drop("cnt"), DAY, days, k)

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import DAY
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
+from tallyboard.jobs.diagnosis import diagnose_approximate, diagnose_exact
 from tallyboard.jobs.service import (
     MODES,
-    Leaderboard,
+    BoardService,
     rank_candidates,
     rank_with_recent,
     refresh_and_rank,
 )
-from tallyboard.operators.counting import add_counts, count_items
+from tallyboard.operators.counting import count_items
 from tallyboard.operators.frames import union_all
 from tallyboard.operators.ranking import DEFAULT_K, top_k
 from tallyboard.operators.sketch import Sketch
 from tallyboard.operators.timeline import running_top_k
-from tallyboard.plans.inputs import batch_counter, sketch_counter
+from tallyboard.plans.inputs import batch_counter, read_ledgers, sketch_counter
 from tallyboard.plans.queue import candidate_ids, publish_events
 from tallyboard.session import work_folder
-from tallyboard.sources.batch_files import stored_totals, timed_files, valid_entries
-from tallyboard.sources.folders import read_queue
+from tallyboard.sources.batch_files import stored_totals, timed_files
+from tallyboard.sources.folders import Queue, read_queue
 from tallyboard.sources.ledgers import logged_names, new_events
 from tallyboard.sources.sketch_files import load_state
 from tallyboard.sources.tables import read_table
@@ -59,7 +60,7 @@ def approximate_board(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, output: str | None = None
 ) -> DataFrame:
     """Run the sketch counter, then answer the K queued ids with the highest estimates."""
-    queue = read_table(spark, folder, "queue_files")
+    queue = Queue(read_table(spark, folder, "queue_files"))
     return refresh_and_rank(sketch_counter(spark, folder, output), queue, k)
 
 
@@ -71,7 +72,7 @@ def stored_sketch_board(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
 
 def combined_board(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """The top K between batch runs: stored totals plus estimates for the files not yet batched."""
-    stored = valid_entries(read_table(spark, folder, "batch_files"))
+    stored = stored_totals(read_table(spark, folder, "batch_files"))
     logged = logged_names(read_table(spark, folder, "batch_ledger"))
     recent = new_events(read_table(spark, folder, "queue_files"), logged)
     return rank_with_recent(stored, count_items(recent), k)
@@ -79,15 +80,23 @@ def combined_board(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> Data
 
 def board_history(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """The all-time exact board as it stood at the end of each day with a batch run."""
-    entries = valid_entries(timed_files(read_table(spark, folder, "batch_files")))
-    dated = entries.withColumn(DAY.column, DAY.start_of(F.col("run_ts")))
-    return running_top_k(add_counts(dated, per=[DAY.column]), DAY, k)
+    files = timed_files(read_table(spark, folder, "batch_files"))
+    day = DAY.start_of(F.col("run_ts")).alias(DAY.column)
+    return running_top_k(stored_totals(files, per=[day]), DAY, k)
+
+
+def board_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """For each mode, whether its stored inputs can give a whole board, and the cause if not."""
+    queue, state = (read_table(spark, folder, name) for name in ("queue_files", "sketch_state"))
+    logged = logged_names(*read_ledgers(spark, folder).values())
+    exact = diagnose_exact(read_table(spark, folder, "batch_files"))
+    return union_all(exact, diagnose_approximate(queue, logged, state))
 
 
 def serve_board_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Answer every call to the service with the board of its mode and length."""
-    service = Leaderboard(
-        lambda: read_table(spark, folder, "queue_files"),
+    service = BoardService(
+        lambda: Queue(read_table(spark, folder, "queue_files")),
         batch_counter(spark, folder, output),
         sketch_counter(spark, folder, output),
     )
@@ -98,9 +107,9 @@ def publish_to_both_boards(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, output: str | None = None
 ) -> DataFrame:
     """From a cold start: publish the requests, let both counters read the queue, ask for both."""
-    home = output or work_folder(spark, "leaderboard")
-    service = Leaderboard(
-        lambda: read_queue(spark, f"{home}/queue"),
+    home = output or work_folder(spark, "service")
+    service = BoardService(
+        lambda: read_queue(spark, f"{home}/queue", bulk=True),
         BatchCounter(spark, f"{home}/batch"),
         SketchCounter(spark, f"{home}/sketch"),
     )

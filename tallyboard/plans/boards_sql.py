@@ -2,6 +2,9 @@
 
 from tallyboard.plans.queue_sql import CANDIDATE_IDS
 from tallyboard.plans.shared_sql import (
+    IS_BATCH_FILE,
+    IS_EVENT_FILE,
+    PARSED_FILES,
     STATE_CELLS,
     STORED_DAY_COUNTS,
     STORED_TOTALS,
@@ -11,7 +14,9 @@ from tallyboard.plans.shared_sql import (
     counted,
     estimated,
     logged,
+    matrices,
     probed,
+    strict_json,
     summed_cells,
     with_buckets,
 )
@@ -59,6 +64,29 @@ BOARD_HISTORY = f"""
     SELECT day_start, rank, event_id, cnt FROM ({board(_RUNNING_TOTALS, per="day_start")})
 """
 
+BOARD_DIAGNOSIS = f"""
+    WITH found AS (
+        SELECT 'exact' AS board_mode, count(*) AS files,
+            count(*) FILTER (json_type({strict_json("file_text")}) IS DISTINCT FROM 'ARRAY')
+                AS bad_files,
+            (SELECT count(*) FROM ({STORED_TOTALS})) AS ids,
+            CASE WHEN count(*) = 0 THEN 'no_batch_files' END AS cause
+        FROM batch_files WHERE {IS_BATCH_FILE}
+        UNION ALL
+        SELECT 'approximate', count(*), count(*) - count(event_id), count(DISTINCT event_id),
+            CASE WHEN NOT EXISTS (FROM sketch_state) THEN 'no_state'
+                WHEN NOT EXISTS (FROM ({matrices("sketch_state")}) WHERE depth = 5 AND width = 1000)
+                THEN 'bad_state' END
+        FROM ({PARSED_FILES})
+        WHERE {IS_EVENT_FILE} AND file_path IN ({logged("batch")} UNION {logged("sketch")})
+    )
+    SELECT board_mode,
+        coalesce(cause, CASE WHEN ids = 0 THEN 'no_ids' WHEN bad_files > 0 THEN 'damaged_files'
+            ELSE 'ok' END) AS status,
+        files, bad_files, ids
+    FROM found
+"""
+
 SERVE_BOARD_REQUESTS = f"""
     WITH boards AS (
         SELECT board_mode, event_id, cnt,

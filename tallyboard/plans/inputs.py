@@ -31,11 +31,13 @@ def batch_counter(spark: SparkSession, folder: str, output: str | None = None) -
     )
 
 
-def sketch_counter(spark: SparkSession, folder: str, output: str | None = None) -> SketchCounter:
-    """The sketching counter, taking over the ledger and the saved sketch in ``folder``."""
+def sketch_counter(
+    spark: SparkSession, folder: str, output: str | None = None, state: str = "sketch_state"
+) -> SketchCounter:
+    """The sketching counter, taking over the ledger and the saved ``state`` in ``folder``."""
     return SketchCounter(
         spark,
         f"{output or work_folder(spark, 'counters')}/sketch",
         earlier_ledger=read_table(spark, folder, "sketch_ledger"),
-        earlier_state=read_table(spark, folder, "sketch_state"),
+        earlier_state=read_table(spark, folder, state),
     )

@@ -138,6 +138,7 @@ VALID_FILES = f"SELECT * FROM ({PARSED_FILES}) WHERE {IS_EVENT_FILE} AND event_i
 UNBATCHED_COUNTS = counted(f"{VALID_FILES} AND file_path NOT IN ({logged('batch')})")
 CONSUMED_FILES = f"{VALID_FILES} AND file_path IN ({logged('batch')} UNION {logged('sketch')})"
 
+IS_BATCH_FILE = "(starts_with(file_name, 'batch_') AND ends_with(file_name, '.json'))"
 BATCH_ENTRIES = rf"""
     SELECT * FROM (
         SELECT file_name,
@@ -148,7 +149,7 @@ BATCH_ENTRIES = rf"""
         FROM (
             SELECT file_name, unnest(json_extract({strict_json("file_text")}, '$[*]')) AS entry
             FROM batch_files
-            WHERE starts_with(file_name, 'batch_') AND ends_with(file_name, '.json')
+            WHERE {IS_BATCH_FILE}
         )
     )
     WHERE event_id IS NOT NULL AND cnt IS NOT NULL

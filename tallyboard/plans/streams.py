@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.frames import union_all
 from tallyboard.operators.ranking import DEFAULT_K
+from tallyboard.plans.inputs import read_ledgers
 from tallyboard.session import work_folder
 from tallyboard.sources.tables import read_table, stream_table
 from tallyboard.streaming.boards import BoardChangeFeed, HourlyBoards, LiveExactBoard
 from tallyboard.streaming.counts import MessageCounter, StreamCounter
 from tallyboard.streaming.ingest import QueueIngest
+from tallyboard.streaming.service import LiveService
 from tallyboard.streaming.sketches import (
     LiveApproximateBoard,
     StreamEstimator,
@@ -26,6 +28,17 @@ def stream_queue_ingest(spark: SparkSession, folder: str, output: str | None = N
     return files.select("file_path", F.col("reason").isNull().alias("accepted"), "event_id")
 
 
+def stream_queue_to_boards(
+    spark: SparkSession, folder: str, k: int = DEFAULT_K, output: str | None = None
+) -> DataFrame:
+    """Take over stored counts, sketch and ledgers, and keep both boards current from the queue."""
+    service = LiveService(spark, output or work_folder(spark, "live-service"), k)
+    stored = [read_table(spark, folder, name) for name in ("batch_files", "sketch_state")]
+    service.take_over(*stored, read_ledgers(spark, folder))
+    service.catch_up(stream_table(spark, folder, "queue_files"))
+    return service.read()
+
+
 def stream_exact_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every item's count, as the sum of the saved outputs of all increments."""
     counter = StreamCounter(spark, output or work_folder(spark, "stream-counts"))

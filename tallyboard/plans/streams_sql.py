@@ -1,6 +1,7 @@
 """What the streaming jobs hold once they have caught up, in DuckDB's SQL."""
 
 from tallyboard.plans.approximate_sql import APPROX_TOP_K
+from tallyboard.plans.boards_sql import APPROXIMATE_BOARD, QUEUE_TO_EXACT_BOARD
 from tallyboard.plans.exact_sql import DEDUPLICATED_COUNTS, EVENTS_BY_HOUR, EXACT_TOP_K
 from tallyboard.plans.saved_sketches_sql import SKETCH_MERGE
 from tallyboard.plans.shared_sql import (
@@ -60,3 +61,9 @@ STREAM_WEIGHTED_ESTIMATES = f"SELECT event_id, estimate FROM ({estimated(WEIGHT_
 STREAM_SKETCH_MERGE = SKETCH_MERGE
 
 STREAM_TWO_CONSUMERS = estimated(TOPIC_COUNTS)
+
+STREAM_QUEUE_TO_BOARDS = f"""
+    SELECT 'exact' AS board_mode, * FROM ({QUEUE_TO_EXACT_BOARD})
+    UNION ALL
+    SELECT 'approximate', * FROM ({APPROXIMATE_BOARD})
+"""

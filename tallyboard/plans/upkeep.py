@@ -6,17 +6,27 @@ from pyspark.sql import functions as F
 from tallyboard.jobs.archiving import QueueArchive
 from tallyboard.jobs.compaction import DailyOutputs
 from tallyboard.jobs.counters import rebuild
+from tallyboard.jobs.diagnosis import validate_batch_files
+from tallyboard.jobs.exporting import JsonMirror, export_runs
 from tallyboard.jobs.loading import load_batch_counts, load_events
 from tallyboard.jobs.monitoring import missing_counts, missing_updates
 from tallyboard.jobs.upserts import Registry, RunningTotals
-from tallyboard.operators.counting import count_items
+from tallyboard.operators.counting import COUNT_SCHEMA, count_items, side_by_side
 from tallyboard.operators.sketch import Sketch
 from tallyboard.plans.exact import exact_counts
-from tallyboard.plans.inputs import CONSUMERS, batch_counter, events_consumed_by, read_ledgers
+from tallyboard.plans.inputs import (
+    CONSUMERS,
+    batch_counter,
+    events_consumed_by,
+    read_ledgers,
+    sketch_counter,
+)
 from tallyboard.session import work_folder
-from tallyboard.sources.batch_files import export_counts, stored_totals, valid_entries
-from tallyboard.sources.folders import read_batch_files
+from tallyboard.sources.batch_files import stored_totals
+from tallyboard.sources.folders import read_batch_files, read_state_file
 from tallyboard.sources.ledgers import finished_names
+from tallyboard.sources.parts import PartTable
+from tallyboard.sources.queue import valid_events
 from tallyboard.sources.sketch_files import load_state
 from tallyboard.sources.tables import read_table
 
@@ -28,12 +38,37 @@ def import_batch_counts(spark: SparkSession, folder: str, output: str | None = N
 
 
 def export_batch_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the topic's counts as JSON batch files, and return the totals of that folder."""
+    """Write the topic's new counts as JSON batch files, and return the totals of that folder."""
     path = output or work_folder(spark, "batch-files")
-    export_counts(exact_counts(spark, folder), path, run="topic")
+    runs = PartTable(spark, f"{path}/_runs", COUNT_SCHEMA)
+    both = side_by_side(now=exact_counts(spark, folder), before=runs.read_all())
+    runs.append(both.withColumn("cnt", F.col("now") - F.col("before")).where("cnt != 0"))
+    export_runs(runs, path)
     return stored_totals(read_batch_files(spark, path))
 
 
+def counters_to_json_files(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Run both counters, write their state as JSON and text files, and answer from those files."""
+    home, queue = output or work_folder(spark, "counters"), read_table(spark, folder, "queue_files")
+    counters = batch_counter(spark, folder, home), sketch_counter(spark, folder, home)
+    for counter in counters:
+        counter.run(queue)
+    mirror = JsonMirror(spark, f"{home}/json")
+    mirror.update(*counters)
+    stored = stored_totals(read_batch_files(spark, mirror.batch_files))
+    totals = side_by_side(cnt=stored, queued=count_items(valid_events(queue))).drop("queued")
+    sketch = load_state(read_state_file(spark, mirror.sketch_state)) or Sketch.empty(spark)
+    return sketch.estimate(totals)
+
+
+def batch_file_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Check every stored batch output, and quarantine the damaged files and entries."""
+    files = read_table(spark, folder, "batch_files")
+    return validate_batch_files(files, output or work_folder(spark, "quarantine"))
+
+
 def compact_batch_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fold the many small batch outputs into one per day, which leaves every total as it is."""
     daily = DailyOutputs(spark, output or work_folder(spark, "daily-outputs"))
@@ -54,7 +89,7 @@ def totals_upsert(spark: SparkSession, folder: str, output: str | None = None) -
     """Load running totals from the batch files, then run the exact counter and upsert its run."""
     home = output or work_folder(spark, "totals")
     totals, counter = RunningTotals(spark, f"{home}/totals"), batch_counter(spark, folder, home)
-    totals.load(valid_entries(read_table(spark, folder, "batch_files")))
+    totals.load(stored_totals(read_table(spark, folder, "batch_files")))
     counter.run(read_table(spark, folder, "queue_files"))
     totals.catch_up(counter.outputs)
     return totals.read()
@@ -89,10 +124,19 @@ def rebuild_from_archive(spark: SparkSession, folder: str, output: str | None =
     return (sketching.sketch() or Sketch.empty(spark)).estimate(exact.totals())
 
 
+def repair_sketch_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Give a restored sketch the updates that it lost, and return its cells with what was added."""
+    counter = sketch_counter(spark, folder, output, state="restored_sketch_state")
+    additions = counter.repair(read_table(spark, folder, "queue_files"))
+    added = Sketch.of_counts(additions).cells.withColumnRenamed("cnt", "added")
+    cells = (counter.sketch() or Sketch.empty(spark)).cells
+    return cells.join(added, ["depth_row", "bucket"], "left").fillna({"added": 0})
+
+
 def stored_counts_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The items of which the batch outputs hold fewer events than the ledger says were counted."""
     logged = events_consumed_by(spark, folder, "batch").withColumn("cnt", F.lit(1))
-    return missing_counts(logged, valid_entries(read_table(spark, folder, "batch_files")))
+    return missing_counts(logged, stored_totals(read_table(spark, folder, "batch_files")))
 
 
 def stored_sketch_audit(spark: SparkSession, folder: str) -> DataFrame:

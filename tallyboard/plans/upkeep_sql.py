@@ -1,8 +1,10 @@
 """The results of the upkeep jobs in DuckDB's SQL."""
 
+from tallyboard.plans.boards_sql import SKETCH_UPDATE_RUN
 from tallyboard.plans.shared_sql import (
     BATCH_ENTRIES,
     CONSUMED_FILES,
+    IS_BATCH_FILE,
     IS_EVENT_FILE,
     PARSED_FILES,
     REGISTERED_IDS,
@@ -15,7 +17,11 @@ from tallyboard.plans.shared_sql import (
     counted,
     estimated,
     logged,
+    matrix_cells,
     probed,
+    strict_json,
+    summed_cells,
+    with_buckets,
 )
 
 IMPORT_BATCH_COUNTS = f"""
@@ -24,6 +30,34 @@ IMPORT_BATCH_COUNTS = f"""
 
 EXPORT_BATCH_COUNTS = TOPIC_COUNTS
 
+_EXPORTED_TOTALS = f"""
+    SELECT event_id, sum(cnt)::BIGINT AS cnt
+    FROM (
+        {STORED_TOTALS} UNION ALL {UNBATCHED_COUNTS}
+        UNION ALL SELECT event_id, 0 FROM ({VALID_FILES})
+    )
+    GROUP BY event_id
+"""
+COUNTERS_TO_JSON_FILES = probed(_EXPORTED_TOTALS, SKETCH_UPDATE_RUN)
+
+BATCH_FILE_VALIDATION = f"""
+    WITH good AS (
+        SELECT file_name, count(*) AS entries, sum(cnt)::BIGINT AS cnt
+        FROM ({BATCH_ENTRIES}) GROUP BY file_name
+    ), checked AS (
+        SELECT file_name, {strict_json("file_text")} AS document,
+            CASE WHEN NOT {IS_BATCH_FILE} THEN 'ignored' WHEN document IS NULL THEN 'bad_json'
+                WHEN json_type(document) <> 'ARRAY' THEN 'not_array' END AS damage,
+            CASE WHEN damage IS NULL THEN coalesce(entries, 0) END AS good_entries,
+            json_array_length(document)::BIGINT - good_entries AS bad_entries,
+            CASE WHEN damage IS NULL THEN coalesce(cnt, 0) END AS total
+        FROM batch_files LEFT JOIN good USING (file_name)
+    )
+    SELECT file_name, coalesce(damage, if(bad_entries > 0, 'bad_entries', 'ok')) AS status,
+        good_entries, bad_entries, total
+    FROM checked
+"""
+
 COMPACT_BATCH_FILES = STORED_DAY_COUNTS
 
 _HELD_EVENTS = f"""
@@ -43,6 +77,18 @@ COMPACT_QUEUE_FILES = f"""
 
 REBUILD_FROM_ARCHIVE = estimated(counted(_HELD_EVENTS))
 
+_RESTORED_CELLS = summed_cells(matrix_cells("restored_sketch_state"))
+_HELD_SKETCHED_COUNTS = counted(f"{_HELD_EVENTS} AND file_path IN ({logged('sketch')})")
+_SHORTFALLS = with_buckets(f"""
+    SELECT event_id, cnt - estimate AS cnt
+    FROM ({probed(_HELD_SKETCHED_COUNTS, _RESTORED_CELLS)}) AS held WHERE held.cnt > estimate
+""")
+REPAIR_SKETCH_STATE = f"""
+    SELECT cells.*, coalesce(additions.cnt, 0) AS added
+    FROM ({summed_cells(_RESTORED_CELLS, _SHORTFALLS)}) AS cells
+    LEFT JOIN ({summed_cells(_SHORTFALLS)}) AS additions USING (depth_row, bucket)
+"""
+
 TOTALS_UPSERT = f"""
     SELECT event_id, totals.cnt AS old_cnt, coalesce(run.cnt, 0) AS added,
         coalesce(totals.cnt, 0) + added AS cnt

@@ -1,31 +1,31 @@
 """JSON batch outputs, given as one row per file: ``file_name`` and ``file_text``."""
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.file_names import is_batch_file, run_time
 from tallyboard.functions.strict_json import as_id, as_integer, once, value_at, with_document
-from tallyboard.operators.frames import materialize
-from tallyboard.sources.filesystem import FileSystem
 from tallyboard.sources.screening import screen
 
 # A batch file is an array of entries. Variants let a bad entry fail without its neighbours.
 BATCH_SCHEMA = "array<struct<event_id:variant, count:variant>>"
-# A batch file is one JSON value, which one task must hold to write or to read it.
-EXPORTED_FILE_BYTES = 8 << 20
+FILE_REASONS = ("bad_json", "not_array")
+ENTRY_REASONS = ("bad_event_id", "bad_count")
 
 
 def parse_entries(files: DataFrame) -> DataFrame:
-    """One row per entry of the ``batch_*.json`` files: file_name, run_ts, event_id, cnt, reason.
+    """The entries of the ``batch_*.json`` files: file_name, run_ts, position, event_id and cnt.
 
-    A file without entries gives one row with the reason ``bad_json``, ``not_array`` or
+    A file without entries gives one row with the ``reason`` ``bad_json``, ``not_array`` or
     ``no_entries``. A refused entry has ``bad_event_id`` or ``bad_count``.
     """
-    arrays = with_document(files.where(is_batch_file(F.col("file_name")))).select(
+    named = files.where(is_batch_file(F.col("file_name")))
+    arrays = with_document(named, ["event_id", "count"], with_elements=True).select(
         "file_name",
         run_time(F.col("file_name")).alias("run_ts"),
+        "first_element",
         F.col("document").isNull().alias("is_bad_json"),
         value_at(schema=BATCH_SCHEMA).alias("entries"),
     )
@@ -34,13 +34,14 @@ def parse_entries(files: DataFrame) -> DataFrame:
         .when(F.col("entries").isNull(), "not_array")
         .when(F.size("entries") == 0, "no_entries")
     )
-    raw = arrays.withColumn("reason", file_reason).select(
-        "file_name", "run_ts", "reason", F.inline_outer("entries")
-    )
+    raw = arrays.withColumn("reason", file_reason).select("*", F.posexplode_outer("entries"))
     entry = F.struct(
-        as_id(F.col("event_id")).alias("event_id"), as_integer(F.col("count")).alias("cnt")
+        as_id(F.col("col.event_id")).alias("event_id"), as_integer(F.col("col.count")).alias("cnt")
+    )
+    position = (F.zeroifnull("first_element") + F.col("pos")).alias("position")
+    typed = raw.withColumn("entry", once(entry)).select(
+        "file_name", "run_ts", position, "entry.*", "reason"
     )
-    typed = raw.withColumn("entry", once(entry)).select("file_name", "run_ts", "entry.*", "reason")
     reason = F.coalesce(
         "reason",
         F.when(F.col("event_id").isNull(), "bad_event_id"),
@@ -49,52 +50,17 @@ def parse_entries(files: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def valid_entries(files: DataFrame) -> DataFrame:
-    """The entries that can be counted; the others are skipped without a report."""
-    return parse_entries(files).drop("reason").dropna(subset=["event_id", "cnt"])
-
-
 def timed_files(files: DataFrame) -> DataFrame:
     """The files whose name tells when their run took place."""
     return files.where(run_time(F.col("file_name")).isNotNull())
 
 
-def stored_totals(files: DataFrame) -> DataFrame:
-    """Each id's total over all batch files, after reporting the skipped files and entries.
+def stored_totals(files: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
+    """Each id's total, overall or per group, after reporting the skipped files and entries.
 
     Good entries are summed before anything is written; only rejects keep their file name.
     """
     skipped_in = F.when(F.col("reason").isNotNull(), F.col("file_name")).alias("file_name")
-    groups = parse_entries(files).groupBy("event_id", skipped_in, "reason")
+    groups = parse_entries(files).groupBy(*per, "event_id", skipped_in, "reason")
     totals = screen(groups.agg(F.sum("cnt").alias("cnt")), "batch files and entries")
-    return totals.select("event_id", "cnt")
-
-
-def export_counts(
-    counts: DataFrame, folder: str, run: str, file_bytes: int = EXPORTED_FILE_BYTES
-) -> None:
-    """Write one count per id as ``batch_<run>.<checksum>.<n>.json``, about ``file_bytes`` each.
-
-    Exporting the same counts again writes only the files that a stop left out. Other counts under
-    the same ``run`` are refused, since they would be added to the first.
-    """
-    entry = F.to_json(F.struct("event_id", F.col("cnt").alias("count"))).alias("entry")
-    entries = materialize(counts.select(entry))
-    digest = F.hex(F.bit_xor(F.xxhash64("entry", F.lit(file_bytes))))
-    total_bytes, checksum = entries.agg(F.sum(F.octet_length("entry")), digest).first()
-    files, prefix = FileSystem(counts.sparkSession, folder), f"batch_{run}.{checksum}."
-    present = set(files.names(folder, f"batch_{run}."))
-    if not all(name.startswith(prefix) for name in present):
-        raise FileExistsError(f"{folder} already holds other counts of the run {run}.")
-    if not total_bytes:
-        return
-
-    number = F.pmod(F.xxhash64("entry"), F.lit(math.ceil(total_bytes / file_bytes)))
-    text = F.concat(F.lit("["), F.listagg("entry", ",\n"), F.lit("]")).alias("text")
-    arrays = entries.groupBy(number.alias("n")).agg(text)
-    with files.staging(folder) as staged:
-        arrays.write.partitionBy("n").text(staged, compression="none")
-        for part in files.names(staged, "n="):
-            name = f"{prefix}{part.removeprefix('n=')}.json"
-            if name not in present:
-                files.move(files.only_output(f"{staged}/{part}"), f"{folder}/{name}")
+    return totals.drop("file_name")

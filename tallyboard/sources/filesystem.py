@@ -2,9 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.session import shared_folder
 
@@ -31,6 +31,10 @@ class FileSystem:
         """``path`` from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and host, escaped."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def parent(self, path: str) -> str:
         """The folder that holds ``path``."""
         return self._files.makeQualified(self._path(path)).getParent().toString()
@@ -41,11 +45,6 @@ class FileSystem:
         names = (status.getPath().getName() for status in entries)
         return [name for name in names if name.startswith(prefix)]
 
-    def only_output(self, folder: str) -> str:
-        """The path of the single data file that Spark wrote into a folder."""
-        (name,) = self.names(folder, "part-")
-        return f"{folder}/{name}"
-
     @contextmanager
     def staging(self, folder: str) -> Iterator[str]:
         """A new path inside ``folder`` that its readers do not see, to write to and move from.
@@ -66,6 +65,22 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
+    def write_lines(self, lines: DataFrame, path: str, append: bool = False) -> None:
+        """Put one text file in the place of ``path``; with ``append``, its lines so far come first.
+
+        Tasks write the lines in pieces, which are streamed together in the order of the frame.
+        """
+        streams = self._context._jvm.org.apache.hadoop.io.IOUtils
+        with self.staging(self.parent(path)) as staged:
+            lines.write.text(staged, compression="none")
+            names = sorted(self.names(staged, "part-"), key=lambda name: (len(name), name))
+            earlier = [path] if append and self.exists(path) else []
+            with closing(self._files.create(self._path(f"{staged}/whole"))) as whole:
+                for piece in [*earlier, *(f"{staged}/{name}" for name in names)]:
+                    with closing(self._files.open(self._path(piece))) as source:
+                        streams.copyBytes(source, whole, self._settings, False)
+            self.replace_file(f"{staged}/whole", path)
+
     def replace_file(self, source: str, target: str) -> None:
         """Rename a file so that it takes the place of any file at ``target``."""
         if self._files.isDirectory(self._path(target)):

@@ -1,92 +1,217 @@
 """Real folders and files, read into the same frames as the input tables.
 
-A path that does not exist reads as no rows. Spark lists neither files of zero bytes nor names
-that begin with ``_`` or ``.``, so those give no row either.
+Spark's file readers skip empty files and names that begin with ``_`` or ``.``, and open a file
+before a join can drop it. So folders are listed here, and tasks open only the files whose
+texts are asked for.
+
+A path that does not exist reads as no rows, with a warning.
 """
 
-from collections.abc import Callable
+import logging
+import posixpath
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from tallyboard.functions.file_names import BULK_SUFFIX
 from tallyboard.operators.frames import empty_frame
+from tallyboard.operators.lookup import Lookup
 from tallyboard.session import task_count
 from tallyboard.sources.filesystem import FileSystem
-from tallyboard.sources.tables import FILES_SCHEMA, INCREMENT_BYTES, LEDGER_SCHEMA
-
-# The names that Spark gives the JSON Lines files of a bulk publish.
-BULK_FILE_PATTERN = r"\Apart-[0-9]+-.*\.json\z"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-Reader = DataFrameReader | DataStreamReader
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth: its relative path, time of writing and whole text."""
-    if not FileSystem(spark, folder).exists(folder):
-        return empty_frame(spark, FILES_SCHEMA)
-    return _describe(_whole_files(spark.read, folder), folder)
-
-
-def read_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per message: the whole of a one-event file, or a line of a bulk file."""
-    if not FileSystem(spark, folder).exists(folder):
-        return empty_frame(spark, FILES_SCHEMA)
-    return _messages(lambda: spark.read, folder)
+from tallyboard.sources.tables import INCREMENT_BYTES
 
+log = logging.getLogger(__name__)
 
-def stream_queue(
-    spark: SparkSession, folder: str, increment_bytes: int = INCREMENT_BYTES
-) -> DataFrame:
-    """The messages of an existing queue folder as a stream, which opens each file only once."""
-    return _messages(lambda: spark.readStream.option("maxBytesPerTrigger", increment_bytes), folder)
-
-
-def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+LISTING_SCHEMA = "file_path string, modified_at timestamp, size bigint"
+LINES_SCHEMA = "file_path string, position bigint, next_position bigint, line binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Files of lines are read in pieces of this size, which can go to different tasks.
+PIECE_BYTES = 32 << 20
+LOOKAHEAD_BYTES = 64 << 10
+
+
+class Folder:
+    """A folder on any storage that PyArrow reaches: a mounted disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._storage, self._root = fs.FileSystem.from_uri(FileSystem(spark, path).uri(path))
+
+    def listing(self, name: str = "", recursive: bool = False) -> DataFrame:
+        """file_path, modified_at and size of the files there now, or of the one with ``name``."""
+        target = self._storage.get_file_info(posixpath.join(self._root, name))
+        if target.type == fs.FileType.NotFound:
+            log.warning("There is nothing at %s, which is read as empty.", target.path)
+        found = [target]
+        if target.type == fs.FileType.Directory:
+            found = self._storage.get_file_info(fs.FileSelector(target.path, recursive=recursive))
+        if not (files := [entry for entry in found if entry.is_file]):
+            return empty_frame(self.spark, LISTING_SCHEMA)
+        times = [entry.mtime_ns // 1000 for entry in files]
+        columns = {
+            "file_path": [entry.path.removeprefix(self._root).lstrip("/") for entry in files],
+            "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+            "size": [entry.size for entry in files],
+        }
+        return self.spark.createDataFrame(pa.table(columns))
+
+    def texts(self, listed: DataFrame) -> DataFrame:
+        """Listed files with their whole ``file_text``, which is null for one that has gone."""
+        storage, root = self._storage, self._root
+
+        def content(name: str) -> bytes | None:
+            try:
+                with storage.open_input_file(f"{root}/{name}") as file:
+                    return file.read()
+            except FileNotFoundError:
+                return None
+
+        def read(names: pa.Array) -> pa.Array:
+            return pa.array(map(content, names.to_pylist()), pa.binary())
+
+        text = F.arrow_udf(read, "binary")("file_path").cast("string")
+        return listed.select("file_path", "modified_at", text.alias("file_text"))
+
+    def lines(self, listed: DataFrame, finished_only: bool = True) -> DataFrame:
+        """The lines of listed files, from their ``position`` on if they have that column.
+
+        Each has its ``file_text``, and the byte ``position`` of itself and of the next line. Only
+        a line feed finishes a line.
+        """
+        storage, root, piece_bytes = self._storage, self._root, PIECE_BYTES
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, start, size in (row.values() for rows in batches for row in rows.to_pylist()):
+                with storage.open_input_file(f"{root}/{name}") as file:
+                    found = _piece(file, start, min(start + piece_bytes, size), size, finished_only)
+                yield pa.record_batch({"file_path": pa.repeat(name, len(found["line"]))} | found)
+
+        first = F.zeroifnull("position") if "position" in listed.columns else F.lit(0)
+        starts = F.explode(F.sequence(first, F.col("size") - 1, F.lit(piece_bytes))).alias("start")
+        pieces = listed.where(first < F.col("size")).select("file_path", starts, "size")
+        dealt = pieces.repartition(task_count(self.spark), "file_path", "start")
+        lines = dealt.mapInArrow(read, LINES_SCHEMA)
+        return lines.withColumn("file_text", F.col("line").cast("string")).drop("line")
+
+    def add(self, files: DataFrame) -> None:
+        """Write rows of file_name and file_text as files that appear whole. Existing ones stay."""
+        storage, root = self._storage, self._root
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, text in (row.values() for row in batch.to_pylist()):
+                    if "/" in name:
+                        raise ValueError(f"{name!r} is not the name of a file.")
+                    if storage.get_file_info(f"{root}/{name}").type == fs.FileType.NotFound:
+                        staged = f"{root}/_staging-{uuid.uuid4().hex}"
+                        with storage.open_output_stream(staged) as file:
+                            file.write(text)
+                        storage.move(staged, f"{root}/{name}")
+                yield batch.select(["file_name"])
+
+        storage.create_dir(root)
+        named = files.select("file_name", F.col("file_text").cast("binary"))
+        named.mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+
+
+class Queue(NamedTuple):
+    """The files of a queue, from a table or as listed in a real ``folder``.
+
+    ``bulk`` lists the files there that hold one event per line, if that format was chosen.
+    """
+
+    files: DataFrame
+    folder: Folder | None = None
+    bulk: DataFrame | None = None
+
+    def named(self, names: Lookup) -> DataFrame:
+        """Some of the files. The others are not opened, nor shuffled if the names are few."""
+        chosen = self.files.join(names.hinted(), "file_path", "left_semi")
+        return self.folder.texts(chosen) if self.folder else chosen
+
+
+def read_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """One row per file: its relative path, time of writing and whole text."""
+    folder = Folder(spark, path)
+    return folder.texts(folder.listing(recursive=recursive))
+
+
+def read_queue(spark: SparkSession, path: str, bulk: bool = False) -> Queue:
+    """The top level of a queue folder, listed once. With ``bulk``, ``*.jsonl`` files count too."""
+    folder = Folder(spark, path)
+    listed = folder.listing()
+    bulk_files = listed.where(F.col("file_path").endswith(BULK_SUFFIX))
+    return Queue(folder.texts(listed), folder, bulk_files if bulk else None)
+
+
+def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at the top level of a folder of JSON batch outputs."""
-    top_level = read_folder(spark, folder).where(~F.col("file_path").contains("/"))
+    top_level = read_folder(spark, path, recursive=False)
     return top_level.select(F.col("file_path").alias("file_name"), "file_text")
 
 
 def read_state_file(spark: SparkSession, path: str) -> DataFrame:
     """A JSON sketch state as a frame of at most one ``file_text``."""
-    if not FileSystem(spark, path).exists(path):
-        return empty_frame(spark, "file_text string")
-    # An emptied state file must still give its row, to fail as damaged and not pass as absent.
-    text = F.coalesce(F.first("value"), F.lit(""))
-    return spark.read.text(path, wholetext=True).agg(text.alias("file_text"))
+    folder = Folder(spark, posixpath.dirname(path) or ".")
+    return folder.texts(folder.listing(posixpath.basename(path))).select("file_text")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file that lists consumed files."""
-    if not FileSystem(spark, path).exists(path):
-        return empty_frame(spark, LEDGER_SCHEMA)
-    return spark.read.text(path).toDF("line_text")
-
+    folder = Folder(spark, posixpath.dirname(path) or ".")
+    lines = folder.lines(folder.listing(posixpath.basename(path)), finished_only=False)
+    return lines.select(F.substring_index("file_text", "\n", 1).alias("line_text"))
 
-def _messages(new_reader: Callable[[], Reader], folder: str) -> DataFrame:
-    """Combine whole files and lines. The name decides, so each file is opened in only one way."""
-    is_bulk = F.col("_metadata.file_name").rlike(BULK_FILE_PATTERN)
-    singles = _whole_files(new_reader(), folder).where(~is_bulk)
-    lines = new_reader().text(folder, recursiveFileLookup=True).where(is_bulk)
-    return _describe(singles, folder).unionByName(_describe(lines, folder))
 
+def stream_queue(
+    spark: SparkSession, path: str, bulk: bool = False, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
+    """The messages of an existing queue folder as a stream, which opens each file only once.
 
-def _whole_files(reader: Reader, folder: str) -> DataFrame:
-    """Each file as one ``value``. Left alone, Spark would give every 32 tiny files a task."""
-    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    texts = files.select(F.col("content").cast("string").alias("value"), "_metadata")
-    return texts.coalesce(task_count(files.sparkSession))
+    With ``bulk``, each line of a file ``x.jsonl`` comes as a message named ``x.json``. Files must
+    appear whole. Spark's stream source sees neither empty files nor names that begin with ``_`` or
+    ``.``; a queue that has such events needs ``read_queue``.
+    """
 
+    def load(kind: str, schema: str, pattern: str) -> DataFrame:
+        options = {"maxBytesPerTrigger": increment_bytes, "pathGlobFilter": pattern}
+        return spark.readStream.load(path, kind, schema, recursiveFileLookup=True, **options)
 
-def _describe(texts: DataFrame, folder: str) -> DataFrame:
-    """Label texts with their file, by its path below ``folder``."""
-    root = FileSystem(texts.sparkSession, folder).absolute(folder)
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
+    root = FileSystem(spark, path).absolute(path)
+    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?|(?<=\.json)l\z", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return texts.select(
+    described = [
         F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("file_text"),
-    )
+    ]
+    text = F.col("content").cast("string").alias("file_text")
+    # Left alone, Spark would give every 32 tiny files a task.
+    singles = load("binaryFile", BINARY_FILE_SCHEMA, "*.json").select(*described, text)
+    messages = singles.coalesce(task_count(spark))
+    if bulk:
+        lines = load("text", "value string", f"*{BULK_SUFFIX}")
+        return messages.union(lines.select(*described, "value"))
+    return messages
+
+
+def _piece(file: pa.NativeFile, start: int, end: int, size: int, finished_only: bool) -> dict:
+    """The lines that begin from ``start`` to before ``end``, within the first ``size`` bytes."""
+    origin = start - 1
+    data = bytearray(file.read_at(end - origin, origin) if start else b"\n" + file.read_at(end, 0))
+    while data[-1:] != b"\n" and (left := size - origin - len(data)):
+        ahead = file.read_at(min(left, LOOKAHEAD_BYTES), origin + len(data))
+        if not ahead:
+            raise OSError("A file of lines has shrunk since it was listed.")
+        data += b"".join(ahead.partition(b"\n")[:2])
+    bounds = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
+    if not len(bounds) or (bounds[-1] < len(data) and not finished_only):
+        bounds = np.append(bounds, len(data))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    lines = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    return {"position": origin + bounds[:-1], "next_position": origin + bounds[1:], "line": lines}

@@ -11,6 +11,8 @@ from tallyboard.operators.lookup import Lookup
 from tallyboard.sources.filesystem import FileSystem
 
 PART = "part"
+# Spark's readers would take a path with one of these for a pattern, and find nothing there.
+GLOB_CHARACTERS = "*?[]{}\\"
 
 
 class PartTable:
@@ -24,6 +26,8 @@ class PartTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, split_by: Sequence[str] = ()
     ) -> None:
+        if set(path) & set(GLOB_CHARACTERS):
+            raise ValueError(f"The path of a table must hold none of {GLOB_CHARACTERS}: {path}")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -49,7 +49,8 @@ def parse_events(files: DataFrame) -> DataFrame:
     ``bad_event_id`` (neither a string nor an integer). No other key is required.
     """
     columns = {name: typed(value_at(key)) for name, (key, typed) in EVENT_SCHEMA.items()}
-    events = with_document(files).withColumns(columns | {"event_id": once(columns["event_id"])})
+    documents = with_document(files, [key for key, _ in EVENT_SCHEMA.values()])
+    events = documents.withColumns(columns | {"event_id": once(columns["event_id"])})
     reason = (
         F.when(F.col("event_id").isNotNull(), F.lit(None))
         .when(F.col("document").isNull(), "bad_json")
@@ -57,7 +58,7 @@ def parse_events(files: DataFrame) -> DataFrame:
         .when(is_absent(value_at("event_id")), "no_event_id")
         .otherwise("bad_event_id")
     )
-    return events.withColumn("reason", reason).drop("document")
+    return events.withColumn("reason", reason).drop("document", "first_element")
 
 
 def valid_events(queue: DataFrame) -> DataFrame:

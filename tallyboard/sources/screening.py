@@ -8,10 +8,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyboard.operators.frames import materialize
+from tallyboard.operators.lookup import Lookup
 from tallyboard.session import work_folder
 from tallyboard.sources.parts import PartTable
 
@@ -39,24 +41,42 @@ class ScreenedTable(PartTable):
         verdict = [StructField("reason", StringType()), StructField("outcome", StringType())]
         super().__init__(spark, path, StructType([*fields, *verdict]), ["outcome", *split_by])
 
-    def take_in(self, parsed: DataFrame, subject: str, number: int | None = None) -> Intake:
+    def take_in(
+        self, parsed: DataFrame, subject: str, number: int | None = None, weight: Column | int = 1
+    ) -> Intake:
         """Write ``parsed`` as a new part, and warn about its rejects, called ``subject``.
 
-        The part gets the next number unless one is given. Without rows, none is written.
+        The part gets the next number unless one is given. Without rows, none is written. An
+        accepted row is tallied ``weight`` times.
         """
         number = self.last_number() + 1 if number is None else number
         is_accepted, tally = F.col("reason").isNull(), Observation()
         rows = parsed.withColumn("outcome", F.when(is_accepted, ACCEPTED).otherwise(REJECTED))
-        observed = rows.observe(
-            tally, F.count_if(is_accepted).alias(ACCEPTED), F.count("reason").alias(REJECTED)
-        )
+        taken = F.coalesce(F.sum(F.when(is_accepted, weight)), F.lit(0))
+        observed = rows.observe(tally, taken.alias(ACCEPTED), F.count("reason").alias(REJECTED))
         self._write(number, observed, is_wanted=lambda: any(tally.get.values()))
         intake = Intake(number, **tally.get)
         if intake.rejected:
-            report = self._outcome_path(number, REJECTED)
-            log.warning("Rejected %s: %d, listed in %s", subject, intake.rejected, report)
+            _warn(subject, intake.rejected, self._outcome_path(number, REJECTED))
         return intake
 
+    def upsert(self, parsed: DataFrame, key: str, subject: str) -> DataFrame:
+        """Write the values of ``key`` whose rows have changed, and return the accepted rows.
+
+        Loading the same rows again therefore writes nothing.
+        """
+        if self.numbers():
+            parsed = materialize(parsed.to(self.read_all().drop("outcome").schema))
+            checksum = F.sum(F.xxhash64(F.to_json(F.struct(*parsed.columns))).cast("decimal(38)"))
+            stored = self.read_current(key)
+            new, old = (rows.groupBy(key).agg(checksum) for rows in (parsed, stored))
+            parsed = Lookup(new.subtract(old).select(key)).join_hot_keys(parsed, [key])
+        if key in self._split_by:
+            # Rebalancing gathers a small key into one file and splits a hot one over many tasks.
+            parsed = parsed.hint("rebalance", key)
+        self.take_in(parsed, subject)
+        return accepted(self.read_current(key))
+
     def has_accepted(self, number: int) -> bool:
         """Whether a part holds any accepted row."""
         return self._files.exists(self._outcome_path(number, ACCEPTED))
@@ -80,10 +100,20 @@ def rejected(stored: DataFrame) -> DataFrame:
 
 
 def screen(parsed: DataFrame, subject: str) -> DataFrame:
-    """Report the rejects of rows that have no table of their own, and return the rest.
+    """Report the rejects of rows that have no table of their own, and return the rest."""
+    return reported(parsed, subject).where(F.col("reason").isNull()).drop("reason")
+
+
+def reported(parsed: DataFrame, subject: str) -> DataFrame:
+    """Compute rows once, and list their rejects in the shared folder. Only that list stays."""
+    tally = Observation()
+    rows = materialize(parsed.observe(tally, F.count("reason").alias(REJECTED)))
+    if count := tally.get[REJECTED]:
+        report = work_folder(parsed.sparkSession, "rejects")
+        rows.where(F.col("reason").isNotNull()).write.parquet(report)
+        _warn(subject, count, report)
+    return rows
+
 
-    Both sides go to the shared folder, so nothing is parsed again.
-    """
-    spark = parsed.sparkSession
-    table = ScreenedTable(spark, work_folder(spark, "intake"), parsed.drop("reason").schema)
-    return accepted(table.read(table.take_in(parsed, subject).number))
+def _warn(subject: str, count: int, report: str) -> None:
+    log.warning("Rejected %s: %d, listed in %s", subject, count, report)

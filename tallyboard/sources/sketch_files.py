@@ -1,7 +1,5 @@
 """Sketches as JSON state files: a bare array of rows, each an array of integer cells."""
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,7 @@ _SPACE = r"[ \t\r\n]*+"
 _ROW = rf"{_SPACE}\[[-0-9, \t\r\n]*+\]{_SPACE}"
 MATRIX_PATTERN = rf"\A{_SPACE}\[{_ROW}(?:,{_ROW})*+\]{_SPACE}\z"
 
-# A state file is one JSON value that one task assembles. Larger sketches belong in a SketchStore.
-MAX_EXPORTED_CELLS = 5_000_000
+CELLS_PER_LINE = 100_000
 
 
 class InvalidSketchState(ValueError):
@@ -104,21 +101,20 @@ def load_state(state: DataFrame, shape: SketchShape = DEFAULT_SHAPE) -> Sketch |
 
 
 def export_state(sketch: Sketch, path: str) -> None:
-    """Write a sketch as one state file at ``path``, in place of an earlier one."""
+    """Write a sketch of any size as one state file at ``path``, in place of an earlier one."""
     spark, width, depth = sketch.cells.sparkSession, sketch.shape.width, sketch.shape.depth
-    if sketch.per or sketch.shape.hashing != "sha256" or width * depth > MAX_EXPORTED_CELLS:
-        raise ValueError(
-            f"A state file holds one SHA-256 sketch of at most {MAX_EXPORTED_CELLS} cells."
-        )
-    filled = sketch.cells.select((F.col("bucket") + F.col("depth_row") * width).alias("id"), "cnt")
+    if sketch.per or sketch.shape.hashing != "sha256":
+        raise ValueError("A state file holds one SHA-256 sketch.")
+    address = F.col("id")
+    filled = sketch.cells.select(F.expr(f"depth_row * {width}L + bucket").alias("id"), "cnt")
     dense = spark.range(width * depth).join(filled, "id", "left").fillna(0)
-    flat = dense.agg(F.sort_array(F.collect_list(F.struct("id", "cnt")))["cnt"].alias("cells"))
-    matrix = F.array(*[F.slice("cells", row * width + 1, width) for row in range(depth)])
-
-    files = FileSystem(spark, path)
-    with files.staging(posixpath.dirname(path) or ".") as staged:
-        flat.select(F.to_json(matrix)).write.text(staged, compression="none")
-        files.replace_file(files.only_output(staged), path)
+    before = F.when(address == 0, "[[").when(address % width == 0, "],[").otherwise(",")
+    after = F.when(address == width * depth - 1, "]]")
+    written = F.concat_ws("", before, F.col("cnt").cast("string"), after)
+    cell = F.struct(address, written.alias("text"))
+    text = F.array_join(F.sort_array(F.collect_list(cell))["text"], "")
+    lines = dense.groupBy(F.floor(address / CELLS_PER_LINE).alias("line")).agg(text.alias("text"))
+    FileSystem(spark, path).write_lines(lines.orderBy("line").select("text"), path)
 
 
 def _refusal(shape: SketchShape) -> Column:

@@ -1,10 +1,14 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.operators.frames import empty_frame, estimated_bytes
 from tallyboard.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 TOPIC_SCHEMA = (
     "message_id string, event_id string, event_type string, event_ts bigint, received_at timestamp"
 )
@@ -22,11 +26,14 @@ SCHEMAS = {
     "shard_sketches": FILES_SCHEMA,
     "batch_files": NAMED_FILES_SCHEMA,
     "sketch_state": NAMED_FILES_SCHEMA,
+    "restored_sketch_state": NAMED_FILES_SCHEMA,
     "batch_ledger": LEDGER_SCHEMA,
     "sketch_ledger": LEDGER_SCHEMA,
 }
 # What the counters leave behind does not exist before their first run.
-OPTIONAL_TABLES = frozenset({"batch_files", "batch_ledger", "sketch_ledger", "sketch_state"})
+OPTIONAL_TABLES = frozenset(
+    {"batch_files", "batch_ledger", "sketch_ledger", "sketch_state", "restored_sketch_state"}
+)
 # These take far longer to parse than to read, so that a small part is worth a task.
 JSON_TABLES = frozenset({"batch_files", "queue_files", "shard_sketches"})
 PARSE_TASK_BYTES = 1_500_000
@@ -39,6 +46,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, or with the files' own if it has none."""
     path = f"{folder}/{name}.parquet"
     if name in OPTIONAL_TABLES and not FileSystem(spark, path).exists(path):
+        log.warning("There is nothing at %s, which is read as empty.", path)
         return empty_frame(spark, SCHEMAS[name])
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     rows = reader.parquet(path)

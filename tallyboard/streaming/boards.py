@@ -1,30 +1,38 @@
 """Exact boards over a stream of events.
 
-Spark's state store holds every id's total and passes on only the totals that an increment
-changed. Totals never fall, so the next board lies within those ids and the board before, and the
-work per increment does not grow with the length of the stream.
+The work of an increment depends on the ids and hours that it touches, not on the length of the
+stream. All-time totals lie in Spark's state store, which passes on only those that changed. They
+never fall, so the next board lies within those ids and the board before.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import HOUR, epoch_seconds
-from tallyboard.operators.counting import COUNT_SCHEMA, add_counts, count_items, with_period
+from tallyboard.operators.counting import (
+    COUNT_SCHEMA,
+    add_counts,
+    count_items,
+    newest_totals,
+    side_by_side,
+    with_period,
+)
 from tallyboard.operators.frames import materialize, union_all
+from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, top_k
 from tallyboard.operators.timeline import board_changes, running_top_k
-from tallyboard.sources.parts import PartTable
+from tallyboard.sources.parts import PART, PartTable
 from tallyboard.sources.tables import TOPIC_SCHEMA
 from tallyboard.streaming.consumer import Consumer, commit_stateful
 
 BOARD_SCHEMA = f"rank int, {COUNT_SCHEMA}"
 HOURLY_BOARDS_SCHEMA = f"{HOUR.column} bigint, {BOARD_SCHEMA}"
+CHANGE_SCHEMA = f"{HOURLY_BOARDS_SCHEMA}, prev_event_id string"
+PLACE = [HOUR.column, "rank"]
 
 
 class BoardConsumer(Consumer):
-    """A consumer that saves a new version of its table ``boards`` after each increment."""
+    """A consumer that adds a part to its table ``boards`` after each increment."""
 
     schema = BOARD_SCHEMA
 
@@ -33,43 +41,52 @@ class BoardConsumer(Consumer):
             raise ValueError(f"A live board needs at least one place, not {k}.")
         super().__init__(spark, folder)
         self.k = k
-        # Each board is built from the one before, which therefore must be equally long.
+        # Each part builds on those before, whose boards therefore must be equally long.
         self.boards = PartTable(spark, f"{folder}/top-{k}", self.schema)
 
-    def read(self) -> DataFrame:
-        """The table as it stands after the last increment."""
-        return self.boards.read_latest()
-
-    def _before(self, number: int) -> DataFrame:
+    def _check_length(self, number: int) -> None:
         if number and not self.boards.has(number - 1):
             raise ValueError(f"{self.folder} was started with another K than {self.k}.")
-        return self.boards.read(number - 1)
-
-    def _merged(self, number: int, totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        contenders = union_all(self._before(number), top_k(totals, self.k, per=per))
-        return top_k(_newest_totals(contenders, per), self.k, per=per)
 
 
 class LiveExactBoard(BoardConsumer):
     """The top K of all events so far."""
 
+    def read(self) -> DataFrame:
+        """The board after the last increment."""
+        return self.boards.read_latest()
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return count_items(stream)
 
     def _absorb(self, increment: DataFrame, number: int) -> None:
-        commit_stateful(self.boards, number, self._merged(number, increment))
+        self._check_length(number)
+        contenders = union_all(self.boards.read(number - 1), top_k(increment, self.k))
+        commit_stateful(self.boards, number, top_k(newest_totals(contenders), self.k))
 
 
-class HourlyBoards(BoardConsumer):
-    """Upserts a board for every hour of event time, and sets ``late_events`` aside.
+class HourlyConsumer(BoardConsumer):
+    """Saves each increment's ``counts`` per hour, and upserts only the boards that they affect."""
+
+    schema = HOURLY_BOARDS_SCHEMA
+
+    def __init__(self, spark: SparkSession, folder: str, k: int = DEFAULT_K) -> None:
+        super().__init__(spark, folder, k)
+        self.counts = PartTable(spark, f"{folder}/counts", f"{HOUR.column} bigint, {COUNT_SCHEMA}")
+
+    def read(self) -> DataFrame:
+        """The current board of every hour."""
+        return self.boards.read_current(HOUR.column)
+
+
+class HourlyBoards(HourlyConsumer):
+    """A board for every hour of event time, with no streaming state, and ``late_events`` aside.
 
     An event is late if it was received ``grace_seconds`` or more after the end of its hour. That
     depends on the row alone, unlike a watermark, which one event dated ahead would push past all
     others.
     """
 
-    schema = HOURLY_BOARDS_SCHEMA
-
     def __init__(
         self, spark: SparkSession, folder: str, k: int = DEFAULT_K, grace_seconds: int = 3600
     ) -> None:
@@ -78,69 +95,89 @@ class HourlyBoards(BoardConsumer):
         self.late_events = PartTable(spark, f"{folder}/late", TOPIC_SCHEMA)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        events = with_period(stream.where(F.col("event_id").isNotNull()), HOUR)
-        last_closed = epoch_seconds("received_at") - HOUR.seconds - self.grace_seconds
-        is_late = F.col(HOUR.column) <= last_closed
-        return union_all(count_items(events.where(~is_late), [HOUR.column]), events.where(is_late))
+        return with_period(stream.where(F.col("event_id").isNotNull()), HOUR)
 
     def _absorb(self, increment: DataFrame, number: int) -> None:
-        both, is_late = materialize(increment), F.col("cnt").isNull()
-        self.late_events.commit(number, both.where(is_late))
-        totals = both.where(~is_late).select(HOUR.column, "event_id", "cnt")
-        self.boards.commit(number, self._merged(number, totals, [HOUR.column]))
-
-
-class BoardChangeFeed(BoardConsumer):
+        self._check_length(number)
+        last_closed = epoch_seconds("received_at") - HOUR.seconds - self.grace_seconds
+        is_late = F.col(HOUR.column) <= last_closed
+        self.late_events.commit(number, increment.where(is_late))
+        counts = count_items(increment.where(~is_late), [HOUR.column])
+        self.counts.commit(number, counts.sortWithinPartitions(HOUR.column))
+        self.boards.commit(number, top_k(self._touched_totals(number), self.k, per=[HOUR.column]))
+
+    def _touched_totals(self, number: int) -> DataFrame:
+        """The totals of an increment's hours. The saved boards tell which parts hold those."""
+        counts, hour = self.counts.read(number), F.col(HOUR.column)
+        if not number:
+            return counts
+        touched = Lookup(counts.select(hour).distinct())
+        met = self.boards.read_numbered().join(touched.hinted(), HOUR.column, "left_semi")
+        parts, first = met.where(F.col(PART) < number).agg(F.collect_set(PART), F.min(hour)).first()
+        saved = self.counts.read_numbered().where(F.col(PART).isin(parts) & (hour >= F.lit(first)))
+        earlier = touched.join_hot_keys(saved, [HOUR.column])
+        return add_counts(union_all(counts, earlier), [HOUR.column])
+
+
+class BoardChangeFeed(HourlyConsumer):
     """The all-time board at the end of every hour of arrival, and the ``feed`` of its changes.
 
-    The last hour is still open, so the next increment may revise it. An increment that reaches
-    further back is handled as well, by ranking the saved hourly counts anew.
+    The changes of an hour are appended to the feed once, when a later hour has begun; until then
+    they stand in the newest part of ``open_hour``. Events that arrive for a closed hour append rows
+    marked ``revision``. Each replaces the row of its hour and rank, or without an id withdraws it.
     """
 
-    schema = HOURLY_BOARDS_SCHEMA
-
     def __init__(self, spark: SparkSession, folder: str, k: int = DEFAULT_K) -> None:
         super().__init__(spark, folder, k)
-        # An increment's counts per hour, and without an hour the new totals of the same ids.
-        self.counts = PartTable(spark, f"{folder}/counts", f"{HOUR.column} bigint, {COUNT_SCHEMA}")
-        self.feed = PartTable(spark, f"{folder}/feed", f"{self.schema}, prev_event_id string")
+        self.feed = PartTable(spark, f"{folder}/feed", f"{CHANGE_SCHEMA}, revision boolean")
+        self.open_hour = PartTable(spark, f"{folder}/open-hour", CHANGE_SCHEMA)
 
     def changes(self) -> DataFrame:
         """Each place that changed hands, by hour, with its ``prev_event_id``."""
-        return self.feed.read_latest()
+        return union_all(self._published(), self.open_hour.read_latest())
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
+        """An increment's events with their hour, and without one the new totals of their ids."""
         hour = HOUR.start_of(epoch_seconds("received_at")).alias(HOUR.column)
         events = stream.select(hour, "event_id").dropna()
         return union_all(count_items(events), events.withColumn("cnt", F.lit(1)))
 
     def _absorb(self, increment: DataFrame, number: int) -> None:
+        self._check_length(number)
         commit_stateful(self.counts, number, add_counts(increment, [HOUR.column]))
-        self.boards.commit(number, self._next_boards(number))
-        self.feed.commit(number, board_changes(self.boards.read(number), HOUR))
-
-    def _next_boards(self, number: int) -> DataFrame:
-        hour = F.col(HOUR.column)
-        counts, boards = self.counts.read(number), self._before(number)
-        last_hour = boards.agg(F.max(hour)).first()[0] if number else None
-        if last_hour is None or not counts.where(hour < last_hour).isEmpty():
-            history = add_counts(self.counts.read_all().where(hour.isNotNull()), [HOUR.column])
-            return running_top_k(history, HOUR, self.k)
-        revised = self._continued(boards.where(hour == last_hour), last_hour, counts)
-        return union_all(boards.where(hour < last_hour), revised)
-
-    def _continued(self, last_board: DataFrame, last_hour: int, counts: DataFrame) -> DataFrame:
-        """The boards from ``last_hour`` on, among the ids of its board and of the increment.
-
-        The latter open with what they had before: their new total less their new counts.
+        self.boards.commit(number, running_top_k(self._affected_counts(number), HOUR, self.k))
+
+        hour, is_earlier = F.col(HOUR.column), F.col(PART) < number
+        latest = self.boards.read_numbered().agg(F.max(hour), F.max(F.when(is_earlier, hour)))
+        open_now, open_before = (F.lit(start).cast("bigint") for start in latest.first())
+        changes = materialize(board_changes(self.read(), HOUR))
+        news = closed = changes.where(hour < open_now)
+        if number:
+            withdrawn = self._published().select(PLACE).subtract(closed.select(PLACE))
+            news = union_all(closed.subtract(self._published()), withdrawn)
+        self.feed.commit(number, news.withColumn("revision", (hour < open_before).eqNullSafe(True)))
+        self.open_hour.commit(number, changes.where(hour == open_now))
+
+    def _published(self) -> DataFrame:
+        newest = F.max_by(F.struct("event_id", "cnt", "prev_event_id"), PART).alias("change")
+        rows = self.feed.read_numbered().groupBy(PLACE).agg(newest).select(*PLACE, "change.*")
+        return rows.where(F.col("event_id").isNotNull())
+
+    def _affected_counts(self, number: int) -> DataFrame:
+        """The counts from an increment's first hour on, with earlier totals added to that hour.
+
+        Only the ids on the board before it, and those seen since, can reach a later board.
         """
-        hour = F.col(HOUR.column)
-        signed = F.when(hour.isNull(), F.col("cnt")).otherwise(-F.col("cnt"))
-        totals_before = add_counts(counts.withColumn("cnt", signed)).where("cnt > 0")
-        opening = _newest_totals(union_all(totals_before, last_board))
-        since = union_all(opening.withColumn(HOUR.column, F.lit(last_hour)), counts.dropna())
-        return running_top_k(add_counts(since, [HOUR.column]), HOUR, self.k)
-
-
-def _newest_totals(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    return totals.groupBy(*per, "event_id").agg(F.max("cnt").alias("cnt"))
+        hour, counts = F.col(HOUR.column), self.counts.read(number)
+        if not number or (first := counts.agg(F.min(hour)).first()[0]) is None:
+            return counts.dropna()
+        bounds = F.min(F.when(hour >= first, F.col(PART))), F.max(F.when(hour < first, hour))
+        first_part, hour_before = self.boards.read_numbered().agg(*bounds).first()
+        is_recent = F.col(PART) >= (number if first_part is None else first_part)
+        recent = self.counts.read_numbered().where(is_recent)
+        since = recent.where(hour >= first)
+        both = side_by_side(total=newest_totals(recent.where(hour.isNull())), since=since)
+        before = both.withColumn("cnt", F.col("total") - F.col("since")).where("cnt > 0")
+        opening = newest_totals(union_all(before, self.read().where(hour == F.lit(hour_before))))
+        dated = opening.withColumn(HOUR.column, F.lit(first))
+        return add_counts(union_all(dated, since), [HOUR.column])

@@ -12,7 +12,8 @@ from tests.odd_rows import ODD_TABLES
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    local = {"spark.master": "local[*]", "spark.driver.memory": "4g"}
+    session = build_session(local | {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -143,6 +143,7 @@ ODD_TABLES = {
     "sketch_ledger": _ledger(3),
     "batch_files": _batch_files(),
     "sketch_state": [("state.json", json.dumps(brute_force.matrix({"a": 2, "9": 2**40, "A": -3})))],
+    "restored_sketch_state": [("old.json", json.dumps(brute_force.matrix({"a": 1, "gone": 4})))],
     "shard_sketches": _shard_sketches(),
     "count_updates": [(*update, moment(0)) for update in _WEIGHTS],
     "publish_requests": [

@@ -67,7 +67,8 @@ def test_a_bad_file_is_reported_and_counts_once_it_is_repaired(spark, folder, ki
     state = [snapshot(f"{folder}/{name}") for name in ("ledger", "outputs", "sketch")]
     run = counter.run(queue_frame(spark, EARLY))
     assert (run.accepted, run.rejected) == (0, 1)
-    assert rows(rejected(counter.claims.read(run.number))) == [("bad.json", None, "bad_json")]
+    report = rejected(counter.claims.read(run.number)).select("file_path", "event_id", "reason")
+    assert rows(report) == [("bad.json", None, "bad_json")]
     assert [snapshot(f"{folder}/{name}") for name in ("ledger", "outputs", "sketch")] == state
 
     counter.run(queue_frame(spark, EARLY | {"bad.json": event_text("a")}))

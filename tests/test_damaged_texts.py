@@ -3,7 +3,7 @@
 import json
 import random
 
-from tallyboard.sources.batch_files import valid_entries
+from tallyboard.sources.batch_files import parse_entries
 from tallyboard.sources.queue import valid_events
 from tallyboard.sources.sketch_files import parse_matrices
 from tests.helpers import in_order, named_files, queue_frame, rows
@@ -79,7 +79,8 @@ def test_batch_entries(spark):
         if id_of(entry) is not None and integer(entry.get("count")) is not None
     ]
     assert len(expected) > 500
-    assert rows(valid_entries(named_files(spark, texts)).drop("run_ts")) == in_order(expected)
+    found = parse_entries(named_files(spark, texts)).where("reason is null")
+    assert rows(found.select("file_name", "event_id", "cnt")) == in_order(expected)
 
 
 def test_matrices(spark):

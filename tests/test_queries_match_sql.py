@@ -32,6 +32,7 @@ STATEMENTS = {
     boards.stored_sketch_board: boards_sql.STORED_SKETCH_BOARD,
     boards.combined_board: boards_sql.COMBINED_BOARD,
     boards.board_history: boards_sql.BOARD_HISTORY,
+    boards.board_diagnosis: boards_sql.BOARD_DIAGNOSIS,
     boards.serve_board_requests: boards_sql.SERVE_BOARD_REQUESTS,
     boards.publish_to_both_boards: boards_sql.PUBLISH_TO_BOTH_BOARDS,
     queue.scan_queue_events: queue_sql.SCAN_QUEUE_EVENTS,
@@ -71,15 +72,19 @@ STATEMENTS = {
     saved_sketches.sketch_state_export: saved_sketches_sql.SKETCH_STATE_EXPORT,
     upkeep.import_batch_counts: upkeep_sql.IMPORT_BATCH_COUNTS,
     upkeep.export_batch_counts: upkeep_sql.EXPORT_BATCH_COUNTS,
+    upkeep.counters_to_json_files: upkeep_sql.COUNTERS_TO_JSON_FILES,
+    upkeep.batch_file_validation: upkeep_sql.BATCH_FILE_VALIDATION,
     upkeep.compact_batch_files: upkeep_sql.COMPACT_BATCH_FILES,
     upkeep.compact_queue_files: upkeep_sql.COMPACT_QUEUE_FILES,
     upkeep.totals_upsert: upkeep_sql.TOTALS_UPSERT,
     upkeep.registry_upsert: upkeep_sql.REGISTRY_UPSERT,
     upkeep.archive_consumed_files: upkeep_sql.ARCHIVE_CONSUMED_FILES,
     upkeep.rebuild_from_archive: upkeep_sql.REBUILD_FROM_ARCHIVE,
+    upkeep.repair_sketch_state: upkeep_sql.REPAIR_SKETCH_STATE,
     upkeep.stored_counts_audit: upkeep_sql.STORED_COUNTS_AUDIT,
     upkeep.stored_sketch_audit: upkeep_sql.STORED_SKETCH_AUDIT,
     streams.stream_queue_ingest: streams_sql.STREAM_QUEUE_INGEST,
+    streams.stream_queue_to_boards: streams_sql.STREAM_QUEUE_TO_BOARDS,
     streams.stream_exact_counts: streams_sql.STREAM_EXACT_COUNTS,
     streams.stream_deduplicated_counts: streams_sql.STREAM_DEDUPLICATED_COUNTS,
     streams.stream_exact_top_k: streams_sql.STREAM_EXACT_TOP_K,

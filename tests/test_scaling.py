@@ -60,7 +60,8 @@ def test_estimating_does_not_shuffle_the_ids(spark, odd_tables, plan_of):
 
 
 def test_texts_are_parsed_once_and_read_only_when_needed(spark, odd_tables, plan_of):
-    assert plan_of(queue.scan_queue_events(spark, odd_tables)).count("parseJson") == 1
+    plan = plan_of(queue.scan_queue_events(spark, odd_tables))
+    assert re.findall(r"parseJson.*?(\w+_text)#", plan) == ["reduced_text", "file_text"]
     assert "file_text" not in plan_of(queue.pending_files(spark, odd_tables))
 
 
@@ -90,7 +91,7 @@ def test_a_table_in_one_file_is_parsed_on_all_cores(spark, odd_tables, monkeypat
 
 def test_tiny_files_do_not_multiply_the_tasks(spark, folder):
     write_files(folder, {f"{i}.json": "{}" for i in range(100 * task_count(spark))})
-    assert read_queue(spark, folder).rdd.getNumPartitions() <= task_count(spark)
+    assert read_queue(spark, folder).files.rdd.getNumPartitions() <= task_count(spark)
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, folder):

@@ -9,7 +9,7 @@ import pytest
 
 from tallyboard.jobs.counters import BatchCounter, SketchCounter
 from tallyboard.jobs.publishing import publish
-from tallyboard.jobs.service import MODES, Leaderboard
+from tallyboard.jobs.service import MODES, BoardService
 from tallyboard.jobs.upserts import Registry
 from tallyboard.plans.boards import (
     approximate_board,
@@ -41,8 +41,8 @@ from tests.odd_rows import ODD_TABLES
 
 @pytest.fixture
 def service(spark, folder):
-    return Leaderboard(
-        lambda: read_queue(spark, f"{folder}/queue"),
+    return BoardService(
+        lambda: read_queue(spark, f"{folder}/queue", bulk=True),
         BatchCounter(spark, f"{folder}/batch"),
         SketchCounter(spark, f"{folder}/sketch"),
     )
@@ -65,14 +65,16 @@ def test_published_events_read_back_with_the_same_stamps(spark, request, folder,
     assert all(str(uuid.UUID(key, version=4)) == key for key in stamps)
     assert all(started <= seconds <= time.time() for seconds in stamps.values())
     returned = events.drop("request_id")
-    assert rows(valid_events(read_queue(spark, folder)).select(returned.columns)) == rows(returned)
+    queue = read_queue(spark, folder, bulk=True)
+    written = parse_events(queue.folder.lines(queue.bulk))
+    assert rows(written.select(returned.columns)) == rows(returned)
 
 
 def test_publishing_leaves_earlier_events_and_reports_refused_requests(spark, folder, caplog):
     publish_ids(spark, folder, ["a"])
     before = snapshot(folder)
     publish_ids(spark, folder, ["b", None])
-    events = {path: written for path, written in snapshot(folder).items() if path.suffix == ".json"}
+    events = {path: at for path, at in snapshot(folder).items() if path.suffix == ".jsonl"}
     assert {before[path] == written for path, written in events.items() if path in before} == {True}
     messages = [json.loads(line) for path in events for line in path.read_text().splitlines()]
     keys = ["message_id", "event_id", "event_type", "timestamp"]
@@ -147,7 +149,7 @@ def test_folders_are_read_whatever_their_files_are_called(spark, tmp_path):
 def test_a_file_that_is_not_utf8_is_bad_json(spark, tmp_path):
     # The damaged byte is made up for the test.
     (tmp_path / "1.json").write_bytes(b'{"event_id": "\xff"}')
-    events = parse_events(read_queue(spark, str(tmp_path)))
+    events = parse_events(read_queue(spark, str(tmp_path)).files)
     assert rows(events.select("event_id", "reason")) == [(None, "bad_json")]
 
 

@@ -113,10 +113,15 @@ def test_an_export_is_one_plain_file_that_replaces_the_earlier_one(spark, tmp_pa
     assert as_dict(loaded.cells) == brute_force.cells(COUNTS)
 
 
-@pytest.mark.parametrize("shape", [SketchShape(hashing="xxhash64"), SketchShape(width=10**8)])
-def test_sketches_that_no_state_file_can_hold_are_not_exported(spark, folder, shape):
+def test_a_sketch_of_another_hash_family_is_not_exported(spark, folder):
     with pytest.raises(ValueError, match="state file"):
-        export_state(Sketch.empty(spark, shape), folder)
+        export_state(Sketch.empty(spark, SketchShape(hashing="xxhash64")), folder)
+
+
+def test_a_sketch_of_millions_of_cells_is_exported_in_pieces(spark, tmp_path):
+    path, shape = tmp_path / "state.json", SketchShape(width=1_024_000)
+    export_state(Sketch.of_counts(counts_frame(spark, COUNTS), shape), str(path))
+    assert json.loads(path.read_text()) == brute_force.matrix(COUNTS, shape.width)
 
 
 # The damaged states are made up for the test.

@@ -13,7 +13,7 @@ from tallyboard.sources.folders import stream_queue
 from tallyboard.sources.parts import PartTable
 from tallyboard.sources.sketch_files import InvalidSketchState
 from tallyboard.sources.tables import SCHEMAS, stream_table
-from tallyboard.streaming.boards import HourlyBoards
+from tallyboard.streaming.boards import BoardChangeFeed, HourlyBoards
 from tallyboard.streaming.consumer import STATE_SETTINGS
 from tallyboard.streaming.counts import StreamCounter
 from tallyboard.streaming.ingest import QueueIngest
@@ -37,6 +37,7 @@ from tests.odd_rows import HOUR, ODD_TABLES
 # Each streaming query, with the table that it follows and the output after which it is killed.
 STREAMS = {
     "stream_queue_ingest": ("queue_files", "tallies"),
+    "stream_queue_to_boards": ("queue_files", "candidates"),
     "stream_exact_counts": ("topic_events", "outputs"),
     "stream_deduplicated_counts": ("topic_events", "outputs"),
     "stream_exact_top_k": ("topic_events", "top-5"),
@@ -75,7 +76,7 @@ def outputs(folder):
 @pytest.mark.parametrize("name", STREAMS)
 def test_increments_out_of_order_and_a_kill_change_nothing(spark, odd_tables, tmp_path, name):
     table, last_output = STREAMS[name]
-    tables = write_tables(tmp_path, sketch_state=ODD_TABLES["sketch_state"])
+    tables = write_tables(tmp_path, **{key: ODD_TABLES[key] for key in ODD_TABLES.keys() - {table}})
     commit = PartTable.commit
 
     def catch_up():
@@ -111,6 +112,33 @@ def test_board_changes_in_order_of_arrival_with_cuts_inside_hours(spark, sample_
     assert_matches_sql(feed, sample_tables, streams_sql.STREAM_BOARD_CHANGES)
 
 
+def test_the_stored_feed_holds_each_change_once_and_marks_revisions(spark, tmp_path, folder):
+    feed = BoardChangeFeed(spark, folder, k=1)
+    for arrivals in ({0: "a"}, {0: "bb", 1: "aa"}, {2: "bb"}, {0: "aa"}):
+        events = [event(key, received=hour * HOUR) for hour, ids in arrivals.items() for key in ids]
+        deliver(tmp_path, "topic_events", events)
+        feed.catch_up(stream_table(spark, str(tmp_path), "topic_events"))
+    stored = spark.read.parquet(feed.feed.path)
+    assert rows(stored.select("part", "hour_start", "event_id", "cnt", "revision")) == [
+        (1, 0, "b", 2, False),
+        (2, HOUR, "a", 3, False),
+        (3, 0, "a", 3, True),
+        (3, HOUR, None, None, True),
+    ]
+    assert rows(feed.changes()) == [(0, 1, "a", 3, None)]
+
+
+def test_untouched_hours_are_neither_read_nor_rewritten(spark, tmp_path, folder):
+    hourly = HourlyBoards(spark, folder)
+    for key, hour in [("a", 0), ("b", 1), ("b", 1)]:
+        deliver(tmp_path, "topic_events", [event(key, hour * HOUR, hour * HOUR)])
+        hourly.catch_up(stream_table(spark, str(tmp_path), "topic_events"))
+        for path in Path(hourly.counts.part_path(0)).glob("*.parquet"):
+            path.write_text("damage that is made up for the test, so that a read would fail")
+    assert rows(hourly.boards.read(2)) == [(HOUR, 1, "b", 2)]
+    assert rows(hourly.read()) == [(0, 1, "a", 1), (HOUR, 1, "b", 2)]
+
+
 def test_one_consumer_goes_on_while_the_other_is_stopped(spark, tmp_path, folder):
     counter = StreamCounter(spark, f"{folder}/exact")
     sketcher = StreamSketcher(spark, f"{folder}/sketch")
@@ -176,9 +204,9 @@ def test_a_real_queue_folder_is_ingested_as_it_fills(spark, tmp_path, folder):
     (queue / "1.json").write_text('{\n"event_id": "a"\n}')
     (queue / "2.json").write_text("[]")
     ingest = QueueIngest(spark, folder)
-    ingest.catch_up(stream_queue(spark, str(queue)))
+    ingest.catch_up(stream_queue(spark, str(queue), bulk=True))
     publish(frame(spark, "event_id string, event_type string", [("b", None)] * 2), str(queue))
-    ingest.catch_up(stream_queue(spark, str(queue)))
+    ingest.catch_up(stream_queue(spark, str(queue), bulk=True))
     assert rows(ingest.events().select("event_id")) == [("a",), ("b",), ("b",)]
     assert rows(ingest.quarantine()) == [("2.json", "not_object", "[]")]
     assert rows(ingest.progress()) == [(1, 1, 0), (2, 0, 1)]

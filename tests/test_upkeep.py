@@ -1,6 +1,7 @@
 """The upkeep jobs can be stopped and repeated without losing or doubling anything."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,13 +9,23 @@ import pytest
 
 from tallyboard.jobs.archiving import QueueArchive
 from tallyboard.jobs.compaction import DailyOutputs
+from tallyboard.jobs.counters import BatchCounter, SketchCounter
+from tallyboard.jobs.exporting import JsonMirror, export_runs
 from tallyboard.jobs.loading import load_batch_counts, load_events, load_sketch_cells, quarantine
 from tallyboard.jobs.upserts import Registry, RunningTotals
-from tallyboard.plans.upkeep import totals_upsert
-from tallyboard.sources.batch_files import export_counts, stored_totals
-from tallyboard.sources.filesystem import FileSystem
-from tallyboard.sources.folders import read_batch_files
+from tallyboard.operators.counting import COUNT_SCHEMA
+from tallyboard.plans.saved_sketches import sketch_state_import
+from tallyboard.plans.upkeep import (
+    batch_file_validation,
+    compact_queue_files,
+    import_batch_counts,
+    totals_upsert,
+)
+from tallyboard.sources.batch_files import stored_totals, timed_files
+from tallyboard.sources.folders import Folder, read_batch_files
+from tallyboard.sources.parts import PartTable
 from tallyboard.sources.tables import SCHEMAS
+from tests import brute_force
 from tests.helpers import (
     Stop,
     as_dict,
@@ -102,29 +113,60 @@ def test_compaction_survives_a_stop_and_keeps_the_totals(spark, folder):
 
 def test_exported_counts_are_plain_batch_files_of_bounded_size(spark, folder):
     counts = {key: i - 3 for i, key in enumerate([*ODD_IDS, *(f"id-{i}" for i in range(400))])}
-    export_counts(counts_frame(spark, counts), folder, "7", file_bytes=4000)
-    files = list(Path(folder).glob("[!.]*"))
+    outputs = PartTable(spark, f"{folder}/_outputs", COUNT_SCHEMA)
+    outputs.append(counts_frame(spark, counts))
+    export_runs(outputs, folder, file_bytes=4000)
+    files = list(Path(folder).glob("[!._]*"))
     assert len(files) > 2
-    assert all(path.match("batch_7.*.json") and path.stat().st_size < 8000 for path in files)
+    assert all(re.fullmatch(r"batch_\d{10}\.json", path.name) for path in files)
+    assert all(path.stat().st_size < 8000 for path in files)
     entries = [entry for path in files for entry in json.loads(path.read_text())]
     assert {entry["event_id"]: entry["count"] for entry in entries} == counts
     assert len(entries) == len(counts)
 
 
-def test_a_stopped_export_is_completed_but_not_mixed_with_other_counts(spark, folder):
-    counts, move = {f"id-{i}": i for i in range(50)}, FileSystem.move
+def test_a_stopped_export_is_completed_and_followed_by_later_runs(spark, folder):
+    counts, add = {f"id-{i}": i for i in range(50)}, Folder.add
+    outputs = PartTable(spark, f"{folder}/_outputs", COUNT_SCHEMA)
 
-    def move_and_stop(*arguments):
-        move(*arguments)
+    def add_one_and_stop(self, files):
+        add(self, files.limit(1))
         raise Stop
 
+    outputs.append(counts_frame(spark, counts))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(FileSystem, "move", move_and_stop)
-        export_counts(counts_frame(spark, counts), folder, "7", file_bytes=500)
-    with pytest.raises(FileExistsError):
-        export_counts(counts_frame(spark, counts | {"id-0": 1}), folder, "7", file_bytes=500)
-    export_counts(counts_frame(spark, counts), folder, "7", file_bytes=500)
-    assert as_dict(stored_totals(read_batch_files(spark, folder))) == counts
+        patch.setattr(Folder, "add", add_one_and_stop)
+        export_runs(outputs, folder, file_bytes=500)
+    outputs.append(counts_frame(spark, {"id-0": 7}))
+    export_runs(outputs, folder, file_bytes=500)
+    assert as_dict(stored_totals(read_batch_files(spark, folder))) == counts | {"id-0": 7}
+
+
+def test_the_json_files_follow_the_counters_run_by_run(spark, folder):
+    earlier = {"batch_1.json": batch_text(a=10)}
+    exact = BatchCounter(spark, f"{folder}/batch", earlier_outputs=named_files(spark, earlier))
+    sketching = SketchCounter(spark, f"{folder}/sketch")
+    mirror = JsonMirror(spark, f"{folder}/json")
+    for ids in ("a", "ab", "ab"):
+        before = snapshot(f"{folder}/json")
+        for counter in (exact, sketching):
+            counter.run(queue_frame(spark, {f"{key}.json": event_text(key) for key in ids}))
+        mirror.update(exact, sketching)
+    assert snapshot(f"{folder}/json") == before
+    files = timed_files(read_batch_files(spark, mirror.batch_files))
+    assert as_dict(stored_totals(files)) == {"a": 11, "b": 1}
+    assert json.loads(Path(mirror.sketch_state).read_text()) == brute_force.matrix({"a": 1, "b": 1})
+    for ledger in (mirror.batch_ledger, mirror.sketch_ledger):
+        assert Path(ledger).read_text() == "a.json\nb.json\n"
+
+
+@pytest.mark.parametrize(
+    "query", [import_batch_counts, sketch_state_import, compact_queue_files, batch_file_validation]
+)
+def test_loading_or_checking_the_same_files_again_writes_nothing(spark, odd_tables, folder, query):
+    first, before = rows(query(spark, odd_tables, folder)), snapshot(folder)
+    assert rows(query(spark, odd_tables, folder)) == first
+    assert snapshot(folder) == before
 
 
 def test_totals_take_each_run_once(spark, folder):
