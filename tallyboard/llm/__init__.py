@@ -4,10 +4,3 @@ Documents are frames with an integer ``doc_id`` and a ``text``. An operator sele
 that it needs, so other columns never matter, whatever their names; a filter returns them as they
 came. A null text is an empty text, and an empty table gives an empty result.
 """
-
-from pyspark import cloudpickle
-
-import tallyboard
-
-# Tasks carry the helpers that they call, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tallyboard)

@@ -1,35 +1,40 @@
 """Connected components by alternating star steps (Kiveris and others, 2014)."""
 
-from pyspark.sql import DataFrame, Observation
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.frames import materialize
+from tallyboard.llm.storage import finish, store
 from tallyboard.operators.lookup import Lookup
+from tallyboard.sources.filesystem import scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the nodes in two columns, each ``node`` with its ``component``.
 
-    A component is named by its smallest node, which has no row itself. The number of rounds grows
+    A component is named by its smallest node, which has no row itself. The number of steps grows
     with the logarithm of a component's size, and a node with very many links is salted.
     """
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component")]
     edges = links.select(*ends).where(F.col("node") != F.col("component"))
-    tallies = F.count("lowest").alias("edges"), F.count("*").alias("all")
-    while True:
-        # Every edge leads from a node to a smaller one. First its lower end moves further down.
-        below = _lowest(edges, name="component").join_hot_keys(edges, ["component"], "left")
-        moved, lower_end = Observation(), F.coalesce("lowest", "component").alias("component")
-        edges = materialize(below.observe(moved, *tallies).select("node", lower_end))
-        lowest = _lowest(edges, name="node")
-        if not moved.get["edges"] and lowest.rows.count() == moved.get["all"]:
-            return edges
-        # Then a node and its other lower neighbours all attach to the lowest of them.
-        is_lowest = F.col("component") == F.col("lowest")
-        upper = F.when(is_lowest, F.col("node")).otherwise(F.col("component"))
-        attached = lowest.join_hot_keys(edges, ["node"]).select(upper, "lowest")
-        edges = materialize(attached.toDF("node", "component").distinct())
-
-
-def _lowest(edges: DataFrame, name: str) -> Lookup:
-    return Lookup(edges.groupBy("node").agg(F.min("component")).toDF(name, "lowest"))
+    with scratch_folder(links.sparkSession) as folder:
+        for step in count():
+            # Each edge leads from a node to a smaller one. A written table, unlike a checkpoint,
+            # also resets the optimizer's size estimates, which would grow with every join.
+            edges = store(edges.distinct(), f"{folder}/{step}")
+            below = _lowest(edges, "component")
+            lifted = below.join_hot_keys(edges, ["component"], "left")
+            moved, total = lifted.agg(F.count("lowest"), F.count("*")).first()
+            if not moved and total == below.count:
+                return finish(edges)
+            # First the lower end of each edge moves further down. Then a node and all its lower
+            # neighbours attach to the lowest of them.
+            lifted = lifted.select("node", F.coalesce("lowest", "component").alias("component"))
+            attached = _lowest(lifted, "node").join_hot_keys(lifted, ["node"])
+            upper = F.coalesce(F.nullif("component", "lowest"), "node")
+            edges = attached.select(upper, "lowest").toDF("node", "component")
+
+
+def _lowest(edges: DataFrame, key: str) -> Lookup:
+    return Lookup(edges.groupBy("node").agg(F.min("component")).toDF(key, "lowest"))

@@ -9,7 +9,7 @@ class SuffixArray:
     """The suffixes of ``symbols`` in sorted ``order``. Symbols lie in ``range(len(symbols))``."""
 
     def __init__(self, symbols: np.ndarray) -> None:
-        """Sort by prefix doubling; each round touches only the suffixes that are still tied."""
+        """Sort by prefix doubling; each pass touches only the suffixes that are still tied."""
         size = len(symbols)
         self.symbols, self.order = symbols, np.arange(size)
         ranks = np.append(symbols, -1).astype(np.int64)

@@ -1,6 +1,5 @@
 """Exact Jaccard comparison of the candidate pairs within one tile of sets."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -30,21 +29,14 @@ class Sets:
 def spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Links that connect all similar sets of a tile: at most one per set, never all pairs.
 
-    A row has a ``node``, its ``component`` as far as known, its ``shingles`` and ``signatures``.
-    Only a row that ``probes`` is compared with others, and only with those that share a signature
-    and are not yet connected to it.
+    A row has its ``component`` as far as known, its ``shingles`` and its ``signatures``. Only a
+    row that ``probes`` is compared with others, and only with those that share a signature and
+    are not yet connected to it. Each link leads to the smallest component that was reached.
     """
-    nodes = tile["node"].to_numpy()
-    pairs = np.array(list(_spanning_pairs(tile, threshold)), np.int64).reshape(-1, 2)
-    return pa.table({"node": nodes[pairs[:, 0]], "other": nodes[pairs[:, 1]]})
-
-
-def _spanning_pairs(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int]]:
     shingles, signatures = Sets(tile["shingles"]), Sets(tile["signatures"])
-    components = tile["component"].to_numpy().copy()
-    is_waiting = np.ones(len(tile), bool)
-    by_node = np.argsort(tile["node"].to_numpy(), kind="stable")
-    for one in by_node[tile["probes"].to_numpy()[by_node]]:
+    known = tile["component"].to_numpy()
+    components, is_waiting = known.copy(), np.ones(len(tile), bool)
+    for one in np.flatnonzero(tile["probes"].to_numpy()):
         is_waiting[one] = False
         others = np.flatnonzero(is_waiting & (components != components[one]))
         if not len(others):
@@ -53,6 +45,7 @@ def _spanning_pairs(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int,
         common = shingles.overlaps(one, others)
         united = shingles.sizes[one] + shingles.sizes[others] - common
         similar = others[common * threshold.denominator >= united * threshold.numerator]
-        reached, first = np.unique(components[similar], return_index=True)
-        components[np.isin(components, reached)] = components[one]
-        yield from ((one, other) for other in similar[first])
+        reached = components[np.append(similar, one)]
+        components[np.isin(components, reached)] = reached.min()
+    is_merged = components != known
+    return pa.table({"node": known[is_merged], "other": components[is_merged]})
