@@ -24,7 +24,10 @@ class Lookup:
 
     def hinted(self) -> DataFrame:
         """The rows, for a join on evenly spread keys: broadcast if small, else shuffled."""
-        return self.rows.hint("broadcast" if self.is_small else "merge")
+        if not self.is_small:
+            return self.rows.hint("merge")
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.rows.coalesce(cores).hint("broadcast")
 
     def join_hot_keys(self, items: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left or anti join of rows that differ, on keys that many of them may share.
