@@ -38,7 +38,12 @@ class Candidates:
         if queue.bulk is not None:
             bulk_names = Lookup(queue.bulk.select("file_path"))
             queued.append(bulk_names.join_hot_keys(ledger, ["file_path"]))
-        ids = Lookup(distinct_ids(union_all(*queued, *more)))
-        new_ids = ids.missing_from(self.buckets.read_all(), "event_id")
+        return self._with_buckets(distinct_ids(union_all(*queued, *more)))
+
+    def _with_buckets(self, ids: DataFrame) -> DataFrame:
+        if not self.buckets.numbers():
+            return self.buckets.read(self.buckets.append(locate(ids, self._shape)))
+        wanted = Lookup(ids)
+        new_ids = wanted.missing_from(self.buckets.read_all(), "event_id")
         self.buckets.append(locate(new_ids, self._shape))
-        return self.buckets.read_all().join(ids.hinted(), "event_id", "left_semi")
+        return self.buckets.read_all().join(wanted.hinted(), "event_id", "left_semi")
