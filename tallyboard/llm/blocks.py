@@ -1,7 +1,6 @@
 """A corpus as stored blocks of hashed words, which ``sharded`` joins with large tables."""
 
 from collections.abc import Callable
-from itertools import count
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,7 +41,7 @@ def shard_count(docs: DataFrame) -> int:
 
 def store_blocks(docs: DataFrame, tokenize: Tokenizer, path: str) -> DataFrame:
     """Tokenize ``text`` once. Each block lists its documents' other columns in ``docs``."""
-    numbers = count()
+    numbers = iter(range(1 << 32))
 
     def to_block(batch: pa.RecordBatch) -> list[Columns]:
         number = TaskContext.get().partitionId() << 32 | next(numbers)

@@ -12,7 +12,7 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import sums
@@ -28,6 +28,7 @@ from tallyboard.llm.ngrams import (
 )
 from tallyboard.llm.packed import Record, map_records
 from tallyboard.llm.sharded import TABLE_SCHEMA, ShardedTable
+from tallyboard.llm.storage import LARGE_ROW_OPTIONS
 from tallyboard.session import work_folder
 from tallyboard.sources.filesystem import scratch_folder
 
@@ -37,6 +38,7 @@ LARGEST_DISCOUNTED = 5
 # after it are divided by and the log10 of its back-off weight.
 COUNT, DIVISOR, LOG_BACKOFF = range(3)
 
+SUMMARY_SCHEMA = "shards int, discounts array<array<double>>, tokens bigint, distinct_tokens bigint"
 SCORE_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -50,8 +52,8 @@ class KatzModel:
     distinct_tokens: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2, path: str | None = None) -> Self:
-        """Learn from every ``text``, and store the model at ``path`` or in the shared folder.
+    def fit(cls, docs: DataFrame, order: int = 2) -> Self:
+        """Learn from every ``text``, and store the model in the shared folder.
 
         Tokens are the words between ASCII white space with A-Z lowered, and one end mark per
         text. A null or empty text is just that mark, and a repeated row counts again.
@@ -64,11 +66,25 @@ class KatzModel:
             discounts = np.stack([good_turing_discounts(tally) for tally in tallies])
             tokens = counts.where(F.col("n") == 1).agg(F.sum("total")).first()[0] or 0
             for n in range(1, order + 1):
-                target = f"{folder}/order-{n}" if n < order else path or work_folder(spark, "katz")
+                target = f"{folder}/order-{n}" if n < order else work_folder(spark, "katz")
                 terms = _order_terms(counts.where(F.col("n") == n), n, discounts, table)
                 table = table.plus(terms, target, _normalise)
         return cls(table, discounts, tokens, int(tallies[1].sum()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that was saved."""
+        shards, discounts, *totals = spark.read.parquet(f"{path}/summary").first()
+        rows = spark.read.schema(TABLE_SCHEMA).parquet(f"{path}/ngrams")
+        return cls(ShardedTable(rows, shards, width=3), np.array(discounts), *totals)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.table.rows.write.options(**LARGE_ROW_OPTIONS).parquet(f"{path}/ngrams")
+        summary = [(self.table.shards, self.discounts.tolist(), self.tokens, self.distinct_tokens)]
+        spark = self.table.rows.sparkSession
+        spark.createDataFrame(summary, SUMMARY_SCHEMA).write.parquet(f"{path}/summary")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, n_tokens, n_known, base_score, score and train_tokens.
 

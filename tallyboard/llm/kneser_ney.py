@@ -50,14 +50,8 @@ class KneserNeyModel:
     distinct_tokens: int
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        order: int = 3,
-        tokenize: Tokenizer = lower_case_words,
-        path: str | None = None,
-    ) -> Self:
-        """Learn from every ``text``, and store the model at ``path`` or in the shared folder."""
+    def fit(cls, docs: DataFrame, order: int = 3, tokenize: Tokenizer = lower_case_words) -> Self:
+        """Learn from every ``text``, and store the model in the shared folder."""
         spark, texts = docs.sparkSession, docs.select(whole_text())
         shards = shard_count(texts)
         with scratch_folder(spark) as folder:
@@ -67,7 +61,7 @@ class KneserNeyModel:
             tallies = counts_of_counts(counts, order)
             discounts = np.stack([modified_discounts(tally) for tally in tallies])
             terms = map_records(counts, partial(_terms, discounts, shards), TABLE_SCHEMA)
-            target = path or work_folder(spark, "kneser-ney")
+            target = work_folder(spark, "kneser-ney")
             table = ShardedTable.empty(spark, shards, width=3).plus(terms, target)
         return cls(table, order, int(tallies[1].sum()))
 

@@ -17,9 +17,9 @@ TRAINING_TEXTS = [text for _, text, _ in TRAINING]
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_katz_scores_equal_the_definition(spark, small_blocks, order):
-    model = KatzModel.fit(documents(spark, TRAINING), order)
-    found = by_id(model.score(documents(spark, SCORED)), SCORED)
+def test_katz_scores_equal_the_definition(spark, small_blocks, folder, order):
+    KatzModel.fit(documents(spark, TRAINING), order).save(folder)
+    found = by_id(KatzModel.load(spark, folder).score(documents(spark, SCORED)), SCORED)
     expected = brute_force.Katz(TRAINING_TEXTS, order)
     for number, text, _ in SCORED:
         tokens, unigrams = [token for _, token in expected.events(text)], expected.after[()]
