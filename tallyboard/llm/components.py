@@ -5,35 +5,35 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.storage import finish, store
+from tallyboard.llm.storage import store
 from tallyboard.operators.lookup import Lookup
-from tallyboard.sources.filesystem import scratch_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """For links between the nodes in two columns, each ``node`` with its ``component``.
 
     A component is named by its smallest node, which has no row itself. The number of steps grows
     with the logarithm of a component's size, and a node with very many links is salted.
+
+    Each step is written below ``folder``. Unlike a checkpoint, that also resets the optimizer's
+    size estimates, which would otherwise gain digits with every join.
     """
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component")]
     edges = links.select(*ends).where(F.col("node") != F.col("component"))
-    with scratch_folder(links.sparkSession) as folder:
-        for step in count():
-            # Each edge leads from a node to a smaller one. A written table, unlike a checkpoint,
-            # also resets the optimizer's size estimates, which would grow with every join.
-            edges = store(edges.distinct(), f"{folder}/{step}")
-            below = _lowest(edges, "component")
-            lifted = below.join_hot_keys(edges, ["component"], "left")
-            moved, total = lifted.agg(F.count("lowest"), F.count("*")).first()
-            if not moved and total == below.count:
-                return finish(edges)
-            # First the lower end of each edge moves further down. Then a node and all its lower
-            # neighbours attach to the lowest of them.
-            lifted = lifted.select("node", F.coalesce("lowest", "component").alias("component"))
-            attached = _lowest(lifted, "node").join_hot_keys(lifted, ["node"])
-            upper = F.coalesce(F.nullif("component", "lowest"), "node")
-            edges = attached.select(upper, "lowest").toDF("node", "component")
+    for step in count():
+        edges = store(edges.distinct(), f"{folder}/{step}")
+        below = _lowest(edges, "component")
+        lifted = below.join_hot_keys(edges, ["component"], "left")
+        moved, total = lifted.agg(F.count("lowest"), F.count("*")).first()
+        if not moved and total == below.count:
+            break
+        # Each edge leads from a node to a smaller one. First its lower end moves further down.
+        # Then a node and all its lower neighbours attach to the lowest of them.
+        lifted = lifted.select("node", F.coalesce("lowest", "component").alias("component"))
+        attached = _lowest(lifted, "node").join_hot_keys(lifted, ["node"])
+        upper = F.coalesce(F.nullif("component", "lowest"), "node")
+        edges = attached.select(upper, "lowest").toDF("node", "component")
+    return edges
 
 
 def _lowest(edges: DataFrame, key: str) -> Lookup:

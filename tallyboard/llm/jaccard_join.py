@@ -70,8 +70,7 @@ def near_duplicate_groups(
     with scratch_folder(docs.sparkSession) as folder:
         signed = _signed_sets(docs, shingle_words, scheme, f"{folder}/signed")
         nodes = store(_distinct_sets(signed), f"{folder}/nodes")
-        visits = store(_visits(nodes, tile_shingles), f"{folder}/visits")
-        components = _components(nodes, visits, scheme.threshold)
+        components = _components(nodes, scheme.threshold, tile_shingles, folder)
         members = signed.select("doc_id", "n_shingles", "fingerprint")
         named = _with_component(nodes.select("fingerprint", "node"), components).drop("node")
         grouped = Lookup(named).join_hot_keys(members, ["fingerprint"], "left")
@@ -140,42 +139,52 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return candidates.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), *same)
 
 
-def _visits(nodes: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each node at each of its hosts, with the signatures that meet there and the host's tiles."""
+def _visits(nodes: DataFrame) -> DataFrame:
+    """Each node at each of its hosts, with the signatures that meet there."""
     postings = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
     host = F.min("node").alias("host")
     buckets = postings.groupBy("signature").agg(host, F.count("*").alias("n"))
     hosted = Lookup(buckets.where(F.col("n") > 1).drop("n")).join_hot_keys(postings, ["signature"])
     weight = F.greatest(F.max("n_shingles"), F.lit(LEAST_SET_WEIGHT)).alias("weight")
-    visits = finish(
-        hosted.groupBy("host", "node").agg(F.collect_list("signature").alias("signatures"), weight)
-    )
-    tiles = visits.groupBy("host").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
-    return Lookup(tiles).join_hot_keys(visits.drop("weight"), ["host"])
+    signatures = F.collect_list("signature").alias("signatures")
+    return hosted.groupBy("host", "node").agg(signatures, weight)
 
 
-def _components(nodes: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
-    verify = partial(_verify, nodes, threshold)
+def _components(
+    nodes: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
+) -> DataFrame:
+    verify, visits = partial(_verify, nodes, threshold), store(_visits(nodes), f"{folder}/visits")
+    sizes = visits.groupBy("host").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
+    crowded = Lookup(sizes.where(F.col("tiles") > 1))
+    visits = crowded.join_hot_keys(visits, ["host"], "left").fillna({"tiles": 1})
     two_tiles = F.explode(F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1))))
     seated = visits.withColumns({"component": F.col("node"), "probes": F.lit(True)})
-    components = connected_components(verify(seated.withColumn("tile", two_tiles)))
+    links = verify(seated.withColumn("tile", two_tiles))
+    components = connected_components(links, f"{folder}/within-tiles")
+    if not crowded.count:
+        return components
 
-    crowded = finish(_with_component(visits.where(F.col("tiles") > 1), components))
-    if crowded.isEmpty():
+    crowds = store(_with_component(visits.where("tiles > 1"), components), f"{folder}/crowds")
+    divided = Lookup(_divided_hosts(crowds))
+    if not divided.count:
         return components
-    missed = verify(_outsiders_against_all(crowded))
-    return components if missed.isEmpty() else connected_components(components.union(missed))
+    missed = verify(_outsiders_against_all(divided.join_hot_keys(crowds, ["host"])))
+    return connected_components(components.union(missed), f"{folder}/across-tiles")
 
 
-def _outsiders_against_all(visits: DataFrame) -> DataFrame:
-    """Seat the visitors outside a host's largest component so that they meet every other one."""
+def _divided_hosts(visits: DataFrame) -> DataFrame:
+    """The hosts with several components: the largest one, and the tiles that the others fill."""
     sizes = visits.groupBy("host", "tiles", "component").count()
     outside_share = 1 - F.max("count") / F.sum("count")
     hosts = sizes.groupBy("host").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.ceil(F.max("tiles") * outside_share).alias("outside_tiles"),
     )
-    seated = Lookup(hosts.where(F.col("outside_tiles") > 0)).join_hot_keys(visits, ["host"])
+    return hosts.where(F.col("outside_tiles") > 0)
+
+
+def _outsiders_against_all(seated: DataFrame) -> DataFrame:
+    """Seat the visitors outside a host's largest component so that they meet every other one."""
 
     def copies(rows: DataFrame, count: str, tile: Column, probes: bool) -> DataFrame:
         numbered = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
@@ -193,7 +202,7 @@ def _verify(nodes: DataFrame, threshold: Fraction, seated: DataFrame) -> DataFra
 
     columns = seated.select("host", "tile", "node", "component", "probes", "signatures")
     tiles = columns.join(nodes.select("node", "shingles").hint("merge"), "node")
-    return finish(tiles.groupBy("host", "tile").applyInArrow(link, "node bigint, other bigint"))
+    return tiles.groupBy("host", "tile").applyInArrow(link, "node bigint, other bigint")
 
 
 def _tile(count: str, draw: int) -> Column:

@@ -73,11 +73,11 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     assert rows(kept) == rows(documents(spark, values[1:]))
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_components_of_a_long_chain_and_a_hub(spark, folder):
     chain = random.Random(3).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (500, 100)]
     expected = brute_force.components({end for link in links for end in link}, links)
-    found = as_dict(connected_components(frame(spark, "a bigint, b bigint", links)))
+    found = as_dict(connected_components(frame(spark, "a bigint, b bigint", links), folder))
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
