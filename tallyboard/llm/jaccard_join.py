@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -31,7 +31,7 @@ from tallyboard.llm.packed import Record
 from tallyboard.llm.prefix_signatures import PrefixScheme
 from tallyboard.llm.sharded import join_frequencies
 from tallyboard.llm.storage import finish, store
-from tallyboard.llm.verification import spanning_links
+from tallyboard.llm.verification import similar_pairs, spanning_links
 from tallyboard.operators.lookup import Lookup
 from tallyboard.sources.filesystem import scratch_folder
 
@@ -64,18 +64,41 @@ def near_duplicate_groups(
     A null or wordless text links with nothing, and a null doc_id gets a null ``component_id``.
     Rows that repeat a doc_id count as versions of one document, any of which can link it.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")
     scheme = PrefixScheme(Fraction(threshold).limit_denominator(), class_bounds)
     with scratch_folder(docs.sparkSession) as folder:
         signed = _signed_sets(docs, shingle_words, scheme, f"{folder}/signed")
         nodes = store(_distinct_sets(signed), f"{folder}/nodes")
         components = _components(nodes, scheme.threshold, tile_shingles, folder)
-        members = signed.select("doc_id", "n_shingles", "fingerprint")
         named = _with_component(nodes.select("fingerprint", "node"), components).drop("node")
-        grouped = Lookup(named).join_hot_keys(members, ["fingerprint"], "left")
-        component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-        return finish(grouped.select("doc_id", "n_shingles", component_id.alias("component_id")))
+        return finish(_members(signed, named, "component_id"))
+
+
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = TILE_SHINGLES,
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``near_duplicate_groups``, for when the groups alone are not enough.
+
+    The first frame gives each doc_id its ``representative_id``, the smallest with the same set.
+    The second has left_id, right_id and similarity for every link between two representatives.
+    Those can be as many as the square of a group's size, which the groups never cost.
+    """
+    scheme = PrefixScheme(Fraction(threshold).limit_denominator(), CLASS_BOUNDS)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return similar_pairs(tile, scheme.threshold)
+
+    with scratch_folder(docs.sparkSession) as folder:
+        signed = _signed_sets(docs, shingle_words, scheme, f"{folder}/signed")
+        nodes = store(_distinct_sets(signed), f"{folder}/nodes")
+        visits, _ = _visits(nodes, tile_shingles, f"{folder}/visits")
+        with_every_tile = F.array_sort(F.array(_tile("tiles", 0), "copy"))
+        tiles = _tiles(nodes, _copies(visits, "tiles", with_every_tile, probes=True))
+        links = tiles.applyInArrow(compare, "left_id bigint, right_id bigint, similarity double")
+        members = _members(signed, nodes.select("fingerprint", "node"), "representative_id")
+        return finish(members.drop("n_shingles")), finish(links.distinct())
 
 
 def drop_near_duplicates(
@@ -93,6 +116,8 @@ def drop_near_duplicates(
 
 def _signed_sets(docs: DataFrame, width: int, scheme: PrefixScheme, path: str) -> DataFrame:
     """Each document's set size and fingerprint and, if it has signatures, those and the set."""
+    if width < 1 or not 0 < scheme.threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")
 
     def sign(block: Record, frequencies: np.ndarray, rows: np.ndarray) -> Columns:
         sets = _shingle_sets(width, block)
@@ -139,29 +164,39 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return candidates.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), *same)
 
 
-def _visits(nodes: DataFrame) -> DataFrame:
-    """Each node at each of its hosts, with the signatures that meet there."""
+def _members(signed: DataFrame, named: DataFrame, name: str) -> DataFrame:
+    """Give each document the id that its fingerprint is ``named`` by, or else its own."""
+    members = signed.select("doc_id", "n_shingles", "fingerprint")
+    joined = Lookup(named.toDF("fingerprint", name)).join_hot_keys(members, ["fingerprint"], "left")
+    group = F.when(F.col("doc_id").isNotNull(), F.coalesce(name, "doc_id"))
+    return joined.select("doc_id", "n_shingles", group.alias(name))
+
+
+def _visits(nodes: DataFrame, tile_shingles: int, path: str) -> tuple[DataFrame, bool]:
+    """Each node at each of its hosts, and whether any host has so many as to need several tiles."""
     postings = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
     host = F.min("node").alias("host")
     buckets = postings.groupBy("signature").agg(host, F.count("*").alias("n"))
     hosted = Lookup(buckets.where(F.col("n") > 1).drop("n")).join_hot_keys(postings, ["signature"])
     weight = F.greatest(F.max("n_shingles"), F.lit(LEAST_SET_WEIGHT)).alias("weight")
     signatures = F.collect_list("signature").alias("signatures")
-    return hosted.groupBy("host", "node").agg(signatures, weight)
+    visits = store(hosted.groupBy("host", "node").agg(signatures, weight), path)
+
+    sizes = visits.groupBy("host").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
+    crowded = Lookup(sizes.where(F.col("tiles") > 1))
+    return crowded.join_hot_keys(visits, ["host"], "left").fillna({"tiles": 1}), crowded.count > 0
 
 
 def _components(
     nodes: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
 ) -> DataFrame:
-    verify, visits = partial(_verify, nodes, threshold), store(_visits(nodes), f"{folder}/visits")
-    sizes = visits.groupBy("host").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
-    crowded = Lookup(sizes.where(F.col("tiles") > 1))
-    visits = crowded.join_hot_keys(visits, ["host"], "left").fillna({"tiles": 1})
+    verify = partial(_verify, nodes, threshold)
+    visits, has_crowds = _visits(nodes, tile_shingles, f"{folder}/visits")
     two_tiles = F.explode(F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1))))
     seated = visits.withColumns({"component": F.col("node"), "probes": F.lit(True)})
     links = verify(seated.withColumn("tile", two_tiles))
     components = connected_components(links, f"{folder}/within-tiles")
-    if not crowded.count:
+    if not has_crowds:
         return components
 
     crowds = store(_with_component(visits.where("tiles > 1"), components), f"{folder}/crowds")
@@ -185,24 +220,27 @@ def _divided_hosts(visits: DataFrame) -> DataFrame:
 
 def _outsiders_against_all(seated: DataFrame) -> DataFrame:
     """Seat the visitors outside a host's largest component so that they meet every other one."""
-
-    def copies(rows: DataFrame, count: str, tile: Column, probes: bool) -> DataFrame:
-        numbered = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
-        return numbered.withColumns({"tile": tile, "probes": F.lit(probes)})
-
     outsiders = seated.where(F.col("component") != F.col("largest"))
-    probing = copies(outsiders, "tiles", F.array(_tile("outside_tiles", 2), "copy"), probes=True)
-    probed = copies(seated, "outside_tiles", F.array("copy", _tile("tiles", 2)), probes=False)
+    probing = _copies(outsiders, "tiles", F.array(_tile("outside_tiles", 2), "copy"), probes=True)
+    probed = _copies(seated, "outside_tiles", F.array("copy", _tile("tiles", 2)), probes=False)
     return probing.unionByName(probed)
 
 
+def _copies(visits: DataFrame, count: str, tile: Column, probes: bool) -> DataFrame:
+    numbered = visits.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+    return numbered.withColumns({"tile": tile, "probes": F.lit(probes)})
+
+
 def _verify(nodes: DataFrame, threshold: Fraction, seated: DataFrame) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return spanning_links(tile, threshold)
 
-    columns = seated.select("host", "tile", "node", "component", "probes", "signatures")
-    tiles = columns.join(nodes.select("node", "shingles").hint("merge"), "node")
-    return tiles.groupBy("host", "tile").applyInArrow(link, "node bigint, other bigint")
+    return _tiles(nodes, seated).applyInArrow(link, "node bigint, other bigint")
+
+
+def _tiles(nodes: DataFrame, seated: DataFrame) -> GroupedData:
+    sets = nodes.select("node", "shingles").hint("merge")
+    return seated.join(sets, "node").groupBy("host", "tile")
 
 
 def _tile(count: str, draw: int) -> Column:

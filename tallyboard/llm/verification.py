@@ -26,26 +26,44 @@ class Sets:
         return sums(self._last_seen_in[elements] == one, offsets_of(self.sizes[others]))
 
 
-def spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+class Tile:
+    """Rows with ``shingles`` and ``signatures``. Only those that share a signature are compared."""
+
+    def __init__(self, rows: pa.Table, threshold: Fraction) -> None:
+        self._shingles, self._signatures = Sets(rows["shingles"]), Sets(rows["signatures"])
+        self._threshold = threshold
+
+    def similar(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the other rows that reach the threshold with one row, and their similarity."""
+        candidates = others[self._signatures.overlaps(one, others) > 0]
+        common = self._shingles.overlaps(one, candidates)
+        united = self._shingles.sizes[one] + self._shingles.sizes[candidates] - common
+        links = common * self._threshold.denominator >= united * self._threshold.numerator
+        return candidates[links], common[links] / united[links]
+
+
+def spanning_links(rows: pa.Table, threshold: Fraction) -> pa.Table:
     """Links that connect all similar sets of a tile: at most one per set, never all pairs.
 
-    A row has its ``component`` as far as known, its ``shingles`` and its ``signatures``. Only a
-    row that ``probes`` is compared with others, and only with those that share a signature and
-    are not yet connected to it. Each link leads to the smallest component that was reached.
+    Each row has its ``component`` as far as known. Only a row that ``probes`` is compared, and not
+    with those already connected to it. A link leads to the smallest component that was reached.
     """
-    shingles, signatures = Sets(tile["shingles"]), Sets(tile["signatures"])
-    known = tile["component"].to_numpy()
-    components, is_waiting = known.copy(), np.ones(len(tile), bool)
-    for one in np.flatnonzero(tile["probes"].to_numpy()):
+    tile, known = Tile(rows, threshold), rows["component"].to_numpy()
+    components, is_waiting = known.copy(), np.ones(len(rows), bool)
+    for one in np.flatnonzero(rows["probes"].to_numpy()):
         is_waiting[one] = False
         others = np.flatnonzero(is_waiting & (components != components[one]))
-        if not len(others):
-            continue
-        others = others[signatures.overlaps(one, others) > 0]
-        common = shingles.overlaps(one, others)
-        united = shingles.sizes[one] + shingles.sizes[others] - common
-        similar = others[common * threshold.denominator >= united * threshold.numerator]
-        reached = components[np.append(similar, one)]
-        components[np.isin(components, reached)] = reached.min()
+        if len(others):
+            reached = components[np.append(tile.similar(one, others)[0], one)]
+            components[np.isin(components, reached)] = reached.min()
     is_merged = components != known
     return pa.table({"node": known[is_merged], "other": components[is_merged]})
+
+
+def similar_pairs(rows: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each two similar sets of a tile, by their smaller and larger ``node``."""
+    tile, nodes = Tile(rows, threshold), rows["node"].to_numpy()
+    partners, scores = zip(*(tile.similar(one, np.arange(one)) for one in range(len(rows))))
+    ends = np.repeat(nodes, [len(each) for each in partners]), nodes[np.concatenate(partners)]
+    smaller, larger = np.sort(ends, axis=0)
+    return pa.table({"left_id": smaller, "right_id": larger, "similarity": np.concatenate(scores)})

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyboard.llm.components import connected_components
-from tallyboard.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tallyboard.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similarity_join
 from tallyboard.llm.prefix_signatures import PrefixScheme
 from tests.helpers import as_dict, frame, rows
 from tests.llm import brute_force
@@ -40,14 +40,27 @@ def assert_finds_all_groups(spark, width, threshold, **tuning):
     assert found == brute_force.jaccard_groups(texts, width, threshold)
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+def test_groups_equal_those_of_all_pairs(spark, as_if_large):
     assert_finds_all_groups(spark, 5, 0.8)
 
 
-def test_combinations_and_many_tiles_lose_no_link(spark, small_blocks, as_if_large):
+def test_combinations_and_many_tiles_lose_no_link(spark, small_blocks):
     assert_finds_all_groups(spark, 3, 0.9, class_bounds=(2, 10), tile_shingles=600)
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    values = [(number, text, None) for number, text in enumerate(TEXTS)]
+    members, links = similarity_join(documents(spark, values), 3, 0.9, tile_shingles=2000)
+    sets = [brute_force.shingles(text, 3) for text in TEXTS]
+    firsts = {number: sets.index(each) if each else number for number, each in enumerate(sets)}
+    assert as_dict(members) == firsts
+    assert as_dict(links) == {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(set(firsts.values())), 2)
+        if sets[a] and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])
+    }
+
+
 @pytest.mark.parametrize("threshold", ["1", "0.9", "0.8", "0.5"])
 @pytest.mark.parametrize("class_bounds", [(), (1,), (3, 12), (1, 1, 1)])
 def test_similar_sets_always_share_a_signature(threshold, class_bounds):
