@@ -104,7 +104,12 @@ class LanguageIdentifier:
     def filter(
         self, docs: DataFrame, wanted: list[str] | None = None, min_score: float = 0.2
     ) -> DataFrame:
-        """The documents in a wanted language, by default any learned one, that score enough."""
+        """The documents in a wanted language, by default any learned one, that score enough.
+
+        With no language learned and none asked for, there is nothing to tell apart, and all stay.
+        """
+        if wanted is None and not self.languages:
+            return docs
         languages = self.languages if wanted is None else wanted
 
         def is_kept(result: Column) -> Column:

@@ -30,7 +30,7 @@ from tallyboard.operators.frames import join_groups
 from tallyboard.operators.lookup import Lookup
 
 # A threshold lies this many interquartile ranges above the upper quartile of log-perplexity,
-# and at least so far that it doubles the perplexity, since copies can shrink the range to nothing.
+# and at least so far that it doubles the perplexity, since near copies can make that range tiny.
 FENCE_RANGES = 3.0
 LEAST_MARGIN = float(np.log(2))
 # A text of this many tokens varies by chance as much as long texts vary by style.
@@ -64,9 +64,10 @@ class QualityClassifier:
         """One row per input row: doc_id, lang, n_tokens, perplexity, threshold and kept.
 
         Each ``lang``, null included, gets its threshold from the quartiles of all its documents
-        but the training sample, which the model has seen. So a clean corpus loses nothing, and up
-        to a quarter of a language can be found bad. A short text gets a wider margin. A tie with
-        the threshold is kept, as is all of a language without one. A text without words is not.
+        but the training sample, which the model has seen; copies count once. So a clean corpus
+        loses nothing, and up to a quarter of a language's different texts can be found bad. A
+        short text gets a wider margin. A tie with the threshold is kept, as is all of a language
+        without one. A text without words is not.
         """
         trained = self.trained_on.hinted().withColumn("trained", F.lit(True))
         texts = join_groups(docs.select(doc_id(), "lang", "text"), trained, ["doc_id"], "left")
@@ -75,6 +76,7 @@ class QualityClassifier:
         quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.75])
         limits = (
             scores.where(F.col("trained").isNull() & (F.col("n_tokens") > 1))
+            .dropDuplicates(["lang", "perplexity"])
             .groupBy("lang")
             .agg(quartiles[0].alias("lower"), quartiles[1].alias("upper"))
         )

@@ -51,6 +51,7 @@ def test_the_filter_keeps_wanted_languages_with_all_their_columns(spark, identif
 def test_without_training_every_text_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(documents(spark, []))
     assert untrained.identify(documents(spark, [(1, "ka", "aa")])).first()[1:3] == ("und", 0)
+    assert untrained.filter(documents(spark, [(1, "ka", "aa")])).count() == 1
     assert untrained.identify(documents(spark, [])).collect() == []
 
 
