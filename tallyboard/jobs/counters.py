@@ -172,9 +172,8 @@ class SketchCounter(QueueCounter):
         each id, which stays on record in ``repairs``. Damaged files are reported.
         """
         self.finish()
-        logged = held_files(queue).join(self.consumed_names(), "file_path", "left_semi")
-        parsed = parse_events(logged).select("file_path", "event_id", "reason")
-        events = screen(parsed, "logged files")
+        parsed = parse_events(held_files(queue)).select("file_path", "event_id", "reason")
+        events = screen(parsed.join(self.consumed_names(), "file_path"), "logged files")
         sketch = self.sketch() or Sketch.empty(queue.sparkSession, self.store.shape)
         short = missing_updates(count_items(events), sketch).where("missing > 0")
         additions = Lookup(short.select("event_id", F.col("missing").alias("cnt")))

@@ -57,8 +57,8 @@ def diagnose_approximate(queue: DataFrame, logged: DataFrame, state: DataFrame)
         cause = None if load_state(state) else "no_state"
     except InvalidSketchState:
         cause = "bad_state"
-    parsed = parse_events(event_files(queue).join(logged, "file_path", "left_semi"))
-    events = parsed.select("file_path", "event_id", "reason", F.lit(1))
+    parsed = parse_events(event_files(queue)).select("file_path", "event_id", "reason", F.lit(1))
+    events = parsed.join(logged, "file_path")
     return _diagnosis(APPROXIMATE, events, F.lit(cause).cast("string"))
 
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.file_names import is_event_file, name_in_archive
 from tallyboard.operators.counting import side_by_side
+from tallyboard.operators.frames import materialize
+from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.sketch import Sketch
+from tallyboard.sources.folders import Queue
 from tallyboard.sources.ledgers import line_names, logged_by, memberships
 from tallyboard.sources.queue import event_files, parse_events
 
@@ -41,14 +44,15 @@ def trace_names(queue: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame
 def next_run_metrics(queue: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``consumer`` with what its next run would ignore, skip, count and reject.
 
-    The queue is read once for all consumers, and only texts that one of them needs are parsed.
+    Only names meet the ledgers, and only texts that some consumer needs are parsed, once.
     """
     is_event = is_event_file(F.col("file_path"))
     awaited = {consumer: is_event & _awaits(consumer) for consumer in ledgers}
-    needed_text = F.when(F.array_contains(F.array(*awaited.values()), True), F.col("file_text"))
-    flagged = queue.join(logged_by(ledgers), "file_path", "left")
+    flagged = materialize(queue.select("file_path").join(logged_by(ledgers), "file_path", "left"))
+    needed = Lookup(flagged.where(F.array_contains(F.array(*awaited.values()), True)))
+    ids = parse_events(Queue(queue).named(needed)).select("file_path", "event_id")
     per_id = (
-        parse_events(flagged.withColumn("file_text", needed_text))
+        flagged.join(ids, "file_path", "left")
         .groupBy("event_id")
         .agg(
             F.count_if(~is_event).alias("ignored"),

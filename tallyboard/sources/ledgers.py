@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.frames import union_all
+from tallyboard.operators.lookup import Lookup
+from tallyboard.sources.folders import Queue
 from tallyboard.sources.queue import event_files, valid_events
 
 # The white space that may surround a name on a ledger line.
@@ -45,10 +47,14 @@ def finished_names(ledgers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def consumed_events(queue: DataFrame, names: DataFrame) -> DataFrame:
-    """The valid events of the named files that are still in the queue."""
-    return valid_events(queue.join(names, "file_path", "left_semi"))
+    """The valid events of the files that are still in the queue, given their distinct names.
+
+    Those are most of the queue, so it is parsed before the join, and no text is shuffled.
+    """
+    return valid_events(queue).join(names, "file_path")
 
 
 def new_events(queue: DataFrame, names: DataFrame) -> DataFrame:
-    """The valid events of all other files. Named files are dropped before they are parsed."""
-    return valid_events(queue.join(names, "file_path", "left_anti"))
+    """The valid events of all other files, which are found by name before any text is read."""
+    waiting = event_files(queue).select("file_path").join(names, "file_path", "left_anti")
+    return valid_events(Queue(queue).named(Lookup(waiting)))
