@@ -46,7 +46,8 @@ def assign_shards(
     largest record if that is more. Equal keys share a shard unless they are larger than that.
 
     Rows that repeat both key and doc_id stay together, each in its own slot. Columns named shard
-    or slot are replaced. With fewer records than shards, some shards are empty.
+    or slot are replaced. With fewer records than shards, some shards are empty. The records are
+    read twice, first only for their keys, so they must be the same each time.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -56,25 +57,15 @@ def assign_shards(
     )
     weight = F.greatest((text_size() if size is None else size).cast("bigint"), F.lit(1))
     record = F.struct(*records.drop("shard", "slot"))
-    rows = materialize(records.select(record, position, weight).toDF("record", "position", "size"))
-    total, largest = rows.agg(F.sum("size"), F.max("size")).first()
-    range_size = (total or 1) / max(shards * RANGES_PER_SHARD, task_count(records.sparkSession))
-
-    splitters: list[Position] = []
-    ranged = crowded = rows.withColumn("range", F.lit(0))
-    sizes = _measure(ranged)
-    while found := set(_sample_splitters(crowded, range_size, len(splitters))) - set(splitters):
-        splitters = sorted({*splitters, *found})
-        ranged = rows.withColumn("range", _range_of(splitters))
-        sizes = materialize(_measure(ranged))
-        overfull = sizes.where(F.col("size") > max(OVERFULL * range_size, largest))
-        if overfull.isEmpty():
-            break
-        crowded = ranged.join(Lookup(overfull.select("range")).hinted(), "range")
+    rows = records.select(record, position, weight).toDF("record", "position", "size")
+    keys = materialize(rows.drop("record"))
+    total, largest = keys.agg(F.coalesce(F.sum("size"), F.lit(1)), F.max("size")).first()
+    range_size = total / max(shards * RANGES_PER_SHARD, task_count(records.sparkSession))
+    range_number, sizes = _split_into_ranges(keys, range_size, largest)
 
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("position"))
-    numbered = ranged.withColumn("number", in_range)
-    placed = numbered.join(Lookup(_place_ranges(sizes, shards, total or 1)).hinted(), "range")
+    numbered = rows.withColumn("range", range_number).withColumn("number", in_range)
+    placed = numbered.join(Lookup(_place_ranges(sizes, shards, total)).hinted(), "range")
     slot = F.col("first_slot") + F.col("number") - 1
     return placed.select("record.*", "shard", slot.alias("slot"))
 
@@ -86,6 +77,25 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     files.write.partitionBy("shard", "chunk").parquet(path)
 
 
+def _split_into_ranges(
+    keys: DataFrame, range_size: float, largest: int
+) -> tuple[Column, DataFrame]:
+    """The range of a position, and the size and rows of each, once none can be usefully divided."""
+    splitters: list[Position] = []
+    range_number, crowded = F.lit(0), keys
+    sizes = _measure(keys.withColumn("range", range_number))
+    while found := set(_sample_splitters(crowded, range_size, len(splitters))) - set(splitters):
+        splitters = sorted({*splitters, *found})
+        range_number = _range_of(splitters)
+        ranged = keys.withColumn("range", range_number)
+        sizes = materialize(_measure(ranged))
+        overfull = Lookup(sizes.where(F.col("size") > max(OVERFULL * range_size, largest)))
+        if not overfull.count:
+            break
+        crowded = ranged.join(overfull.hinted(), "range", "left_semi")
+    return range_number, sizes
+
+
 def _sample_splitters(rows: DataFrame, range_size: float, known: int) -> list[Position]:
     """Positions about ``range_size`` apart. The first ones, with none known, only separate keys.
 
