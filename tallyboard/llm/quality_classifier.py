@@ -29,10 +29,11 @@ from tallyboard.llm.words import AS_WRITTEN, Words, code_points, map_characters
 from tallyboard.operators.frames import join_groups
 from tallyboard.operators.lookup import Lookup
 
-# A threshold lies this many interquartile ranges above the upper quartile of log-perplexity,
-# and at least so far that it doubles the perplexity, since near copies can make that range tiny.
-FENCE_RANGES = 3.0
-LEAST_MARGIN = float(np.log(2))
+# A threshold lies this many times as far above the median log-perplexity as the lower quartile lies
+# below it. That is Tukey's outer fence, measured on the side that junk does not reach. Near copies
+# can make the distance tiny, so a threshold is at least four times the median perplexity.
+FENCE_DISTANCES = 7.0
+LEAST_MARGIN = float(np.log(4))
 # A text of this many tokens varies by chance as much as long texts vary by style.
 NOISY_TOKENS = 40
 
@@ -65,20 +66,20 @@ class QualityClassifier:
 
         Each ``lang``, null included, gets its threshold from the quartiles of all its documents
         but the training sample, which the model has seen; copies count once. So a clean corpus
-        loses nothing, and up to a quarter of a language's different texts can be found bad. A
-        short text gets a wider margin. A tie with the threshold is kept, as is all of a language
-        without one. A text without words is not.
+        loses nothing, and up to half of a language's different texts can be found bad. A short
+        text gets a wider margin. A tie with the threshold is kept, as is all of a language without
+        one. A text without words is not.
         """
         trained = self.trained_on.hinted().withColumn("trained", F.lit(True))
         texts = join_groups(docs.select(doc_id(), "lang", "text"), trained, ["doc_id"], "left")
         tokenize = partial(_tokens_without_stutter, self.common_words)
         scores = self.model.score(texts, tokenize, keep=("lang", "trained"))
-        quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.75])
+        quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.5])
         limits = (
             scores.where(F.col("trained").isNull() & (F.col("n_tokens") > 1))
             .dropDuplicates(["lang", "perplexity"])
             .groupBy("lang")
-            .agg(quartiles[0].alias("lower"), quartiles[1].alias("upper"))
+            .agg(quartiles[0].alias("lower"), quartiles[1].alias("median"))
         )
         judged = Lookup(limits).join_hot_keys(scores, ["lang"], "left")
         is_usual = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
@@ -98,8 +99,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _threshold() -> Column:
-    margin = F.greatest(FENCE_RANGES * (F.col("upper") - F.col("lower")), F.lit(LEAST_MARGIN))
-    return F.exp(F.col("upper") + margin * F.sqrt(1 + NOISY_TOKENS / F.col("n_tokens")))
+    margin = F.greatest(FENCE_DISTANCES * (F.col("median") - F.col("lower")), F.lit(LEAST_MARGIN))
+    return F.exp(F.col("median") + margin * F.sqrt(1 + NOISY_TOKENS / F.col("n_tokens")))
 
 
 def _commonest(docs: DataFrame, limit: int) -> np.ndarray:
