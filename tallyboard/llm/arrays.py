@@ -58,6 +58,29 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order, and the position that each came from.
+
+    NumPy sorts values several times faster than indices. So each position first stands in for the
+    lowest bits of its hash, and the few hashes that differ only there are put right afterwards.
+    """
+    bits = len(hashes).bit_length()
+    marked = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    positions = (marked & (1 << bits) - 1).view(np.int64)
+    nearly_sorted = hashes[positions]
+    corrections = np.argsort(nearly_sorted, kind="stable")
+    return nearly_sorted[corrections], positions[corrections]
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, and the index of each given one among them."""
+    ordered, positions = sort_hashes(hashes.ravel())
+    is_new, numbers = run_starts(ordered), np.empty(hashes.size, np.int32)
+    numbers[positions] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], numbers.reshape(hashes.shape)
+
+
 def extend_hash(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences after one more symbol is appended to each."""
     mixed = hashes * MULTIPLIERS[0] + symbols

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import extend_hash, ranges, run_starts
+from tallyboard.llm.arrays import extend_hash, ranges, run_starts, sort_hashes
 from tallyboard.llm.blocks import Tokenizer, block_bytes, listed_columns, store_blocks
 from tallyboard.llm.documents import Columns, map_batches
 from tallyboard.llm.packed import Record, group_records, to_columns
@@ -143,10 +143,9 @@ def _parcels(block: Record, n: int, shards: int) -> list[Record]:
 
 
 def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = keys_of(grams)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], grams[order[starts]], np.add.reduceat(counts[order], starts)
+    keys, order = sort_hashes(keys_of(grams))
+    starts = np.flatnonzero(run_starts(keys))
+    return keys[starts], grams.take(order[starts], axis=0), np.add.reduceat(counts[order], starts)
 
 
 def _all_keys(order: int, block: Record) -> np.ndarray:

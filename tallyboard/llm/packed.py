@@ -34,7 +34,7 @@ def pack(values: np.ndarray) -> bytes:
     body = flat if layout == PLAIN else flat.view(np.uint8).reshape(-1, flat.itemsize).T
     width = values.shape[1] if values.ndim == 2 else 0
     header = bytes([ord(flat.dtype.char), width, layout])
-    return header + zstandard.compress(body.tobytes(), 3 if layout == PLAIN else 1)
+    return header + zstandard.compress(body.tobytes(), level=1)
 
 
 def unpack(data: bytes) -> np.ndarray:

@@ -13,7 +13,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.llm.arrays import distinct, offsets_of, run_starts
+from tallyboard.llm.arrays import distinct, number_hashes, offsets_of, run_starts
 from tallyboard.llm.documents import Columns
 from tallyboard.llm.packed import Record, group_records, join_records, map_records, to_columns
 from tallyboard.llm.storage import store_bucketed
@@ -96,7 +96,7 @@ def join_frequencies(
         return _from_block(block, scatter(keys, shards, keys=keys, values=counts))
 
     def answer(requests: list[Record]) -> Columns:
-        _, places = np.unique(gather(requests, "keys"), return_inverse=True)
+        _, places = number_hashes(gather(requests, "keys"))
         totals = np.bincount(places, gather(requests, "values")).astype(np.int64)[places]
         bounds = offsets_of([len(request["keys"]) for request in requests])
         return _replies(requests, iter(np.split(totals, bounds[1:-1])))
@@ -111,7 +111,8 @@ def scatter(keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> Iterator
     shard = _shard_of(keys, shards)
     order = np.argsort(shard, kind="stable")
     for rows in np.split(order, np.flatnonzero(run_starts(shard[order])))[1:]:
-        yield {"shard": int(shard[rows[0]])} | {name: each[rows] for name, each in columns.items()}
+        parcel = {name: column.take(rows, axis=0) for name, column in columns.items()}
+        yield parcel | {"shard": int(shard[rows[0]])}
 
 
 def gather(parcels: list[Record], name: str) -> np.ndarray:
@@ -132,8 +133,8 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, places = np.unique(keys, return_inverse=True)
-    return keys, np.stack([np.bincount(places, column) for column in values.T]).T
+    keys, places = number_hashes(keys)
+    return keys, np.column_stack([np.bincount(places, column) for column in values.T])
 
 
 def _from_block(block: Record, parcels: Iterator[Record]) -> Columns:
@@ -152,7 +153,7 @@ def _deliver(
     blocks: DataFrame, replies: DataFrame, shards: int, keys_of: KeysOf, use: UseValues, schema: str
 ) -> DataFrame:
     def receive(block: Record, received: list[Record]) -> Columns:
-        keys, places = np.unique(keys_of(block), return_inverse=True)
+        keys, places = number_hashes(keys_of(block))
         rows = np.empty(len(keys), np.int32)
         rows[np.argsort(_shard_of(keys, shards), kind="stable")] = np.arange(len(keys))
         in_order = sorted(received, key=itemgetter("shard"))
