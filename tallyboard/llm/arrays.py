@@ -65,12 +65,14 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest bits of its hash, and the few hashes that differ only there are put right afterwards.
     """
     bits = len(hashes).bit_length()
-    marked = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    marked = hashes >> bits << bits
+    marked |= np.arange(len(hashes), dtype=np.uint32)
     marked.sort()
-    positions = (marked & (1 << bits) - 1).view(np.int64)
-    nearly_sorted = hashes[positions]
-    corrections = np.argsort(nearly_sorted, kind="stable")
-    return nearly_sorted[corrections], positions[corrections]
+    positions = marked.astype(np.int32) & (1 << bits) - 1
+    ordered = hashes.take(positions, out=marked, mode="clip")
+    positions = positions[np.argsort(ordered, kind="stable")]
+    ordered.sort(kind="stable")
+    return ordered, positions
 
 
 def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,20 +4,15 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.documents import Columns, map_batches
+from tallyboard.llm.documents import Columns, block_bytes, map_batches
 from tallyboard.llm.packed import Record, to_columns
 from tallyboard.llm.storage import store_bucketed
 from tallyboard.llm.words import LOWER_CASE, Words
 from tallyboard.session import task_count
 
-# The text behind one block, and behind one shard. A task needs about 30 times as much memory.
-# Larger blocks repeat fewer keys and send fuller parcels, so raise it as far as memory allows.
-BLOCK_BYTES_SETTING = "spark.tallyboard.llm.blockBytes"
-DEFAULT_BLOCK_BYTES = 8 << 20
-
 # Gives the texts' tokens as ``codes[ids]``, with the ``offsets`` of the texts in ``ids``.
 Tokenizer = Callable[[pa.Array], Record]
 
@@ -28,11 +23,6 @@ def lower_case_words(texts: pa.Array) -> Record:
     return {"codes": words.hashes(), "ids": words.ids, "offsets": words.offsets}
 
 
-def block_bytes(spark: SparkSession) -> int:
-    """The session's block size."""
-    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-
-
 def shard_count(docs: DataFrame) -> int:
     """So many shards that each gets the keys of about one block of these documents."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -1,5 +1,6 @@
 """What all operators do with a frame of documents: batch its texts, sample it and filter it."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -15,6 +16,11 @@ from tallyboard.operators.lookup import Lookup
 
 # A task works on about this much text at a time. A longer text is taken whole, on its own.
 BATCH_BYTES = 4 << 20
+# The text behind one block, and behind one shard. A task needs about 30 times as much memory.
+# Larger blocks repeat fewer keys and send fuller parcels, so raise it as far as memory allows.
+BLOCK_BYTES_SETTING = "spark.tallyboard.llm.blockBytes"
+DEFAULT_BLOCK_BYTES = 8 << 20
+TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, ArrayLike]
 
@@ -39,16 +45,30 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """The session's block size."""
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+
+
+def release_memory() -> None:
+    """Give back what a task has freed. Its worker lives on, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_function(
     compute: Callable[[pa.Array], Columns], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> Column:
     """A struct column with the fields that ``compute`` derives from each batch of texts."""
     fields = arrow_schema(schema)
+    _limit_transfers(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(pc.binary_length(texts), batch_bytes):
                 yield record_batch(compute(texts[part]), fields).to_struct_array()
+        release_memory()
 
     # The mark keeps the optimizer from repeating the call in each filter on its result.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()(whole_text())
@@ -62,12 +82,14 @@ def map_batches(
 ) -> DataFrame:
     """Turn each batch of rows, whose ``text`` is never null, into any number of new rows."""
     fields = arrow_schema(schema)
+    _limit_transfers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]), batch_bytes):
                 for columns in compute(batch[part]):
                     yield record_batch(columns, fields)
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -101,3 +123,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not rejected; null is an id like any other."""
     ids = Lookup(rejected.select(doc_id())).hinted()
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand Python a block at a time.
+
+    Both sides hold several copies of a transfer outside the heap. The limit leaves room for the
+    row that passes it.
+    """
+    if spark.conf.get(TRANSFER_BYTES_SETTING, None) is None:
+        size = max(block_bytes(spark), DEFAULT_BLOCK_BYTES)
+        spark.conf.set(TRANSFER_BYTES_SETTING, size * 7 // 8)

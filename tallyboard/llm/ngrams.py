@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import extend_hash, ranges, run_starts, sort_hashes
-from tallyboard.llm.blocks import Tokenizer, block_bytes, listed_columns, store_blocks
-from tallyboard.llm.documents import Columns, map_batches
+from tallyboard.llm.blocks import Tokenizer, listed_columns, store_blocks
+from tallyboard.llm.documents import Columns, block_bytes, map_batches
 from tallyboard.llm.packed import Record, group_records, to_columns
 from tallyboard.llm.sharded import KIND_BITS, ShardedTable, gather, partial_sums, scatter
 from tallyboard.llm.storage import finish, store_bucketed

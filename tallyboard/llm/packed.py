@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallyboard.llm.documents import Columns, arrow_schema, record_batch
+from tallyboard.llm.documents import Columns, arrow_schema, record_batch, release_memory
 
 PLAIN, BY_BYTE, DIFFERENCES_BY_BYTE = range(3)
 
@@ -69,6 +69,7 @@ def map_records(frame: DataFrame, compute: Callable[[Record], Columns], schema:
         for batch in batches:
             for record in _records(batch):
                 yield from _table(compute(record), fields).to_batches()
+        release_memory()
 
     return frame.mapInArrow(apply, schema)
 

@@ -8,7 +8,7 @@ on is never tried again, which keeps the time linear however long a word is.
 
 import os
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -25,10 +25,10 @@ from tallyboard.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece,
 from tallyboard.llm.words import as_bytes, as_strings, number_strings
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# What each worker remembers: the ids of segments up to a length, and verdicts on pairs of pieces.
-CACHED_SEGMENTS = 300_000
-CACHED_SEGMENT_LENGTH = 40
-CACHED_PAIRS = 300_000
+# What each worker remembers: the ids of its latest segments, and verdicts on pairs of pieces.
+CACHED_SEGMENT_BYTES = 6 << 20
+CACHED_PAIRS = 170_000
+SEGMENT_SCHEMA = pa.schema({"segment": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 NEVER_MERGED = float("-inf")
 # Stands for a control piece while decoding. It is not UTF-8, and so ends any run of byte pieces.
@@ -81,7 +81,6 @@ class BacktrackingSplitter:
     """Splits text into the pieces that merging by score would give."""
 
     def __init__(self, scores: dict[str, float]) -> None:
-        self._scores = scores
         self._automaton = ahocorasick.Automaton()
         self._shorter = {}
         for piece in scores:
@@ -89,7 +88,7 @@ class BacktrackingSplitter:
             prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
             self._shorter[piece] = next(filter(scores.__contains__, prefixes), piece[0])
         self._automaton.make_automaton()
-        self._go_together = lru_cache(CACHED_PAIRS)(self._survive_merging)
+        self._go_together = lru_cache(CACHED_PAIRS)(partial(_survive_merging, scores))
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text that is not empty. A character in no piece stands for itself."""
@@ -112,20 +111,6 @@ class BacktrackingSplitter:
                 position -= len(piece)
             piece = self._shorter[piece]
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces gives them back. ``left`` may be empty."""
-        score_of, parts = self._scores.get, list(left + right)
-        scores = [score_of(first + second, NEVER_MERGED) for first, second in pairwise(parts)]
-        while scores and (best := max(scores)) > NEVER_MERGED:
-            at = scores.index(best)
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            if at:
-                scores[at - 1] = score_of(parts[at - 1] + parts[at], NEVER_MERGED)
-            if at < len(scores):
-                scores[at] = score_of(parts[at] + parts[at + 1], NEVER_MERGED)
-        return parts == ([left, right] if left else [right])
-
 
 class PieceCodec:
     """Encodes and decodes Arrow batches within one worker."""
@@ -145,7 +130,7 @@ class PieceCodec:
         }
         scores = {text: model.pieces[number].score for text, number in self._ids.items()}
         self._splitter = BacktrackingSplitter(scores)
-        self._cached_ids = lru_cache(CACHED_SEGMENTS)(self._segment_ids)
+        self._recent = pa.record_batch([[], []], SEGMENT_SCHEMA)
         self._may_join = _byte_pairs_within(scores)
         self._surfaces = pa.array([_surface(each, model) for each in model.pieces], pa.binary())
         self._kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
@@ -160,11 +145,7 @@ class PieceCodec:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments, numbers = number_strings(joined, cuts)
-        encoded = [
-            (self._cached_ids if len(each) <= CACHED_SEGMENT_LENGTH else self._segment_ids)(each)
-            for each in as_strings(segments)
-        ]
-        in_order = pa.array(encoded, pa.list_(pa.int32())).take(numbers)
+        in_order = self._encode_segments(segments).take(numbers)
         offsets = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(in_order.values.to_numpy(), offsets[1:], self._end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
@@ -180,6 +161,22 @@ class PieceCodec:
         prefixes = np.where(first_kinds == NORMAL, self._prefix.decode(), "")
         return pa.array(map(str.removeprefix, texts, prefixes), pa.string())
 
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of different segments, of which only those not seen lately are split."""
+        places = pc.index_in(self._recent["segment"], segments)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(segments)), known)
+        encoded = [self._segment_ids(each) for each in as_strings(segments.take(new))]
+        parts = [
+            self._recent.filter(places.is_valid()),
+            pa.record_batch([segments.take(new), encoded], SEGMENT_SCHEMA),
+            self._recent.filter(places.is_null()),
+        ]
+        latest_first = pa.concat_batches(parts)
+        sizes = np.cumsum(pc.binary_length(latest_first["segment"]))
+        self._recent = latest_first[: np.searchsorted(sizes, CACHED_SEGMENT_BYTES)]
+        return latest_first["ids"].take(np.argsort(np.concatenate([known, new])))
+
     def _segment_ids(self, segment: str) -> tuple[int, ...]:
         pieces = self._splitter.split(segment)
         ids = tuple(map(self._ids.get, pieces))
@@ -191,6 +188,21 @@ class PieceCodec:
         return [self._byte_ids[byte] for byte in piece.encode()]
 
 
+def _survive_merging(piece_scores: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces gives them back. ``left`` may be empty."""
+    score_of, parts = piece_scores.get, list(left + right)
+    scores = [score_of(first + second, NEVER_MERGED) for first, second in pairwise(parts)]
+    while scores and (best := max(scores)) > NEVER_MERGED:
+        at = scores.index(best)
+        parts[at] += parts.pop(at + 1)
+        del scores[at]
+        if at:
+            scores[at - 1] = score_of(parts[at - 1] + parts[at], NEVER_MERGED)
+        if at < len(scores):
+            scores[at] = score_of(parts[at] + parts[at + 1], NEVER_MERGED)
+    return parts == ([left, right] if left else [right])
+
+
 def _byte_pairs_within(pieces: dict[str, float]) -> np.ndarray:
     """Which byte can follow which inside a piece or inside a character."""
     may_join = np.zeros((256, 256), bool)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyboard.llm.blocks import BLOCK_BYTES_SETTING
+from tallyboard.llm.documents import BLOCK_BYTES_SETTING
 from tests.helpers import settings
 
 
