@@ -51,7 +51,7 @@ def block_bytes(spark: SparkSession) -> int:
 
 
 def release_memory() -> None:
-    """Give back what a task has freed. Its worker lives on, and would keep its peak size."""
+    """Give back freed memory. A worker outlives its tasks, and would keep its peak size."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
@@ -68,7 +68,7 @@ def text_function(
         for texts in batches:
             for part in slices(pc.binary_length(texts), batch_bytes):
                 yield record_batch(compute(texts[part]), fields).to_struct_array()
-        release_memory()
+            release_memory()
 
     # The mark keeps the optimizer from repeating the call in each filter on its result.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()(whole_text())
