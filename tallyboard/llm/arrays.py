@@ -70,8 +70,9 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     marked.sort()
     positions = marked.astype(np.int32) & (1 << bits) - 1
     ordered = hashes.take(positions, out=marked, mode="clip")
-    positions = positions[np.argsort(ordered, kind="stable")]
-    ordered.sort(kind="stable")
+    if np.any(ordered[1:] < ordered[:-1]):
+        positions = positions[np.argsort(ordered, kind="stable")]
+        ordered.sort(kind="stable")
     return ordered, positions
 
 

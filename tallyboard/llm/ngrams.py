@@ -35,19 +35,20 @@ class TokenValues:
 
     def __init__(self, block: Record, order: int, values: np.ndarray, rows: np.ndarray) -> None:
         self.offsets = block["offsets"] + np.arange(len(block["offsets"]))
-        self._positions = _positions_from(block["offsets"], 1)
-        self._values = values
-        self._empty_context, self._rows = rows[0], rows[1:].reshape(order, -1)
+        positions, (codes, ids) = _positions_from(block["offsets"], 1), _marked(block)
+        empty_context, unigrams, longer = np.split(rows, [1, 1 + len(codes)])
+        by_order = [unigrams[ids], *longer.reshape(order - 1, len(ids))]
+        self._columns = np.ascontiguousarray(values.T)
+        self._grams = [each[positions] for each in by_order]
+        self._contexts = [empty_context, *(each[positions - 1] for each in by_order[:-1])]
 
     def of_gram(self, n: int, column: int) -> np.ndarray:
         """One value of the n-gram that ends with each token."""
-        return self._values[self._rows[n - 1, self._positions], column]
+        return self._columns[column].take(self._grams[n - 1])
 
     def of_context(self, n: int, column: int) -> np.ndarray:
         """One value of the ``n - 1`` tokens before each token."""
-        if n == 1:
-            return np.full(len(self._positions), self._values[self._empty_context, column])
-        return self._values[self._rows[n - 2, self._positions - 1], column]
+        return np.broadcast_to(self._columns[column].take(self._contexts[n - 1]), self.offsets[-1])
 
 
 def keys_of(grams: np.ndarray) -> np.ndarray:
@@ -121,11 +122,12 @@ def score_texts(
         return finish(table.join(blocks, partial(_all_keys, order), use, f"{listed}, {schema}"))
 
 
-def _marked(block: Record) -> np.ndarray:
-    """The token codes of a block with the two marks around each text."""
-    offsets = block["offsets"]
+def _marked(block: Record) -> tuple[np.ndarray, np.ndarray]:
+    """A block's codes and ids, with the two marks around each text."""
+    codes, offsets = block["codes"], block["offsets"]
     bounds = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-    return np.insert(block["codes"][block["ids"]], bounds, np.tile([START, END], len(offsets) - 1))
+    marks = np.tile([len(codes), len(codes) + 1], len(offsets) - 1)
+    return np.append(codes, [START, END]), np.insert(block["ids"], bounds, marks)
 
 
 def _positions_from(offsets: np.ndarray, skipped: int) -> np.ndarray:
@@ -135,9 +137,14 @@ def _positions_from(offsets: np.ndarray, skipped: int) -> np.ndarray:
 
 
 def _parcels(block: Record, n: int, shards: int) -> list[Record]:
-    tokens, ends = _marked(block), _positions_from(block["offsets"], max(n - 1, 1))
-    found = np.column_stack([tokens[ends - back] for back in reversed(range(n))])
-    keys, grams, counts = _add_up(found, np.ones(len(found), np.int64))
+    (codes, ids), ends = _marked(block), _positions_from(block["offsets"], max(n - 1, 1))
+    if n == 1:
+        uses = np.bincount(ids[ends])
+        found, counts = codes[uses > 0, None], uses[uses > 0]
+    else:
+        found = np.column_stack([codes.take(ids[ends - back]) for back in reversed(range(n))])
+        counts = np.ones(len(found), np.int64)
+    keys, grams, counts = _add_up(found, counts)
     parcels = scatter(keys, shards, grams=grams, counts=counts)
     return [parcel | {"block": n * shards + parcel["shard"]} for parcel in parcels]
 
@@ -149,14 +156,16 @@ def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _all_keys(order: int, block: Record) -> np.ndarray:
-    """The empty context, then for each order the n-gram that ends at each marked position.
+    """The empty context, each code, and per higher order the n-gram that ends at each position.
 
     One that reaches into the text before was never counted, and is simply not found.
     """
-    tokens = _marked(block)
-    hashes = np.ones(len(tokens), np.uint64)
-    keys = [_with_order(hashes[:1], 0)]
-    for n in range(1, order + 1):
+    codes, ids = _marked(block)
+    start = np.ones(1, np.uint64)
+    unigrams = extend_hash(start, codes)
+    keys = [_with_order(start, 0), _with_order(unigrams, 1)]
+    tokens, hashes = codes.take(ids), unigrams.take(ids)
+    for n in range(2, order + 1):
         hashes = extend_hash(np.roll(hashes, 1), tokens)
         keys.append(_with_order(hashes, n))
     return np.concatenate(keys)

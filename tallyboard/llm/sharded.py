@@ -125,7 +125,7 @@ def find(shard: Record | None, keys: np.ndarray, width: int) -> np.ndarray:
     if shard is None:
         return np.zeros((len(keys), width))
     places = np.searchsorted(shard["keys"], keys).clip(max=len(shard["keys"]) - 1)
-    return np.where((shard["keys"][places] == keys)[:, None], shard["values"][places], 0.0)
+    return np.where(shard["keys"][places] == keys, shard["values"].T.take(places, axis=1), 0.0).T
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
