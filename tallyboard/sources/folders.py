@@ -169,6 +169,16 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.substring_index("file_text", "\n", 1).alias("line_text"))
 
 
+def unseen_by_streams(spark: SparkSession, path: str, bulk: bool = False) -> DataFrame:
+    """The listing of those event files in a queue folder that ``stream_queue`` never delivers."""
+    name = F.col("file_path")
+    is_hidden = name.startswith(".") | (name.startswith("_") & ~name.contains("="))
+    unseen = name.endswith(".json") & (is_hidden | (F.col("size") == 0))
+    if bulk:
+        unseen |= name.endswith(BULK_SUFFIX) & is_hidden
+    return Folder(spark, path).listing().where(unseen)
+
+
 def stream_queue(
     spark: SparkSession, path: str, bulk: bool = False, increment_bytes: int = INCREMENT_BYTES
 ) -> DataFrame:
@@ -176,8 +186,12 @@ def stream_queue(
 
     With ``bulk``, each line of a file ``x.jsonl`` comes as a message named ``x.json``. Files must
     appear whole. Spark's stream source sees neither empty files nor names that begin with ``_`` or
-    ``.``; a queue that has such events needs ``read_queue``.
+    ``.``. A warning counts those that are there now; a queue that has any needs ``read_queue``.
     """
+    unseen = unseen_by_streams(spark, path, bulk)
+    count, example = unseen.agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        log.warning("A stream cannot see %d of the files in %s, such as %s.", count, path, example)
 
     def load(kind: str, schema: str, pattern: str) -> DataFrame:
         options = {"maxBytesPerTrigger": increment_bytes, "pathGlobFilter": pattern}

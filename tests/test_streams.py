@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyboard.jobs.publishing import publish
 from tallyboard.operators.sketch import SketchShape
 from tallyboard.plans import streams, streams_sql
-from tallyboard.sources.folders import stream_queue
+from tallyboard.sources.folders import stream_queue, unseen_by_streams
 from tallyboard.sources.parts import PartTable
 from tallyboard.sources.sketch_files import InvalidSketchState
 from tallyboard.sources.tables import SCHEMAS, stream_table
@@ -222,3 +222,26 @@ def test_a_state_of_another_size_is_not_taken_over(spark, tmp_path):
     tables = write_tables(tmp_path, sketch_state=[("state.json", "[[1]]")], topic_events=[])
     with pytest.raises(InvalidSketchState):
         streams.stream_sketch(spark, tables)
+
+
+def test_each_queue_file_is_either_streamed_or_reported(spark, tmp_path, caplog):
+    queue = tmp_path / "queue"
+    queue.mkdir()
+    for name in ("a.json", "_b.json", ".c.json", "_d=1.json", "e.jsonl", "_f.jsonl", "_SUCCESS"):
+        (queue / name).write_text('{"event_id": "x"}\n')
+    (queue / "empty.json").touch()
+
+    with caplog.at_level("WARNING", "tallyboard"):
+        messages = stream_queue(spark, str(queue), bulk=True)
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    writer = messages.writeStream.trigger(availableNow=True)
+    writer.start(output, "parquet", checkpointLocation=checkpoint).awaitTermination()
+
+    def names(files):
+        return sorted(row.file_path for row in files.collect())
+
+    singles = [".c.json", "_b.json", "empty.json"]
+    assert names(spark.read.parquet(output)) == ["_d=1.json", "a.json", "e.json"]
+    assert names(unseen_by_streams(spark, str(queue))) == singles
+    assert names(unseen_by_streams(spark, str(queue), bulk=True)) == sorted([*singles, "_f.jsonl"])
+    assert "cannot see 4 of the files" in caplog.text
