@@ -23,16 +23,20 @@ from tallyboard.llm.documents import (
     without,
 )
 from tallyboard.llm.kneser_ney import KneserNeyModel
+from tallyboard.llm.near_copies import fingerprint, representatives
 from tallyboard.llm.ngrams import UNKNOWN
 from tallyboard.llm.packed import Record
+from tallyboard.llm.storage import finish
 from tallyboard.llm.words import AS_WRITTEN, Words, code_points, map_characters
-from tallyboard.operators.frames import join_groups
 from tallyboard.operators.lookup import Lookup
 
-# A threshold lies this many times as far above the median log-perplexity as the lower quartile lies
-# below it. That is Tukey's outer fence, measured on the side that junk does not reach. Near copies
-# can make the distance tiny, so a threshold is at least four times the median perplexity.
-FENCE_DISTANCES = 7.0
+# One in so many trusted texts is never trained on, so that a small language has held-out ones too.
+FOLDS = 5
+# A threshold lies twice as far above the median log-perplexity of held-out trusted texts as this
+# quantile of them. With fewer texts than these, a single one could set the quantile.
+HIGH_QUANTILE, LEAST_HELD_OUT = 0.95, 20
+FENCE_DISTANCES = 2.0
+# A threshold is at least four times the median perplexity.
 LEAST_MARGIN = float(np.log(4))
 # A text of this many tokens varies by chance as much as long texts vary by style.
 NOISY_TOKENS = 40
@@ -40,11 +44,12 @@ NOISY_TOKENS = 40
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A model of trusted text, the hashes of its common words, and the ids it was trained on."""
+    """A model of trusted text, and the fingerprints of those texts it did and did not see."""
 
     model: KneserNeyModel
     common_words: np.ndarray
     trained_on: Lookup
+    held_out: Lookup
 
     @classmethod
     def fit(
@@ -54,34 +59,36 @@ class QualityClassifier:
         common_words: int = 1000,
         sample_per_language: int = 2500,
     ) -> Self:
-        """Learn from about ``sample_per_language`` trusted documents of each ``lang``."""
-        sample = sample_per_label(trusted.select(doc_id(), "lang"), "lang", sample_per_language)
-        ids = Lookup(sample.select("doc_id").distinct())
-        texts = join_groups(trusted.select(doc_id(), "text"), ids.hinted(), ["doc_id"])
+        """Learn from about ``sample_per_language`` trusted documents of each ``lang``.
+
+        A group of copies or near copies counts as one document. All others are held out.
+        """
+        different = representatives(trusted)
+        eligible = different.where(F.col("fingerprint") % FOLDS != 0)
+        numbered = eligible.withColumn("doc_id", F.col("fingerprint"))
+        sample = sample_per_label(numbered, "lang", sample_per_language)
+        trained_on = Lookup(sample.select("fingerprint"))
+        held_out = Lookup(_among(different.select("fingerprint"), trained_on, "left_anti"))
+        chosen = _among(trusted.select(fingerprint(), "text"), trained_on)
+        texts = finish(chosen.distinct())
         common = _commonest(texts, common_words)
-        return cls(KneserNeyModel.fit(texts, order, partial(_tokens, common)), common, ids)
+        model = KneserNeyModel.fit(texts, order, partial(_tokens, common))
+        return cls(model, common, trained_on, held_out)
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, lang, n_tokens, perplexity, threshold and kept.
 
-        Each ``lang``, null included, gets its threshold from the quartiles of all its documents
-        but the training sample, which the model has seen; copies count once. So a clean corpus
-        loses nothing, and up to half of a language's different texts can be found bad. A short
-        text gets a wider margin. A tie with the threshold is kept, as is all of a language without
-        one. A text without words is not.
+        Each ``lang``, null included, gets its threshold from the median and a high quantile of all
+        held-out trusted texts among its documents. If those are too few, the median of all its
+        documents but the training sample serves alone, and up to half of them can be found bad.
+        Either way, a group of copies or near copies counts once. A short text gets a wider margin.
+        A tie with the threshold is kept, as is all of a language without one. A text without words
+        is not.
         """
-        trained = self.trained_on.hinted().withColumn("trained", F.lit(True))
-        texts = join_groups(docs.select(doc_id(), "lang", "text"), trained, ["doc_id"], "left")
+        texts = docs.select(doc_id(), "lang", fingerprint(), "text")
         tokenize = partial(_tokens_without_stutter, self.common_words)
-        scores = self.model.score(texts, tokenize, keep=("lang", "trained"))
-        quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.5])
-        limits = (
-            scores.where(F.col("trained").isNull() & (F.col("n_tokens") > 1))
-            .dropDuplicates(["lang", "perplexity"])
-            .groupBy("lang")
-            .agg(quartiles[0].alias("lower"), quartiles[1].alias("median"))
-        )
-        judged = Lookup(limits).join_hot_keys(scores, ["lang"], "left")
+        scores = self.model.score(texts, tokenize, keep=("lang", "fingerprint"))
+        judged = self._limits(docs, scores).join_hot_keys(scores, ["lang"], "left")
         is_usual = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
         return judged.select(
             "doc_id", "lang", "n_tokens", "perplexity", _threshold().alias("threshold")
@@ -91,6 +98,20 @@ class QualityClassifier:
         """The documents that are kept. Rows that share a doc_id go if one of them is rejected."""
         return without(docs, self.classify(docs).where(~F.col("kept")))
 
+    def _limits(self, docs: DataFrame, scores: DataFrame) -> Lookup:
+        """Each language's ``median`` log-perplexity and, from trusted texts only, its ``high``."""
+        different = scores.dropDuplicates(["lang", "fingerprint"])
+        quantiles = F.percentile_approx(F.log("perplexity"), [0.5, HIGH_QUANTILE])
+        median, high = quantiles[0].alias("median"), quantiles[1].alias("high")
+        held_out = _among(different, self.held_out).groupBy("lang")
+        measured = held_out.agg(median, high, F.count("*").alias("texts"))
+        trusted = Lookup(measured.where(F.col("texts") >= LEAST_HELD_OUT).drop("texts"))
+
+        others = trusted.join_hot_keys(docs.select("lang", "text"), ["lang"], "left_anti")
+        unseen = _among(representatives(others).select("fingerprint"), self.trained_on, "left_anti")
+        untrusted = _among(different, Lookup(unseen)).groupBy("lang").agg(median)
+        return Lookup(trusted.rows.unionByName(untrusted, allowMissingColumns=True))
+
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` (doc_id, quality) rates 1."""
@@ -98,8 +119,12 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(rated.hinted(), "doc_id", "left_semi")
 
 
+def _among(rows: DataFrame, fingerprints: Lookup, how: str = "left_semi") -> DataFrame:
+    return rows.join(fingerprints.hinted(), "fingerprint", how)
+
+
 def _threshold() -> Column:
-    margin = F.greatest(FENCE_DISTANCES * (F.col("median") - F.col("lower")), F.lit(LEAST_MARGIN))
+    margin = F.greatest(FENCE_DISTANCES * (F.col("high") - F.col("median")), F.lit(LEAST_MARGIN))
     return F.exp(F.col("median") + margin * F.sqrt(1 + NOISY_TOKENS / F.col("n_tokens")))
 
 

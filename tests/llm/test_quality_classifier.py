@@ -1,7 +1,10 @@
 """The perplexity filter keeps unseen prose of every language, and rejects junk."""
 
+import random
+
 import pytest
 
+from tallyboard.llm.near_copies import representatives
 from tallyboard.llm.quality_classifier import QualityClassifier, trusted_documents
 from tests.helpers import frame, rows
 from tests.llm.texts import ODD_ROWS, by_id, documents, junk, prose
@@ -38,3 +41,32 @@ def test_a_clean_corpus_passes_the_filter_unchanged(spark, classifier, as_if_lar
 def test_without_trusted_text_every_text_with_words_stays(spark):
     untrained = QualityClassifier.fit(documents(spark, []))
     assert untrained.filter(documents(spark, [*JUNK, *ODD_ROWS[:3]])).count() == len(JUNK)
+
+
+def near_copies(count):
+    """One made-up text, with three words changed in each copy."""
+    for number in range(2000, 2000 + count):
+        words, chance = prose("copied").split(), random.Random(number)
+        for place, word in zip(chance.sample(range(len(words)), 3), prose(number).split()[1:]):
+            words[place] = word
+        yield number, " ".join(words), "aa"
+
+
+@pytest.mark.parametrize("n_trusted", [30, 300])
+def test_a_third_of_near_copies_does_not_loosen_the_threshold(spark, n_trusted):
+    clean, group = [(n, prose(n), "aa") for n in range(400)], list(near_copies(202))
+
+    def classify(trusted, values):
+        fitted = QualityClassifier.fit(documents(spark, trusted))
+        return by_id(fitted.classify(documents(spark, values)), values)
+
+    plain = classify(clean[:n_trusted], [*clean, *JUNK[:4]])
+    skewed = classify([*clean[:n_trusted], *group[:80]], [*clean, *JUNK[:4], *group])
+    assert skewed[399].threshold == pytest.approx(plain[399].threshold, rel=0.1)
+    assert not any(skewed[number].kept for number, _, _ in JUNK[:4])
+    assert all(skewed[number].kept for number, _, _ in [*clean, *group])
+
+
+def test_copies_and_near_copies_have_one_representative(spark):
+    docs = documents(spark, [*CLEAN, *CLEAN[:9], *near_copies(90), *ODD_ROWS[:4]])
+    assert representatives(docs).count() == len(CLEAN) + 2
