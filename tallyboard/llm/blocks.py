@@ -29,8 +29,13 @@ def shard_count(docs: DataFrame) -> int:
     return max(task_count(docs.sparkSession), text_bytes // block_bytes(docs.sparkSession))
 
 
-def store_blocks(docs: DataFrame, tokenize: Tokenizer, path: str) -> DataFrame:
-    """Tokenize ``text`` once. Each block lists its documents' other columns in ``docs``."""
+def store_blocks(
+    docs: DataFrame, tokenize: Tokenizer, path: str, extras: tuple[str, ...] = ()
+) -> DataFrame:
+    """Tokenize ``text`` once. Each block lists its documents' other columns in ``docs``.
+
+    ``extras`` names further arrays of the tokenizer to store.
+    """
     numbers = iter(range(1 << 32))
 
     def to_block(batch: pa.RecordBatch) -> list[Columns]:
@@ -41,6 +46,7 @@ def store_blocks(docs: DataFrame, tokenize: Tokenizer, path: str) -> DataFrame:
 
     listed = docs.drop("text").schema.simpleString()
     schema = f"block bigint, docs array<{listed}>, codes binary, ids binary, offsets binary"
+    schema += "".join(f", {name} binary" for name in extras)
     blocks = map_batches(docs, to_block, schema, block_bytes(docs.sparkSession))
     return store_bucketed(blocks, path, "block")
 

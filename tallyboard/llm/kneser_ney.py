@@ -3,7 +3,7 @@
 Below the highest order, an n-gram counts once for each different token that precedes it. Each
 order has three discounts, for counts of 1, 2 and more. What a context loses to them is the weight
 of the next shorter context, and the unigrams fall back on a uniform choice among the known tokens
-and one unknown token.
+and one unknown token, or on priors that the tokenizer gives.
 """
 
 from dataclasses import dataclass
@@ -66,16 +66,24 @@ class KneserNeyModel:
         return cls(table, order, int(tallies[1].sum()))
 
     def score(
-        self, docs: DataFrame, tokenize: Tokenizer = lower_case_words, keep: tuple[str, ...] = ()
+        self,
+        docs: DataFrame,
+        tokenize: Tokenizer = lower_case_words,
+        keep: tuple[str, ...] = (),
+        with_priors: bool = False,
     ) -> DataFrame:
         """One row per input row: doc_id, the columns in ``keep``, n_tokens and perplexity.
 
         The end of a text is a token, so a null or empty text has one. Under a model of no text,
-        every perplexity is 1.
+        every perplexity is 1. ``with_priors`` says that the tokenizer gives ``priors``, a
+        log-probability for each code, which take the place of the uniform choice.
         """
         texts = docs.select(doc_id(), *keep, whole_text())
-        evaluate = partial(_evaluate, self.order, self.distinct_tokens)
-        return score_texts(texts, tokenize, self.order, self.table, evaluate, PERPLEXITY_SCHEMA)
+        evaluate = partial(_evaluate, self.order, self.distinct_tokens, with_priors)
+        extras = ("priors",) if with_priors else ()
+        return score_texts(
+            texts, tokenize, self.order, self.table, evaluate, PERPLEXITY_SCHEMA, extras
+        )
 
 
 def modified_discounts(tally: np.ndarray) -> np.ndarray:
@@ -114,8 +122,10 @@ def _terms(discounts: np.ndarray, shards: int, block: Record) -> Columns:
     return gram_and_context_sums(block["grams"], counts - freed, [counts, freed], shards)
 
 
-def _evaluate(order: int, distinct_tokens: int, tokens: TokenValues) -> Columns:
+def _evaluate(order: int, distinct_tokens: int, with_priors: bool, tokens: TokenValues) -> Columns:
     probability = np.full(tokens.offsets[-1], 1 / (distinct_tokens + 1))
+    if with_priors and distinct_tokens:
+        probability = np.exp(tokens.of_code("priors", of_end=-np.inf), dtype=np.float64)
     for n in range(1, order + 1):
         total = tokens.of_context(n, TOTAL)
         weight = tokens.of_gram(n, KEPT) + tokens.of_context(n, FREED) * probability

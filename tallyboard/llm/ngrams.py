@@ -34,6 +34,7 @@ class TokenValues:
     """A model's values around every token of a block, end marks included."""
 
     def __init__(self, block: Record, order: int, values: np.ndarray, rows: np.ndarray) -> None:
+        self._block = block
         self.offsets = block["offsets"] + np.arange(len(block["offsets"]))
         positions, (codes, ids) = _positions_from(block["offsets"], 1), _marked(block)
         empty_context, unigrams, longer = np.split(rows, [1, 1 + len(codes)])
@@ -42,6 +43,11 @@ class TokenValues:
         self._grams = [each[positions] for each in by_order]
         self._contexts = [empty_context, *(each[positions - 1] for each in by_order[:-1])]
 
+    def of_code(self, name: str, of_end: float) -> np.ndarray:
+        """Each token's value in an array that the tokenizer gave beside its codes."""
+        values = self._block[name].take(self._block["ids"])
+        return np.insert(values, self._block["offsets"][1:], of_end)
+
     def of_gram(self, n: int, column: int) -> np.ndarray:
         """One value of the n-gram that ends with each token."""
         return self._columns[column].take(self._grams[n - 1])
@@ -110,6 +116,7 @@ def score_texts(
     table: ShardedTable,
     evaluate: Callable[[TokenValues], Columns],
     schema: str,
+    extras: tuple[str, ...] = (),
 ) -> DataFrame:
     """Replace ``text`` by the columns that ``evaluate`` derives from the table's values."""
 
@@ -118,7 +125,7 @@ def score_texts(
 
     listed = ", ".join(f"{name} {kind}" for name, kind in docs.drop("text").dtypes)
     with scratch_folder(docs.sparkSession) as folder:
-        blocks = store_blocks(docs, tokenize, f"{folder}/blocks")
+        blocks = store_blocks(docs, tokenize, f"{folder}/blocks", extras)
         return finish(table.join(blocks, partial(_all_keys, order), use, f"{listed}, {schema}"))
 
 

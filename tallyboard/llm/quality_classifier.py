@@ -1,11 +1,11 @@
 """Rejecting documents that a Kneser-Ney model of trusted text finds far too surprising.
 
-The model reads the common words of the trusted text as they are, and any other word as its shape:
-``Paris,`` is ``Aa,`` and ``BUY!!`` is ``A!``. It so judges how a text is written, not its topic.
+The model knows every word that it was trained on, as written. Below its unigrams lies a model of
+spelling, so an unseen word is costly, and the more so the less it looks like the trusted words.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -13,22 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import extend_hash, offsets_of, ranges, run_starts, sums
-from tallyboard.llm.documents import (
-    Columns,
-    doc_id,
-    map_batches,
-    sample_per_label,
-    whole_text,
-    without,
-)
+from tallyboard.llm.arrays import run_starts
+from tallyboard.llm.documents import block_bytes, doc_id, sample_per_label, whole_text, without
 from tallyboard.llm.kneser_ney import KneserNeyModel
 from tallyboard.llm.near_copies import fingerprint, representatives
 from tallyboard.llm.ngrams import UNKNOWN
 from tallyboard.llm.packed import Record
+from tallyboard.llm.spelling import GUESSED, SpellingModel
 from tallyboard.llm.storage import finish
-from tallyboard.llm.words import AS_WRITTEN, Words, code_points, map_characters
+from tallyboard.llm.words import AS_WRITTEN, Words
 from tallyboard.operators.lookup import Lookup
+from tallyboard.session import task_count
 
 # One in so many trusted texts is never trained on, so that a small language has held-out ones too.
 FOLDS = 5
@@ -36,10 +31,16 @@ FOLDS = 5
 # quantile of them. With fewer texts than these, a single one could set the quantile.
 HIGH_QUANTILE, LEAST_HELD_OUT = 0.95, 20
 FENCE_DISTANCES = 2.0
+# Without such texts, the margin is this share of the median, since log-perplexities spread the
+# more, the less the model knows a language.
+UNTRUSTED_MARGIN = 0.25
 # A threshold is at least four times the median perplexity.
 LEAST_MARGIN = float(np.log(4))
 # A text of this many tokens varies by chance as much as long texts vary by style.
 NOISY_TOKENS = 40
+# The n-grams of a corpus outweigh its text, so a large one is scored in up to so many parts. Each
+# frees its disk space before the next begins.
+SCORING_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,12 @@ class QualityClassifier:
     """A model of trusted text, and the fingerprints of those texts it did and did not see."""
 
     model: KneserNeyModel
-    common_words: np.ndarray
+    spelling: SpellingModel
     trained_on: Lookup
     held_out: Lookup
 
     @classmethod
-    def fit(
-        cls,
-        trusted: DataFrame,
-        order: int = 3,
-        common_words: int = 1000,
-        sample_per_language: int = 2500,
-    ) -> Self:
+    def fit(cls, trusted: DataFrame, order: int = 3, sample_per_language: int = 2500) -> Self:
         """Learn from about ``sample_per_language`` trusted documents of each ``lang``.
 
         A group of copies or near copies counts as one document. All others are held out.
@@ -70,10 +65,10 @@ class QualityClassifier:
         trained_on = Lookup(sample.select("fingerprint"))
         held_out = Lookup(_among(different.select("fingerprint"), trained_on, "left_anti"))
         chosen = _among(trusted.select(fingerprint(), "text"), trained_on)
-        texts = finish(chosen.distinct())
-        common = _commonest(texts, common_words)
-        model = KneserNeyModel.fit(texts, order, partial(_tokens, common))
-        return cls(model, common, trained_on, held_out)
+        dealt = chosen.repartition(task_count(trusted.sparkSession), "fingerprint")
+        texts = finish(dealt.distinct())
+        model = KneserNeyModel.fit(texts, order, _tokens)
+        return cls(model, SpellingModel.fit(texts), trained_on, held_out)
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, lang, n_tokens, perplexity, threshold and kept.
@@ -85,9 +80,7 @@ class QualityClassifier:
         A tie with the threshold is kept, as is all of a language without one. A text without words
         is not.
         """
-        texts = docs.select(doc_id(), "lang", fingerprint(), "text")
-        tokenize = partial(_tokens_without_stutter, self.common_words)
-        scores = self.model.score(texts, tokenize, keep=("lang", "fingerprint"))
+        scores = self._scores(docs)
         judged = self._limits(docs, scores).join_hot_keys(scores, ["lang"], "left")
         is_usual = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
         return judged.select(
@@ -98,6 +91,17 @@ class QualityClassifier:
         """The documents that are kept. Rows that share a doc_id go if one of them is rejected."""
         return without(docs, self.classify(docs).where(~F.col("kept")))
 
+    def _scores(self, docs: DataFrame) -> DataFrame:
+        """Each row's perplexity, in parts that still give every core about a block of text."""
+        spark, texts = docs.sparkSession, docs.select(doc_id(), "lang", fingerprint(), whole_text())
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        part_bytes = block_bytes(spark) * spark.sparkContext.defaultParallelism
+        count = min(1 + text_bytes // part_bytes, SCORING_PARTS)
+        parts = (texts.where(F.pmod(F.hash("doc_id"), F.lit(count)) == n) for n in range(count))
+        tokenize, keep = partial(_tokens_without_stutter, self.spelling), ("lang", "fingerprint")
+        scored = (self.model.score(part, tokenize, keep, with_priors=True) for part in parts)
+        return reduce(DataFrame.union, scored)
+
     def _limits(self, docs: DataFrame, scores: DataFrame) -> Lookup:
         """Each language's ``median`` log-perplexity and, from trusted texts only, its ``high``."""
         different = scores.dropDuplicates(["lang", "fingerprint"])
@@ -124,54 +128,25 @@ def _among(rows: DataFrame, fingerprints: Lookup, how: str = "left_semi") -> Dat
 
 
 def _threshold() -> Column:
-    margin = F.greatest(FENCE_DISTANCES * (F.col("high") - F.col("median")), F.lit(LEAST_MARGIN))
+    fence = FENCE_DISTANCES * (F.col("high") - F.col("median"))
+    margin = F.greatest(F.coalesce(fence, UNTRUSTED_MARGIN * F.col("median")), F.lit(LEAST_MARGIN))
     return F.exp(F.col("median") + margin * F.sqrt(1 + NOISY_TOKENS / F.col("n_tokens")))
 
 
-def _commonest(docs: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the most frequent words. Rare ones are left to teach the model the shapes."""
-
-    def count(batch: pa.RecordBatch) -> list[Columns]:
-        words = Words(batch["text"], AS_WRITTEN)
-        return [{"word": words.hashes().view(np.int64), "n": np.bincount(words.ids)}]
-
-    partial_counts = map_batches(docs.select(whole_text()), count, "word bigint, n bigint")
-    counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= 5)
-    top = counts.orderBy(F.desc("n"), "word").take(limit)
-    return np.array([row.word for row in top], np.int64).view(np.uint64)
-
-
-def _tokens(common_words: np.ndarray, texts: pa.Array) -> Record:
-    return _as_tokens(Words(texts, AS_WRITTEN), common_words)
+def _tokens(texts: pa.Array) -> Record:
+    return _as_tokens(Words(texts, AS_WRITTEN))
 
 
-def _tokens_without_stutter(common_words: np.ndarray, texts: pa.Array) -> Record:
+def _tokens_without_stutter(spelling: SpellingModel, texts: pa.Array) -> Record:
     """A word that repeats the two before it is unknown; else stuck text would seem fluent."""
     words = Words(texts, AS_WRITTEN)
     repeats = ~run_starts(words.ids)
     repeats[words.offsets[:-1][words.counts() > 0]] = False
-    block = _as_tokens(words, common_words)
+    block = _as_tokens(words)
     block["ids"][repeats & np.roll(repeats, 1)] = len(block["codes"])
-    return block | {"codes": np.append(block["codes"], UNKNOWN)}
-
-
-def _as_tokens(words: Words, common_words: np.ndarray) -> Record:
-    hashes = words.hashes()
-    tokens = np.where(np.isin(hashes, common_words), hashes, _shape_hashes(words.vocabulary))
-    codes, numbers = np.unique(tokens, return_inverse=True)
-    return {"codes": codes, "ids": numbers.astype(np.int32)[words.ids], "offsets": words.offsets}
-
-
-def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:
-    points, offsets = code_points(vocabulary)
-    kinds = map_characters(points, _character_kind)
-    is_new = run_starts(kinds)
-    lengths = sums(is_new, offsets)
-    places = ranges(np.ones_like(lengths), lengths).astype(np.uint64)
-    return sums(extend_hash(places, kinds[is_new]).view(np.int64), offsets_of(lengths)).view("u8")
+    priors = np.append(spelling.log_probabilities(words.vocabulary), GUESSED).astype(np.float32)
+    return block | {"codes": np.append(block["codes"], UNKNOWN), "priors": priors}
 
 
-def _character_kind(character: str) -> int:
-    if character.isalpha():
-        return ord("A" if character.isupper() else "a")
-    return ord("0" if character.isdigit() else character)
+def _as_tokens(words: Words) -> Record:
+    return {"codes": words.hashes(), "ids": words.ids.copy(), "offsets": words.offsets}

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from tallyboard.llm.near_copies import representatives
+from tallyboard.llm.documents import BLOCK_BYTES_SETTING
+from tallyboard.llm.near_copies import fingerprint, representatives
 from tallyboard.llm.quality_classifier import QualityClassifier, trusted_documents
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, settings
 from tests.llm.texts import ODD_ROWS, by_id, documents, junk, prose
 
 CLEAN = [(n, prose(n, lang), lang) for n, lang in enumerate(["aa", "aa", "bb"] * 60)]
@@ -70,3 +71,27 @@ def test_a_third_of_near_copies_does_not_loosen_the_threshold(spark, n_trusted):
 def test_copies_and_near_copies_have_one_representative(spark):
     docs = documents(spark, [*CLEAN, *CLEAN[:9], *near_copies(90), *ODD_ROWS[:4]])
     assert representatives(docs).count() == len(CLEAN) + 2
+
+
+def test_lower_case_gibberish_and_spam_go(spark, classifier):
+    # Both texts are made up for the test.
+    chance = random.Random(0)
+    gibberish = " ".join("".join(chance.choices("bcdfghklmnprst", k=6)) for _ in range(300))
+    values = [*CLEAN, (3000, gibberish, "aa"), (3001, "buy cheap pills casino bonus " * 60, "aa")]
+    found = by_id(classifier.classify(documents(spark, values)), values)
+    assert {number for number, row in found.items() if not row.kept} == {3000, 3001}
+
+
+def test_the_model_knows_every_word_that_it_was_trained_on(spark, classifier):
+    texts = documents(spark, CLEAN).select(fingerprint(), "text")
+    trained = texts.join(classifier.trained_on.rows, "fingerprint").collect()
+    words = {word for row in trained for word in row.text.split()}
+    assert classifier.model.distinct_tokens == len(words) + 1 > 2000
+
+
+def test_scoring_in_parts_changes_no_result(spark, classifier):
+    docs = documents(spark, ALL)
+    whole = by_id(classifier.classify(docs), ALL)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {BLOCK_BYTES_SETTING: str(200_000 // cores)}):
+        assert by_id(classifier.classify(docs), ALL) == whole
