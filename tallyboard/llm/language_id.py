@@ -3,10 +3,13 @@
 A word's script narrows the languages that it can belong to, and its character n-grams give it a
 probability under each of them. The Viterbi algorithm then labels all words of a text at once,
 paying a penalty for each change of language, so that a lone foreign word opens no span.
+
+Text in a language that was never learned still has a nearest learned one. To tell it apart, ``und``
+can compete in every script as a background: the learned letters, in any order.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise, starmap
 from typing import Self
 
@@ -47,6 +50,9 @@ MAX_WEIGHTS = 1 << 24
 MIN_SCRIPT_SHARE = 0.05
 # The weight of all languages' mean in each language's n-gram frequencies.
 SMOOTHING = 0.01
+# The background's least n-gram frequency, as a share of an even spread over the buckets. In
+# logarithms it lies halfway between that spread and what a language gives an unseen n-gram.
+BACKGROUND_FLOOR = SMOOTHING**0.5
 # The least log-probability of a word under a candidate, and that under any other language.
 UNLIKELY, EXCLUDED = -5.0, -1000.0
 # The number of languages times the bytes of text, or the characters of words, held at a time.
@@ -66,6 +72,7 @@ class LanguageIdentifier:
     weights: np.ndarray
     uses: np.ndarray
     switch_penalty: float = 8.0
+    with_background: bool = False
 
     @classmethod
     def fit(cls, docs: DataFrame, sample_per_language: int = 4000) -> Self:
@@ -106,6 +113,7 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The documents in a wanted language, by default any learned one, that score enough.
 
+        The background competes, so spans that fit no learned language add nothing to the score.
         With no language learned and none asked for, there is nothing to tell apart, and all stay.
         """
         if wanted is None and not self.languages:
@@ -115,7 +123,8 @@ class LanguageIdentifier:
         def is_kept(result: Column) -> Column:
             return result["lang_pred"].isin(languages) & (result["score"] >= min_score)
 
-        return docs.where(F.exists(F.array(self._result(docs.sparkSession)), is_kept))
+        result = replace(self, with_background=True)._result(docs.sparkSession)
+        return docs.where(F.exists(F.array(result), is_kept))
 
     def _result(self, spark: SparkSession) -> Column:
         model = per_worker(spark, type(self), *vars(self).values())
@@ -150,14 +159,30 @@ class LanguageIdentifier:
             spelling = Spelling(vocabulary[part])
             per_character = sum(self.weights[each] for each in spelling.ngrams(len(self.weights)))
             scores[part, :-1] = sums(per_character, spelling.offsets) / LONGEST_NGRAM
+            if self.with_background and self.languages:
+                scores[part, -1] = self._background_scores(spelling)
             letters[part] = sums(spelling.scripts != NO_SCRIPT, spelling.offsets)
             scripts[part] = np.maximum.reduceat(spelling.scripts, spelling.offsets[:-1])
-        candidates = np.column_stack([self.uses, ~self.uses.any(axis=1)])[scripts]
+        undetermined = ~self.uses.any(axis=1) | self.with_background
+        candidates = np.column_stack([self.uses, undetermined])[scripts]
         scores[~candidates] = -np.inf
         scores -= np.logaddexp.reduce(scores, axis=1, keepdims=True)
         scores = np.where(candidates, scores.clip(UNLIKELY, 0), EXCLUDED)
         return scores * (letters > 0)[:, None], letters
 
+    def _background_scores(self, spelling: "Spelling") -> np.ndarray:
+        """Each word's score if its characters were independent, in the language that suits best."""
+        buckets, share = len(self.weights), np.float32(np.log(LONGEST_NGRAM))
+        singles = self.weights[next(spelling.ngrams(buckets))] + share
+        ngrams, totals = np.zeros((2, *singles.shape), np.float32)
+        for _ in range(LONGEST_NGRAM):
+            ngrams += singles
+            totals += (ngrams - share).clip(min=float(np.log(BACKGROUND_FLOOR / buckets)))
+            ngrams = np.roll(ngrams, 1, axis=0)
+            ngrams[spelling.offsets[:-1]] = 0
+        per_language = sums(totals, spelling.offsets) / LONGEST_NGRAM
+        return per_language.max(axis=1)
+
 
 class Spelling:
     """The characters of some words in lower case, each word followed by a space."""

@@ -1,6 +1,8 @@
 """Held-out texts get their language, mixed ones their spans, and the path is the best one."""
 
+import random
 from itertools import pairwise, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -48,6 +50,20 @@ def test_the_filter_keeps_wanted_languages_with_all_their_columns(spark, identif
     assert rows(identifier.filter(docs, wanted=["bb"])) == rows(docs)[1:2]
 
 
+def test_the_filter_drops_unlearned_languages_of_a_learned_script(spark, identifier):
+    # Finnish, Swahili, Polish and random letters, all made up for the test.
+    foreign = [
+        "Huomenna menemme yhdessä järvelle kalastamaan, jos sää pysyy kauniina koko päivän.",
+        "Watoto wanacheza mpira uwanjani kila jioni baada ya kumaliza masomo yao.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi na długi spacer wzdłuż rzeki.",
+        "".join(random.Random(0).choices(f"{ascii_lowercase}     ", k=600)),
+    ]
+    clean = [prose(99, lang) for lang in SYLLABLES]
+    staying = [*clean, " ".join(clean), f"{clean[0]} {foreign[0]}", prose(98, length=3)]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate([*staying, *foreign])])
+    assert {row.text for row in identifier.filter(docs).collect()} == set(staying)
+
+
 def test_without_training_every_text_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(documents(spark, []))
     assert untrained.identify(documents(spark, [(1, "ka", "aa")])).first()[1:3] == ("und", 0)
