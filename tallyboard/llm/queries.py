@@ -37,7 +37,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return counted.drop("removed_by", "clean_text")
 
 
-def katz_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:
+def katz_scores(spark: SparkSession, folder: str, order: int = 3) -> DataFrame:
     """The log10 probability of each text under a Katz model of six sevenths of the corpus."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
     scores = KatzModel.fit(docs.where(~held_out), order).score(docs)

@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -54,10 +55,13 @@ def test_line_quality(report):
     assert (judged.kept == judged.quality).mean() > 0.98
 
 
-def test_katz_scores(report):
-    result = report(queries.katz_scores)
+@pytest.mark.parametrize(
+    ("query", "order"), [(queries.katz_scores, 3), (partial(queries.katz_scores, order=2), 2)]
+)
+def test_katz_scores(report, query, order):
+    result = report(query)
     assert_fold(result, 2, 7)
-    model = brute_force.Katz(result.text[~result.held_out], order=2)
+    model = brute_force.Katz(result.text[~result.held_out], order=order)
     assert list(result.score) == pytest.approx(list(map(model.log10, result.text)), rel=1e-9)
     assert result.score[result.held_out].sum() > result.base_score[result.held_out].sum()
 
