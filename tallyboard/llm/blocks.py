@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm.documents import Columns, block_bytes, map_batches
@@ -25,8 +25,23 @@ def lower_case_words(texts: pa.Array) -> Record:
 
 def shard_count(docs: DataFrame) -> int:
     """So many shards that each gets the keys of about one block of these documents."""
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(task_count(docs.sparkSession), text_bytes // block_bytes(docs.sparkSession))
+    return shards_for(docs.sparkSession, _text_bytes(docs))
+
+
+def shards_for(spark: SparkSession, text_bytes: int) -> int:
+    """The same for a size that is known already."""
+    return max(task_count(spark), text_bytes // block_bytes(spark))
+
+
+def part_count(spark: SparkSession, text_bytes: int, most: int) -> int:
+    """Up to ``most`` parts, each of which still gives every core about a block of text."""
+    return min(1 + text_bytes // (block_bytes(spark) * spark.sparkContext.defaultParallelism), most)
+
+
+def in_parts(docs: DataFrame, most: int) -> list[DataFrame]:
+    """All documents, dealt by ``doc_id`` into up to ``most`` parts to work on one by one."""
+    count = part_count(docs.sparkSession, _text_bytes(docs), most)
+    return [docs.where(F.pmod(F.hash("doc_id"), F.lit(count)) == n) for n in range(count)]
 
 
 def store_blocks(
@@ -54,3 +69,7 @@ def store_blocks(
 def listed_columns(block: Record) -> dict[str, pa.Array]:
     """The columns that a block's documents had besides their text."""
     return dict(zip(block["docs"].type.names, block["docs"].flatten()))
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -16,27 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import sums
-from tallyboard.llm.blocks import lower_case_words, shard_count
+from tallyboard.llm.blocks import in_parts, lower_case_words
 from tallyboard.llm.documents import Columns, doc_id, whole_text
-from tallyboard.llm.ngrams import (
-    TokenValues,
-    count_ngrams,
-    counts_of_counts,
-    gram_and_context_sums,
-    keys_of,
-    score_texts,
-)
-from tallyboard.llm.packed import Record, map_records
-from tallyboard.llm.sharded import TABLE_SCHEMA, ShardedTable
+from tallyboard.llm.ngrams import Followers, TokenValues, check_order, score_texts, stored_corpus
+from tallyboard.llm.sharded import TABLE_SCHEMA, TALLIED_COUNTS, ShardedTable, store_table
 from tallyboard.llm.storage import LARGE_ROW_OPTIONS
+from tallyboard.operators.frames import union_all
 from tallyboard.session import work_folder
 from tallyboard.sources.filesystem import scratch_folder
 
 # Counts above this are taken as reliable, and are not discounted.
 LARGEST_DISCOUNTED = 5
-# The values of an n-gram in the model: its count and, as a context, what the discounted counts
-# after it are divided by and the log10 of its back-off weight.
-COUNT, DIVISOR, LOG_BACKOFF = range(3)
+# The values of an n-gram in the model: its count and, as a context, the sum of the counts after it,
+# what their discounts free, and the discounted counts of the same words after the next shorter
+# context. The highest order is no context, and has only the first.
+COUNT, TOTAL, FREED, COVERED = range(4)
+# The n-grams of a corpus outweigh its text, so a large one is scored in up to so many parts. Each
+# frees its disk space before the next begins, and reads the model once.
+SCORING_PARTS = 4
 
 SUMMARY_SCHEMA = "shards int, discounts array<array<double>>, tokens bigint, distinct_tokens bigint"
 SCORE_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -58,29 +55,31 @@ class KatzModel:
         Tokens are the words between ASCII white space with A-Z lowered, and one end mark per
         text. A null or empty text is just that mark, and a repeated row counts again.
         """
-        spark, texts = docs.sparkSession, docs.select(whole_text())
-        table = ShardedTable.empty(spark, shard_count(texts), width=3)
+        check_order(order)
+        spark, counted, contexts = docs.sparkSession, [], []
+        tallies = np.zeros((order + 1, TALLIED_COUNTS + 1))
         with scratch_folder(spark) as folder:
-            counts = count_ngrams(texts, lower_case_words, order, table.shards, f"{folder}/counts")
-            tallies = counts_of_counts(counts, order)
-            discounts = np.stack([good_turing_discounts(tally) for tally in tallies])
-            tokens = counts.where(F.col("n") == 1).agg(F.sum("total")).first()[0] or 0
-            for n in range(1, order + 1):
-                target = f"{folder}/order-{n}" if n < order else work_folder(spark, "katz")
-                terms = _order_terms(counts.where(F.col("n") == n), n, discounts, table)
-                table = table.plus(terms, target, _normalise)
-        return cls(table, discounts, tokens, int(tallies[1].sum()))
+            with stored_corpus(docs, lower_case_words) as corpus:
+                for n in range(1, order + 1):
+                    counted.append(corpus.count(n, f"{folder}/counts-{n}", keep_table=n == order))
+                    tallies[n] = counted[-1].tally()
+                    discounts = np.stack([good_turing_discounts(tally) for tally in tallies])
+                    terms, path = partial(_terms, discounts, n), f"{folder}/contexts-{n}"
+                    contexts.append(corpus.sum_followers(n - 1, counted[-2:], terms, path))
+            tokens = counted[0].total()
+            rows = store_table([*contexts, counted[-1]], work_folder(spark, "katz"))
+        return cls(_table(rows, corpus.shards, order), discounts, tokens, int(tallies[1].sum()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model that was saved."""
         shards, discounts, *totals = spark.read.parquet(f"{path}/summary").first()
-        rows = spark.read.schema(TABLE_SCHEMA).parquet(f"{path}/ngrams")
-        return cls(ShardedTable(rows, shards, width=3), np.array(discounts), *totals)
+        rows = spark.read.schema(TABLE_SCHEMA).parquet(f"{path}/orders")
+        return cls(_table(rows, shards, len(discounts) - 1), np.array(discounts), *totals)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.table.rows.write.options(**LARGE_ROW_OPTIONS).parquet(f"{path}/ngrams")
+        self.table.rows.write.options(**LARGE_ROW_OPTIONS).parquet(f"{path}/orders")
         summary = [(self.table.shards, self.discounts.tolist(), self.tokens, self.distinct_tokens)]
         spark = self.table.rows.sparkSession
         spark.createDataFrame(summary, SUMMARY_SCHEMA).write.parquet(f"{path}/summary")
@@ -93,9 +92,11 @@ class KatzModel:
         tokens seen in training. A model of no text knows no token, and scores every text 0.
         """
         evaluate = partial(_evaluate, self.discounts, self.tokens + self.distinct_tokens + 1)
-        texts, order = docs.select(doc_id(), whole_text()), len(self.discounts) - 1
-        scores = score_texts(texts, lower_case_words, order, self.table, evaluate, SCORE_SCHEMA)
-        return scores.withColumn("train_tokens", F.lit(self.tokens).cast("bigint"))
+        scores = (
+            score_texts(part, lower_case_words, self.table, evaluate, SCORE_SCHEMA)
+            for part in in_parts(docs.select(doc_id(), whole_text()), SCORING_PARTS)
+        )
+        return union_all(*scores).withColumn("train_tokens", F.lit(self.tokens).cast("bigint"))
 
 
 def good_turing_discounts(tally: np.ndarray) -> np.ndarray:
@@ -122,40 +123,17 @@ def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * factors.take(counts.astype(np.int64), mode="clip")
 
 
-def _order_terms(
-    counts: DataFrame, n: int, discounts: np.ndarray, lower: ShardedTable
-) -> DataFrame:
-    """The counts of one order, and their part in the sums that ``_normalise`` needs."""
-    shards = lower.shards
+def _table(rows: DataFrame, shards: int, order: int) -> ShardedTable:
+    return ShardedTable(rows, shards, widths=(4,) * order + (1,))
 
-    def terms(block: Record, covered: np.ndarray) -> Columns:
-        seen = block["counts"]
-        freed = seen - _discounted(seen, discounts[n])
-        return gram_and_context_sums(block["grams"], seen, [seen, freed, covered], shards)
 
-    def shortened(block: Record) -> np.ndarray:
-        return np.stack([keys_of(block["grams"][:, 1:]), keys_of(block["grams"][:, 1:-1])])
-
-    def with_lower_order(block: Record, values: np.ndarray, rows: np.ndarray) -> Columns:
-        kept = _discounted(values[rows[0], COUNT], discounts[n - 1])
-        return terms(block, kept / values[rows[1], DIVISOR])
-
-    if n == 1:
-        return map_records(counts, lambda block: terms(block, 0 * block["counts"]), TABLE_SCHEMA)
-    return lower.join(counts, shortened, with_lower_order, TABLE_SCHEMA)
-
-
-def _normalise(totals: np.ndarray) -> np.ndarray:
-    """Turn the sums of each context into its divisor and back-off weight.
-
-    ``covered`` is what the words seen after a context get from the next shorter one. A context
-    whose counts are all reliable frees nothing, and is credited one unseen word instead.
-    """
-    count, total, freed, covered = totals.T
-    credit = (total > 0) & (freed == 0)
-    divisor = total + credit
-    left = np.divide(freed + credit, divisor, out=np.ones(len(total)), where=total > 0)
-    return np.column_stack([count, divisor, np.log10(left / (1 - covered))])
+def _terms(discounts: np.ndarray, n: int, followers: Followers) -> list[np.ndarray]:
+    """One block's part in the values of the contexts of its n-grams."""
+    seen = followers.counts
+    counts, is_owned = followers.read_shorter() if n > 1 else (np.zeros(1), False)
+    freed = seen - _discounted(seen, discounts[n])
+    covered = _discounted(counts.take(followers.suffixes), discounts[n - 1])
+    return [counts * is_owned, *map(followers.per_context, [seen, freed, covered])]
 
 
 def _evaluate(discounts: np.ndarray, base_divisor: int, tokens: TokenValues) -> Columns:
@@ -164,16 +142,23 @@ def _evaluate(discounts: np.ndarray, base_divisor: int, tokens: TokenValues) ->
         "n_tokens": np.diff(tokens.offsets),
         "n_known": sums(seen > 0, tokens.offsets),
         "base_score": sums(np.log10((seen + 1) / base_divisor), tokens.offsets),
-        "score": sums(_log_probability(tokens, discounts, len(discounts) - 1), tokens.offsets),
+        "score": sums(np.log10(_probability(tokens, discounts)), tokens.offsets),
     }
 
 
-def _log_probability(tokens: TokenValues, discounts: np.ndarray, n: int) -> np.ndarray:
-    """Of each token after ``n - 1`` others. Only an unknown word backs off below the unigrams."""
-    shorter = _log_probability(tokens, discounts, n - 1) if n > 1 else 0.0
-    result = tokens.of_context(n, LOG_BACKOFF) + shorter
-    counts = tokens.of_gram(n, COUNT)
-    seen = counts > 0
-    shares = _discounted(counts[seen], discounts[n]) / tokens.of_context(n, DIVISOR)[seen]
-    result[seen] = np.log10(shares)
-    return result
+def _probability(tokens: TokenValues, discounts: np.ndarray) -> np.ndarray:
+    """Of each token after those before it. Only an unknown word backs off below the unigrams.
+
+    A context that frees nothing, since all its counts are reliable or it was never seen, is
+    credited one unseen word instead.
+    """
+    probability, divisor = np.ones(tokens.offsets[-1]), 1.0
+    for n in range(1, len(discounts)):
+        probability /= 1 - tokens.of_context(n, COVERED) / divisor
+        freed = tokens.of_context(n, FREED)
+        credit = freed == 0
+        probability *= freed + credit
+        counts = tokens.of_gram(n, COUNT)
+        divisor = tokens.of_context(n, TOTAL) + credit
+        probability = np.where(counts > 0, _discounted(counts, discounts[n]), probability) / divisor
+    return probability

@@ -12,58 +12,49 @@ from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import sums
-from tallyboard.llm.blocks import Tokenizer, lower_case_words, shard_count
+from tallyboard.llm.blocks import Tokenizer, lower_case_words
 from tallyboard.llm.documents import Columns, doc_id, whole_text
-from tallyboard.llm.ngrams import (
-    TokenValues,
-    count_ngrams,
-    counts_block,
-    counts_of_counts,
-    gram_and_context_sums,
-    keys_of,
-    score_texts,
-)
-from tallyboard.llm.packed import Record, map_records
-from tallyboard.llm.sharded import TABLE_SCHEMA, ShardedTable, partial_sums
-from tallyboard.llm.storage import store_bucketed
+from tallyboard.llm.ngrams import Followers, TokenValues, check_order, score_texts, stored_corpus
+from tallyboard.llm.sharded import ShardedTable, store_table
 from tallyboard.session import work_folder
 from tallyboard.sources.filesystem import scratch_folder
 
 # The discounts of an order whose counts are too few or too uneven to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The values of an n-gram in the model: its discounted count and, as a context, the sum of the
-# counts after it and the sum of their discounts.
-KEPT, TOTAL, FREED = range(3)
+# The values of an n-gram in the model: its count and, as a context, the sum of the counts after it
+# and the sum of their discounts. The highest order is no context, and has only the first.
+COUNT, TOTAL, FREED = range(3)
 
 PERPLEXITY_SCHEMA = "n_tokens bigint, perplexity double"
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A fitted model, whose counts lie in a sharded table."""
+    """A fitted model. ``discounts[n, r]`` is what an n-gram with the count r gives up."""
 
     table: ShardedTable
     order: int
+    discounts: np.ndarray
     distinct_tokens: int
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, tokenize: Tokenizer = lower_case_words) -> Self:
         """Learn from every ``text``, and store the model in the shared folder."""
-        spark, texts = docs.sparkSession, docs.select(whole_text())
-        shards = shard_count(texts)
+        check_order(order)
+        spark, discounts = docs.sparkSession, np.zeros((order + 1, 4))
         with scratch_folder(spark) as folder:
-            raw = count_ngrams(texts, tokenize, order, shards, f"{folder}/counts")
-            lower = _continuation_counts(raw, order, shards, folder)
-            counts = raw.where(F.col("n") == order).unionByName(lower)
-            tallies = counts_of_counts(counts, order)
-            discounts = np.stack([modified_discounts(tally) for tally in tallies])
-            terms = map_records(counts, partial(_terms, discounts, shards), TABLE_SCHEMA)
-            target = work_folder(spark, "kneser-ney")
-            table = ShardedTable.empty(spark, shards, width=3).plus(terms, target)
-        return cls(table, order, int(tallies[1].sum()))
+            with stored_corpus(docs, tokenize) as corpus:
+                counted = [corpus.count(order, f"{folder}/order-{order}")]
+                for n in range(order, 0, -1):
+                    tally = counted[-1].tally()
+                    discounts[n] = modified_discounts(tally)
+                    terms, path = partial(_terms, discounts[n]), f"{folder}/order-{n - 1}"
+                    counted.append(corpus.sum_followers(n - 1, counted[-1:], terms, path))
+            rows = store_table(counted, work_folder(spark, "kneser-ney"))
+        table = ShardedTable(rows, corpus.shards, widths=(3,) * order + (1,))
+        return cls(table, order, discounts, int(tally.sum()))
 
     def score(
         self,
@@ -79,11 +70,9 @@ class KneserNeyModel:
         log-probability for each code, which take the place of the uniform choice.
         """
         texts = docs.select(doc_id(), *keep, whole_text())
-        evaluate = partial(_evaluate, self.order, self.distinct_tokens, with_priors)
+        evaluate = partial(_evaluate, self.discounts, self.distinct_tokens, with_priors)
         extras = ("priors",) if with_priors else ()
-        return score_texts(
-            texts, tokenize, self.order, self.table, evaluate, PERPLEXITY_SCHEMA, extras
-        )
+        return score_texts(texts, tokenize, self.table, evaluate, PERPLEXITY_SCHEMA, extras)
 
 
 def modified_discounts(tally: np.ndarray) -> np.ndarray:
@@ -97,38 +86,29 @@ def modified_discounts(tally: np.ndarray) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def _continuation_counts(raw: DataFrame, order: int, shards: int, folder: str) -> DataFrame:
-    """The lower orders, recounted. An n-gram at the start of a text keeps its plain count."""
+def _discount(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return discounts.take(counts.astype(np.int64), mode="clip")
 
-    def without_first_token(block: Record) -> Columns:
-        suffixes = keys_of(block["grams"][:, 1:])
-        return partial_sums(suffixes, np.ones((len(suffixes), 1)), shards)
 
-    def recount(block: Record, values: np.ndarray, rows: np.ndarray) -> Columns:
-        preceded = values[rows, 0].astype(np.int64)
-        counts = np.where(preceded > 0, preceded, block["counts"])
-        return counts_block(block["block"], block["grams"], counts)
+def _terms(discounts: np.ndarray, followers: Followers) -> list[np.ndarray]:
+    """One block's part in the next lower order. The start of a text keeps its plain count."""
+    uses = np.concatenate([followers.suffixes, followers.openings])
+    total = followers.per_context(followers.counts)
+    freed = followers.per_context(_discount(followers.counts, discounts))
+    return [np.bincount(uses, minlength=followers.size), total, freed]
 
-    suffixes = map_records(raw.where(F.col("n") > 1), without_first_token, TABLE_SCHEMA)
-    table = ShardedTable.empty(raw.sparkSession, shards, width=1).plus(suffixes, f"{folder}/left")
-    lower, schema = raw.where(F.col("n") < order), raw.schema.toDDL()
-    recounted = table.join(lower, lambda block: keys_of(block["grams"]), recount, schema)
-    return store_bucketed(recounted, f"{folder}/continuations", "block")
 
-
-def _terms(discounts: np.ndarray, shards: int, block: Record) -> Columns:
-    counts = block["counts"]
-    freed = discounts[block["n"]].take(counts, mode="clip")
-    return gram_and_context_sums(block["grams"], counts - freed, [counts, freed], shards)
-
-
-def _evaluate(order: int, distinct_tokens: int, with_priors: bool, tokens: TokenValues) -> Columns:
+def _evaluate(
+    discounts: np.ndarray, distinct_tokens: int, with_priors: bool, tokens: TokenValues
+) -> Columns:
     probability = np.full(tokens.offsets[-1], 1 / (distinct_tokens + 1))
     if with_priors and distinct_tokens:
-        probability = np.exp(tokens.of_code("priors", of_end=-np.inf), dtype=np.float64)
-    for n in range(1, order + 1):
-        total = tokens.of_context(n, TOTAL)
-        weight = tokens.of_gram(n, KEPT) + tokens.of_context(n, FREED) * probability
+        priors = tokens.of_code(tokens.block["priors"], of_end=-np.inf)
+        probability = np.exp(priors, dtype=np.float64)
+    for n in range(1, len(discounts)):
+        counts, total = tokens.of_gram(n, COUNT), tokens.of_context(n, TOTAL)
+        weight = counts - _discount(counts, discounts[n])
+        weight += tokens.of_context(n, FREED) * probability
         np.divide(weight, total, out=probability, where=total > 0)
     lengths = np.diff(tokens.offsets)
     mean = sums(np.log(probability), tokens.offsets) / lengths

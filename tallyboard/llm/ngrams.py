@@ -2,117 +2,159 @@
 
 A text is a start mark, its tokens and an end mark. The start mark is only ever a context, and no
 n-gram reaches past it. N-grams are told apart by a 61-bit hash and their order.
+
+Only that key is shuffled, never an n-gram's tokens, and only for one order at a time. Its count
+goes back to the block that owns it, which knows its context and its suffix from the text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import extend_hash, ranges, run_starts, sort_hashes
-from tallyboard.llm.blocks import Tokenizer, listed_columns, store_blocks
-from tallyboard.llm.documents import Columns, block_bytes, map_batches
-from tallyboard.llm.packed import Record, group_records, to_columns
-from tallyboard.llm.sharded import KIND_BITS, ShardedTable, gather, partial_sums, scatter
-from tallyboard.llm.storage import finish, store_bucketed
+from tallyboard.llm.arrays import extend_hash, number_hashes, ranges, run_starts, sort_hashes
+from tallyboard.llm.blocks import Tokenizer, listed_columns, part_count, shards_for, store_blocks
+from tallyboard.llm.documents import Columns, whole_text
+from tallyboard.llm.packed import Record, join_records, map_records, to_columns
+from tallyboard.llm.sharded import (
+    KIND_BITS,
+    PARCEL_SCHEMA,
+    ShardedTable,
+    Sums,
+    narrowed,
+    parcels_of,
+    read_counts,
+    store_sums,
+)
+from tallyboard.llm.storage import finish
+from tallyboard.operators.frames import union_all
 from tallyboard.sources.filesystem import scratch_folder
 
 MAX_ORDER = 2**KIND_BITS - 1
 # Token codes that stand beside the hashes of words. No text is counted with UNKNOWN in it.
 START, END, UNKNOWN = np.arange(3, dtype=np.uint64)
-# Discounts depend on how many n-grams occur once, twice and so on, below this count.
-TALLIED_COUNTS = 8
+# Contexts of several words make the largest shuffles. A large corpus fills their shards in so many
+# turns, each of which frees its disk space before the next begins.
+CONTEXT_TURNS = 2
 
-PARCEL_SCHEMA = "block bigint, grams binary, counts binary"
-COUNTS_SCHEMA = f"{PARCEL_SCHEMA}, n int, total bigint, tally array<bigint>"
 
+@dataclass(frozen=True)
+class Followers:
+    """The n-grams that a block owns, placed among its ``size`` n-grams of one token less.
 
-class TokenValues:
-    """A model's values around every token of a block, end marks included."""
+    ``contexts`` and ``suffixes`` are the rows of each without its last and its first token.
+    ``openings`` are the rows of a start mark with the tokens after it, once for each text.
+    ``read_shorter`` gives the counts of all rows and which are owned, if those were sent along.
+    """
 
-    def __init__(self, block: Record, order: int, values: np.ndarray, rows: np.ndarray) -> None:
-        self._block = block
-        self.offsets = block["offsets"] + np.arange(len(block["offsets"]))
-        positions, (codes, ids) = _positions_from(block["offsets"], 1), _marked(block)
-        empty_context, unigrams, longer = np.split(rows, [1, 1 + len(codes)])
-        by_order = [unigrams[ids], *longer.reshape(order - 1, len(ids))]
-        self._columns = np.ascontiguousarray(values.T)
-        self._grams = [each[positions] for each in by_order]
-        self._contexts = [empty_context, *(each[positions - 1] for each in by_order[:-1])]
-
-    def of_code(self, name: str, of_end: float) -> np.ndarray:
-        """Each token's value in an array that the tokenizer gave beside its codes."""
-        values = self._block[name].take(self._block["ids"])
-        return np.insert(values, self._block["offsets"][1:], of_end)
+    size: int
+    counts: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    openings: np.ndarray
+    read_shorter: Callable[[], tuple[np.ndarray, np.ndarray]]
 
-    def of_gram(self, n: int, column: int) -> np.ndarray:
-        """One value of the n-gram that ends with each token."""
-        return self._columns[column].take(self._grams[n - 1])
+    def per_context(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of a value over the n-grams that it is the context of."""
+        return np.bincount(self.contexts, values, self.size)
 
-    def of_context(self, n: int, column: int) -> np.ndarray:
-        """One value of the ``n - 1`` tokens before each token."""
-        return np.broadcast_to(self._columns[column].take(self._contexts[n - 1]), self.offsets[-1])
 
+@dataclass(frozen=True)
+class Corpus:
+    """Training texts as stored blocks, from which a model is built order by order."""
 
-def keys_of(grams: np.ndarray) -> np.ndarray:
-    """The key of each row of token codes. Rows without columns are the empty context."""
-    hashes = np.ones(len(grams), np.uint64)
-    for column in grams.T:
-        hashes = extend_hash(hashes, column)
-    return _with_order(hashes, grams.shape[1])
+    blocks: DataFrame
+    shards: int
+    turns: int
 
+    def count(self, n: int, path: str, keep_table: bool = True) -> Sums:
+        """Store how often each n-gram of one order occurs."""
+        shards = self.shards
 
-def count_ngrams(
-    texts: DataFrame, tokenize: Tokenizer, order: int, shards: int, path: str
-) -> DataFrame:
-    """Store the counts of all n-grams up to ``order``, one block for each order and shard."""
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must lie between 1 and {MAX_ORDER}, not {order}.")
+        def send(block: Record) -> Columns:
+            [found] = _keys(range(n, n + 1), block)
+            if n == 1:
+                keys, rows = number_hashes(found)
+                counts = np.bincount(_per_position(block, n, rows), minlength=len(keys))
+            else:
+                keys, counts = np.unique(found, return_counts=True)
+            counts[0] = 0
+            return to_columns(parcels_of(block, keys, shards, values=narrowed(counts)[:, None]))
 
-    def count(batch: pa.RecordBatch) -> list[Columns]:
-        block = tokenize(batch["text"])
-        return [to_columns(each for n in range(order) for each in _parcels(block, n + 1, shards))]
+        return store_sums(map_records(self.blocks, send, PARCEL_SCHEMA), path, keep_table)
 
-    def merge(parcels: list[Record]) -> Columns:
-        _, grams, counts = _add_up(gather(parcels, "grams"), gather(parcels, "counts"))
-        return counts_block(parcels[0]["block"], grams, counts)
+    def sum_followers(
+        self, n: int, counted: list[Sums], terms: Callable[[Followers], list[np.ndarray]], path: str
+    ) -> Sums:
+        """Store each n-gram's sums of ``terms``, given the counts of at least the next order."""
+        shards, turns = self.shards, self.turns if n > 1 else 1
+        replies = union_all(*(each.replies() for each in counted))
 
-    parcels = map_batches(texts, count, PARCEL_SCHEMA, block_bytes(texts.sparkSession))
-    return store_bucketed(group_records(parcels, "block", merge, COUNTS_SCHEMA), path, "block")
+        def send(turn: int, block: Record, received: list[Record]) -> Columns:
+            keys, followers = _followers(n, shards, block, received)
+            values = np.stack(terms(followers), axis=1, dtype=np.float64)
+            parcels = parcels_of(block, keys, shards, values=values)
+            return to_columns(each for each in parcels if each["shard"] % turns == turn)
 
+        def store(turn: int) -> DataFrame:
+            sent = join_records(self.blocks, replies, "block", partial(send, turn), PARCEL_SCHEMA)
+            return store_sums(sent, f"{path}/turn-{turn}").rows
 
-def counts_block(number: int, grams: np.ndarray, counts: np.ndarray) -> Columns:
-    """A row of a table of counts."""
-    tally = np.bincount(counts.clip(max=TALLIED_COUNTS), minlength=TALLIED_COUNTS + 1).tolist()
-    summary = {"n": grams.shape[1], "total": counts.sum(), "tally": tally}
-    return to_columns([{"block": number, "grams": grams, "counts": counts} | summary])
+        return Sums(union_all(*map(store, range(turns))))
 
 
-def counts_of_counts(counts: DataFrame, order: int) -> np.ndarray:
-    """At ``[n, r]``, how many n-grams have the count r; the last column takes all higher ones."""
-    tallies = np.zeros((order + 1, TALLIED_COUNTS + 1))
-    cells = counts.select("n", F.posexplode("tally")).groupBy("n", "pos").sum("col")
-    for n, count, grams in cells.collect():
-        tallies[n, count] = grams
-    return tallies
+class TokenValues:
+    """A model's values around every token of a block, end marks included.
 
+    ``values[n]`` has a row for each different n-gram. ``grams[n]`` is the row of the one that ends
+    with each token, and ``before[n]`` of the one that ends just ahead of it.
+    """
 
-def gram_and_context_sums(
-    grams: np.ndarray, own: np.ndarray, for_context: list[np.ndarray], shards: int
-) -> Columns:
-    """Parcels that give each n-gram a first value, and add the further values to its context."""
-    terms = np.zeros((1 + len(for_context), 2 * len(grams)))
-    terms[0, : len(grams)], terms[1:, len(grams) :] = own, for_context
-    return partial_sums(np.concatenate([keys_of(grams), keys_of(grams[:, :-1])]), terms.T, shards)
+    def __init__(self, block: Record, values: list[np.ndarray], rows: list[np.ndarray]) -> None:
+        self.block, self.values = block, values
+        self.offsets = block["offsets"] + np.arange(len(block["offsets"]))
+        bounds = _marked_offsets(block)
+        self.grams = [np.delete(each, bounds[:-1]) for each in rows]
+        self.before = [np.delete(each, bounds[1:] - 1) for each in rows[:-1]]
+
+    def of_code(self, values: np.ndarray, of_end: float) -> np.ndarray:
+        """Each token's value, given one for each of the block's codes."""
+        return np.insert(values.take(self.block["ids"]), self.block["offsets"][1:], of_end)
+
+    def of_gram(self, n: int, column: int) -> np.ndarray:
+        """One value of the n-gram that ends with each token."""
+        return self.values[n][:, column].astype(np.float64).take(self.grams[n])
+
+    def of_context(self, n: int, column: int) -> np.ndarray:
+        """One value of the ``n - 1`` tokens before each token."""
+        return self.values[n - 1][:, column].astype(np.float64).take(self.before[n - 1])
+
+
+@contextmanager
+def stored_corpus(docs: DataFrame, tokenize: Tokenizer) -> Iterator[Corpus]:
+    """Read and tokenize every ``text`` once, and keep the blocks until the ``with`` ends."""
+    spark = docs.sparkSession
+    texts = docs.select(whole_text()).withColumn("size", F.octet_length("text"))
+    with scratch_folder(spark) as folder:
+        blocks = store_blocks(texts, tokenize, f"{folder}/blocks")
+        size = blocks.select(F.inline("docs")).agg(F.sum("size")).first()[0] or 0
+        turns = part_count(spark, size, CONTEXT_TURNS)
+        yield Corpus(blocks.drop("docs"), shards_for(spark, size), turns)
+
+
+def check_order(order: int) -> None:
+    """Refuse an order that keys have no room for."""
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must lie between 1 and {MAX_ORDER}, not {order}.")
 
 
 def score_texts(
     docs: DataFrame,
     tokenize: Tokenizer,
-    order: int,
     table: ShardedTable,
     evaluate: Callable[[TokenValues], Columns],
     schema: str,
@@ -120,63 +162,72 @@ def score_texts(
 ) -> DataFrame:
     """Replace ``text`` by the columns that ``evaluate`` derives from the table's values."""
 
-    def use(block: Record, values: np.ndarray, rows: np.ndarray) -> Columns:
-        return listed_columns(block) | evaluate(TokenValues(block, order, values, rows))
+    def use(block: Record, values: list[np.ndarray], rows: list[np.ndarray]) -> Columns:
+        rows = [_per_position(block, n, each) for n, each in enumerate(rows)]
+        return listed_columns(block) | evaluate(TokenValues(block, values, rows))
 
     listed = ", ".join(f"{name} {kind}" for name, kind in docs.drop("text").dtypes)
+    all_keys = partial(_keys, range(len(table.widths)))
     with scratch_folder(docs.sparkSession) as folder:
         blocks = store_blocks(docs, tokenize, f"{folder}/blocks", extras)
-        return finish(table.join(blocks, partial(_all_keys, order), use, f"{listed}, {schema}"))
+        return finish(table.join(blocks, all_keys, use, f"{listed}, {schema}"))
 
 
-def _marked(block: Record) -> tuple[np.ndarray, np.ndarray]:
-    """A block's codes and ids, with the two marks around each text."""
-    codes, offsets = block["codes"], block["offsets"]
+def _marked_ids(block: Record) -> np.ndarray:
+    """A block's ids with the two marks around each text, which are numbered after its codes."""
+    count, offsets = len(block["codes"]), block["offsets"]
     bounds = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-    marks = np.tile([len(codes), len(codes) + 1], len(offsets) - 1)
-    return np.append(codes, [START, END]), np.insert(block["ids"], bounds, marks)
-
-
-def _positions_from(offsets: np.ndarray, skipped: int) -> np.ndarray:
-    """The positions in marked texts, without the first ``skipped`` of each text."""
-    starts = offsets[:-1] + 2 * np.arange(len(offsets) - 1)
-    return ranges(starts + skipped, (np.diff(offsets) + 2 - skipped).clip(min=0))
-
-
-def _parcels(block: Record, n: int, shards: int) -> list[Record]:
-    (codes, ids), ends = _marked(block), _positions_from(block["offsets"], max(n - 1, 1))
-    if n == 1:
-        uses = np.bincount(ids[ends])
-        found, counts = codes[uses > 0, None], uses[uses > 0]
-    else:
-        found = np.column_stack([codes.take(ids[ends - back]) for back in reversed(range(n))])
-        counts = np.ones(len(found), np.int64)
-    keys, grams, counts = _add_up(found, counts)
-    parcels = scatter(keys, shards, grams=grams, counts=counts)
-    return [parcel | {"block": n * shards + parcel["shard"]} for parcel in parcels]
+    return np.insert(block["ids"], bounds, np.tile([count, count + 1], len(offsets) - 1))
 
 
-def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, order = sort_hashes(keys_of(grams))
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], grams.take(order[starts], axis=0), np.add.reduceat(counts[order], starts)
+def _marked_offsets(block: Record) -> np.ndarray:
+    return block["offsets"] + 2 * np.arange(len(block["offsets"]))
 
 
-def _all_keys(order: int, block: Record) -> np.ndarray:
-    """The empty context, each code, and per higher order the n-gram that ends at each position.
+def _keys(orders: range, block: Record) -> Iterator[np.ndarray]:
+    """By order: the empty context, each code, or the n-gram that ends at each marked position.
 
-    One that reaches into the text before was never counted, and is simply not found.
+    The start mark alone, and whatever would reach past it, has the lowest key of its order. So it
+    is row 0 in every block, and that row is never counted.
     """
-    codes, ids = _marked(block)
-    start = np.ones(1, np.uint64)
-    unigrams = extend_hash(start, codes)
-    keys = [_with_order(start, 0), _with_order(unigrams, 1)]
-    tokens, hashes = codes.take(ids), unigrams.take(ids)
-    for n in range(2, order + 1):
-        hashes = extend_hash(np.roll(hashes, 1), tokens)
-        keys.append(_with_order(hashes, n))
-    return np.concatenate(keys)
-
-
-def _with_order(hashes: np.ndarray, n: int) -> np.ndarray:
-    return hashes >> KIND_BITS | n << 64 - KIND_BITS
+    codes, ids = np.append(block["codes"], [START, END]), _marked_ids(block)
+    bounds = _marked_offsets(block)
+    hashes, uncounted = np.ones(1, np.uint64), 0
+    for n in range(orders.stop):
+        if n == 1:
+            hashes, uncounted = extend_hash(hashes, codes), len(block["codes"])
+        elif n > 1:
+            hashes = np.roll(hashes.take(ids) if n == 2 else hashes, 1)
+            hashes = extend_hash(hashes, codes.take(ids))
+            uncounted = ranges(bounds[:-1], np.diff(bounds).clip(max=n - 1))
+        if n in orders:
+            keys = hashes >> KIND_BITS
+            keys[uncounted] = 0
+            keys |= n << 64 - KIND_BITS
+            yield keys
+
+
+def _per_position(block: Record, n: int, rows: np.ndarray) -> np.ndarray:
+    """The row of the n-gram that ends at each marked position, given those of ``_keys``."""
+    if n == 0:
+        return rows.repeat(_marked_offsets(block)[-1])
+    return rows.take(_marked_ids(block)) if n == 1 else rows
+
+
+def _followers(
+    n: int, shards: int, block: Record, received: list[Record]
+) -> tuple[np.ndarray, Followers]:
+    """The different keys of a block's n-grams, and what it owns of the next order."""
+    shorter, longer = _keys(range(n, n + 2), block)
+    keys, rows = number_hashes(shorter)
+    rows = _per_position(block, n, rows)
+    counts, is_owned = read_counts(received, n + 1, shards)
+    is_owned &= counts > 0
+    longer, positions = sort_hashes(longer)
+    ends = positions[run_starts(longer)][is_owned]
+    # Unigrams have no position, but all of them follow the one row of the empty context.
+    contexts, suffixes = rows.take([ends - 1, ends], mode="clip")
+    bounds = _marked_offsets(block)
+    openings = rows[bounds[:-1][(np.diff(bounds) >= n) & (n > 1)] + n - 1]
+    read_shorter = partial(read_counts, received, n, shards)
+    return keys, Followers(len(keys), counts[is_owned], contexts, suffixes, openings, read_shorter)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyboard.llm.documents import Columns, arrow_schema, record_batch, release_memory
 
-PLAIN, BY_BYTE, DIFFERENCES_BY_BYTE = range(3)
+PLAIN, BY_BYTE, DIFFERENCES_BY_BYTE, BY_ROW = range(4)
 
 Record = dict[str, Any]
 
@@ -24,23 +24,27 @@ def pack(values: np.ndarray) -> bytes:
     """Compress a vector or matrix. Hashes must be ``uint64``, and other numbers must not.
 
     Numbers shrink best with their first bytes together, then their second bytes, and so on. So do
-    the differences of sorted hashes. Unsorted hashes stay whole, so that repeats are found.
+    the differences of sorted hashes. Unsorted hashes and rows of floats stay whole, so that repeats
+    are found.
     """
-    flat, layout = values.ravel("F"), BY_BYTE
+    layout = BY_ROW if values.ndim == 2 and values.dtype == np.float64 else BY_BYTE
+    flat = values.ravel("C" if layout == BY_ROW else "F")
     if flat.dtype == np.uint64:
         layout = DIFFERENCES_BY_BYTE if np.all(flat[1:] >= flat[:-1]) else PLAIN
     if layout == DIFFERENCES_BY_BYTE:
         flat = np.concatenate([flat[:1], flat[1:] - flat[:-1]])
-    body = flat if layout == PLAIN else flat.view(np.uint8).reshape(-1, flat.itemsize).T
+    body = flat if layout in (PLAIN, BY_ROW) else flat.view(np.uint8).reshape(-1, flat.itemsize).T
     width = values.shape[1] if values.ndim == 2 else 0
     header = bytes([ord(flat.dtype.char), width, layout])
-    return header + zstandard.compress(body.tobytes(), level=1)
+    return header + zstandard.compress(np.ascontiguousarray(body).tobytes(), level=1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The array that ``pack`` was given."""
     code, width, layout = data[:3]
     kind, body = np.dtype(chr(code)), zstandard.decompress(data[3:])
+    if layout == BY_ROW:
+        return np.frombuffer(body, kind).reshape(-1, width)
     if layout == PLAIN:
         flat = np.frombuffer(body, kind)
     else:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import run_starts
-from tallyboard.llm.documents import block_bytes, doc_id, sample_per_label, whole_text, without
+from tallyboard.llm.blocks import in_parts
+from tallyboard.llm.documents import doc_id, sample_per_label, whole_text, without
 from tallyboard.llm.kneser_ney import KneserNeyModel
 from tallyboard.llm.near_copies import fingerprint, representatives
 from tallyboard.llm.ngrams import UNKNOWN
@@ -93,11 +94,7 @@ class QualityClassifier:
 
     def _scores(self, docs: DataFrame) -> DataFrame:
         """Each row's perplexity, in parts that still give every core about a block of text."""
-        spark, texts = docs.sparkSession, docs.select(doc_id(), "lang", fingerprint(), whole_text())
-        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        part_bytes = block_bytes(spark) * spark.sparkContext.defaultParallelism
-        count = min(1 + text_bytes // part_bytes, SCORING_PARTS)
-        parts = (texts.where(F.pmod(F.hash("doc_id"), F.lit(count)) == n) for n in range(count))
+        parts = in_parts(docs.select(doc_id(), "lang", fingerprint(), whole_text()), SCORING_PARTS)
         tokenize, keep = partial(_tokens_without_stutter, self.spelling), ("lang", "fingerprint")
         scored = (self.model.score(part, tokenize, keep, with_priors=True) for part in parts)
         return reduce(DataFrame.union, scored)

@@ -5,85 +5,156 @@ keys once, in one *parcel* per *shard*, and a shard is a range of hash values. H
 occurs, a shard therefore gets it at most once per block, and all shards are equally full.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from operator import itemgetter
-from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import distinct, number_hashes, offsets_of, run_starts
+from tallyboard.llm.arrays import distinct, number_hashes, offsets_of, run_starts, sort_hashes
 from tallyboard.llm.documents import Columns
 from tallyboard.llm.packed import Record, group_records, join_records, map_records, to_columns
 from tallyboard.llm.storage import store_bucketed
-from tallyboard.operators.frames import empty_frame
+from tallyboard.operators.frames import union_all
 
-# The highest bits of a key do not choose its shard. Keys of one kind that agree in them lie
-# together in a parcel, where their values compress better.
+# The highest bits of a key are its kind, and do not choose its range. In a table, each kind has
+# shards of its own.
 KIND_BITS = 3
+# Sums note how many keys were counted once, twice and so on, below this count.
+TALLIED_COUNTS = 8
 
 TABLE_SCHEMA = "shard int, keys binary, values binary"
 REQUEST_SCHEMA = "block bigint, shard int, keys binary"
+PARCEL_SCHEMA = f"{REQUEST_SCHEMA}, values binary"
 REPLY_SCHEMA = "block bigint, shard int, values binary"
+SUMS_SCHEMA = f"{TABLE_SCHEMA}, total bigint, tally array<bigint>, block bigint, reply binary"
 
 KeysOf = Callable[[Record], np.ndarray]
-# Gets a block, a row of values for each different key, and the row of each key that it asked for.
+# Gets a block, a value for each different key, and the row of each key that it asked for.
 UseValues = Callable[[Record, np.ndarray, np.ndarray], Columns]
+# The same two, with one array for each kind of key.
+KeysByKind = Callable[[Record], Iterable[np.ndarray]]
+UseByKind = Callable[[Record, list[np.ndarray], list[np.ndarray]], Columns]
 
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """A stored map from keys to ``width`` numbers, partitioned by shard."""
+    """A stored map from keys to ``widths[kind]`` numbers, with ``shards`` shards for each kind."""
 
     rows: DataFrame
     shards: int
-    width: int
-
-    @classmethod
-    def empty(cls, spark: SparkSession, shards: int, width: int) -> Self:
-        """A table without keys."""
-        return cls(empty_frame(spark, TABLE_SCHEMA), shards, width)
-
-    def plus(
-        self, parcels: DataFrame, path: str, conclude: Callable[[np.ndarray], np.ndarray] = np.array
-    ) -> Self:
-        """Store a table that also holds what ``conclude`` makes of each key's partial sums."""
-
-        def merge(shard: Record | None, received: list[Record]) -> Columns:
-            parts = [shard] if shard else []
-            if received:
-                keys, totals = _add_up(gather(received, "keys"), gather(received, "values"))
-                parts.append(received[0] | {"keys": keys, "values": conclude(totals)})
-            keys, values = _add_up(gather(parts, "keys"), gather(parts, "values"))
-            return to_columns([parts[0] | {"keys": keys, "values": values}])
-
-        rows = join_records(self.rows, parcels, "shard", merge, TABLE_SCHEMA)
-        return replace(self, rows=store_bucketed(rows, path, "shard"))
-
-    def join(self, blocks: DataFrame, keys_of: KeysOf, use: UseValues, schema: str) -> DataFrame:
+    widths: tuple[int, ...]
+
+    def join(
+        self, blocks: DataFrame, keys_of: KeysByKind, use: UseByKind, schema: str
+    ) -> DataFrame:
         """Fetch the values of each block's keys, zeros for a missing key, and ``use`` them.
 
         Only keys and values are shuffled. The table and the blocks stay where they are stored.
         """
-        shards, width = self.shards, self.width
+        shards, widths = self.shards, self.widths
 
         def ask(block: Record) -> Columns:
-            keys = distinct(keys_of(block))
-            return _from_block(block, scatter(keys, shards, keys=keys))
+            kinds = map(distinct, keys_of(block))
+            return to_columns(each for keys in kinds for each in parcels_of(block, keys, shards))
 
         def answer(shard: Record | None, requests: list[Record]) -> Columns:
-            return _replies(requests, (find(shard, each["keys"], width) for each in requests))
+            found = (find(shard, one["keys"], widths[one["shard"] // shards]) for one in requests)
+            return _replies(requests, found)
+
+        def receive(block: Record, received: list[Record]) -> Columns:
+            values = [_of_kind(received, kind, shards) for kind in range(len(widths))]
+            received.clear()
+            return use(block, values, [number_hashes(keys)[1] for keys in keys_of(block)])
 
         requests = map_records(blocks, ask, REQUEST_SCHEMA)
         replies = join_records(self.rows, requests, "shard", answer, REPLY_SCHEMA)
-        return _deliver(blocks, replies, shards, keys_of, use, schema)
+        return join_records(blocks, replies, "block", receive, schema)
+
+
+@dataclass(frozen=True)
+class Sums:
+    """What ``store_sums`` wrote: a row for each shard, and one for its reply to each block."""
+
+    rows: DataFrame
+
+    def replies(self) -> DataFrame:
+        """The rows for ``read_counts``."""
+        addressed = self.rows.where(F.col("block").isNotNull())
+        return addressed.select("block", "shard", F.col("reply").alias("values"))
+
+    def total(self) -> int:
+        """The sum of all counts."""
+        return self.rows.agg(F.sum("total")).first()[0] or 0
+
+    def tally(self) -> np.ndarray:
+        """How many keys have each count from 1; the last place takes all higher ones."""
+        tally = np.zeros(TALLIED_COUNTS + 1)
+        cells = self.rows.select(F.posexplode("tally")).where("pos > 0").groupBy("pos").sum("col")
+        for count, keys in cells.collect():
+            tally[count] = keys
+        return tally
+
+
+def parcels_of(
+    block: Record, keys: np.ndarray, shards: int, **columns: np.ndarray
+) -> Iterator[Record]:
+    """One block's parcels for some keys of one kind, which are different and in ascending order."""
+    first = int(keys[0] >> 64 - KIND_BITS) * shards
+    for parcel in scatter(keys, shards, keys=keys, **columns):
+        yield parcel | {"block": block["block"], "shard": first + parcel["shard"]}
+
+
+def store_sums(parcels: DataFrame, path: str, keep_table: bool = True) -> Sums:
+    """Add up the values of equal keys, of which the first is a count.
+
+    The first block that sent a key *owns* it and is told its count, so that whatever follows from
+    the key is derived once. Where no table is kept, all blocks that sent it are told.
+    """
+
+    def merge(received: list[Record]) -> Columns:
+        received.sort(key=itemgetter("block"))
+        keys, positions = sort_hashes(gather(received, "keys"))
+        is_first = run_starts(keys)
+        places, values = np.cumsum(is_first) - 1, gather(received, "values")
+        totals = np.column_stack([np.bincount(places, each.take(positions)) for each in values.T])
+        counts = totals[:, 0].astype(np.int64)
+
+        told = np.empty(len(keys), np.int64)
+        told[positions] = 2 * counts.take(places) * (is_first if keep_table else 1) + is_first
+        bounds = offsets_of([len(parcel["keys"]) for parcel in received])
+        replies = zip(received, np.split(narrowed(told), bounds[1:-1]))
+
+        blank = dict.fromkeys(["keys", "values", "total", "tally", "block", "reply"])
+        blank["shard"] = received[0]["shard"]
+        tally = np.bincount(counts.clip(max=TALLIED_COUNTS)).tolist()
+        shard = blank | {"total": counts.sum(), "tally": tally}
+        if keep_table:
+            kept = totals if values.dtype == np.float64 else narrowed(totals)
+            shard |= {"keys": keys[is_first], "values": kept}
+        addressed = (blank | {"block": to["block"], "reply": reply} for to, reply in replies)
+        return to_columns([shard, *addressed])
+
+    return Sums(store_bucketed(group_records(parcels, "shard", merge, SUMS_SCHEMA), path, "shard"))
+
+
+def store_table(sums: list[Sums], path: str) -> DataFrame:
+    """The rows of a ``ShardedTable``: the shards of all these sums, without their replies."""
+    shards = union_all(*(each.rows for each in sums)).where(F.col("block").isNull())
+    return store_bucketed(shards.select("shard", "keys", "values"), path, "shard")
+
+
+def read_counts(received: list[Record], kind: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the keys of one kind that a block sent: the counts it was told, and which it owns."""
+    told = _of_kind(received, kind, shards).astype(np.int64)
+    return told >> 1, (told & 1).astype(bool)
 
 
-def partial_sums(keys: np.ndarray, values: np.ndarray, shards: int) -> Columns:
-    """One block's parcels for ``ShardedTable.plus``, with the rows of equal keys added up."""
-    keys, values = _add_up(keys, values)
-    return to_columns(scatter(keys, shards, keys=keys, values=values))
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
 def join_frequencies(
@@ -101,7 +172,7 @@ def join_frequencies(
         bounds = offsets_of([len(request["keys"]) for request in requests])
         return _replies(requests, iter(np.split(totals, bounds[1:-1])))
 
-    requests = map_records(blocks, count, f"{REQUEST_SCHEMA}, values binary")
+    requests = map_records(blocks, count, PARCEL_SCHEMA)
     replies = group_records(requests, "shard", answer, REPLY_SCHEMA)
     return _deliver(blocks, replies, shards, keys_of, use, schema)
 
@@ -123,18 +194,20 @@ def gather(parcels: list[Record], name: str) -> np.ndarray:
 def find(shard: Record | None, keys: np.ndarray, width: int) -> np.ndarray:
     """The values that one shard of a table holds for the keys, and zeros where it has none."""
     if shard is None:
-        return np.zeros((len(keys), width))
+        return np.zeros((len(keys), width), np.uint8)
     places = np.searchsorted(shard["keys"], keys).clip(max=len(shard["keys"]) - 1)
-    return np.where(shard["keys"][places] == keys, shard["values"].T.take(places, axis=1), 0.0).T
+    values = shard["values"].take(places, axis=0)
+    values[np.flatnonzero(shard["keys"].take(places) != keys)] = 0
+    return values
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys << KIND_BITS >> 32) * shards >> 32).astype(np.int32)
 
 
-def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, places = number_hashes(keys)
-    return keys, np.column_stack([np.bincount(places, column) for column in values.T])
+def _of_kind(received: list[Record], kind: int, shards: int) -> np.ndarray:
+    replies = (reply for reply in received if reply["shard"] // shards == kind)
+    return gather(sorted(replies, key=itemgetter("shard")), "values")
 
 
 def _from_block(block: Record, parcels: Iterator[Record]) -> Columns:

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from tallyboard.llm.katz import KatzModel, good_turing_discounts
 from tallyboard.llm.kneser_ney import KneserNeyModel
@@ -47,6 +49,35 @@ def test_the_definitions_sum_to_one_after_any_context(definition):
         assert sum(model.probability(context, token) for token in tokens) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_other_orders_equal_the_definitions(spark, order):
+    training, scored = documents(spark, TRAINING), documents(spark, SCORED)
+    scores = by_id(KatzModel.fit(training, order).score(scored), SCORED)
+    found = by_id(KneserNeyModel.fit(training, order).score(scored), SCORED)
+    backed_off = brute_force.Katz(TRAINING_TEXTS, order)
+    interpolated = brute_force.KneserNey(TRAINING_TEXTS, order)
+    for number, text, _ in SCORED:
+        assert scores[number].score == pytest.approx(backed_off.log10(text), rel=1e-9)
+        perplexity = 10 ** -(interpolated.log10(text) / found[number].n_tokens)
+        assert found[number].perplexity == pytest.approx(perplexity, rel=1e-9)
+
+
+def test_no_shuffle_of_a_trigram_fit_takes_two_hashes_a_token(spark, monkeypatch):
+    sizes, apply = [], GroupedData.applyInArrow
+
+    def measured(grouped, *arguments):
+        parcels = grouped._df
+        size = sum(F.octet_length(name) for name, kind in parcels.dtypes if kind == "binary")
+        sizes.append(parcels.agg(F.sum(size)).first()[0])
+        return apply(grouped, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    numbers = np.random.default_rng(0).integers(0, 20_000, (300, 1000)).astype(str)
+    docs = documents(spark, [(n, " ".join(words), None) for n, words in enumerate(numbers)])
+    model = KatzModel.fit(docs, order=3)
+    assert max(sizes) < 16 * model.tokens
+
+
 def test_a_model_of_no_text_knows_nothing(spark):
     model = KatzModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, [(1, "a b", None)]))) == [(1, 3, 0, 0.0, 0.0, 0)]
