@@ -11,12 +11,20 @@ from functools import partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyboard.llm.arrays import sums
+from tallyboard.llm.arrays import ranges, sums
 from tallyboard.llm.blocks import Tokenizer, lower_case_words
 from tallyboard.llm.documents import Columns, doc_id, whole_text
-from tallyboard.llm.ngrams import Followers, TokenValues, check_order, score_texts, stored_corpus
+from tallyboard.llm.ngrams import (
+    UNKNOWN,
+    Followers,
+    TokenValues,
+    check_order,
+    score_texts,
+    stored_corpus,
+)
 from tallyboard.llm.sharded import ShardedTable, store_table
 from tallyboard.session import work_folder
 from tallyboard.sources.filesystem import scratch_folder
@@ -62,17 +70,25 @@ class KneserNeyModel:
         tokenize: Tokenizer = lower_case_words,
         keep: tuple[str, ...] = (),
         with_priors: bool = False,
+        with_left_out: bool = False,
     ) -> DataFrame:
         """One row per input row: doc_id, the columns in ``keep``, n_tokens and perplexity.
 
         The end of a text is a token, so a null or empty text has one. Under a model of no text,
         every perplexity is 1. ``with_priors`` says that the tokenizer gives ``priors``, a
         log-probability for each code, which take the place of the uniform choice.
+
+        ``with_left_out`` adds ``left_out``: a training text's perplexity under the counts of all
+        other training texts, with the same discounts and priors. It means nothing for any other
+        text, and is null for one with an unseen word, or if no other text was trained on.
         """
         texts = docs.select(doc_id(), *keep, whole_text())
-        evaluate = partial(_evaluate, self.discounts, self.distinct_tokens, with_priors)
+        evaluate = partial(
+            _evaluate, self.discounts, self.distinct_tokens, with_priors, with_left_out
+        )
         extras = ("priors",) if with_priors else ()
-        return score_texts(texts, tokenize, self.table, evaluate, PERPLEXITY_SCHEMA, extras)
+        schema = PERPLEXITY_SCHEMA + (", left_out double" if with_left_out else "")
+        return score_texts(texts, tokenize, self.table, evaluate, schema, extras)
 
 
 def modified_discounts(tally: np.ndarray) -> np.ndarray:
@@ -99,8 +115,55 @@ def _terms(discounts: np.ndarray, followers: Followers) -> list[np.ndarray]:
 
 
 def _evaluate(
-    discounts: np.ndarray, distinct_tokens: int, with_priors: bool, tokens: TokenValues
+    discounts: np.ndarray,
+    distinct_tokens: int,
+    with_priors: bool,
+    with_left_out: bool,
+    tokens: TokenValues,
 ) -> Columns:
+    perplexities = partial(_perplexities, discounts, distinct_tokens, with_priors)
+    columns = {"n_tokens": np.diff(tokens.offsets), "perplexity": perplexities(tokens)}
+    if with_left_out:
+        is_word = tokens.of_code(tokens.block["codes"] != UNKNOWN, of_end=True)
+        is_known = sums(is_word & (tokens.of_gram(1, COUNT) == 0), tokens.offsets) == 0
+        others, left_out = tokens.apart(is_known), np.full(len(is_known), np.nan)
+        _leave_out(discounts, others)
+        has_others = others.of_gram(1, COUNT)[others.offsets[1:] - 1] > 0
+        with np.errstate(divide="ignore"):
+            left_out[is_known] = np.where(has_others, perplexities(others), np.nan)
+        columns["left_out"] = pa.array(left_out, mask=np.isnan(left_out))
+    return columns
+
+
+def _leave_out(discounts: np.ndarray, tokens: TokenValues) -> None:
+    """Take each text out of its own copy of the values, from the highest order down.
+
+    An n-gram that no other text has is gone then, and its suffix has one predecessor less.
+    """
+    lengths = np.diff(tokens.offsets)
+    places, is_counted = ranges(np.ones_like(lengths), lengths), np.ones(tokens.offsets[-1], bool)
+    for n in range(len(discounts) - 1, 0, -1):
+        grams, values, of_contexts = tokens.grams[n], tokens.values[n], tokens.values[n - 1]
+        ends = np.full(len(values), -1)
+        ends[grams] = np.arange(len(grams))
+        rows = np.flatnonzero(ends >= 0)
+        ends, counts = ends[rows], values[rows, COUNT]
+        left = (counts - np.bincount(grams, is_counted)[rows]).clip(min=0)
+        values[rows, COUNT] = left
+
+        contexts = tokens.before[n - 1][ends]
+        freed = _discount(counts, discounts[n]) - _discount(left, discounts[n])
+        of_contexts[:, TOTAL] -= np.bincount(contexts, counts - left, len(of_contexts))
+        of_contexts[:, FREED] -= np.bincount(contexts, freed, len(of_contexts))
+
+        # The next shorter n-gram that begins with the start mark has a plain count.
+        is_counted = places == n - 2
+        is_counted[ends[(counts > 0) & (left == 0)]] = True
+
+
+def _perplexities(
+    discounts: np.ndarray, distinct_tokens: int, with_priors: bool, tokens: TokenValues
+) -> np.ndarray:
     probability = np.full(tokens.offsets[-1], 1 / (distinct_tokens + 1))
     if with_priors and distinct_tokens:
         priors = tokens.of_code(tokens.block["priors"], of_end=-np.inf)
@@ -110,6 +173,4 @@ def _evaluate(
         weight = counts - _discount(counts, discounts[n])
         weight += tokens.of_context(n, FREED) * probability
         np.divide(weight, total, out=probability, where=total > 0)
-    lengths = np.diff(tokens.offsets)
-    mean = sums(np.log(probability), tokens.offsets) / lengths
-    return {"n_tokens": lengths, "perplexity": np.exp(-mean)}
+    return np.exp(-sums(np.log(probability), tokens.offsets) / np.diff(tokens.offsets))

@@ -11,12 +11,21 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import extend_hash, number_hashes, ranges, run_starts, sort_hashes
+from tallyboard.llm.arrays import (
+    extend_hash,
+    number_hashes,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    sort_hashes,
+)
 from tallyboard.llm.blocks import Tokenizer, listed_columns, part_count, shards_for, store_blocks
 from tallyboard.llm.documents import Columns, whole_text
 from tallyboard.llm.packed import Record, join_records, map_records, to_columns
@@ -115,12 +124,28 @@ class TokenValues:
     """
 
     def __init__(self, block: Record, values: list[np.ndarray], rows: list[np.ndarray]) -> None:
-        self.block, self.values = block, values
+        self.block, self.values, self._rows = block, values, rows
         self.offsets = block["offsets"] + np.arange(len(block["offsets"]))
         bounds = _marked_offsets(block)
         self.grams = [np.delete(each, bounds[:-1]) for each in rows]
         self.before = [np.delete(each, bounds[1:] - 1) for each in rows[:-1]]
 
+    def apart(self, chosen: np.ndarray) -> Self:
+        """Only the texts that a mask chooses, each with its own copy of the values that it uses."""
+        lengths = np.diff(self.block["offsets"])
+        ids, offsets = self.block["ids"][chosen.repeat(lengths)], offsets_of(lengths[chosen])
+        block = self.block | {"ids": ids, "offsets": offsets}
+        texts = owners(_marked_offsets(block)).astype(np.uint64)
+        is_chosen, values, rows = chosen.repeat(lengths + 2), [], []
+        for shared_values, shared_rows in zip(self.values, self._rows):
+            used = shared_rows[is_chosen]
+            pairs, own_rows = number_hashes(extend_hash(texts, used.astype(np.uint64)))
+            sources = np.empty(len(pairs), used.dtype)
+            sources[own_rows] = used
+            values.append(shared_values.take(sources, axis=0).astype(np.float64, copy=False))
+            rows.append(own_rows)
+        return type(self)(block, values, rows)
+
     def of_code(self, values: np.ndarray, of_end: float) -> np.ndarray:
         """Each token's value, given one for each of the block's codes."""
         return np.insert(values.take(self.block["ids"]), self.block["offsets"][1:], of_end)

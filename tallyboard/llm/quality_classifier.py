@@ -2,6 +2,9 @@
 
 The model knows every word that it was trained on, as written. Below its unigrams lies a model of
 spelling, so an unseen word is costly, and the more so the less it looks like the trusted words.
+
+All trusted texts serve both the model and the thresholds. For the thresholds, each is scored with
+its own counts taken out, so that it stands for good text that the model has not seen.
 """
 
 from dataclasses import dataclass
@@ -15,22 +18,18 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import run_starts
 from tallyboard.llm.blocks import in_parts
-from tallyboard.llm.documents import doc_id, sample_per_label, whole_text, without
+from tallyboard.llm.documents import doc_id, whole_text, without
 from tallyboard.llm.kneser_ney import KneserNeyModel
 from tallyboard.llm.near_copies import fingerprint, representatives
 from tallyboard.llm.ngrams import UNKNOWN
 from tallyboard.llm.packed import Record
 from tallyboard.llm.spelling import GUESSED, SpellingModel
-from tallyboard.llm.storage import finish
 from tallyboard.llm.words import AS_WRITTEN, Words
 from tallyboard.operators.lookup import Lookup
-from tallyboard.session import task_count
 
-# One in so many trusted texts is never trained on, so that a small language has held-out ones too.
-FOLDS = 5
-# A threshold lies twice as far above the median log-perplexity of held-out trusted texts as this
-# quantile of them. With fewer texts than these, a single one could set the quantile.
-HIGH_QUANTILE, LEAST_HELD_OUT = 0.95, 20
+# A threshold lies twice as far above the median log-perplexity of left-out trusted texts as this
+# quantile of them. With fewer texts than these, a single one moves the threshold too far.
+HIGH_QUANTILE, LEAST_TRUSTED = 0.95, 100
 FENCE_DISTANCES = 2.0
 # Without such texts, the margin is this share of the median, since log-perplexities spread the
 # more, the less the model knows a language.
@@ -46,37 +45,26 @@ SCORING_PARTS = 8
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A model of trusted text, and the fingerprints of those texts it did and did not see."""
+    """A model of trusted text, and the fingerprints of the texts that it has counted."""
 
     model: KneserNeyModel
     spelling: SpellingModel
     trained_on: Lookup
-    held_out: Lookup
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, sample_per_language: int = 2500) -> Self:
-        """Learn from about ``sample_per_language`` trusted documents of each ``lang``.
-
-        A group of copies or near copies counts as one document. All others are held out.
-        """
-        different = representatives(trusted)
-        eligible = different.where(F.col("fingerprint") % FOLDS != 0)
-        numbered = eligible.withColumn("doc_id", F.col("fingerprint"))
-        sample = sample_per_label(numbered, "lang", sample_per_language)
-        trained_on = Lookup(sample.select("fingerprint"))
-        held_out = Lookup(_among(different.select("fingerprint"), trained_on, "left_anti"))
-        chosen = _among(trusted.select(fingerprint(), "text"), trained_on)
-        dealt = chosen.repartition(task_count(trusted.sparkSession), "fingerprint")
-        texts = finish(dealt.distinct())
+    def fit(cls, trusted: DataFrame, order: int = 3) -> Self:
+        """Learn from all trusted documents. A group of copies or near copies counts as one."""
+        trained_on = Lookup(representatives(trusted).select("fingerprint"))
+        texts = _among(trusted.select(fingerprint(), whole_text()), trained_on).distinct()
         model = KneserNeyModel.fit(texts, order, _tokens)
-        return cls(model, SpellingModel.fit(texts), trained_on, held_out)
+        return cls(model, SpellingModel.fit(texts), trained_on)
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, lang, n_tokens, perplexity, threshold and kept.
 
         Each ``lang``, null included, gets its threshold from the median and a high quantile of all
-        held-out trusted texts among its documents. If those are too few, the median of all its
-        documents but the training sample serves alone, and up to half of them can be found bad.
+        trusted texts among its documents, each left out of the model in turn. If those are too few,
+        the median of all its documents serves alone, and up to half of them can be found bad.
         Either way, a group of copies or near copies counts once. A short text gets a wider margin.
         A tie with the threshold is kept, as is all of a language without one. A text without words
         is not.
@@ -96,21 +84,22 @@ class QualityClassifier:
         """Each row's perplexity, in parts that still give every core about a block of text."""
         parts = in_parts(docs.select(doc_id(), "lang", fingerprint(), whole_text()), SCORING_PARTS)
         tokenize, keep = partial(_tokens_without_stutter, self.spelling), ("lang", "fingerprint")
-        scored = (self.model.score(part, tokenize, keep, with_priors=True) for part in parts)
-        return reduce(DataFrame.union, scored)
+        score = partial(self.model.score, with_priors=True, with_left_out=True)
+        return reduce(DataFrame.union, (score(part, tokenize, keep) for part in parts))
 
     def _limits(self, docs: DataFrame, scores: DataFrame) -> Lookup:
         """Each language's ``median`` log-perplexity and, from trusted texts only, its ``high``."""
         different = scores.dropDuplicates(["lang", "fingerprint"])
         quantiles = F.percentile_approx(F.log("perplexity"), [0.5, HIGH_QUANTILE])
         median, high = quantiles[0].alias("median"), quantiles[1].alias("high")
-        held_out = _among(different, self.held_out).groupBy("lang")
-        measured = held_out.agg(median, high, F.count("*").alias("texts"))
-        trusted = Lookup(measured.where(F.col("texts") >= LEAST_HELD_OUT).drop("texts"))
+        left_out = _among(different, self.trained_on).withColumn("perplexity", F.col("left_out"))
+        measured = left_out.groupBy("lang").agg(median, high, F.count("*").alias("texts"))
+        trusted = Lookup(measured.where(F.col("texts") >= LEAST_TRUSTED).drop("texts"))
 
         others = trusted.join_hot_keys(docs.select("lang", "text"), ["lang"], "left_anti")
-        unseen = _among(representatives(others).select("fingerprint"), self.trained_on, "left_anti")
-        untrusted = _among(different, Lookup(unseen)).groupBy("lang").agg(median)
+        counted = Lookup(representatives(others).select("fingerprint"))
+        unseen = left_out.unionByName(_among(different, self.trained_on, "left_anti"))
+        untrusted = _among(unseen, counted).groupBy("lang").agg(median)
         return Lookup(trusted.rows.unionByName(untrusted, allowMissingColumns=True))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyboard.llm.arrays import offsets_of, sums
 from tallyboard.llm.documents import Columns, map_batches, whole_text
+from tallyboard.llm.storage import finish
 from tallyboard.llm.words import AS_WRITTEN, Words, as_bytes
 
 # The log-probability of guessing a word's 64-bit hash. No word is less likely, so that a single
@@ -27,7 +28,7 @@ class SpellingModel:
     def fit(cls, docs: DataFrame) -> Self:
         """Learn from all words of every ``text``."""
         partial_counts = map_batches(docs.select(whole_text()), _count, "pair int, n double")
-        cells = partial_counts.groupBy("pair").sum("n").toArrow()
+        cells = finish(partial_counts.groupBy("pair").sum("n")).toArrow()
         pairs, totals = (column.to_numpy() for column in cells.columns)
         counts = np.bincount(pairs, totals, 256 * 256).reshape(256, 256)
         singles = counts.sum(axis=0) + 1

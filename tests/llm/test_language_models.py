@@ -1,10 +1,13 @@
 """Both sharded language models equal their textbook definitions, which sum to one."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from tallyboard.llm import kneser_ney
 from tallyboard.llm.katz import KatzModel, good_turing_discounts
 from tallyboard.llm.kneser_ney import KneserNeyModel
 from tallyboard.llm.packed import pack, unpack
@@ -41,6 +44,20 @@ def test_kneser_ney_perplexities_equal_the_definition(spark, small_blocks):
         assert found[number].perplexity == pytest.approx(perplexity, rel=1e-9)
 
 
+def test_a_left_out_text_scores_as_under_a_model_of_the_others(spark, monkeypatch):
+    # Leaving a text out keeps the discounts, so both models must be fitted with the same ones.
+    monkeypatch.setattr(kneser_ney, "modified_discounts", lambda _: np.array([0, 0.7, 1.1, 1.4]))
+    text = f"{prose(3, length=30)} new words, new words, {prose(500)} always that {prose(500)}"
+    own = documents(spark, [(500, text, None)])
+    model = KneserNeyModel.fit(documents(spark, TRAINING).union(own))
+    others = replace(model, table=KneserNeyModel.fit(documents(spark, TRAINING)).table)
+    scored = [*SCORED, (500, text, None), (501, text, None)]
+    found = by_id(model.score(documents(spark, scored), with_left_out=True), scored)
+    expected = others.score(own).first().perplexity
+    assert found[500].left_out == found[501].left_out == pytest.approx(expected, rel=1e-9)
+    assert found[100].left_out is None
+
+
 @pytest.mark.parametrize("definition", [brute_force.Katz, brute_force.KneserNey])
 def test_the_definitions_sum_to_one_after_any_context(definition):
     model = definition(TRAINING_TEXTS, 3)

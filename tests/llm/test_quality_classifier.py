@@ -89,6 +89,13 @@ def test_the_model_knows_every_word_that_it_was_trained_on(spark, classifier):
     assert classifier.model.distinct_tokens == len(words) + 1 > 2000
 
 
+def test_every_trusted_text_of_a_large_language_is_learned(spark):
+    trusted = [(n, f"ka{n} ki{n}", "aa") for n in range(6000)]
+    fitted = QualityClassifier.fit(documents(spark, trusted))
+    assert fitted.trained_on.count == len(trusted)
+    assert fitted.model.distinct_tokens == 2 * len(trusted) + 1
+
+
 def test_scoring_in_parts_changes_no_result(spark, classifier):
     docs = documents(spark, ALL)
     whole = by_id(classifier.classify(docs), ALL)
