@@ -34,7 +34,6 @@ from tallyboard.llm.documents import (
     doc_id,
     map_batches,
     per_worker,
-    sample_per_label,
     text_function,
     whole_text,
 )
@@ -75,14 +74,13 @@ class LanguageIdentifier:
     with_background: bool = False
 
     @classmethod
-    def fit(cls, docs: DataFrame, sample_per_language: int = 4000) -> Self:
-        """Learn from about ``sample_per_language`` texts of each ``lang`` that is not null."""
-        labelled = docs.select(doc_id(), F.col("lang").cast("string"), "text").dropna(subset="lang")
+    def fit(cls, docs: DataFrame) -> Self:
+        """Learn from every text whose ``lang`` is not null. Buckets bound the model's size."""
+        labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
         languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
         buckets = min(MAX_BUCKETS, MAX_WEIGHTS // max(len(languages), 1))
-        sample = sample_per_label(labelled, "lang", sample_per_language)
         partial_counts = map_batches(
-            sample.select("lang", whole_text()),
+            labelled.select("lang", whole_text()),
             lambda batch: _feature_counts(batch, languages, buckets),
             "feature bigint, language int, n double",
         )

@@ -64,6 +64,13 @@ def test_the_filter_drops_unlearned_languages_of_a_learned_script(spark, identif
     assert {row.text for row in identifier.filter(docs).collect()} == set(staying)
 
 
+def test_every_text_of_a_large_language_is_learned(spark):
+    texts = [prose(n, length=3) for n in range(9000)]
+    apart = LanguageIdentifier.fit(documents(spark, [(*row, "aa") for row in enumerate(texts)]))
+    joined = LanguageIdentifier.fit(documents(spark, [(0, " ".join(texts), "aa")]))
+    np.testing.assert_array_equal(apart.weights, joined.weights)
+
+
 def test_without_training_every_text_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(documents(spark, []))
     assert untrained.identify(documents(spark, [(1, "ka", "aa")])).first()[1:3] == ("und", 0)
