@@ -1,7 +1,9 @@
 """Letting a group of near copies count once in a statistic, by MinHash bands of word triples.
 
-This takes one pass and compares no pairs. Two texts that share 70% of their triples are nearly
-always found, and at 50% still 98 times in 100. To remove documents, use the exact ``jaccard_join``.
+A text is compared with the first text of each of its bands, and is left out only if the two share
+at least half of their triples. A common band alone proves nothing: a footer is enough to cause one.
+Two texts that share 70% of their triples are nearly always found, and at 50% still 98 times in 100;
+if they are missed, both count. To remove documents, use the exact ``jaccard_join``.
 """
 
 import numpy as np
@@ -9,13 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import extend_hash, ranges, window_hashes
+from tallyboard.llm.arrays import distinct, extend_hash, ranges, window_hashes
 from tallyboard.llm.documents import Columns, map_batches, whole_text
-from tallyboard.llm.storage import finish
+from tallyboard.llm.storage import finish, store
 from tallyboard.llm.words import LOWER_CASE, Words
+from tallyboard.operators.lookup import Lookup
+from tallyboard.session import task_count
+from tallyboard.sources.filesystem import scratch_folder
 
 SHINGLE_WORDS = 3
 BANDS, HASHES_PER_BAND = 32, 3
+LEAST_SIMILARITY = 0.5
 
 
 def fingerprint() -> Column:
@@ -26,22 +32,68 @@ def fingerprint() -> Column:
 def representatives(docs: DataFrame) -> DataFrame:
     """The lang and fingerprint of each text with words that no near copy in its ``lang`` precedes.
 
-    Both steps are plain aggregations, so each task reduces a large group before the shuffle.
+    A text meets at most one other for each band, so a large group costs linear time.
     """
     texts = docs.select(F.col("lang").cast("string"), fingerprint(), whole_text())
-    signed = map_batches(texts, _bands, "lang string, fingerprint bigint, bands array<bigint>")
+    with scratch_folder(docs.sparkSession) as folder:
+        bands = map_batches(texts, _bands, "lang string, fingerprint bigint, bands array<bigint>")
+        signed = store(bands, f"{folder}/signed")
+        pairs = store(_candidates(signed, f"{folder}/shared"), f"{folder}/pairs")
+        different = signed.select("lang", "fingerprint").distinct()
+        if pairs.isEmpty():
+            return finish(different)
+        copies = _confirmed(pairs, texts, f"{folder}/paired")
+        kept = different.join(copies.hint("merge"), "fingerprint", "left_anti")
+        return finish(kept.select("lang", "fingerprint"))
+
+
+def _candidates(signed: DataFrame, path: str) -> DataFrame:
+    """Each ``fingerprint`` with every other that is the ``first`` in one of its bands."""
     members = signed.select("lang", "fingerprint", F.explode("bands").alias("band"))
-    firsts = members.groupBy("lang", "band").agg(F.min("fingerprint").alias("fingerprint"))
-    wins = firsts.groupBy("lang", "fingerprint").count()
-    return finish(wins.where(F.col("count") == BANDS).drop("count"))
+    ends = F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")
+    buckets = members.groupBy("lang", "band").agg(*ends)
+    shared = store(buckets.where(F.col("first") < F.col("last")).drop("last"), path)
+    met = Lookup(shared).join_hot_keys(members, ["lang", "band"]).select("fingerprint", "first")
+    return met.where(F.col("first") < F.col("fingerprint")).distinct()
 
 
-def _bands(batch: pa.RecordBatch) -> list[Columns]:
-    words = Words(batch["text"], LOWER_CASE)
+def _confirmed(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The ``fingerprint`` of each similar pair. A salt spreads the pairs of a much-met text."""
+    spark = pairs.sparkSession
+    ids = Lookup(pairs.select(F.explode(F.array(*pairs.columns)).alias("fingerprint")).distinct())
+    needed = texts.drop("lang").join(ids.hinted(), "fingerprint", "left_semi")
+    paired = store(needed.distinct(), path).hint("merge")
+    salted = pairs.withColumn("salt", F.pmod("fingerprint", F.lit(task_count(spark))))
+    firsts = salted.select("first", "salt").distinct().join(paired.toDF("first", "other"), "first")
+    both = salted.join(paired, "fingerprint").join(firsts.hint("merge"), ["first", "salt"])
+    return map_batches(both.select("fingerprint", "text", "other"), _similar, "fingerprint bigint")
+
+
+def _similar(batch: pa.RecordBatch) -> list[Columns]:
+    def sets(name: str) -> list[np.ndarray]:
+        shingles, offsets = _shingles(batch[name])
+        return [distinct(each) for each in np.split(shingles, offsets[1:-1])]
+
+    def is_similar(one: np.ndarray, other: np.ndarray) -> bool:
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return common >= LEAST_SIMILARITY * (len(one) + len(other) - common)
+
+    chosen = list(map(is_similar, sets("text"), sets("other")))
+    return [{"fingerprint": batch["fingerprint"].filter(chosen)}]
+
+
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the triple that begins at each word, and the offsets of the texts in those."""
+    words = Words(texts, LOWER_CASE)
     starts, counts, padding = words.offsets[:-1], words.counts(), SHINGLE_WORDS - 1
     padded = np.insert(words.hashes()[words.ids], np.repeat(words.offsets[1:], padding), 0)
     positions = ranges(starts + padding * np.arange(len(starts)), counts)
-    shingles, filled = window_hashes(padded, SHINGLE_WORDS)[positions], np.flatnonzero(counts)
+    return window_hashes(padded, SHINGLE_WORDS)[positions], words.offsets
+
+
+def _bands(batch: pa.RecordBatch) -> list[Columns]:
+    shingles, offsets = _shingles(batch["text"])
+    starts, filled = offsets[:-1], np.flatnonzero(np.diff(offsets))
 
     seeds = np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)
     bands = np.tile(seeds[:BANDS], (len(filled), 1))

@@ -96,6 +96,28 @@ def test_every_trusted_text_of_a_large_language_is_learned(spark):
     assert fitted.model.distinct_tokens == 2 * len(trusted) + 1
 
 
+def test_texts_that_share_only_a_footer_are_all_learned(spark):
+    footer = prose("footer", length=20)
+    trusted = [(n, f"ka{n} {prose(n, length=40)} {footer}", "aa") for n in range(300)]
+    fitted = QualityClassifier.fit(documents(spark, trusted))
+    words = {word for _, text, _ in trusted for word in text.split()}
+    assert fitted.trained_on.count == len(trusted)
+    assert fitted.model.distinct_tokens == len(words) + 1
+
+
+def test_near_copies_share_at_least_half_of_their_triples(spark, as_if_large):
+    def pairs(own, lang):
+        """Pairs of texts with ten triples in common, and ``own`` more on either side."""
+        for n in range(20):
+            for side in "ab":
+                words = [*(f"{side}{n}-{i}" for i in range(own)), *(f"{n}-{i}" for i in range(10))]
+                yield n, " ".join(words), lang
+
+    docs = documents(spark, [*pairs(2, None), *pairs(2, "aa"), *pairs(6, "bb")] * 2)
+    counted = representatives(docs).groupBy("lang").count()
+    assert dict(counted.collect()) == {None: 20, "aa": 20, "bb": 40}
+
+
 def test_scoring_in_parts_changes_no_result(spark, classifier):
     docs = documents(spark, ALL)
     whole = by_id(classifier.classify(docs), ALL)
