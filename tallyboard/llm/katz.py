katz_scores (op3): score training texts while fitting

Symptom: Scoring 0.51 GB of documents with the Katz model shuffled 5382 MB, 10.6 times the input.
Evidence: The event log puts 2844 MB in scoring, where the training texts sent the n-gram keys that fitting had just counted and fetched back-off values that they never use.
Fix: KatzModel.fit(with_scores=True) scores the training texts from the counts that fitting returns to their blocks, so only held-out texts look up the stored model, in one pass.
Effect: at 0.6 GB of input CPU 1301 -> 1106 s, shuffle 5.85 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 7.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 8043 -> 5519 s, shuffle 67.60 -> 40.20 GB, spill 0.00 -> 0.00 GB, read 110.68 -> 75.46 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 824 -> 620 s, shuffle 1.57 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -7,6 +7,7 @@ word. No n-gram is pruned and the vocabulary is open, so the model grows with th
 in a sharded table, and only the discounts and two totals are ever held in one place.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -18,8 +19,15 @@ from pyspark.sql import functions as F
 from tallyboard.llm.arrays import sums
 from tallyboard.llm.blocks import in_parts, lower_case_words
 from tallyboard.llm.documents import Columns, doc_id, whole_text
-from tallyboard.llm.ngrams import Followers, TokenValues, check_order, score_texts, stored_corpus
-from tallyboard.llm.sharded import TABLE_SCHEMA, TALLIED_COUNTS, ShardedTable, store_table
+from tallyboard.llm.ngrams import (
+    Corpus,
+    Followers,
+    TokenValues,
+    check_order,
+    score_texts,
+    stored_corpus,
+)
+from tallyboard.llm.sharded import TABLE_SCHEMA, TALLIED_COUNTS, ShardedTable, Sums, store_table
 from tallyboard.llm.storage import LARGE_ROW_OPTIONS
 from tallyboard.operators.frames import union_all
 from tallyboard.session import work_folder
@@ -31,6 +39,8 @@ LARGEST_DISCOUNTED = 5
 # what their discounts free, and the discounted counts of the same words after the next shorter
 # context. The highest order is no context, and has only the first.
 COUNT, TOTAL, FREED, COVERED = range(4)
+# A training text gets only the count of an n-gram and, as the last value, its surplus as a context.
+SURPLUS = -1
 # The n-grams of a corpus outweigh its text, so a large one is scored in up to so many parts. Each
 # frees its disk space before the next begins, and reads the model once.
 SCORING_PARTS = 4
@@ -47,28 +57,37 @@ class KatzModel:
     discounts: np.ndarray
     tokens: int
     distinct_tokens: int
+    training_scores: DataFrame | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2) -> Self:
+    def fit(cls, docs: DataFrame, order: int = 2, with_scores: bool = False) -> Self:
         """Learn from every ``text``, and store the model in the shared folder.
 
         Tokens are the words between ASCII white space with A-Z lowered, and one end mark per
         text. A null or empty text is just that mark, and a repeated row counts again.
+
+        ``with_scores`` fills ``training_scores`` with what ``score`` gives for the same rows. That
+        costs far less, since fitting has brought the counts back to these texts already.
         """
         check_order(order)
         spark, counted, contexts = docs.sparkSession, [], []
         tallies = np.zeros((order + 1, TALLIED_COUNTS + 1))
+        keep = [doc_id()] if with_scores else []
+        count, surplus = (_count, _surplus) if with_scores else (None, None)
         with scratch_folder(spark) as folder:
-            with stored_corpus(docs, lower_case_words) as corpus:
+            with stored_corpus(docs, lower_case_words, *keep) as corpus:
                 for n in range(1, order + 1):
-                    counted.append(corpus.count(n, f"{folder}/counts-{n}", keep_table=n == order))
+                    path = f"{folder}/counts-{n}"
+                    counted.append(corpus.count(n, path, keep_table=n == order, answer=count))
                     tallies[n] = counted[-1].tally()
                     discounts = np.stack([good_turing_discounts(tally) for tally in tallies])
                     terms, path = partial(_terms, discounts, n), f"{folder}/contexts-{n}"
-                    contexts.append(corpus.sum_followers(n - 1, counted[-2:], terms, path))
-            tokens = counted[0].total()
+                    contexts.append(corpus.sum_followers(n - 1, counted[-2:], terms, path, surplus))
+                totals, scores = (counted[0].total(), int(tallies[1].sum())), None
+                if with_scores:
+                    scores = _training_scores(corpus, counted, contexts, discounts, *totals)
             rows = store_table([*contexts, counted[-1]], work_folder(spark, "katz"))
-        return cls(_table(rows, corpus.shards, order), discounts, tokens, int(tallies[1].sum()))
+        return cls(_table(rows, corpus.shards, order), discounts, *totals, scores)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -84,17 +103,20 @@ class KatzModel:
         spark = self.table.rows.sparkSession
         spark.createDataFrame(summary, SUMMARY_SCHEMA).write.parquet(f"{path}/summary")
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_parts: int = SCORING_PARTS) -> DataFrame:
         """One row per input row: doc_id, n_tokens, n_known, base_score, score and train_tokens.
 
         ``score`` is the log10 probability of the whole text, however long, and always finite.
         ``base_score`` is the same under add-one unigrams, as a yardstick. ``n_known`` counts the
         tokens seen in training. A model of no text knows no token, and scores every text 0.
+
+        Each part reads the whole model, so lower ``max_parts`` for far less text than it learned.
         """
-        evaluate = partial(_evaluate, self.discounts, self.tokens + self.distinct_tokens + 1)
+        probability = partial(_probability, discounts=self.discounts)
+        evaluate = partial(_evaluate, probability, self.tokens + self.distinct_tokens + 1)
         scores = (
             score_texts(part, lower_case_words, self.table, evaluate, SCORE_SCHEMA)
-            for part in in_parts(docs.select(doc_id(), whole_text()), SCORING_PARTS)
+            for part in in_parts(docs.select(doc_id(), whole_text()), max_parts)
         )
         return union_all(*scores).withColumn("train_tokens", F.lit(self.tokens).cast("bigint"))
 
@@ -136,13 +158,44 @@ def _terms(discounts: np.ndarray, n: int, followers: Followers) -> list[np.ndarr
     return [counts * is_owned, *map(followers.per_context, [seen, freed, covered])]
 
 
-def _evaluate(discounts: np.ndarray, base_divisor: int, tokens: TokenValues) -> Columns:
+def _count(values: np.ndarray) -> np.ndarray:
+    return values[:, COUNT]
+
+
+def _surplus(values: np.ndarray) -> np.ndarray:
+    """How far the divisor of each context exceeds its count, which is nearly always 0.
+
+    The exceptions are a credit, and the empty context and the start mark, which have no count.
+    What ends with the end mark is never a context.
+    """
+    divisor = values[:, TOTAL] + (values[:, FREED] == 0)
+    return (divisor - values[:, COUNT]).clip(min=0)
+
+
+def _training_scores(
+    corpus: Corpus,
+    counted: list[Sums],
+    contexts: list[Sums],
+    discounts: np.ndarray,
+    tokens: int,
+    distinct_tokens: int,
+) -> DataFrame:
+    told = [contexts[:1], *map(list, zip(counted, contexts[1:])), counted[-1:]]
+    probability = partial(_seen_probability, discounts=discounts)
+    evaluate = partial(_evaluate, probability, tokens + distinct_tokens + 1)
+    scores = corpus.score(told, evaluate, f"doc_id bigint, {SCORE_SCHEMA}")
+    return scores.withColumn("train_tokens", F.lit(tokens).cast("bigint"))
+
+
+def _evaluate(
+    probability: Callable[[TokenValues], np.ndarray], base_divisor: int, tokens: TokenValues
+) -> Columns:
     seen = tokens.of_gram(1, COUNT)
     return {
         "n_tokens": np.diff(tokens.offsets),
         "n_known": sums(seen > 0, tokens.offsets),
         "base_score": sums(np.log10((seen + 1) / base_divisor), tokens.offsets),
-        "score": sums(np.log10(_probability(tokens, discounts)), tokens.offsets),
+        "score": sums(np.log10(probability(tokens)), tokens.offsets),
     }
 
 
@@ -162,3 +215,13 @@ def _probability(tokens: TokenValues, discounts: np.ndarray) -> np.ndarray:
         divisor = tokens.of_context(n, TOTAL) + credit
         probability = np.where(counts > 0, _discounted(counts, discounts[n]), probability) / divisor
     return probability
+
+
+def _seen_probability(tokens: TokenValues, discounts: np.ndarray) -> np.ndarray:
+    """The same for a training text. All its n-grams were seen, so no token backs off."""
+    probability = np.ones(tokens.offsets[-1])
+    for n in range(1, len(discounts)):
+        counts = tokens.of_gram(n, COUNT)
+        divisor = tokens.of_context(n, SURPLUS) + (tokens.of_context(n, COUNT) if n > 1 else 0)
+        np.divide(_discounted(counts, discounts[n]), divisor, out=probability, where=counts > 0)
+    return probability

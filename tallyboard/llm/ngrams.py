@@ -14,7 +14,7 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import (
@@ -32,6 +32,7 @@ from tallyboard.llm.packed import Record, join_records, map_records, to_columns
 from tallyboard.llm.sharded import (
     KIND_BITS,
     PARCEL_SCHEMA,
+    Answer,
     ShardedTable,
     Sums,
     narrowed,
@@ -76,11 +77,18 @@ class Followers:
 class Corpus:
     """Training texts as stored blocks, from which a model is built order by order."""
 
-    blocks: DataFrame
+    stored: DataFrame
     shards: int
     turns: int
 
-    def count(self, n: int, path: str, keep_table: bool = True) -> Sums:
+    @property
+    def blocks(self) -> DataFrame:
+        """The blocks without their lists of documents, which only ``score`` needs."""
+        return self.stored.drop("docs")
+
+    def count(
+        self, n: int, path: str, keep_table: bool = True, answer: Answer | None = None
+    ) -> Sums:
         """Store how often each n-gram of one order occurs."""
         shards = self.shards
 
@@ -94,10 +102,15 @@ class Corpus:
             counts[0] = 0
             return to_columns(parcels_of(block, keys, shards, values=narrowed(counts)[:, None]))
 
-        return store_sums(map_records(self.blocks, send, PARCEL_SCHEMA), path, keep_table)
+        return store_sums(map_records(self.blocks, send, PARCEL_SCHEMA), path, keep_table, answer)
 
     def sum_followers(
-        self, n: int, counted: list[Sums], terms: Callable[[Followers], list[np.ndarray]], path: str
+        self,
+        n: int,
+        counted: list[Sums],
+        terms: Callable[[Followers], list[np.ndarray]],
+        path: str,
+        answer: Answer | None = None,
     ) -> Sums:
         """Store each n-gram's sums of ``terms``, given the counts of at least the next order."""
         shards, turns = self.shards, self.turns if n > 1 else 1
@@ -111,10 +124,37 @@ class Corpus:
 
         def store(turn: int) -> DataFrame:
             sent = join_records(self.blocks, replies, "block", partial(send, turn), PARCEL_SCHEMA)
-            return store_sums(sent, f"{path}/turn-{turn}").rows
+            return store_sums(sent, f"{path}/turn-{turn}", answer=answer).rows
 
         return Sums(union_all(*map(store, range(turns))))
 
+    def score(
+        self, told: list[list[Sums]], evaluate: Callable[["TokenValues"], Columns], schema: str
+    ) -> DataFrame:
+        """Like ``score_texts`` for the training texts, which need not send their keys again.
+
+        The values of the n-grams are the replies of ``told[n]``, a column for each. Those sums
+        must have replied to all blocks, not only to owners.
+        """
+        shards, widths = self.shards, [len(sums) for sums in told]
+
+        def values_of(n: int, received: list[Record]) -> np.ndarray:
+            columns = ([one for one in received if one["column"] == i] for i in range(widths[n]))
+            return np.column_stack([narrowed(read_counts(each, n, shards)[0]) for each in columns])
+
+        def receive(block: Record, received: list[Record]) -> Columns:
+            orders = range(len(widths))
+            values = [values_of(n, received) for n in orders]
+            rows = [number_hashes(keys)[1] for keys in _keys(orders, block)]
+            return _scored(evaluate, block, values, rows)
+
+        replies = (
+            each.replies().withColumn("column", F.lit(column))
+            for sums in told
+            for column, each in enumerate(sums)
+        )
+        return finish(join_records(self.stored, union_all(*replies), "block", receive, schema))
+
 
 class TokenValues:
     """A model's values around every token of a block, end marks included.
@@ -160,15 +200,18 @@ class TokenValues:
 
 
 @contextmanager
-def stored_corpus(docs: DataFrame, tokenize: Tokenizer) -> Iterator[Corpus]:
-    """Read and tokenize every ``text`` once, and keep the blocks until the ``with`` ends."""
+def stored_corpus(docs: DataFrame, tokenize: Tokenizer, *keep: Column) -> Iterator[Corpus]:
+    """Read and tokenize every ``text`` once, and keep the blocks until the ``with`` ends.
+
+    The columns in ``keep`` are stored with the texts, for ``Corpus.score`` to return.
+    """
     spark = docs.sparkSession
-    texts = docs.select(whole_text()).withColumn("size", F.octet_length("text"))
+    texts = docs.select(*keep, whole_text()).withColumn("size", F.octet_length("text"))
     with scratch_folder(spark) as folder:
         blocks = store_blocks(texts, tokenize, f"{folder}/blocks")
         size = blocks.select(F.inline("docs")).agg(F.sum("size")).first()[0] or 0
         turns = part_count(spark, size, CONTEXT_TURNS)
-        yield Corpus(blocks.drop("docs"), shards_for(spark, size), turns)
+        yield Corpus(blocks, shards_for(spark, size), turns)
 
 
 def check_order(order: int) -> None:
@@ -186,11 +229,7 @@ def score_texts(
     extras: tuple[str, ...] = (),
 ) -> DataFrame:
     """Replace ``text`` by the columns that ``evaluate`` derives from the table's values."""
-
-    def use(block: Record, values: list[np.ndarray], rows: list[np.ndarray]) -> Columns:
-        rows = [_per_position(block, n, each) for n, each in enumerate(rows)]
-        return listed_columns(block) | evaluate(TokenValues(block, values, rows))
-
+    use = partial(_scored, evaluate)
     listed = ", ".join(f"{name} {kind}" for name, kind in docs.drop("text").dtypes)
     all_keys = partial(_keys, range(len(table.widths)))
     with scratch_folder(docs.sparkSession) as folder:
@@ -198,6 +237,16 @@ def score_texts(
         return finish(table.join(blocks, all_keys, use, f"{listed}, {schema}"))
 
 
+def _scored(
+    evaluate: Callable[[TokenValues], Columns],
+    block: Record,
+    values: list[np.ndarray],
+    rows: list[np.ndarray],
+) -> Columns:
+    rows = [_per_position(block, n, each) for n, each in enumerate(rows)]
+    return listed_columns(block) | evaluate(TokenValues(block, values, rows))
+
+
 def _marked_ids(block: Record) -> np.ndarray:
     """A block's ids with the two marks around each text, which are numbered after its codes."""
     count, offsets = len(block["codes"]), block["offsets"]

@@ -40,7 +40,8 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def katz_scores(spark: SparkSession, folder: str, order: int = 3) -> DataFrame:
     """The log10 probability of each text under a Katz model of six sevenths of the corpus."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
-    scores = KatzModel.fit(docs.where(~held_out), order).score(docs)
+    model = KatzModel.fit(docs.where(~held_out), order, with_scores=True)
+    scores = model.training_scores.unionByName(model.score(docs.where(held_out), max_parts=1))
     columns = "n_tokens", "n_known", "train_tokens", "base_score", "score"
     return scores.select("doc_id", held_out.alias("held_out"), *columns)
 

@@ -37,6 +37,8 @@ UseValues = Callable[[Record, np.ndarray, np.ndarray], Columns]
 # The same two, with one array for each kind of key.
 KeysByKind = Callable[[Record], Iterable[np.ndarray]]
 UseByKind = Callable[[Record, list[np.ndarray], list[np.ndarray]], Columns]
+# Gets a row of sums for each key, and derives a whole number from 0 for each.
+Answer = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -107,12 +109,16 @@ def parcels_of(
         yield parcel | {"block": block["block"], "shard": first + parcel["shard"]}
 
 
-def store_sums(parcels: DataFrame, path: str, keep_table: bool = True) -> Sums:
+def store_sums(
+    parcels: DataFrame, path: str, keep_table: bool = True, answer: Answer | None = None
+) -> Sums:
     """Add up the values of equal keys, of which the first is a count.
 
     The first block that sent a key *owns* it and is told its count, so that whatever follows from
-    the key is derived once. Where no table is kept, all blocks that sent it are told.
+    the key is derived once. Where no table is kept, all blocks that sent it are told. With
+    ``answer``, all of them are told that in place of the count.
     """
+    tell_all = answer is not None or not keep_table
 
     def merge(received: list[Record]) -> Columns:
         received.sort(key=itemgetter("block"))
@@ -121,16 +127,18 @@ def store_sums(parcels: DataFrame, path: str, keep_table: bool = True) -> Sums:
         places, values = np.cumsum(is_first) - 1, gather(received, "values")
         totals = np.column_stack([np.bincount(places, each.take(positions)) for each in values.T])
         counts = totals[:, 0].astype(np.int64)
+        total, tally = counts.sum(), np.bincount(counts.clip(max=TALLIED_COUNTS)).tolist()
 
+        if answer:
+            counts = answer(totals).astype(np.int64)
         told = np.empty(len(keys), np.int64)
-        told[positions] = 2 * counts.take(places) * (is_first if keep_table else 1) + is_first
+        told[positions] = 2 * counts.take(places) * (1 if tell_all else is_first) + is_first
         bounds = offsets_of([len(parcel["keys"]) for parcel in received])
         replies = zip(received, np.split(narrowed(told), bounds[1:-1]))
 
         blank = dict.fromkeys(["keys", "values", "total", "tally", "block", "reply"])
         blank["shard"] = received[0]["shard"]
-        tally = np.bincount(counts.clip(max=TALLIED_COUNTS)).tolist()
-        shard = blank | {"total": counts.sum(), "tally": tally}
+        shard = blank | {"total": total, "tally": tally}
         if keep_table:
             kept = totals if values.dtype == np.float64 else narrowed(totals)
             shard |= {"keys": keys[is_first], "values": kept}

@@ -35,6 +35,22 @@ def test_katz_scores_equal_the_definition(spark, small_blocks, folder, order):
         assert row.score == pytest.approx(expected.log10(text), rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_training_scores_equal_those_from_the_stored_model(spark, small_blocks, order):
+    training = documents(spark, TRAINING)
+    model = KatzModel.fit(training, order, with_scores=True)
+    expected = model.score(training, max_parts=1)
+    assert model.training_scores.dtypes == expected.dtypes
+    assert rows(model.training_scores) == rows(expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["seen too often to be discounted"] * 9])
+def test_training_scores_of_no_texts_blank_texts_and_copies(spark, texts):
+    training = documents(spark, [(1, text, None) for text in texts])
+    model = KatzModel.fit(training, order=3, with_scores=True)
+    assert rows(model.training_scores) == rows(model.score(training))
+
+
 def test_kneser_ney_perplexities_equal_the_definition(spark, small_blocks):
     model = KneserNeyModel.fit(documents(spark, TRAINING), order=3)
     found = by_id(model.score(documents(spark, SCORED)), SCORED)

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallyboard.llm import queries
+from tallyboard.llm import katz, queries
 from tallyboard.llm.tokenizer import DEFAULT_MODEL
 from tests.llm import brute_force
 
@@ -66,6 +66,18 @@ def test_katz_scores(report, query, order):
     assert result.score[result.held_out].sum() > result.base_score[result.held_out].sum()
 
 
+def test_only_held_out_texts_look_up_their_ngrams(report, monkeypatch):
+    asking, score_texts = [], katz.score_texts
+
+    def recorded(docs, *arguments):
+        asking.extend(row.doc_id for row in docs.select("doc_id").collect())
+        return score_texts(docs, *arguments)
+
+    monkeypatch.setattr(katz, "score_texts", recorded)
+    result = report(queries.katz_scores)
+    assert sorted(asking) == sorted(result.index[result.held_out])
+
+
 def test_toxicity_scores(report):
     result = report(queries.toxicity_scores)
     assert_fold(result, 0, 5)
