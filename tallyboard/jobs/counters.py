@@ -17,7 +17,7 @@ on from there, so an unfinished last line waits and a bad line is reported only
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.jobs.candidates import Candidates
@@ -89,12 +89,26 @@ class QueueCounter(ABC):
         return self.claims.last_number() + 1
 
     def _new_files(self, queue: Queue) -> DataFrame:
-        """Only names meet the ledger, so the texts of consumed files are not moved or opened."""
-        names = event_files(queue.files).select("file_path")
-        waiting = Lookup(names.join(self.consumed_names(), "file_path", "left_anti"))
-        events = parse_events(queue.named(waiting))
+        """Only names meet the ledger, so the texts of consumed files are not moved or opened.
+
+        As a rule the new files are the recent ones, and a filter finds those however many they are.
+        Only the exceptions are picked by name: older files that are not logged, such as bad or late
+        ones, and recent files that are. So the ledger alone decides what is new.
+        """
+        files = event_files(queue.files).withColumn("is_recent", self._is_recent())
+        logged = self.consumed_names().withColumn("logged", F.lit(True))
+        names = files.select("file_path", "is_recent").join(logged, "file_path", "left")
+        exceptions = Lookup(names.where("is_recent = isnotnull(logged)").drop("logged"))
+        events = parse_events(Queue(files, queue.folder).named(exceptions, inverted_by="is_recent"))
         return events.withColumns({"position": F.lit(None).cast("bigint"), "cnt": F.lit(1)})
 
+    def _is_recent(self) -> Column:
+        """Whether a file was written after all logged ones. A text ledger holds no times."""
+        newest = self.ledger.read_all().agg(F.max(F.unix_micros("modified_at"))).first()[0]
+        if newest is None:
+            return F.lit(self._earlier_ledger is None)
+        return F.coalesce(F.col("modified_at") > F.timestamp_micros(F.lit(newest)), F.lit(False))
+
     def _new_lines(self, queue: Queue) -> DataFrame:
         """Counts per file and id. A bad line is a reject, and also moves the position on."""
         logged = self.ledger.read_all().where(F.col("position").isNotNull())

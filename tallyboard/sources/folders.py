@@ -130,9 +130,18 @@ class Queue(NamedTuple):
     folder: Folder | None = None
     bulk: DataFrame | None = None
 
-    def named(self, names: Lookup) -> DataFrame:
-        """Some of the files. The others are not opened, nor shuffled if the names are few."""
-        chosen = self.files.join(names.hinted(), "file_path", "left_semi")
+    def named(self, names: Lookup, inverted_by: str | None = None) -> DataFrame:
+        """Some of the files. The others are not opened, nor shuffled if the names are few.
+
+        ``inverted_by`` is a flag, never null, of both the files and the names. Among the files that
+        have it set, the names tell which to leave out instead.
+        """
+        if inverted_by is None:
+            chosen = self.files.join(names.hinted(), "file_path", "left_semi")
+        else:
+            keys = "file_path", inverted_by
+            is_named = F.struct(*keys).isin(names.hinted().select(*keys))
+            chosen = self.files.where(is_named != F.col(inverted_by))
         return self.folder.texts(chosen) if self.folder else chosen
 
 

@@ -5,17 +5,22 @@ import json
 import pytest
 
 from tallyboard.jobs.counters import BatchCounter, SketchCounter, rebuild
+from tallyboard.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyboard.sources.screening import rejected
 from tallyboard.sources.sketch_files import InvalidSketchState
+from tallyboard.sources.tables import FILES_SCHEMA
 from tests import brute_force
 from tests.helpers import (
     as_dict,
     batch_text,
     event_text,
+    frame,
     ledger_frame,
+    moment,
     named_files,
     queue_frame,
     rows,
+    settings,
     snapshot,
     stopped_at,
 )
@@ -75,6 +80,23 @@ def test_a_bad_file_is_reported_and_counts_once_it_is_repaired(spark, folder, ki
     assert_holds(counter, {"a": 2, "": 1}, files=[1, 2, "bad"])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1000", "-1"])
+def test_the_ledger_decides_what_is_new_whatever_the_times_are(spark, folder, broadcast_limit):
+    def run(*files):
+        dated = [(key and f"{key}.json", at and moment(at), event_text(key)) for key, at in files]
+        with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+            intake = BatchCounter(spark, folder).run(frame(spark, FILES_SCHEMA, dated))
+        return intake.accepted, intake.rejected
+
+    assert run(("kept", 20), ("rewritten", 10), ("stripped", 10)) == (3, 0)
+    logged = [("kept", 20), ("rewritten", 10), ("rewritten", 99), ("stripped", None)]
+    new = [("late", 5), ("tied", 20), ("undated", None), ("fresh", 30), ("twice", 5), ("twice", 30)]
+    assert run(*logged, *new, (None, 30)) == (6, 0)
+    assert run(*logged, *new) == (0, 0)
+    expected = {name: 1 for name, _ in logged + new} | {"twice": 2}
+    assert as_dict(BatchCounter(spark, folder).totals()) == expected
+
+
 def test_every_batch_run_keeps_an_output_of_its_own_beside_the_earlier_files(spark, folder):
     earlier = named_files(spark, {"batch_1.json": batch_text(a=10)})
     counter = BatchCounter(spark, folder, ledger_frame(spark, " 1.json\r"), earlier)

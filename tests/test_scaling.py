@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.jobs import counters
 from tallyboard.operators.counting import count_items
 from tallyboard.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from tallyboard.operators.sketch import Sketch
@@ -12,7 +13,7 @@ from tallyboard.plans import approximate, exact, queue
 from tallyboard.session import CHECKPOINT_SETTING, shared_folder, task_count, work_folder
 from tallyboard.sources import tables
 from tallyboard.sources.folders import read_queue
-from tests.helpers import ids_frame, rows, settings, write_files
+from tests.helpers import event_text, ids_frame, queue_frame, rows, settings, write_files
 
 
 @pytest.fixture
@@ -65,6 +66,21 @@ def test_texts_are_parsed_once_and_read_only_when_needed(spark, odd_tables, plan
     assert "file_text" not in plan_of(queue.pending_files(spark, odd_tables))
 
 
+def test_no_text_is_shuffled_however_many_files_have_arrived(spark, folder, plan_of, monkeypatch):
+    parsed, parse_events = [], counters.parse_events
+    monkeypatch.setattr(counters, "parse_events", lambda x: parsed.append(x) or parse_events(x))
+    first, second = (
+        queue_frame(spark, {f"{at}-{i}.json": event_text("a") for i in range(100)}, at)
+        for at in (10, 20)
+    )
+    late = queue_frame(spark, {"late.json": event_text("a")}, at=5)
+    counter = counters.BatchCounter(spark, folder)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "500"}):
+        assert counter.run(first).accepted == 100
+        assert counter.run(first.union(second).union(late)).accepted == 101
+    assert ["Exchange hashpartitioning" in plan_of(files) for files in parsed] == [False, False]
+
+
 @pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (2000, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, plan_of, length, join):
     ids = ids_frame(spark, ["x" * length])
