approx_top_k_trailing_week: rule out the long tail before shuffling it

Symptom: The trailing boards shuffled 75 MB for 0.06 GB of events and 1940 MB for 0.59 GB.
Evidence: Every id of every day was shuffled with its buckets and copied into its windows; at 0.59 GB, 30 million copies (908 MB) went to meet the window sketches for boards of five.
Fix: The daily leaders' counts give each window a floor that its board must reach, and ids whose first sketch cell is below it in all their windows are dropped by a filter of at most one sketch row per day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 526 s, shuffle 2.00 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 105 MB; at 6 GB of input CPU 2186 -> 1181 s, shuffle 11.38 -> 2.74 GB, spill 0.11 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 616 -> 398 s, shuffle 1.78 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 503 -> 103 MB.

@@ -8,7 +8,7 @@ from tallyboard.operators.counting import add_counts
 from tallyboard.operators.frames import materialize
 from tallyboard.operators.lookup import Lookup
 from tallyboard.operators.ranking import DEFAULT_K, top_k
-from tallyboard.operators.sketch import Sketch
+from tallyboard.operators.sketch import Sketch, locate
 
 # No hour or day that 64-bit epoch seconds can name is further than 2**LEVELS from the epoch.
 LEVELS = 52
@@ -32,15 +32,26 @@ def trailing_top_k(
 
 
 def trailing_sketch_top_k(
-    sketches: Sketch, ids: DataFrame, period: Period, length: int, k: int = DEFAULT_K
+    sketches: Sketch,
+    ids: DataFrame,
+    period: Period,
+    length: int,
+    k: int = DEFAULT_K,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Trailing boards by estimate, from one sketch per period and the ids seen in each period."""
+    """Trailing boards by estimate, from one sketch per period and the ids seen in each period.
+
+    ``counts`` are what the sketches were built from, a positive one for each row of ``ids``. With
+    them, ids that cannot reach a board are ruled out before they are shuffled.
+    """
     start = F.col(period.column)
-    active = Lookup(ids.select(start).distinct())
+    active = Lookup((ids if counts is None else counts).select(start).distinct())
     cells = _into_windows(sketches.cells, period, length)
     merged = Sketch.of_cells(
         cells.join(active.hinted(), period.column, "left_semi"), sketches.shape, sketches.per
     )
+    if counts is not None and k is not None:
+        ids = _contending_ids(ids, merged, _floors(counts, period, length, k), period, length)
     # An id enters each window once, from its last period there.
     next_seen = F.lead(start).over(Window.partitionBy("event_id").orderBy(start))
     windows = _into_windows(ids.withColumn("next_seen", next_seen), period, length)
@@ -116,6 +127,34 @@ def _into_windows(rows: DataFrame, period: Period, length: int) -> DataFrame:
     return rows.withColumn(period.column, F.explode(ends))
 
 
+def _floors(counts: DataFrame, period: Period, length: int, k: int) -> Lookup:
+    """For each window of at least ``k`` ids, a ``floor`` that the counts of so many ids reach."""
+    per = [period.column]
+    leaders = add_counts(_into_windows(top_k(counts, k, per=per), period, length), per)
+    last_places = top_k(leaders, k, per=per).where(F.col("rank") == k)
+    return Lookup(last_places.select(*per, F.col("cnt").alias("floor")))
+
+
+def _contending_ids(
+    ids: DataFrame, windows: Sketch, floors: Lookup, period: Period, length: int
+) -> DataFrame:
+    """The rows of ids that may reach the board of a window that holds them.
+
+    No estimate is below its count, so all on a board reach the floor, and so do their cells in the
+    sketch's first row. Those are at most ``width`` a period, however many ids there are. If they
+    are too many to broadcast, all ids stay.
+    """
+    cells = windows.cells.where("depth_row = 0").join(floors.hinted(), period.column, "left")
+    high = cells.where(F.col("cnt") >= F.zeroifnull("floor"))
+    starts = F.explode(F.array(*[period.shifted(-back) for back in range(length)]))
+    wanted = Lookup(high.select(starts.alias(period.column), "bucket").distinct())
+    if not wanted.is_small:
+        return ids
+    placed = locate(ids, windows.shape).withColumn("bucket", F.col(windows.shape.buckets_column)[0])
+    contenders = placed.join(wanted.hinted(), [period.column, "bucket"], "left_semi")
+    return materialize(contenders.select(ids.columns))
+
+
 def _contending_standings(counts: DataFrame, period: Period, k: int) -> DataFrame:
     """The running totals that may reach a board, each standing from ``since`` to before ``until``.
 

@@ -91,7 +91,7 @@ def approx_top_k_trailing_week(
     located = counts.join(Lookup(locate(distinct_ids(counts), shape)).hinted(), "event_id")
     daily = Sketch.of_counts(located, shape, per=[DAY.column])
     saved = save_sketch(daily, output or work_folder(spark, "daily-sketches"))
-    return trailing_sketch_top_k(saved, located.drop("cnt"), DAY, days, k)
+    return trailing_sketch_top_k(saved, located.drop("cnt"), DAY, days, k, counts)
 
 
 def sized_sketch_estimates(

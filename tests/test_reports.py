@@ -19,6 +19,7 @@ from tallyboard.operators.accuracy import (
 from tallyboard.operators.sketch import Sketch, SketchShape
 from tallyboard.operators.timeline import trailing_sketch_top_k
 from tallyboard.plans import boards, exact, queue, streams, upkeep
+from tallyboard.plans.approximate import approx_top_k_trailing_week
 from tests import brute_force
 from tests.helpers import (
     as_dict,
@@ -171,6 +172,41 @@ def test_trailing_boards_by_estimate_without_broadcasts(spark, as_if_large):
     ]
 
 
+def trailing_boards(spark, folder, entries, k, shape, skipped=()):
+    """The weekly boards of counts given as (day, id, count), and those found by brute force."""
+    dated = [(key, day * DAY.seconds) for day, key, count in entries for _ in range(count)]
+    events = [("m", key, "view", at, moment(0)) for key, at in [*dated, *skipped]]
+    tables = write_tables(folder, topic_events=events)
+    return rows(approx_top_k_trailing_week(spark, tables, k, shape=shape)), [
+        (day * DAY.seconds, *place)
+        for day in sorted({day for day, _, _ in entries})
+        for week in [brute_force.totals(entries, day - 6, day)]
+        for place in brute_force.board(brute_force.estimates(week, shape.width, shape.depth), k)
+    ]
+
+
+def test_the_long_tail_never_meets_the_trailing_sketches(spark, tmp_path, monkeypatch):
+    probed, estimate = [], Sketch.estimate_in_groups
+    monkeypatch.setattr(Sketch, "estimate_in_groups", lambda *x: probed.append(x) or estimate(*x))
+    entries = [(day, key, count) for day in range(3) for key, count in [("a", 30), ("b", 20)]]
+    entries += [(i % 3, f"rare-{i}", 1) for i in range(600)]
+    found, expected = trailing_boards(spark, tmp_path, entries, 2, SketchShape())
+    assert found == expected
+    assert probed[0][1].select("event_id").distinct().count() < 10
+
+
+@pytest.mark.parametrize("k", [0, 3, None])
+def test_ruling_out_ids_keeps_collisions_ties_and_quiet_days(spark, tmp_path, k):
+    busy = [(-1, "hot", 50), (-1, "", 20), (0, "warm", 20)]
+    tail = [(i % 2, f"rare-{i}", 1) for i in range(900)]
+    quiet = [(day, f"lone-{day}", 1) for day in (3, 4, 5, 6, 7, 8, 40)]
+    tied = [(60, f"tied-{i}", 2) for i in range(5)]
+    skipped = [("hot", None), (None, 0)]
+    entries = busy + tail + quiet + tied
+    found, expected = trailing_boards(spark, tmp_path, entries, k, NARROW, skipped)
+    assert found == expected
+
+
 def test_a_shortlist_keeps_the_long_tail_out_of_the_recount(spark, monkeypatch):
     events = [*Counter(a=300, b=200).elements(), *(f"rare-{i}" for i in range(500))]
     recounted, count_items = [], summaries.count_items
