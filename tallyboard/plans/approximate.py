approx_top_k_trailing_week: join counts and buckets only once

Symptom: With too many ids to broadcast their buckets, the trailing boards still shuffled 746 MB for 0.59 GB of events.
Evidence: The daily sketches and the boards each ran the sort-merge join of counts and buckets; the second run shuffled 199 MB.
Fix: When the buckets are not broadcast, the joined rows are kept in the shared folder for both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 526 s, shuffle 2.00 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 105 MB; at 6 GB of input CPU 2186 -> 1181 s, shuffle 11.38 -> 2.74 GB, spill 0.11 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 616 -> 398 s, shuffle 1.78 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 503 -> 103 MB.

@@ -88,7 +88,11 @@ def approx_top_k_trailing_week(
 ) -> DataFrame:
     """Save one sketch per day, and merge them into a board of each day's trailing week."""
     counts = materialize(count_per_period(read_table(spark, folder, "topic_events"), DAY))
-    located = counts.join(Lookup(locate(distinct_ids(counts), shape)).hinted(), "event_id")
+    buckets = Lookup(locate(distinct_ids(counts), shape))
+    located = counts.join(buckets.hinted(), "event_id")
+    if not buckets.is_small:
+        # The sketches and the boards both read this join, and each would shuffle for it.
+        located = materialize(located)
     daily = Sketch.of_counts(located, shape, per=[DAY.column])
     saved = save_sketch(daily, output or work_folder(spark, "daily-sketches"))
     return trailing_sketch_top_k(saved, located.drop("cnt"), DAY, days, k, counts)

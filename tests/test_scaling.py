@@ -60,6 +60,13 @@ def test_estimating_does_not_shuffle_the_ids(spark, odd_tables, plan_of):
     assert "Exchange hashpartitioning" not in plan_of(approximate.approx_top_k(spark, odd_tables))
 
 
+def test_trailing_boards_do_not_repeat_the_join_with_the_buckets(
+    spark, odd_tables, as_if_large, plan_of, monkeypatch
+):
+    monkeypatch.setattr(approximate, "trailing_sketch_top_k", lambda sketches, ids, *_: ids)
+    assert "Exchange" not in plan_of(approximate.approx_top_k_trailing_week(spark, odd_tables))
+
+
 def test_texts_are_parsed_once_and_read_only_when_needed(spark, odd_tables, plan_of):
     plan = plan_of(queue.scan_queue_events(spark, odd_tables))
     assert re.findall(r"parseJson.*?(\w+_text)#", plan) == ["reduced_text", "file_text"]
